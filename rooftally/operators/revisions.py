@@ -1,0 +1,34 @@
+"""What a revised monthly file changes against its base file."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rooftally.operators.records import typed
+from rooftally.plans.shapes import union_by_name
+
+COMPARED = ("close_price", "latitude", "longitude")
+
+_SIDES = ("old", "new")
+
+
+def revision_changes(base: DataFrame, filled: DataFrame) -> DataFrame:
+    """The listings that were ``added``, ``removed`` or ``changed`` in price or place, month by month.
+
+    Within a file a key is represented by its last row.
+    """
+    keys = ["file_month", "listing_key"]
+    rows = union_by_name(
+        typed(records.dropna(subset=keys), *keys, "row_id", *COMPARED).withColumnRenamed("row_id", f"{side}_row")
+        for side, records in zip(_SIDES, (base, filled))
+    )
+    values: dict[str, Column] = {
+        f"{side}_{field}": F.max_by(field, f"{side}_row") for field in COMPARED for side in _SIDES
+    }
+    sides = rows.groupBy(*keys).agg(
+        *(F.count(f"{side}_row").alias(f"{side}_rows") for side in _SIDES),
+        *(value.alias(name) for name, value in values.items()),
+    )
+    unchanged = " AND ".join(f"old_{field} <=> new_{field}" for field in COMPARED)
+    change = f"""CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
+                      WHEN NOT ({unchanged}) THEN 'changed' END"""
+    return sides.select(*keys, F.expr(change).alias("change_type"), *values).dropna(subset="change_type")
