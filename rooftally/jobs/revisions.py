@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.operators.records import coerce, typed
+from rooftally.functions.parsing import parse_date
+from rooftally.operators.records import typed
 from rooftally.plans.shapes import first_per_group, union_by_name
 from rooftally.schema import COORDINATES, SOLD, landed_schema
 from rooftally.sources.batches import KeyedTable
@@ -17,7 +18,7 @@ SOLD_BY_MONTH = "sold_by_month"
 LATEST_SALES = "latest_sales"
 
 # Of a listing's records, the one that is greatest in these columns is current; null is least.
-_PRECEDENCE = ("contract_status_change_date", "is_revision", "row_id")
+_PRECEDENCE = ("changed_at", "is_revision", "row_id")
 
 
 def apply_month_revisions(source: ExtractSource, output: Output) -> DataFrame:
@@ -54,7 +55,7 @@ def apply_month_revisions(source: ExtractSource, output: Output) -> DataFrame:
 
 
 def latest_sales(output: Output) -> KeyedTable:
-    """The table that holds one current record per sold listing."""
+    """The table that holds one current record per sold listing, as it was delivered."""
     return KeyedTable(output.spark, output.path(LATEST_SALES), ["listing_key"])
 
 
@@ -69,8 +70,12 @@ def merge_delivery(records: DataFrame, name: str, output: Output, is_revision: b
 
     table = latest_sales(output)
     batches = table.batches()
-    keyed = coerce(records.where("listing_key IS NOT NULL"))
-    contenders = [keyed.withColumns({"is_revision": F.lit(is_revision), "_stored": F.lit(False)})]
+    standing = {
+        "changed_at": parse_date(F.col("contract_status_change_date").cast("string")),
+        "is_revision": F.lit(is_revision),
+        "_stored": F.lit(False),
+    }
+    contenders = [records.where("listing_key IS NOT NULL").withColumns(standing)]
     if batches:
         contenders.append(table.current().select(*table.keys, *_PRECEDENCE, F.lit(True).alias("_stored")))
     order = [F.desc_nulls_last(column) for column in (*_PRECEDENCE, "_stored")]

@@ -33,7 +33,7 @@ def cluster_postal_markets(
     codes = store(
         summarise(traits, ["postal_code"], measures).where(F.col("sale_count") >= min_sales),
         **{f"mean_{name}": F.expr(f"avg(log1p({name}))") for name in _TRAITS},
-        **{f"spread_{name}": F.expr(f"IF(min({name}) < max({name}), stddev_pop(log1p({name})), 0)") for name in _TRAITS},
+        **{f"spread_{name}": _spread(name) for name in _TRAITS},
     )
     point = [_standardised(name, codes) for name in _TRAITS]
     centres = [[0.0] * len(point)]
@@ -52,6 +52,11 @@ def cluster_postal_markets(
     return assigned.drop("point")
 
 
+def _spread(trait: str) -> Column:
+    """The standard deviation of a trait's logarithm; exactly zero for a constant, whatever the rounding."""
+    return F.expr(f"IF(min({trait}) < max({trait}), stddev_pop(log1p({trait})), 0)")
+
+
 def _standardised(trait: str, codes: Stored) -> Column:
     mean, spread = codes.figures[f"mean_{trait}"], codes.figures[f"spread_{trait}"]
     return (F.log1p(trait) - mean) / spread if spread else F.lit(0.0)

@@ -27,11 +27,12 @@ def hedonic_price_model(sales: DataFrame, min_sales: int = 10) -> DataFrame:
     variables = {**_PREDICTORS, _TARGET: "ln(close_price)"}
     complete = typed(sales, COUNTY, "close_price", "living_area", "bedrooms_total", "bathrooms_total_integer")
     rows = complete.selectExpr(COUNTY, *(f"{value} AS {name}" for name, value in variables.items())).dropna()
+    pairs = combinations_with_replacement(variables, 2)
     moments = rows.groupBy(COUNTY).agg(
         F.count("*").alias("sale_count"),
         F.expr(" AND ".join(f"min({name}) < max({name})" for name in variables)).alias("all_vary"),
         *(F.expr(f"avg({name}) AS mean_{name}") for name in variables),
-        *(F.expr(f"covar_pop({a}, {b}) AS {_covariance(a, b)}") for a, b in combinations_with_replacement(variables, 2)),
+        *(F.expr(f"covar_pop({a}, {b}) AS {_covariance(a, b)}") for a, b in pairs),
     )
 
     determinant = _determinant(list(_PREDICTORS))

@@ -64,9 +64,8 @@ def estimate_close_price(sales: DataFrame, cutoff: date, output: Output) -> Data
 def median_errors(rows: DataFrame, actual: str, model: str, baseline: str) -> DataFrame:
     """One row: the median relative error of a model's and a baseline's estimates, where there is an actual."""
     errors = rows.selectExpr(f"abs({model} / {actual} - 1) AS model", f"abs({baseline} / {actual} - 1) AS baseline")
-    return summarise(
-        errors, [], {"rows_scored": F.count("model"), "model_error": median("model"), "baseline_error": median("baseline")}
-    )
+    measures = {"rows_scored": F.count("model"), "model_error": median("model"), "baseline_error": median("baseline")}
+    return summarise(errors, [], measures)
 
 
 def _features(cutoff: date) -> dict[str, Column]:

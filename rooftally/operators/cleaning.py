@@ -66,6 +66,7 @@ def flag_invalid_numeric(sales: DataFrame, name: str = INVALID_FLAG) -> DataFram
 
 def flag_quality(sales: DataFrame, region: Region = MARKET_REGION) -> DataFrame:
     """Add all of :data:`QUALITY_FLAGS`."""
+    sales = coerce(sales, [*TIMELINE, *COORDINATES, *RULE_FIELDS])
     return sales.transform(flag_timeline).transform(flag_coordinates, region).transform(flag_invalid_numeric)
 
 

@@ -50,7 +50,7 @@ def add_timeline_metrics(sales: DataFrame) -> DataFrame:
 
 def add_metrics(sales: DataFrame) -> DataFrame:
     """Add the price and the timeline metrics. No row is dropped."""
-    return add_timeline_metrics(add_price_metrics(sales))
+    return add_timeline_metrics(add_price_metrics(coerce(sales, [*_AMOUNTS, *_DATES, "days_on_market"])))
 
 
 def is_metric_ready() -> Column:

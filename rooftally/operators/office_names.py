@@ -21,7 +21,7 @@ _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüý"
 _UNACCENTED = "aaaaaaceeeeiiiinooooouuuuy"
 
 _MAX_EDITS = 2
-_LETTERS_PER_EDIT = 8
+_LETTERS_PER_SLIP = 8
 _RARITY = 8
 
 
@@ -114,10 +114,15 @@ def _corrections(counted: DataFrame) -> DataFrame:
 
 def _is_slip_of_leader() -> Column:
     """Whether a spelling is rarer than the leader, has the same digits and is a slip or two from it."""
-    edits = F.levenshtein("spelling", "leader.spelling", _MAX_EDITS)
-    own_digits, leader_digits = (F.regexp_replace(side, r"\D", "") for side in ("spelling", "leader.spelling"))
+    sides = ("spelling", "leader.spelling")
+    own_digits, leader_digits = (F.regexp_replace(side, r"\D", "") for side in sides)
+    own_letters, leader_letters = (F.sort_array(F.split(side, "")) for side in sides)
+    edits = F.levenshtein(*sides, _MAX_EDITS)
+    # Two swapped letters are two edits but one slip.
+    slips = F.when(own_letters == leader_letters, 1).otherwise(edits)
     return (
         (F.col("total") < F.col("leader.total"))
+        & (edits > 0)
         & (own_digits == leader_digits)
-        & edits.between(1, F.length("leader.spelling") / _LETTERS_PER_EDIT)
+        & (slips * _LETTERS_PER_SLIP <= F.length("leader.spelling"))
     )

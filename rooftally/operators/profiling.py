@@ -68,8 +68,10 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     cells = records.selectExpr(f"posexplode(array({', '.join(f'string(`{name}`)' for name in names)}))")
     cell = F.col("col")
     number_kind = F.when(matches_stripped(cell, INTEGER_PATTERN), "whole").otherwise("number")
+    # Most text starts with a letter, which settles it without a regular expression.
     kind = (
         F.when(cell.isNull(), "null")
+        .when(cell.between("A", "~"), "other")
         .when(parse_number(cell).isNotNull(), number_kind)
         .when(parse_date(cell).isNotNull(), "date")
         .otherwise("other")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from rooftally.functions.dates import year_month
 from rooftally.functions.parsing import finite, parse_date, parse_number
@@ -15,6 +16,9 @@ from rooftally.schema import DATE_COLUMNS, DERIVED_NUMBER_COLUMNS, NUMBER_COLUMN
 RESIDENTIAL = "Residential"
 TYPED_COLUMNS = (*DATE_COLUMNS, *NUMBER_COLUMNS, *DERIVED_NUMBER_COLUMNS)
 
+# Column metadata that lets one operator skip what an earlier one has already coerced.
+_COERCED = {"coerced": True}
+
 
 def has_property_type(value: str = RESIDENTIAL) -> Column:
     """Whether ``property_type``, padding aside, is exactly the value."""
@@ -36,18 +40,25 @@ def coerce(
     Absent columns are skipped. Every named column is parsed whether or not it is used later, so name
     only those that are needed.
     """
-    parsed, converted = {}, {}
-    for name, current in records.dtypes:
-        if name not in columns or name not in TYPED_COLUMNS:
-            continue
-        value, is_date = F.col(name), name in DATE_COLUMNS
-        if current == "string":
-            parsed[name] = parse_date(value, date_formats) if is_date else parse_number(value)
-        elif not is_date:
-            converted[name] = finite(value.cast("double"))
-        elif current != "timestamp_ntz":
-            converted[name] = value.cast("timestamp_ntz")
-    return with_columns_once(records.withColumns(converted) if converted else records, parsed)
+    pending = {
+        field.name: isinstance(field.dataType, StringType)
+        for field in records.schema
+        if field.name in columns and field.name in TYPED_COLUMNS and field.metadata != _COERCED
+    }
+    if not pending:
+        return records
+    values = {name: _convert(name) for name, is_text in pending.items() if not is_text}
+
+    # One loop per kind of column. An expression per column would grow the generated method past the
+    # size that the JVM is willing to compile, and run several times slower.
+    loops = {}
+    for kind, parse in (("_dates", lambda cell: parse_date(cell, date_formats)), ("_numbers", parse_number)):
+        names = [name for name, is_text in pending.items() if is_text and _kind(name) == kind]
+        if names:
+            loops[kind] = F.transform(F.array(*names), parse)
+            values.update({name: F.expr(f"{kind}[{place}]") for place, name in enumerate(names)})
+    marked = {name: value.alias(name, metadata=_COERCED) for name, value in values.items()}
+    return with_columns_once(records, loops).select(*(marked.get(name, f"`{name}`") for name in records.columns))
 
 
 def typed(records: DataFrame, *columns: str) -> DataFrame:
@@ -72,3 +83,12 @@ def first_records(records: DataFrame, count: int, order_by: Sequence[str] | None
     """The first records in the given order, by default the order in which they were delivered."""
     delivery = [name for name in ("file_month", "row_id", "listing_key") if name in records.columns]
     return records.orderBy(*(order_by or delivery or records.columns)).limit(count)
+
+
+def _kind(name: str) -> str:
+    return "_dates" if name in DATE_COLUMNS else "_numbers"
+
+
+def _convert(name: str) -> Column:
+    """A column that is not text, in the library's type for it."""
+    return F.col(name).cast("timestamp_ntz") if name in DATE_COLUMNS else finite(F.col(name).cast("double"))

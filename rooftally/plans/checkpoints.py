@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -36,17 +37,36 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame, **figures: Column) -> Stored:
     """Checkpoint ``df`` and, in the same pass, measure it and evaluate the aggregates in ``figures``."""
+    return _measured(df, checkpoint, figures)
+
+
+def store_table(df: DataFrame, **figures: Column) -> Stored:
+    """Like :func:`store`, but as a Parquet table. Use it for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen turns the
+    estimate has millions of digits and planning stalls; a table starts afresh from its true size.
+    """
+    return _measured(df, _write_table, figures)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder under the shared checkpoint folder."""
+    return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _measured(df: DataFrame, write: Callable[[DataFrame], DataFrame], figures: dict[str, Column]) -> Stored:
     row_bytes = " + ".join(_bytes_sql(f"`{column.name}`", column.dataType) for column in df.schema)
     measures = {"_rows": F.expr("count(*)"), "_size": F.expr(f"sum(8L + {row_bytes})"), **figures}
     observation = Observation()
-    frame = checkpoint(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    frame = write(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
     observed = observation.get
     return Stored(frame, observed.pop("_rows"), observed.pop("_size") or 0, observed)
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """The path of a new folder under the shared checkpoint folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def _write_table(df: DataFrame) -> DataFrame:
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

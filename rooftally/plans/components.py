@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.plans.checkpoints import Stored, store
+from rooftally.plans.checkpoints import Stored, store, store_table
 from rooftally.plans.joins import lookup
 
 
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> Stored:
         merge = store(_lowest_neighbours(remaining.frame, seed=len(merges)))
         merges.append(merge)
         ends = _relabel(_relabel(remaining.frame, "a", merge), "b", merge)
-        remaining = store(ends.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        remaining = store_table(ends.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     labels = merges.pop()
     for merge in reversed(merges):

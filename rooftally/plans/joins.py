@@ -4,11 +4,13 @@ Null keys match each other here, because null is a group of its own in every sum
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.plans.checkpoints import Stored, store
+from rooftally.plans.concurrency import run_together
 from rooftally.session import max_broadcast_bytes, max_group_rows
 
 # Bounds the broadcast list of heavy keys. A key that misses the list holds under 1/10,000 of the rows.
@@ -27,6 +29,7 @@ def lookup(facts: DataFrame, table: DataFrame | Stored, on: Sequence[str], how:
         return _join(facts, F.broadcast(table.frame), on, how)
     heavy = None if facts.isStreaming else _heavy_keys(facts, on, max_group_rows(spark))
     dealt = _deal(facts, on, heavy, "_salt")
+    # The hint stops Spark from broadcasting the table after all, on an estimate that is too low.
     copied = _copy(table.frame, on, heavy, "_salt").hint("merge")
     return _join(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
@@ -37,7 +40,8 @@ def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows:
     A heavy key's rows are cut into blocks of about ``block_rows``, and each pair of blocks is joined
     on its own.
     """
-    heavy_left, heavy_right = (_heavy_keys(side, on, block_rows) for side in (left, right))
+    counts = (partial(_heavy_keys, side, on, block_rows) for side in (left, right))
+    heavy_left, heavy_right = run_together(left.sparkSession, *counts)
     left = _copy(_deal(left, on, heavy_left, "_left_block"), on, heavy_right, "_right_block")
     right = _copy(_deal(right, on, heavy_right, "_right_block"), on, heavy_left, "_left_block")
     blocks = ["_left_block", "_right_block"]

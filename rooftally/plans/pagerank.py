@@ -1,9 +1,11 @@
 """Weighted PageRank by power iteration."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.plans.checkpoints import Stored, checkpoint, store
+from rooftally.plans.checkpoints import Stored, checkpoint, store, store_table
 from rooftally.plans.joins import lookup
 from rooftally.plans.shapes import union_by_name
 
@@ -12,12 +14,12 @@ _HUB_RETAINS = 0.25
 _STEPS_PER_CHECK = 6
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Score the nodes of the links ``(source, target, weight)``; scores add up to one.
 
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``. Nodes without outgoing links, and the
-    undamped share of all others, spread their score evenly. The walk stops when several steps in a row
-    move the scores by less than ``tolerance`` in total.
+    undamped share of all others, spread their score evenly. The walk stops when a step moves the
+    scores by less than ``tolerance`` in total.
     """
     links = checkpoint(links)
     ends = links.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, arriving, leaving)")
@@ -56,15 +58,14 @@ def _moves(links: DataFrame, nodes: Stored, damping: float) -> DataFrame:
 
 
 def _advance(moves: DataFrame, scores: Stored) -> Stored:
-    """Take a few steps and measure how far they moved the scores."""
-    current = scores
+    """Take a few steps and measure how far the last one moved the scores."""
     for _ in range(_STEPS_PER_CHECK):
-        received = lookup(moves, current, ["id"], "inner").groupBy("to").agg(F.expr("sum(score * share)"))
-        current = scores.derive(received.toDF("id", "score"))
-    compared = lookup(current.frame, scores.derive(scores.frame.toDF("id", "before")), ["id"])
-    after = store(
-        compared,
-        change=F.expr("sum(abs(score - before))"),
-        mass=F.expr(f"sum(IF(id = {_HUB}, 0, score))"),
+        before = scores
+        received = lookup(moves, before, ["id"], "inner").groupBy("to").agg(F.expr("sum(score * share)"))
+        scores = before.derive(received.toDF("id", "score"))
+    after = store_table(
+        lookup(scores.frame.toDF("id", "new_score"), before, ["id"]),
+        change=F.expr("sum(abs(new_score - score))"),
+        mass=F.expr(f"sum(IF(id = {_HUB}, 0, new_score))"),
     )
-    return Stored(after.frame.drop("before"), after.rows, after.size, after.figures)
+    return replace(after, frame=after.frame.selectExpr("id", "new_score AS score"))

@@ -50,8 +50,11 @@ def summarise(
     limit = max_group_rows(stored.frame.sparkSession)
     if stored.rows <= limit:
         summary = _sort_groups(stored.frame, keys, plain, quantiles)
-    else:
+    elif keys:
         summary = _split_by_size(stored.frame, keys, plain, quantiles, limit)
+    else:
+        whole = stored.frame.withColumn("_group", F.lit(0))
+        summary = _with_narrowed(whole.agg(F.lit(0).alias("_group"), *plain), whole, quantiles, limit)
     return summary.select(*keys, *measures)
 
 
@@ -103,21 +106,19 @@ def _split_by_size(
 ) -> DataFrame:
     """Count the groups, then sort the small ones and narrow down the large ones."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_size"), *plain)
-    group_id = F.monotonically_increasing_id() if keys else F.lit(0)
-    large = store(sizes.where(F.col("_size") > limit).withColumn("_group", group_id))
+    large = store(sizes.where(F.col("_size") > limit).withColumn("_group", F.monotonically_increasing_id()))
     if not large.rows:
         return _sort_groups(df, keys, plain, quantiles)
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        parts = union_by_name([large.frame, _narrow_groups(rows, quantiles, limit)])
-        merged = (F.any_value(name, True).alias(name) for name in parts.columns if name != "_group")
-        return parts.groupBy("_group").agg(*merged)
-
-    if not keys:
-        return narrowed(df.withColumn("_group", group_id))
     tagged = lookup(df, large.derive(large.frame.select(*keys, "_group")), keys)
     small = _sort_groups(tagged.where("_group IS NULL"), keys, plain, quantiles)
-    return union_by_name([small, narrowed(tagged.where("_group IS NOT NULL"))])
+    return union_by_name([small, _with_narrowed(large.frame, tagged.where("_group IS NOT NULL"), quantiles, limit)])
+
+
+def _with_narrowed(groups: DataFrame, rows: DataFrame, quantiles: Mapping[str, Quantile], limit: int) -> DataFrame:
+    """Add to one row per ``_group`` the quantiles of that group's rows."""
+    parts = union_by_name([groups, _narrow_groups(rows, quantiles, limit)])
+    merged = (F.expr(f"any_value({name}, true) AS {name}") for name in parts.columns if name != "_group")
+    return parts.groupBy("_group").agg(*merged)
 
 
 def _narrow_groups(df: DataFrame, quantiles: Mapping[str, Quantile], limit: int) -> DataFrame:

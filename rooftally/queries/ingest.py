@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.jobs import loading, revisions
 from rooftally.operators import profiling
-from rooftally.operators.records import coerce_counting_losses
+from rooftally.operators.records import coerce_counting_losses, typed
 from rooftally.operators.revisions import revision_changes as compare_files
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.queries import inputs
@@ -101,4 +101,4 @@ def upsert_latest_sales(spark: SparkSession, data_dir: str, output_dir: str | No
     for name, is_revision in ((tables.SOLD_EXTRACTS, False), (tables.SOLD_REVISIONS, True)):
         revisions.merge_delivery(tables.read_table(spark, data_dir, name), name, output, is_revision)
     current = revisions.latest_sales(output).current()
-    return current.select("listing_key", "source_file", "row_id", "close_date", "close_price")
+    return typed(current, "listing_key", "source_file", "row_id", "close_date", "close_price")

@@ -8,20 +8,20 @@ is a stray and is never loaded.
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rooftally.errors import NoExtractsError
 from rooftally.plans.checkpoints import scratch_folder
 from rooftally.plans.shapes import union_by_name
 from rooftally.schema import FEEDS, FILL_MARKERS, LANDING_TYPES, LISTING, SOLD, SOLD_COLUMNS, landed_schema
 from rooftally.sources import tables
 from rooftally.sources.csv_files import read_csv_files
 from rooftally.sources.datasets import Output
-from rooftally.sources.filesystem import exists
+from rooftally.sources.filesystem import entry_names, exists
 
 BASE = "base"
 FILLED = "filled"
@@ -60,13 +60,13 @@ class MonthlyFile(NamedTuple):
     stamp: str
 
 
-@dataclass(frozen=True)
 class ExtractSource(ABC):
     """Monthly extracts in one folder. ``prefix`` is whatever the service puts before file names."""
 
-    spark: SparkSession
-    folder: str
-    prefix: str = ""
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "") -> None:
+        self.spark = spark
+        self.folder = folder
+        self.prefix = prefix
 
     def manifest(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """One row per delivered file, with its feed, variant and month and whether a load uses it."""
@@ -108,14 +108,9 @@ class ExtractSource(ABC):
 class LandedTables(ExtractSource):
     """Extracts that were landed in Parquet tables, each record carrying the name of its file."""
 
-    @cached_property
-    def _opened(self) -> dict[str, DataFrame]:
-        return {}
-
-    def _table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = tables.read_table(self.spark, self.folder, name)
-        return self._opened[name]
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "") -> None:
+        super().__init__(spark, folder, prefix)
+        self._table = cache(partial(tables.read_table, spark, folder))
 
     def _files(self, kinds: Sequence[FileKind]) -> DataFrame:
         def of_table(kind: FileKind) -> DataFrame:
@@ -132,17 +127,20 @@ class LandedTables(ExtractSource):
         )
 
 
-@dataclass(frozen=True)
 class CsvFolder(ExtractSource):
     """Extracts as CSV files. A large month may be a folder of parts under the file's name.
 
     Turn ``multiline`` off if no cell holds a line break; Spark can then split single large files too.
     """
 
-    multiline: bool = True
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True) -> None:
+        super().__init__(spark, folder, prefix)
+        self.multiline = multiline
 
     def _files(self, kinds: Sequence[FileKind]) -> DataFrame:
-        listed = self.spark.read.format("binaryFile").load(f"{self.folder}/*")
+        if not any(name.endswith(".csv") for name in entry_names(self.spark, self.folder)):
+            raise NoExtractsError(f"{self.folder} holds no extracts")
+        listed = self.spark.read.format("binaryFile").load(f"{self.folder}/*.csv")
         files = listed.groupBy(_file_name("path").alias("source_file")).agg(
             F.max("modificationTime").cast("timestamp_ntz").alias("last_landed_at")
         )
@@ -190,4 +188,4 @@ def drop_fill_markers(records: DataFrame) -> DataFrame:
 
 def _file_name(path: str) -> Column:
     """The name of a delivered file, or of the folder that a part belongs to."""
-    return F.regexp_extract(path, r"([^/]+)(?:/part-[^/]*)?\z", 1)
+    return F.regexp_extract(path, r"([^/]+\.csv)(?:/[^/]+)?\z", 1)

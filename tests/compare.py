@@ -1,7 +1,10 @@
 """Comparing results as unordered rows, allowing for floating-point rounding."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +37,22 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(actual, expected.fetchall())
 
 
+def read_report(path: str) -> list[dict[str, str]]:
+    """The rows of a written CSV report in file order, read without Spark."""
+    rows = []
+    for part in sorted(Path(path).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            rows.extend(csv.DictReader(lines))
+    return rows
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(None if isinstance(value, float) else value) for value in row]
     return exact, [(1, float(f"{value:.7g}")) if isinstance(value, float) else (0, 0) for value in row]
