@@ -111,7 +111,7 @@ def _query(args: argparse.Namespace, output: Output) -> None:
 
 
 def _extracts(args: argparse.Namespace, output: Output) -> ExtractSource:
-    return open_extracts(output.spark, args.input, args.file_prefix)
+    return open_extracts(output.spark, args.input, args.file_prefix, args.multiline)
 
 
 def _month(text: str) -> str:
@@ -122,6 +122,7 @@ def _month(text: str) -> str:
 
 _OPTIONS = {
     "--file-prefix": {"default": "", "help": "text before Sold and Listing in file names"},
+    "--multiline": {"action": argparse.BooleanOptionalAction, "default": True, "help": "cells may hold line breaks"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "day of the run (default: today)"},
     "--start-month": {"type": _month, "default": FIRST_MONTH, "help": "first month (default: %(default)s)"},
     "--rates": {"required": True, "help": "two-column rate series, CSV or Parquet"},
@@ -151,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, **defaults)
         return command
 
-    window = ("--file-prefix", "--as-of", "--start-month")
+    files = ("--file-prefix", "--multiline")
+    window = (*files, "--as-of", "--start-month")
     add("combine", _combine, *window, format="csv")
     add("profile", _profile, *window, "--save", save=False)
     add("enrich", _enrich, *window, "--rates", "--save", save=True)
@@ -159,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     add("features", _features, "--boundaries", "--strict")
     add("outliers", _outliers, "--fence-width", "--approximate")
     add("monthly", _monthly, *window, "--rates", "--boundaries")
-    add("revise", _revise, "--file-prefix")
+    add("revise", _revise, *files)
     add("merge", _merge, "--name", "--revision")
     add("load-csv", _load_csv, "--date-format")
     add("load-boundaries", _load_boundaries)

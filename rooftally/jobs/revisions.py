@@ -1,22 +1,22 @@
 """Stored sold tables that are kept current as revised and corrected deliveries arrive."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rooftally.functions.parsing import parse_date
-from rooftally.operators.records import typed
-from rooftally.plans.shapes import first_per_group, union_by_name
+from rooftally.operators.records import coerce
+from rooftally.plans.shapes import first_per_group, literal_map, union_by_name
 from rooftally.schema import COORDINATES, SOLD, landed_schema
 from rooftally.sources.batches import KeyedTable
 from rooftally.sources.datasets import Output
-from rooftally.sources.extracts import BASE, FILLED, ExtractSource, MonthlyFile, drop_fill_markers, monthly_files
+from rooftally.sources.extracts import BASE, FILLED, ExtractSource, drop_fill_markers, monthly_files, names_by_month
 from rooftally.sources.filesystem import exists
 
 SOLD_BY_MONTH = "sold_by_month"
 LATEST_SALES = "latest_sales"
 
+_MONTH_SUMMARY_INPUTS = landed_schema("source_file", "landed_at", "close_price", *COORDINATES, "file_month")
+
 # Of a listing's records, the one that is greatest in these columns is current; null is least.
 _PRECEDENCE = ("changed_at", "is_revision", "row_id")
 
@@ -29,25 +29,26 @@ def apply_month_revisions(source: ExtractSource, output: Output) -> DataFrame:
     """
     spark, table = output.spark, output.path(SOLD_BY_MONTH)
     files = monthly_files(source.manifest([SOLD]))
+    base, filled = (names_by_month(files, variant) for variant in (BASE, FILLED))
     records = source.read(SOLD, files)
-    schema = landed_schema("source_file", "close_price", *COORDINATES, "file_month")
-
-    delivered = _rows_per_file(records)
-    held = _rows_per_file(spark.read.schema(schema).parquet(table)) if exists(spark, table) else {}
-    revised = {file.file_month for file in files if file.variant == FILLED and file.source_file in held}
-    stale = [file for file in files if held.get(file.source_file) != delivered.get(file.source_file)]
-    _replace_months(records, [f for f in stale if f.variant == BASE and f.file_month not in revised], table)
-    _replace_months(records, [f for f in stale if f.variant == FILLED], table)
-
-    base_rows = {file.file_month: delivered.get(file.source_file, 0) for file in files if file.variant == BASE}
-    replaced = {file.source_file: base_rows.get(file.file_month, 0) for file in files if file.variant == FILLED}
-    replaced_by = F.map_from_arrays(F.lit(list(replaced)), F.lit(list(replaced.values())))
+
+    def stored() -> DataFrame:
+        return spark.read.schema(_MONTH_SUMMARY_INPUTS).parquet(table)
+
+    delivered = _deliveries(records)
+    held = _deliveries(stored()) if exists(spark, table) else {}
+    stale = {name for name, delivery in delivered.items() if held.get(name) != delivery}
+    unrevised = {name for month, name in base.items() if filled.get(month) not in held}
+    _replace_months(records, stale & unrevised, table)
+    _replace_months(records, stale & set(filled.values()), table)
+
+    replaced = {name: delivered[base[month]].rows for month, name in filled.items() if base.get(month) in delivered}
     return (
-        typed(spark.read.schema(schema).parquet(table), *schema.names)
+        coerce(stored())
         .groupBy("file_month", "source_file")
         .agg(
             F.count("*").alias("row_count"),
-            F.zeroifnull(replaced_by.cast("map<string, bigint>")[F.col("source_file")]).alias("replaced_rows"),
+            F.zeroifnull(literal_map(replaced, "map<string, bigint>")[F.col("source_file")]).alias("replaced_rows"),
             F.expr("count(latitude, longitude) AS rows_with_coordinates"),
             F.sum("close_price").alias("close_price_total"),
         )
@@ -83,11 +84,12 @@ def merge_delivery(records: DataFrame, name: str, output: Output, is_revision: b
     table.upsert(winners.where("NOT _stored").drop("_stored"), max(batches, default=-1) + 1)
 
 
-def _rows_per_file(records: DataFrame) -> dict[str, int]:
-    """Row counts of monthly files, of which the calendar allows only so many."""
-    return dict(records.groupBy("source_file").count().collect())
+def _deliveries(records: DataFrame) -> dict[str, Row]:
+    """The rows and landing time of each monthly file, of which the calendar allows only so many."""
+    files = records.groupBy("source_file").agg(F.count("*").alias("rows"), F.max("landed_at"))
+    return {file.source_file: file for file in files.collect()}
 
 
-def _replace_months(records: DataFrame, files: Sequence[MonthlyFile], table: str) -> None:
-    rows = records.where(F.col("source_file").isin([file.source_file for file in files]))
+def _replace_months(records: DataFrame, names: set[str], table: str) -> None:
+    rows = records.where(F.col("source_file").isin(names))
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", partitionBy="file_month")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rooftally.functions.dates import month_label, month_number, month_number_of
 from rooftally.operators.properties import consecutive_sales, home_sales
 from rooftally.plans.checkpoints import checkpoint
+from rooftally.plans.shapes import literal_map
 
 
 def repeat_sales_index(sales: DataFrame, first_month: str, last_month: str, max_factor: float = 2) -> DataFrame:
@@ -28,7 +29,7 @@ def repeat_sales_index(sales: DataFrame, first_month: str, last_month: str, max_
         )
     )
     index = {month: 100 * math.exp(level) for month, level in _log_levels(links.collect()).items()}
-    index_of = F.map_from_arrays(F.lit(list(index)), F.lit(list(index.values()))).cast("map<int, double>")
+    index_of = literal_map(index, "map<int, double>")
     months = links.selectExpr("explode(array(earlier, later)) AS month", "pairs").groupBy("month")
     return months.agg(F.sum("pairs").alias("pair_count")).select(
         month_label(F.col("month")).alias("year_month"), "pair_count", index_of[F.col("month")].alias("price_index")

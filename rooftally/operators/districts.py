@@ -76,7 +76,8 @@ def assign_under_editions(records: DataFrame, collections: DataFrame) -> DataFra
     """One row per record and boundary file, with the first unified district of that file to contain it.
 
     Files that share a coordinate system share an index, so the records are scanned once however many
-    editions there are. Files in an unsupported system are logged and left out.
+    editions there are. Only the list of files is collected; those in an unsupported system are logged
+    and left out.
     """
     collections = checkpoint(collections)
     names = []

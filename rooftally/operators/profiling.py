@@ -10,7 +10,7 @@ from rooftally.functions.parsing import INTEGER_PATTERN, parse_date, parse_numbe
 from rooftally.functions.text import matches_stripped
 from rooftally.operators.records import has_property_type, typed
 from rooftally.plans.quantiles import describe, median, summarise
-from rooftally.plans.shapes import union_by_name
+from rooftally.plans.shapes import literal_map, union_by_name
 from rooftally.schema import COUNTY, PROFILED_FIELDS, data_columns
 
 # Fields that the analysis needs, however much of them is missing.
@@ -52,10 +52,8 @@ def load_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The type that each of the named columns, where present, has in the table."""
     types = {name: kind for name, kind in records.dtypes if name in columns}
-    listed = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values()))).cast("map<string, string>")
-    return records.sparkSession.range(1, numPartitions=1).select(
-        F.explode(listed).alias("column_name", "data_type")
-    )
+    listed = F.explode(literal_map(types, "map<string, string>")).alias("column_name", "data_type")
+    return records.sparkSession.range(1, numPartitions=1).select(listed)
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:

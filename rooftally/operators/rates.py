@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import month_number, year_month
@@ -91,9 +91,8 @@ def _observations_in_force(series: DataFrame) -> DataFrame:
     observed = series.dropna().groupBy("date").agg(F.avg("rate").alias("rate"))
     own = observed.select(month_number("date").alias("_month"), F.struct("date", "rate").alias("seen"))
     closing = own.groupBy("_month").agg(F.max("seen").alias("seen"))
-    # This window has one row per calendar month, however long or dense the series.
-    following = F.coalesce(F.lead("_month").over(Window.orderBy("_month")), F.col("_month") + 1)
-    carried = closing.withColumn("until", following).selectExpr(
-        "explode(sequence(_month + 1, until)) AS _month", "seen"
-    )
+    # This array has one entry per calendar month, however long or dense the series.
+    in_order = closing.selectExpr("sort_array(collect_list(struct(_month, seen))) AS months")
+    steps = in_order.selectExpr("inline(arrays_zip(months, slice(months._month, 2, size(months)))) AS (last, until)")
+    carried = steps.selectExpr("explode(sequence(last._month + 1, coalesce(until, last._month + 1)))", "last.seen")
     return own.union(carried).groupBy("_month").agg(F.collect_list("seen").alias("_observations"))

@@ -1,15 +1,14 @@
 """Approximate summaries from mergeable sketches: one scan, nothing stored, a stated error."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.operators.outliers import FENCE_WIDTH, QUARTILES, with_fences
 from rooftally.operators.records import add_month, typed
 from rooftally.operators.segments import MEASURES
-from rooftally.plans.quantiles import describe
-from rooftally.plans.shapes import rows_of
+from rooftally.plans.shapes import literal_rows, rows_of, union_by_name
 from rooftally.schema import COUNTY, KEY_FIELDS, PROFILED_FIELDS
 
 # What is counted, and the column that names it.
@@ -18,28 +17,27 @@ PARTICIPANTS = {"listings": "listing_key", "offices": "list_office_name", "agent
 # 2^14 registers give a standard error of 0.8% on distinct counts.
 _HLL_LOG_REGISTERS = 14
 
+_SHARDS = 256
+
 
 def approx_numeric_distribution(
     records: DataFrame, fields: Sequence[str] = PROFILED_FIELDS, rank_error: float = 0.001
 ) -> DataFrame:
     """Exact count and range of each field, and percentiles off by at most ``rank_error`` of its values."""
     percentiles = {f"p{place:02d}": place / 100 for place in (1, 5, 25, 50, 75, 95, 99)}
-    exact = {"value_count": F.count, "min_value": F.min, "max_value": F.max}
-    return describe(typed(records, *fields), fields, exact | _estimates(percentiles, rank_error))
+    return _sketch_fields(records, fields, percentiles, rank_error)
 
 
 def approx_fences(
     sales: DataFrame, fields: Sequence[str] = KEY_FIELDS, k: float = FENCE_WIDTH, rank_error: float = 0.001
 ) -> DataFrame:
     """Outlier fences of each field from quartiles off by at most ``rank_error`` of its values."""
-    statistics = {"value_count": F.count, **_estimates(QUARTILES, rank_error)}
-    return with_fences(describe(typed(sales, *fields), fields, statistics), k)
+    return with_fences(_sketch_fields(sales, fields, QUARTILES, rank_error).drop("min_value", "max_value"), k)
 
 
 def approx_segment_medians(features: DataFrame, keys: Mapping[str, str], rank_error: float = 0.002) -> DataFrame:
     """Exact volume and mean price, and four estimated medians, for each named one-column segmentation."""
     groups = rows_of({"segment": F.lit(name), "segment_key": F.col(key)} for name, key in keys.items())
-    estimate = _estimates({"median": 0.5}, rank_error)["median"]
     medians = ("median_close_price", "median_price_ratio", "median_ppsf", "median_days_on_market")
     return (
         features.select("*", groups)
@@ -47,7 +45,7 @@ def approx_segment_medians(features: DataFrame, keys: Mapping[str, str], rank_er
         .agg(
             F.count("listing_key").alias("transactions"),
             F.avg("close_price").alias("average_close_price"),
-            *(estimate(MEASURES[name]).alias(name) for name in medians),
+            *(F.percentile_approx(MEASURES[name], 0.5, round(2 / rank_error)).alias(name) for name in medians),
         )
     )
 
@@ -72,12 +70,30 @@ def distinct_participants(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _estimates(fractions: Mapping[str, float], rank_error: float) -> dict[str, Callable[[str], Column]]:
-    """Statistics that all read one sketch of a field, built twice as fine as the error requires."""
-    wanted = ", ".join(f"{fraction}D" for fraction in fractions.values())
-    accuracy = round(2 / rank_error)
-
-    def estimate(place: int) -> Callable[[str], Column]:
-        return lambda field: F.expr(f"approx_percentile({field}, array({wanted}), {accuracy})[{place}]")
-
-    return {name: estimate(place) for place, name in enumerate(fractions)}
+def _sketch_fields(
+    records: DataFrame, fields: Sequence[str], fractions: Mapping[str, float], rank_error: float
+) -> DataFrame:
+    """One row per field with its exact count and range and the estimated quantiles.
+
+    A plain global sketch would have one task merge the sketches of all input tasks. Instead each shard
+    of the input is sketched and boiled down to evenly spaced quantiles, which then stand for its values.
+    Either step may shift a rank by a quarter of the allowed error.
+    """
+    points = round(2 / rank_error)
+    evenly = ", ".join(f"{(point + 0.5) / points}D" for point in range(points))
+    cells = typed(records, *fields).unpivot([], list(fields), "field", "value")
+    shards = cells.groupBy("field", F.spark_partition_id() % _SHARDS).agg(
+        F.count("value").alias("count"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.expr(f"approx_percentile(value, array({evenly}), {2 * points}) AS points"),
+    )
+    every_field = literal_rows(records.sparkSession, ({"field": field, "count": 0} for field in fields))
+    weighted = union_by_name([shards, every_field]).select("*", F.posexplode_outer("points").alias("place", "point"))
+    estimates = F.percentile("point", list(fractions.values()), F.col("count"))
+    return weighted.groupBy("field").agg(
+        F.expr("sum(IF(place > 0, 0, count)) AS value_count"),
+        F.min("lowest").alias("min_value"),
+        F.max("highest").alias("max_value"),
+        *(estimates[place].alias(name) for place, name in enumerate(fractions)),
+    )

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from rooftally.plans.checkpoints import Stored, store, store_table
 from rooftally.plans.joins import lookup
 
+# A fresh hash breaks up chains. Keeping one for a few steps collapses a star at once, where a new hash
+# at every step would only halve it.
+_STEPS_PER_HASH = 3
+
 
 def connected_components(edges: DataFrame) -> Stored:
     """Label every ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
@@ -17,7 +21,7 @@ def connected_components(edges: DataFrame) -> Stored:
     merges: list[Stored] = []
     remaining = store(edges.select("a", "b"))
     while remaining.rows or not merges:
-        merge = store(_lowest_neighbours(remaining.frame, seed=len(merges)))
+        merge = store(_lowest_neighbours(remaining.frame, seed=len(merges) // _STEPS_PER_HASH))
         merges.append(merge)
         ends = _relabel(_relabel(remaining.frame, "a", merge), "b", merge)
         remaining = store_table(ends.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

@@ -16,6 +16,7 @@ from rooftally.plans.joins import lookup
 from rooftally.plans.shapes import with_columns_once
 
 _CELL = ["_cell_x", "_cell_y"]
+_EDGES_PER_TASK = 10_000
 
 # Positive where the point (_x, _y) lies to the left of edge e, zero on its line.
 _SIDE = "(e.x2 - e.x1) * (_y - e.y1) - (e.y2 - e.y1) * (_x - e.x1)"
@@ -53,7 +54,9 @@ class PolygonIndex:
         # About one cell per edge, in whatever unit the layer has. A power of two divides exactly.
         natural = max(math.sqrt(edges.figures["area"] or 0), edges.figures["length"] or 0) or 1
         cell_size = 2.0 ** round(math.log2(natural))
-        return cls(edges, store(_cells(_edges_by_cell(edges.frame, cell_size))), cell_size)
+        # Every later step groups within a grid column, so this one shuffle serves them all.
+        touches = _edges_by_cell(edges.frame, cell_size).repartition(1 + edges.rows // _EDGES_PER_TASK, "_cell_x")
+        return cls(edges, store(_cells(touches)), cell_size)
 
     def containing(self, points: DataFrame, x: Column, y: Column, into: str) -> DataFrame:
         """Add the sorted array of features that contain each point; it is null or empty if none does."""
@@ -115,8 +118,7 @@ def _edges_by_cell(edges: DataFrame, size: float) -> DataFrame:
 
 def _cells(touches: DataFrame) -> DataFrame:
     """For each cell, the features that have edges in it or cover it whole."""
-    # Every step below groups within a grid column, so one shuffle serves them all.
-    touches = touches.repartition("_cell_x").withColumn("leaves", F.expr("_cell_x < last_column"))
+    touches = touches.withColumn("leaves", F.expr("_cell_x < last_column"))
     borders = touches.groupBy("feature", *_CELL).agg(
         F.expr("collect_list(struct(x1, y1, x2, y2, leaves)) AS edges"),
         F.expr("count_if(leaves AND _cell_y = first_row) AS exits"),

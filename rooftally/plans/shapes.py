@@ -35,6 +35,11 @@ def literal_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -
     return spark.range(1, numPartitions=1).select(rows_of(literals))
 
 
+def literal_map(entries: Mapping, map_type: str) -> Column:
+    """A small dictionary, which may be empty, as a map column of the given type."""
+    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values()))).cast(map_type)
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, aligned by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

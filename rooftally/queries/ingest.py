@@ -15,7 +15,9 @@ from rooftally.schema import DATE_COLUMNS, FEEDS, NUMBER_COLUMNS, SOLD
 from rooftally.sources import monthly, tables
 from rooftally.sources.boundaries import measure_geometry
 from rooftally.sources.csv_documents import header_drift, read_documents
-from rooftally.sources.extracts import BASE, FILLED, LandedTables, monthly_files
+from rooftally.sources.extracts import BASE, FILLED, LandedTables, monthly_files, names_by_month
+
+log = logging.getLogger(__name__)
 
 WINDOW_DATES = (date(2025, 1, 15), inputs.AS_OF, date(2026, 10, 1))
 
@@ -32,7 +34,7 @@ def reporting_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that a run would cover on three dates, under each rule for capping by delivered files."""
     ends = checkpoint(monthly.window_ends(LandedTables(spark, data_dir).manifest(), WINDOW_DATES))
     for empty in ends.where("problem IS NOT NULL").collect():
-        logging.getLogger(__name__).warning("as of %s, cap rule %s: %s", empty.as_of, empty.cap_rule, empty.problem)
+        log.warning("as of %s, cap rule %s: %s", empty.as_of, empty.cap_rule, empty.problem)
     return monthly.reporting_window(ends)
 
 
@@ -85,9 +87,9 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that each revised file added, removed, repriced or relocated against its base file."""
     source = LandedTables(spark, data_dir)
     files = monthly_files(source.manifest([SOLD]))
-    base, filled = ({f.file_month: f for f in files if f.variant == variant} for variant in (BASE, FILLED))
-    months = base.keys() & filled.keys()
-    return compare_files(*(source.read(SOLD, [side[month] for month in months]) for side in (base, filled)))
+    months = names_by_month(files, BASE).keys() & names_by_month(files, FILLED).keys()
+    base, filled = ([f for f in files if f.variant == variant and f.file_month in months] for variant in (BASE, FILLED))
+    return compare_files(source.read(SOLD, base), source.read(SOLD, filled))
 
 
 def apply_month_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

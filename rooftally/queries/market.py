@@ -8,6 +8,11 @@ from rooftally.schema import LISTING, SOLD
 from rooftally.sources.monthly import FIRST_MONTH
 
 
+def county_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median close price of every named county, over all its Residential sales."""
+    return profiling.county_median_price(inputs.sales(spark, data_dir))
+
+
 def top_counties_by_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten counties with the highest median close price."""
     return profiling.top_counties(inputs.sales(spark, data_dir))

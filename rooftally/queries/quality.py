@@ -1,10 +1,12 @@
 """Profiles of the sold records and reports on their quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftally.operators import cleaning, profiling
-from rooftally.operators.features import add_metrics, metric_readiness
+from rooftally.operators.features import add_metrics, filter_summary_eligible, metric_readiness
 from rooftally.plans.checkpoints import checkpoint
+from rooftally.plans.shapes import union_by_name
 from rooftally.queries import inputs
 from rooftally.schema import COORDINATES
 from rooftally.sources.tables import SOLD_EXTRACTS, read_table
@@ -35,6 +37,20 @@ def numeric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.numeric_distribution(inputs.sales(spark, data_dir))
 
 
+def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the sold records as landed and after each step that changes either."""
+    sales = inputs.sales(spark, data_dir)
+    stages = {
+        "landed": read_table(spark, data_dir, SOLD_EXTRACTS),
+        "residential": sales,
+        "cleaned": cleaning.clean_sold(sales),
+        "summary_eligible": filter_summary_eligible(add_metrics(sales)),
+    }
+    return union_by_name(
+        profiling.table_shape(records).select(F.lit(stage).alias("stage"), "*") for stage, records in stages.items()
+    )
+
+
 def metric_readiness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lacking each derived metric, and how many the strict and the standard rule keep."""
     return metric_readiness(add_metrics(inputs.sales(spark, data_dir)))

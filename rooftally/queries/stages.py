@@ -35,9 +35,11 @@ def profile_sold_extracts(spark: SparkSession, data_dir: str, output_dir: str |
     return profile_sold(open_extracts(spark, data_dir), inputs.output(spark, output_dir), inputs.AS_OF)
 
 
-def enrich_with_mortgage_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Attach the month's mean mortgage rate to every Residential sale and listing."""
-    source, rates = open_extracts(spark, data_dir), table_path(data_dir, MORTGAGE_RATES)
+def enrich_with_mortgage_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rates_path: str | None = None
+) -> DataFrame:
+    """Attach the month's mean mortgage rate, by default of the landed series, to every sale and listing."""
+    source, rates = open_extracts(spark, data_dir), rates_path or table_path(data_dir, MORTGAGE_RATES)
     datasets = enrich_extracts(source, rates, inputs.output(spark, output_dir), inputs.AS_OF)
 
     def shown(feed: str) -> DataFrame:

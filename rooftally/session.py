@@ -27,4 +27,4 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured table that is broadcast; larger ones are joined through a shuffle."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))

@@ -61,7 +61,7 @@ def blank_missing_marks(df: DataFrame) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], multiline: bool = True) -> DataFrame:
-    """All records of the files as text, aligned by header name, each with its ``file_path``.
+    """All records of the files as text, aligned by header name, with their file's metadata in ``_file``.
 
     Spark binds the files of one scan by position, so there is one scan per distinct header. A path may
     be a folder of parts that share a header.
@@ -71,9 +71,10 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], multiline: bool =
         return tuple(csv_reader(spark, multiline).load(path).columns)
 
     def scan(headers: Sequence[str], files: list[str]) -> DataFrame:
-        names = column_names(headers, reserved=["file_path"]) or ["listing_key"]
+        # A blank file has no header, but a scan needs at least one column.
+        names = column_names(headers) or ["listing_key"]
         records = csv_reader(spark, multiline).load(files, schema=", ".join(f"`{n}` string" for n in names))
-        return records.withColumn("file_path", F.col("_metadata.file_path"))
+        return records.withColumn("_file", F.col("_metadata"))
 
     layouts = defaultdict(list)
     for path, headers in zip(paths, run_together(spark, *(partial(header, path) for path in paths))):

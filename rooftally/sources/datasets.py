@@ -44,7 +44,7 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """A stored dataset of either format. CSV comes back as text, which operators parse as they need."""
     if is_parquet(spark, path):
         return spark.read.parquet(path)
-    text = read_csv_files(spark, [path]).drop("file_path")
+    text = read_csv_files(spark, [path]).drop("_file")
     return text.withColumns(
         {name: text[name].try_cast(kind) for name, kind in LANDING_TYPES.items() if name in text.columns}
     )

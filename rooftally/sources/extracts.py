@@ -153,18 +153,20 @@ class CsvFolder(ExtractSource):
         records = read_csv_files(self.spark, paths, self.multiline).drop(*LANDING_TYPES)
         landed = records.select(
             F.monotonically_increasing_id().alias("row_id"),
-            F.url_decode(_file_name("file_path")).alias("source_file"),
+            F.url_decode(_file_name("_file.file_path")).alias("source_file"),
+            F.col("_file.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
             "*",
         )
         # Landing in Parquet parses the text once and fixes the record numbers.
         landing = Output(self.spark, scratch_folder(self.spark, "landing"))
-        return landing.write_dataset("records", landed.drop("file_path"))
+        return landing.write_dataset("records", landed.drop("_file"))
 
 
-def open_extracts(spark: SparkSession, folder: str, prefix: str = "") -> ExtractSource:
+def open_extracts(spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True) -> ExtractSource:
     """The extracts in a folder, whichever of the two forms it holds."""
-    landed = exists(spark, tables.table_path(folder, tables.SOLD_EXTRACTS))
-    return (LandedTables if landed else CsvFolder)(spark, folder, prefix)
+    if exists(spark, tables.table_path(folder, tables.SOLD_EXTRACTS)):
+        return LandedTables(spark, folder, prefix)
+    return CsvFolder(spark, folder, prefix, multiline)
 
 
 def prefer_revision(files: DataFrame) -> DataFrame:
@@ -181,6 +183,11 @@ def monthly_files(manifest: DataFrame) -> list[MonthlyFile]:
     return sorted(MonthlyFile(*row) for row in named.select(*MonthlyFile._fields).collect())
 
 
+def names_by_month(files: Sequence[MonthlyFile], variant: str) -> dict[str, str]:
+    """The names of one feed's files of one variant, by month."""
+    return {file.file_month: file.source_file for file in files if file.variant == variant}
+
+
 def drop_fill_markers(records: DataFrame) -> DataFrame:
     """Drop the columns that only revised files have, if they are there."""
     return records.drop(*FILL_MARKERS)

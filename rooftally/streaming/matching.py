@@ -2,7 +2,8 @@
 
 Spark's stream-to-stream join would hold every record in its state store for ever, and all records of
 one key in one task. Here the history is a narrow Parquet table instead. A batch reads only the periods
-that its own dates can reach, and a key with very many records is split over tasks.
+that its own dates can reach and shuffles only the keys that it has itself, and a key with very many
+records is split over tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from rooftally.functions.dates import day_number, elapsed_days
 from rooftally.functions.numbers import ratio
 from rooftally.operators.rates import FEED_DATES, FEED_PRICES
 from rooftally.operators.records import filter_property_type, typed
-from rooftally.plans.joins import block_join
+from rooftally.plans.checkpoints import checkpoint, store
+from rooftally.plans.joins import block_join, lookup
 from rooftally.plans.shapes import union_by_name
 from rooftally.schema import FEEDS, LISTING, SOLD, landed_schema
 from rooftally.sources.batches import BatchTable
@@ -46,9 +48,7 @@ def match_listings_to_sales(
         history.append(arrived, batch, partition_by=["period"])
         known = history.read(history.batches(before=batch + 1), events.schema)
         known = known.withColumn("is_new", F.col("batch") == batch)
-        periods = known.where("is_new").agg(F.collect_set("period")).first()[0]
-        in_reach = {period + step for period in periods for step in (-1, 0, 1)}
-        matches.append(_new_pairs(known.where(F.col("period").isin(in_reach))), batch)
+        matches.append(_new_pairs(checkpoint(_related_to_new(known))), batch)
 
     run_stream(spark, events.writeStream.foreachBatch(match_batch), folder, interval)
     return matches.read().drop("batch")
@@ -60,6 +60,14 @@ def _events(records: DataFrame, feed: str) -> DataFrame:
     return events.withColumns({"feed": F.lit(feed), "period": F.floor(day_number("date") / _PERIOD_DAYS)})
 
 
+def _related_to_new(events: DataFrame) -> DataFrame:
+    """The events that share a key with a new one, from the periods that new events can reach."""
+    new_keys = events.where("is_new").select("listing_key", "period").distinct()
+    new = store(new_keys, periods=F.expr("array_join(collect_set(period), ' ')"))
+    in_reach = {int(period) + step for period in new.figures["periods"].split() for step in (-1, 0, 1)}
+    return lookup(events.where(F.col("period").isin(in_reach)), new, ["listing_key"], "left_semi")
+
+
 def _new_pairs(events: DataFrame) -> DataFrame:
     """The matches in which at least one record is new.
 

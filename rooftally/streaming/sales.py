@@ -108,7 +108,7 @@ def follow_month_revisions(
     def apply_batch(rows: DataFrame, batch: int) -> None:
         revised.append(rows.where(F.col("variant") == FILLED).select("file_month").distinct(), batch)
         standing = rows.where(_is_standing(revised, revised.batches(before=batch + 1)))
-        records.append(filter_property_type(standing).hint("rebalance", *_FILE), batch, partition_by=_FILE)
+        records.append(filter_property_type(standing), batch, partition_by=_FILE)
 
     run_stream(spark, arrivals.writeStream.foreachBatch(apply_batch), folder, interval)
     return current_sold(spark, folder)

@@ -28,9 +28,9 @@ def assert_near_rank(values, estimate, fraction, error, slack=1):
 
 def test_percentiles_lie_within_a_thousandth_of_their_rank(many_sales):
     values = many_sales.toPandas()
-    *filled, empty = sketches.approx_numeric_distribution(many_sales, many_sales.columns[:3]).collect()
+    price, empty, area = sorted(sketches.approx_numeric_distribution(many_sales, many_sales.columns[:3]).collect())
     assert empty == ("days_on_market", 0, *[None] * 9)
-    for row in filled:
+    for row in (price, area):
         column = values[row.field]
         assert (row.value_count, row.min_value, row.max_value) == (len(column), column.min(), column.max())
         for place in (1, 5, 25, 50, 75, 95, 99):
