@@ -15,6 +15,7 @@ from rooftally.schema import FEEDS
 from rooftally.sources.datasets import Output
 from rooftally.sources.extracts import ExtractSource
 from rooftally.sources.monthly import FIRST_MONTH, plan_load
+from rooftally.sources.tables import spread
 
 _COUNTS = ("rows_loaded", "rows_kept")
 
@@ -33,7 +34,7 @@ def combine_extracts(
 
     def write(feed: str) -> DataFrame:
         rows = F.count("*").alias("rows")
-        kept = filter_property_type(feeds[feed].observe(seen[feed, "rows_loaded"], rows))
+        kept = filter_property_type(spread(feeds[feed]).observe(seen[feed, "rows_loaded"], rows))
         name = f"combined_{feed}_residential_{load.span}"
         return output.write_dataset(name, kept.observe(seen[feed, "rows_kept"], rows))
 

@@ -15,6 +15,7 @@ from rooftally.sources.datasets import Output
 from rooftally.sources.extracts import ExtractSource
 from rooftally.sources.monthly import FIRST_MONTH, MonthlyLoad, plan_load
 from rooftally.sources.rates import read_rate_series
+from rooftally.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ def enrich_load(
     monthly = monthly_rate(read_rate_series(output.spark, rates_path))
 
     def enrich(feed: str) -> DataFrame:
-        records = attach_rates(filter_property_type(load.read(feed)), monthly, FEED_DATES[feed])
+        records = attach_rates(filter_property_type(spread(load.read(feed))), monthly, FEED_DATES[feed])
         return output.write_dataset(dataset_name(load, feed), records) if save_datasets else records
 
     enriched = dict(zip(FEEDS, run_together(output.spark, *(partial(enrich, feed) for feed in FEEDS))))

@@ -11,6 +11,7 @@ from rooftally.sources.batches import KeyedTable
 from rooftally.sources.datasets import Output
 from rooftally.sources.extracts import BASE, FILLED, ExtractSource, drop_fill_markers, monthly_files, names_by_month
 from rooftally.sources.filesystem import exists
+from rooftally.sources.tables import spread
 
 SOLD_BY_MONTH = "sold_by_month"
 LATEST_SALES = "latest_sales"
@@ -91,5 +92,5 @@ def _deliveries(records: DataFrame) -> dict[str, Row]:
 
 
 def _replace_months(records: DataFrame, names: set[str], table: str) -> None:
-    rows = records.where(F.col("source_file").isin(names))
+    rows = spread(records.where(F.col("source_file").isin(names)), by="source_file")
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(table, "overwrite", partitionBy="file_month")

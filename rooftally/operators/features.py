@@ -25,6 +25,7 @@ DERIVED_METRICS = (*RATIOS, *DURATIONS)
 _AMOUNTS = ("close_price", *RATIOS.values())
 _DATES = ("close_date", "purchase_contract_date", "listing_contract_date")
 
+SAMPLE_ROWS = 10
 STRICT_SAMPLE_COLUMNS = (*_AMOUNTS, *RATIOS, "days_on_market", "yr_mo", *DURATIONS, DISTRICT)
 SAMPLE_COLUMNS = (
     "listing_key",
@@ -92,7 +93,7 @@ def metric_readiness(features: DataFrame) -> DataFrame:
 def metric_sample(
     features: DataFrame,
     columns: Sequence[str] = SAMPLE_COLUMNS,
-    count: int = 10,
+    count: int = SAMPLE_ROWS,
     order_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """The first sales with their inputs beside their metrics, for checking by eye."""

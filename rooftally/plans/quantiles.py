@@ -5,6 +5,7 @@ the row limit are sorted in memory. In a larger group, histograms narrow down th
 hold the wanted ranks until each range is a single value, so only counts cross the network.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -77,28 +78,32 @@ def describe(
     return summarise(source, by, measures).select(*by, F.expr(f"inline(array({', '.join(per_field)}))"))
 
 
-def _columns(quantiles: Mapping[str, Quantile]) -> list[str]:
-    return list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
+def _by_column(quantiles: Mapping[str, Quantile]) -> dict[str, dict[str, float]]:
+    """For each column, the fractions that are wanted of it by name."""
+    columns = defaultdict(dict)
+    for name, quantile in quantiles.items():
+        columns[quantile.column][name] = quantile.fraction
+    return columns
 
 
-def _interpolate(lower: str, upper: str, place: str) -> Column:
-    between = f"{lower} + ({upper} - {lower}) * ({place} - floor({place}))"
-    return F.expr(f"CASE WHEN {lower} = {upper} THEN {lower} ELSE {between} END")
+def _interpolated(lower: str, upper: str) -> str:
+    """SQL for the value at ``place``, given the sorted values on either side of it."""
+    return f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * (place - floor(place)))"
 
 
 def _sort_groups(
     df: DataFrame, keys: Sequence[str], plain: Sequence[Column], quantiles: Mapping[str, Quantile]
 ) -> DataFrame:
     """Summarise groups that are known to be within the row limit."""
-
-    def pick(quantile: Quantile) -> Column:
-        values = f"_sorted_{quantile.column}"
-        place = f"{quantile.fraction}D * (size({values}) - 1)"
-        return _interpolate(f"get({values}, int(floor({place})))", f"get({values}, int(ceil({place})))", place)
-
-    ordered = (F.expr(f"sort_array(collect_list(double({c}))) AS _sorted_{c}") for c in _columns(quantiles))
-    grouped = df.groupBy(*keys).agg(*plain, *ordered)
-    return grouped.withColumns({name: pick(quantile) for name, quantile in quantiles.items()})
+    ordered, picked, named = [], {}, {}
+    for column, fractions in _by_column(quantiles).items():
+        values = f"_{column}_values"
+        ordered.append(F.expr(f"sort_array(collect_list(double({column}))) AS {values}"))
+        places = ", ".join(f"{fraction}D * (size({values}) - 1)" for fraction in fractions.values())
+        value = _interpolated(f"get({values}, int(floor(place)))", f"get({values}, int(ceil(place)))")
+        picked[values] = F.expr(f"transform(array({places}), place -> {value})")
+        named.update({name: F.expr(f"{values}[{number}]") for number, name in enumerate(fractions)})
+    return df.groupBy(*keys).agg(*plain, *ordered).withColumns(picked).withColumns(named)
 
 
 def _split_by_size(
@@ -117,24 +122,25 @@ def _split_by_size(
 def _with_narrowed(groups: DataFrame, rows: DataFrame, quantiles: Mapping[str, Quantile], limit: int) -> DataFrame:
     """Add to one row per ``_group`` the quantiles of that group's rows."""
     parts = union_by_name([groups, _narrow_groups(rows, quantiles, limit)])
-    merged = (F.expr(f"any_value({name}, true) AS {name}") for name in parts.columns if name != "_group")
-    return parts.groupBy("_group").agg(*merged)
+    return parts.groupBy("_group").agg(
+        *(F.expr(f"any_value({name}, true) AS {name}") for name in groups.columns if name != "_group"),
+        *(F.expr(f"max(IF(_name = '{name}', _value, NULL)) AS {name}") for name in quantiles),
+    )
 
 
 def _narrow_groups(df: DataFrame, quantiles: Mapping[str, Quantile], limit: int) -> DataFrame:
-    """The quantiles of each ``_group``, found without gathering its values.
+    """Each quantile of each group as a row ``(_group, _name, _value)``, found without gathering values.
 
     A range says that ``count`` of a field's ``total`` values lie in ``[low, high]`` and ``below`` of
     them under it. Each pass cuts the open ranges into pieces and keeps those next to a wanted place.
     """
-    columns = _columns(quantiles)
-    places = {name: f"{q.fraction}D * (total - 1)" for name, q in quantiles.items()}
-    beside = {
-        name: f"field = {columns.index(q.column)} AND below - 1 < {places[name]} "
-        f"AND {places[name]} < below + count"
-        for name, q in quantiles.items()
-    }
-    wanted = " OR ".join(beside.values())
+    columns = _by_column(quantiles)
+    places = " ".join(
+        f"WHEN {field} THEN map({', '.join(f'{name!r}, {p}D * (total - 1)' for name, p in fractions.items())})"
+        for field, fractions in enumerate(columns.values())
+    )
+    beside = f"map_filter(CASE field {places} END, (name, place) -> below - 1 < place AND place < below + count)"
+    wanted = f"size({beside}) > 0"
 
     fields = ", ".join(f"double({column})" for column in columns)
     values = df.selectExpr("_group", f"posexplode(array({fields})) AS (field, value)").dropna(subset="value")
@@ -154,12 +160,9 @@ def _narrow_groups(df: DataFrame, quantiles: Mapping[str, Quantile], limit: int)
         even_piece = f"rint((value - low) / (high - low) * {_PIECES_PER_RANGE})"
         pieces = inside.withColumn("piece", F.expr(f"IF(count <= {limit}, value, {even_piece})"))
 
-    def pick(name: str) -> Column:
-        neighbour = f"IF({beside[name]}, low, NULL)"
-        place = f"max(IF({beside[name]}, {places[name]}, NULL))"
-        return _interpolate(f"min({neighbour})", f"max({neighbour})", place).alias(name)
-
-    return union_by_name(settled).groupBy("_group").agg(*map(pick, quantiles))
+    neighbours = union_by_name(settled).selectExpr("_group", "low", f"explode({beside}) AS (_name, place)")
+    value = F.expr(_interpolated("min(low)", "max(low)")).alias("_value")
+    return neighbours.groupBy("_group", "_name", "place").agg(value).drop("place")
 
 
 def _rank_pieces(pieces: DataFrame) -> DataFrame:

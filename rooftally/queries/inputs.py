@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.operators.districts import Districts
-from rooftally.operators.features import add_metrics, filter_summary_eligible
+from rooftally.operators.features import add_metrics, filter_metric_ready, filter_summary_eligible
 from rooftally.operators.rates import monthly_rate
 from rooftally.operators.records import filter_property_type
 from rooftally.plans.checkpoints import scratch_folder
@@ -41,7 +41,8 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Residential sales of the analysis period's monthly files, revisions replacing base files."""
-    return filter_property_type(plan_load(LandedTables(spark, data_dir), PERIOD_END, feeds=[SOLD]).read(SOLD))
+    load = plan_load(LandedTables(spark, data_dir), PERIOD_END, feeds=[SOLD])
+    return filter_property_type(tables.spread(load.read(SOLD)))
 
 
 def eligible_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def eligible_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_summary_eligible(add_metrics(sales(spark, data_dir)))
 
 
+def metric_ready_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`sales` that pass the strict rule, with their metrics."""
+    return filter_metric_ready(add_metrics(sales(spark, data_dir)))
+
+
 def rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly mortgage rates."""
     return read_rate_series(spark, tables.table_path(data_dir, tables.MORTGAGE_RATES))

@@ -1,10 +1,13 @@
 """Summaries of market segments. Those of one segmentation are also written as CSV, busiest group first."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.jobs.features import write_summaries
 from rooftally.operators import features, segments
 from rooftally.operators.districts import assign_district
+from rooftally.operators.records import first_records
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.queries import inputs
 
@@ -38,29 +41,29 @@ def segment_office_pair(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def segment_district(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prices and selling speed by unified school district."""
-    return _summary(_eligible_with_districts(spark, data_dir), "district", output_dir)
+    return _summary(_with_districts(inputs.eligible_sales(spark, data_dir), data_dir), "district", output_dir)
 
 
 def segment_summaries_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five summaries of metric-ready sales, each with its own measures."""
-    return segments.segment_summaries(_ready_with_districts(spark, data_dir), segments.STRICT_SEGMENTS)
+    sales = _with_districts(inputs.metric_ready_sales(spark, data_dir), data_dir)
+    return segments.segment_summaries(sales, segments.STRICT_SEGMENTS)
 
 
 def top_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest groups in each of the seven segmentations."""
-    return segments.top_segments(_eligible_with_districts(spark, data_dir), segments.SEGMENTS)
+    sales = _with_districts(inputs.eligible_sales(spark, data_dir), data_dir)
+    return segments.top_segments(sales, segments.SEGMENTS)
 
 
 def metric_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten summary-eligible sales, inputs beside metrics."""
-    columns = ("row_id", *features.SAMPLE_COLUMNS)
-    return features.metric_sample(_eligible_with_districts(spark, data_dir), columns)
+    return _sample(inputs.eligible_sales(spark, data_dir), data_dir, features.SAMPLE_COLUMNS)
 
 
 def metric_sample_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten metric-ready sales, prices and area beside metrics."""
-    columns = ("row_id", *features.STRICT_SAMPLE_COLUMNS)
-    return features.metric_sample(_ready_with_districts(spark, data_dir), columns)
+    return _sample(inputs.metric_ready_sales(spark, data_dir), data_dir, features.STRICT_SAMPLE_COLUMNS)
 
 
 def _summary(sales: DataFrame, name: str, output_dir: str | None) -> DataFrame:
@@ -69,10 +72,11 @@ def _summary(sales: DataFrame, name: str, output_dir: str | None) -> DataFrame:
     return summary
 
 
-def _eligible_with_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign_district(inputs.eligible_sales(spark, data_dir), inputs.districts(spark, data_dir))
+def _sample(sales: DataFrame, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    # Only the sales that are shown need a district.
+    first = _with_districts(first_records(sales, features.SAMPLE_ROWS), data_dir)
+    return features.metric_sample(first, ("row_id", *columns))
 
 
-def _ready_with_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ready = features.add_metrics(features.filter_metric_ready(inputs.sales(spark, data_dir)))
-    return assign_district(ready, inputs.districts(spark, data_dir))
+def _with_districts(sales: DataFrame, data_dir: str) -> DataFrame:
+    return assign_district(sales, inputs.districts(sales.sparkSession, data_dir))

@@ -1,6 +1,7 @@
 """The landing folder: one Parquet table, a file or a folder, per input."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SOLD_EXTRACTS = "sold_extracts"
 SOLD_REVISIONS = "sold_revisions"
@@ -10,6 +11,9 @@ MORTGAGE_RATES = "mortgage_rates"
 SCHOOL_DISTRICTS = "school_districts"
 BOUNDARY_FILES = "boundary_files"
 
+_FEW = 4
+_MIN_ROWS_PER_TASK = 5_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a landed table lies."""
@@ -19,3 +23,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table with all its columns, known to the library or not."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(scan: DataFrame, by: str = "row_id") -> DataFrame:
+    """Prepare a scan for heavy per-row work if it would otherwise leave most cores idle.
+
+    A Parquet row group is read by one task, and a table landed as a single file may have only one. A
+    table of more than a few files is returned as it is, without a shuffle.
+    """
+    if len(scan.inputFiles()) > _FEW:
+        return scan
+    busy, rows = scan.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.sum("count")).first()
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, (rows or 0) // _MIN_ROWS_PER_TASK)
+    return scan.repartition(tasks, by) if busy <= _FEW and 2 * busy < tasks else scan

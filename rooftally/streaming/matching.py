@@ -63,8 +63,8 @@ def _events(records: DataFrame, feed: str) -> DataFrame:
 def _related_to_new(events: DataFrame) -> DataFrame:
     """The events that share a key with a new one, from the periods that new events can reach."""
     new_keys = events.where("is_new").select("listing_key", "period").distinct()
-    new = store(new_keys, periods=F.expr("array_join(collect_set(period), ' ')"))
-    in_reach = {int(period) + step for period in new.figures["periods"].split() for step in (-1, 0, 1)}
+    new = store(new_keys, periods=F.collect_set("period"))
+    in_reach = {period + step for period in new.figures["periods"] for step in (-1, 0, 1)}
     return lookup(events.where(F.col("period").isin(in_reach)), new, ["listing_key"], "left_semi")
 
 
