@@ -24,6 +24,11 @@ def month_number_of(month: str) -> int:
     return int(month[:4]) * 12 + int(month[-2:]) - 1
 
 
+def written_month_number(column: str) -> Column:
+    """Like :func:`month_number_of`, for a column of months."""
+    return F.expr(f"int(left({column}, 4)) * 12 + int(right({column}, 2)) - 1")
+
+
 def month_label(number: Column, separator: str = "-") -> Column:
     """A running month number written as year, separator and month."""
     return F.format_string(f"%04d{separator}%02d", F.floor(number / 12), number % 12 + 1)

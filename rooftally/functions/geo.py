@@ -25,9 +25,9 @@ class Region:
     west: float = -125.0
     east: float = -114.0
 
-    def contains(self) -> Column:
-        """Whether a row's ``latitude`` and ``longitude`` lie in the box, its border included."""
-        latitude, longitude = F.col("latitude"), F.col("longitude")
+    def contains(self, *point: Column) -> Column:
+        """Whether a latitude and longitude, by default the row's own, lie in the box or on its border."""
+        latitude, longitude = point or (F.col("latitude"), F.col("longitude"))
         return latitude.between(self.south, self.north) & longitude.between(self.west, self.east)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.functions.geo import MARKET_REGION, Region
+from rooftally.functions.geo import MARKET_REGION, Region, great_circle_m
 from rooftally.functions.numbers import holds
 from rooftally.operators.records import coerce, typed
 from rooftally.plans.joins import lookup
@@ -34,6 +34,8 @@ QUALITY_FLAGS = (
     INVALID_FLAG,
 )
 
+_CENTRE = ("usual_latitude", "usual_longitude")
+
 
 def flag_timeline(sales: DataFrame) -> DataFrame:
     """Flag sales whose listing, accepted offer and closing are out of order."""
@@ -135,12 +137,36 @@ def fill_missing_coordinates(sales: DataFrame, region: Region = MARKET_REGION) -
 
     ``latfilled`` and ``lonfilled`` mark what was filled, as they do in revised files.
     """
-    donors = typed(sales.dropna(subset="postal_code"), "postal_code", *COORDINATES).where(region.contains())
-    centres = summarise(donors, ["postal_code"], {f"usual_{axis}": median(axis) for axis in COORDINATES})
     filled = {axis: F.coalesce(axis, f"usual_{axis}") for axis in COORDINATES}
     marks = {f"{axis[:3]}filled": F.isnull(axis) & F.isnotnull(f"usual_{axis}") for axis in COORDINATES}
-    matched = lookup(coerce(sales, COORDINATES), centres, ["postal_code"])
-    return matched.withColumns(filled | marks).drop("usual_latitude", "usual_longitude")
+    return _with_postal_centre(sales, region).withColumns(filled | marks).drop(*_CENTRE)
+
+
+def repair_coordinates(sales: DataFrame, within_m: float = 25_000, region: Region = MARKET_REGION) -> DataFrame:
+    """Undo swapped coordinates and wrong signs where that brings a stray sale back to its postal code.
+
+    ``repair`` is ``swapped``, ``sign`` or null. Points inside the region never change.
+    """
+
+    def signed(value: str, axis: str) -> Column:
+        return (F.abs(value) * F.signum(f"usual_{axis}")).alias(axis)
+
+    def reading(repair: str, *order: str) -> Column:
+        point = list(map(signed, order, COORDINATES))
+        is_near = great_circle_m(*point, *map(F.col, _CENTRE)) <= within_m
+        return F.when(region.contains(*point) & is_near, F.struct(*point, F.lit(repair).alias("repair")))
+
+    best = F.coalesce(reading("sign", *COORDINATES), reading("swapped", *reversed(COORDINATES)))
+    judged = _with_postal_centre(sales, region).withColumn("_best", F.when(~region.contains(), best))
+    repaired = {axis: F.coalesce(f"_best.{axis}", axis) for axis in COORDINATES}
+    return judged.withColumns({**repaired, "repair": F.col("_best.repair")}).drop("_best", *_CENTRE)
+
+
+def _with_postal_centre(sales: DataFrame, region: Region) -> DataFrame:
+    """Add the median coordinates of the believable sales in each row's postal code."""
+    donors = typed(sales.dropna(subset="postal_code"), "postal_code", *COORDINATES).where(region.contains())
+    centres = summarise(donors, ["postal_code"], dict(zip(_CENTRE, map(median, COORDINATES))))
+    return lookup(coerce(sales, COORDINATES), centres, ["postal_code"])
 
 
 def _with_flags(sales: DataFrame, **rules: Column) -> DataFrame:

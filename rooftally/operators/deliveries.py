@@ -1,8 +1,10 @@
-"""What a revised monthly file changes against its base file."""
+"""How later deliveries change the picture of a month: revised files and late reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.functions.dates import month_label, month_number, written_month_number
+from rooftally.functions.numbers import percent
 from rooftally.operators.records import typed
 from rooftally.plans.shapes import union_by_name
 
@@ -32,3 +34,24 @@ def revision_changes(base: DataFrame, filled: DataFrame) -> DataFrame:
     change = f"""CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed'
                       WHEN NOT ({unchanged}) THEN 'changed' END"""
     return sides.select(*keys, F.expr(change).alias("change_type"), *values).dropna(subset="change_type")
+
+
+def reporting_lag(sales: DataFrame) -> DataFrame:
+    """For each closing month, the sales first reported so many monthly files later.
+
+    ``reported_percent`` is the share of the month's sales known by then, which shows how far the latest
+    months' figures are still likely to move. A sale is a listing key with a closing month.
+    """
+    reports = typed(sales, "listing_key", "file_month", "close_date").dropna()
+    first_reports = reports.groupBy("listing_key", month_number("close_date").alias("closed")).agg(
+        F.min(written_month_number("file_month")).alias("reported")
+    )
+    lags = first_reports.groupBy("closed", F.expr("reported - closed AS lag_months")).count()
+    month = Window.partitionBy("closed")
+    so_far = F.sum("count").over(month.orderBy("lag_months"))
+    return lags.select(
+        month_label(F.col("closed")).alias("year_month"),
+        "lag_months",
+        F.col("count").alias("sale_count"),
+        percent(so_far, F.sum("count").over(month)).alias("reported_percent"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import elapsed_days, month_label, month_number, month_number_of, year_month
-from rooftally.functions.numbers import percent, ratio
+from rooftally.functions.numbers import percent, positive, ratio
 from rooftally.operators.records import typed
 from rooftally.plans.checkpoints import store
 from rooftally.plans.joins import lookup
@@ -58,6 +58,27 @@ def listing_conversion(listings: DataFrame, sales: DataFrame) -> DataFrame:
     return summarise(events, [COUNTY, "listing_month"], measures)
 
 
+def price_cut_activity(listings: DataFrame) -> DataFrame:
+    """For each county's new listings of a month, how many went on to cut their price, and by how much.
+
+    A listing's cut runs from the first asking price of its first record to the lowest price it ever asked.
+    """
+    rows = _keyed(listings, "row_id", COUNTY, "listing_contract_date", "original_list_price", "list_price")
+    priced = rows.where("listing_contract_date IS NOT NULL AND original_list_price > 0 AND list_price > 0")
+    cuts = priced.groupBy("listing_key").agg(
+        _first_listing(), F.expr("100 * (1 - min(list_price) / min_by(original_list_price, row_id)) AS cut")
+    )
+    month = year_month("first.listing_contract_date").alias("listing_month")
+    cohorts = cuts.select(f"first.{COUNTY}", month, positive("cut").alias("cut"))
+    measures = {
+        "listings": F.count("*"),
+        "reduced_listings": F.count("cut"),
+        "reduced_percent": percent(F.count("cut"), F.count("*")),
+        "median_cut_percent": median("cut"),
+    }
+    return summarise(cohorts, [COUNTY, "listing_month"], measures)
+
+
 def month_end_inventory(listings: DataFrame, sales: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Listings on the market at each month's end, and how many months of closings they would supply.
 

@@ -6,16 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.jobs import loading, revisions
-from rooftally.operators import profiling
+from rooftally.operators import deliveries, profiling
 from rooftally.operators.records import coerce_counting_losses, typed
-from rooftally.operators.revisions import revision_changes as compare_files
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.queries import inputs
 from rooftally.schema import DATE_COLUMNS, FEEDS, NUMBER_COLUMNS, SOLD
 from rooftally.sources import monthly, tables
 from rooftally.sources.boundaries import measure_geometry
 from rooftally.sources.csv_documents import header_drift, read_documents
-from rooftally.sources.extracts import BASE, FILLED, LandedTables, monthly_files, names_by_month
+from rooftally.sources.extracts import BASE, FILLED, SOLD_BASE, LandedTables, monthly_files, names_by_month
 
 log = logging.getLogger(__name__)
 
@@ -89,7 +88,12 @@ def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     files = monthly_files(source.manifest([SOLD]))
     months = names_by_month(files, BASE).keys() & names_by_month(files, FILLED).keys()
     base, filled = ([f for f in files if f.variant == variant and f.file_month in months] for variant in (BASE, FILLED))
-    return compare_files(source.read(SOLD, base), source.read(SOLD, filled))
+    return deliveries.revision_changes(source.read(SOLD, base), source.read(SOLD, filled))
+
+
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many base files after their closing month sales are first reported."""
+    return deliveries.reporting_lag(inputs.sales(spark, data_dir).withColumn("file_month", SOLD_BASE.month()))
 
 
 def apply_month_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -63,6 +63,11 @@ def listing_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.listing_conversion(inputs.listings(spark, data_dir), inputs.sales(spark, data_dir))
 
 
+def price_cut_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new listings cut their asking price, an early sign of a cooling county."""
+    return supply.price_cut_activity(inputs.listings(spark, data_dir))
+
+
 def month_end_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes on the market at each month's end and the months of supply, by county."""
     listings, sales = inputs.listings(spark, data_dir), inputs.sales(spark, data_dir)

@@ -77,3 +77,8 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's coordinates, the missing ones filled from its postal code and marked."""
     filled = cleaning.fill_missing_coordinates(inputs.sales(spark, data_dir))
     return filled.select("row_id", *COORDINATES, "latfilled", "lonfilled")
+
+
+def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale's coordinates, with swaps and wrong signs undone where its postal code confirms that."""
+    return cleaning.repair_coordinates(inputs.sales(spark, data_dir)).select("row_id", *COORDINATES, "repair")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.errors import NoExtractsError
-from rooftally.functions.dates import month_label, month_number_of
+from rooftally.functions.dates import month_label, month_number_of, written_month_number
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.shapes import rows_of
 from rooftally.schema import FEEDS, SOLD
@@ -110,8 +110,8 @@ def window_ends(
 
 def reporting_window(ends: DataFrame) -> DataFrame:
     """One row for every month of each window from :func:`window_ends` that is not empty."""
-    first, last = (f"int(left({m}, 4)) * 12 + int(right({m}, 2)) - 1" for m in ("start_month", "end_month"))
-    months = ends.where("problem IS NULL").selectExpr("*", f"explode(sequence({first}, {last})) AS month")
+    every_month = F.sequence(written_month_number("start_month"), written_month_number("end_month"))
+    months = ends.where("problem IS NULL").withColumn("month", F.explode(every_month))
     return months.select("as_of", "cap_rule", month_label(F.col("month"), "").alias("file_month"), "end_month")
 
 

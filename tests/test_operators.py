@@ -54,6 +54,23 @@ def test_cleaning_removes_invalid_numbers_but_not_missing_ones(spark):
     assert "pool" in cleaned.columns and "list_office_name" not in cleaned.columns
 
 
+def test_coordinates_are_repaired_only_where_the_postal_code_agrees(spark):
+    points = [(34.5, -118.5), (34.6, 118.4), (-118.4, 34.6), (118.4, 34.6), (40.0, 120.0), (34.6, None)]
+    rows = [{"latitude": y, "longitude": x} for y, x in points] + [{"longitude": 118.5, "postal_code": "lonely"}]
+    assert_rows(
+        cleaning.repair_coordinates(sold(spark, *rows)).select("row_id", "latitude", "longitude", "repair"),
+        [
+            (1, 34.5, -118.5, None),
+            (2, 34.6, -118.4, "sign"),
+            (3, 34.6, -118.4, "swapped"),
+            (4, 34.6, -118.4, "swapped"),
+            (5, 40.0, 120.0, None),
+            (6, 34.6, None, None),
+            (7, 34.5, 118.5, None),
+        ],
+    )
+
+
 def test_a_numeric_category_can_be_filled(spark):
     assert_rows(cleaning.fill_unknown(frame(spark, postal_code=[90210, None])), [("90210",), ("Unknown",)])
 

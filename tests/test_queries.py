@@ -29,8 +29,11 @@ SENSITIVE_TO_DIRT = (
     "district_label_audit",
     "extract_manifest",
     "month_end_inventory",
+    "price_cut_activity",
     "quality_by_file",
+    "repair_coordinates",
     "repeat_sale_pairs",
+    "reporting_lag",
     "revision_changes",
     "time_on_market_survival",
     "top_agents",

@@ -10,7 +10,7 @@ from rooftally.queries.catalog import equivalent_sql, named_queries
 from rooftally.schema import RATE
 from rooftally.sources.batches import BatchTable
 from rooftally.streaming import sales
-from rooftally.streaming.feeds import read_feed
+from rooftally.streaming.feeds import backfill_feed, read_feed
 from tests.builders import frame, record_table
 from tests.compare import assert_matches_sql, assert_rows
 
@@ -67,6 +67,17 @@ def test_invalid_sales_are_quarantined_and_a_restart_takes_only_new_files(spark,
     assert_rows(stored.select("listing_key", "route", RATE), expected)
 
 
+def test_a_table_of_several_files_is_backfilled_where_it_lies(spark, tmp_path):
+    inbox = Inbox(tmp_path / "table")
+    for number in range(4):
+        inbox.deliver({"row_id": number, "listing_key": "same sale"})
+    stream = backfill_feed(spark, str(inbox.folder), sales.TOTALS_SCHEMA, str(tmp_path / "staging"), batches=2)
+    totals = sales.total_by_county_month(stream, str(tmp_path / "job"))
+    assert_rows(totals.select("year_month", "sale_count"), [("2024-01", 1)])
+    assert sales.county_month_totals(spark, str(tmp_path / "job")).batches() == [0, 1]
+    assert not (tmp_path / "staging").exists()
+
+
 def test_any_filled_row_withdraws_its_month_for_good(spark, tmp_path):
     base, filled = Inbox(tmp_path / "base"), Inbox(tmp_path / "filled")
 
