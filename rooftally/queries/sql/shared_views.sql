@@ -4,6 +4,7 @@ patterns AS (
     SELECT '[\t-\r\x{85}\p{Z}]+' AS spaces,
            '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$' AS padding
 ),
+-- The three extract tables as one, then typed. Date and number columns are picked by the end of their name.
 landed AS NOT MATERIALIZED (
     SELECT 'sold_extracts' AS table_name, 'sold' AS feed, *,
            regexp_extract(source_file, '^Sold(\d{4}(0[1-9]|1[0-2]))\.csv$', 1) AS named_month
@@ -24,13 +25,15 @@ records AS NOT MATERIALIZED (
     FROM landed
 ),
 unpadded AS NOT MATERIALIZED (
-    SELECT COLUMNS(lambda c: NOT regexp_matches(c, '(_date|_price|_area|_acres|_total|_integer|_market|_built|itude)$')),
+    SELECT COLUMNS(lambda c:
+               NOT regexp_matches(c, '(_date|_price|_area|_acres|_total|_integer|_market|_built|itude)$')),
            regexp_replace(COLUMNS('(_date|_price|_area|_acres|_total|_integer|_market|_built|itude)$'),
                           '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS '\0'
     FROM records
 ),
 parsed AS NOT MATERIALIZED (
-    SELECT COLUMNS(lambda c: NOT regexp_matches(c, '(_date|_price|_area|_acres|_total|_integer|_market|_built|itude)$')),
+    SELECT COLUMNS(lambda c:
+               NOT regexp_matches(c, '(_date|_price|_area|_acres|_total|_integer|_market|_built|itude)$')),
            nullif(nullif(try_cast(
                regexp_extract(COLUMNS('(_price|_area|_acres|_total|_integer|_market|_built|itude)$'),
                               '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE), 'inf'), '-inf') AS '\0',
@@ -89,6 +92,7 @@ missing_cells AS (
     GROUP BY column_name
 ),
 
+-- The monthly files that a load chooses.
 revised_months AS (
     SELECT DISTINCT file_month FROM records WHERE table_name = 'sold_revisions' AND file_month IS NOT NULL
 ),
@@ -109,6 +113,7 @@ calendar AS (
     FROM generate_series(DATE '2024-01-01', DATE '2026-12-01', INTERVAL 1 MONTH) AS days(day)
 ),
 
+-- Mortgage rates.
 weekly_rates AS (
     SELECT try_cast(regexp_extract(regexp_replace(observation_date, padding, '', 'g'),
                     '^\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$') AS TIMESTAMP) AS observed,
@@ -121,6 +126,7 @@ monthly_rates AS (
     FROM weekly_rates WHERE observed IS NOT NULL GROUP BY ALL
 ),
 
+-- The interquartile-range screen.
 key_fields AS (SELECT unnest(['close_price', 'living_area', 'days_on_market']) AS field),
 key_values AS (
     SELECT row_id, county_or_parish, unnest(['close_price', 'living_area', 'days_on_market']) AS field,
@@ -140,6 +146,7 @@ screened_sales AS NOT MATERIALIZED (
     SELECT * FROM sales WHERE NOT invalid_numeric_flag AND row_id NOT IN (SELECT row_id FROM outlying_values)
 ),
 
+-- Districts, by testing each point against every edge at its latitude.
 editions AS (
     SELECT file_name, document, coalesce(document ->> '$.crs.properties.name', 'EPSG:4326') AS crs
     FROM (SELECT file_name, try_cast(content AS JSON) AS document FROM boundary_files)
@@ -177,6 +184,7 @@ point_districts AS (
 ),
 placed_sales AS NOT MATERIALIZED (SELECT * FROM sales LEFT JOIN point_districts USING (longitude, latitude)),
 
+-- Market segments.
 segmented_sales AS NOT MATERIALIZED (
     SELECT unnest(['county', 'property', 'area', 'list_office', 'buyer_office', 'office_pair', 'district'])
                AS segment,

@@ -1,6 +1,9 @@
 """Landed records as streams, and running a stream."""
 
 import math
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +18,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -40,16 +44,23 @@ def backfill_feed(spark: SparkSession, table: str, schema: StructType, staging:
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:
     """Process what has landed and return or, given an ``interval``, keep polling until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    try:
-        # A query copies the session's settings when it starts, so they need only hold until then.
-        for name, value in unset.items():
-            spark.conf.set(name, value)
+    with _state_defaults(spark):
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks. A query copies them when it starts."""
+    with _SETTINGS_LOCK:
+        lent = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

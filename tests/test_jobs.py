@@ -13,6 +13,7 @@ from rooftally.jobs import monthly
 from rooftally.jobs.enrich import enrich_extracts
 from rooftally.jobs.reconciliation import reconcile
 from rooftally.jobs.revisions import SOLD_BY_MONTH, apply_month_revisions, latest_sales, merge_delivery
+from rooftally.operators.segments import STRICT_SEGMENTS
 from rooftally.schema import DISTRICT, RATE
 from rooftally.sources.csv_files import header_of
 from rooftally.sources.extracts import LandedTables
@@ -116,6 +117,18 @@ def test_the_whole_chain_runs_on_delivered_files_with_csv_between_stages(deliver
     assert set(column(output, "clean/converted_column_types", "data_type")) == {"double", "timestamp_ntz"}
 
 
+def test_single_stages_take_a_plain_csv_file_without_landing_columns(spark, delivered, output):
+    sales = f"{delivered}/Sold202401.csv"
+    run("clean", sales, output)
+    run("features", sales, output, "--strict", "--boundaries", f"{delivered}/districts.geojson")
+    run("outliers", output.path("sold_features"), output, "--fence-width", "1000")
+    counts = [spark.read.parquet(output.path(f"sold_{name}")).count() for name in ("cleaned", "features", "analysis")]
+    assert counts == [6, 7, 6]
+    assert column(output, "filter_funnel", "rows_removed") == ["0"]
+    assert len(read_report(output.path("metric_sample"))[0]) == 12
+    assert list(read_report(output.path("office_pair_summary"))[0])[2:] == list(STRICT_SEGMENTS["office_pair"].measures)
+
+
 def test_the_chain_resumes_from_the_last_finished_stage(spark, landing, output, monkeypatch):
     def run_month():
         inputs = (f"{landing}/{name}.parquet" for name in ("mortgage_rates", "school_districts"))

@@ -1,5 +1,7 @@
 """Each named query against its statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rooftally.queries.catalog import equivalent_sql, named_queries, names_with_sql
@@ -40,23 +42,46 @@ SENSITIVE_TO_DIRT = (
 )
 
 
-def check(spark, name, data_dir):
-    result = named_queries()[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, equivalent_sql(name), data_dir)
+@pytest.fixture(scope="module")
+def started():
+    return {}
+
+
+@pytest.fixture
+def check(request, spark, started, name):
+    """Compare the test's query with its SQL.
+
+    On so few rows a query mostly waits for Spark's scheduler, so the first case of a test runs the
+    queries of all its selected cases side by side. Each case still reports its own failure.
+    """
+    test = request.node.originalname
+
+    def run(query, data_dir):
+        result = named_queries()[query](spark, data_dir)
+        assert_matches_sql(result, equivalent_sql(query), data_dir)
+        return result
+
+    def on(data_dir):
+        if test not in started:
+            cases = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+            with ThreadPoolExecutor(5) as pool:
+                started[test] = {query: pool.submit(run, query, data_dir) for query in cases}
+        plan = physical_plan(started[test][name].result())
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    return on
 
 
 @pytest.mark.parametrize("name", names_with_sql())
-def test_on_the_sample_market(spark, small_market, name):
-    check(spark, name, small_market)
+def test_on_the_sample_market(check, small_market):
+    check(small_market)
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_DIRT)
-def test_on_odd_records(spark, odd_market, name):
-    check(spark, name, odd_market)
+def test_on_odd_records(check, odd_market):
+    check(odd_market)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_on_odd_records_with_the_plans_for_large_data(spark, odd_market, large_data_plans, name):
-    check(spark, name, odd_market)
+def test_on_odd_records_with_the_plans_for_large_data(check, odd_market, large_data_plans):
+    check(odd_market)
