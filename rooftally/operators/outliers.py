@@ -83,8 +83,8 @@ def with_outlier_counts(fences: DataFrame, sales: DataFrame) -> DataFrame:
             for field, count in counts.items()
         )
     )
-    # The tallies have one row per field.
-    return fences.join(F.broadcast(tallies), "field")
+    # The fences have one row per field.
+    return F.broadcast(fences).join(tallies, "field")
 
 
 def iqr_report(sales: DataFrame, fields: Sequence[str] = KEY_FIELDS, k: float = FENCE_WIDTH) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.errors import BoundaryError
-from rooftally.functions.geo import DEGREES
+from rooftally.functions.geo import DEGREES, WEB_MERCATOR
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.shapes import with_columns_once
 from rooftally.sources.datasets import is_parquet
@@ -29,6 +29,13 @@ _POLYGONS = """
         'array<array<array<array<double>>>>')
 """
 
+# Other names under which GIS tools export the supported coordinate systems.
+_CRS_ALIASES = {
+    "urn:ogc:def:crs:OGC:1.3:CRS84": DEGREES,
+    "urn:ogc:def:crs:EPSG::4326": DEGREES,
+    "urn:ogc:def:crs:EPSG::3857": WEB_MERCATOR,
+}
+
 
 class Layer(NamedTuple):
     """Features ``(feature_id, district_name, district_type, polygons)`` in one coordinate system."""
@@ -90,4 +97,5 @@ def read_boundaries(spark: SparkSession, path: str) -> Layer:
     found = collections.select("crs").take(2)
     if len(found) != 1:
         raise BoundaryError(f"{path} must hold exactly one GeoJSON FeatureCollection")
-    return Layer(features_of(collections).withColumnRenamed("feature_index", "feature_id"), found[0].crs)
+    features = features_of(collections).withColumnRenamed("feature_index", "feature_id")
+    return Layer(features, _CRS_ALIASES.get(found[0].crs, found[0].crs))

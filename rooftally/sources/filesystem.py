@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,6 +21,11 @@ def entry_names(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files a frame reads, without fetching their names as ``inputFiles`` does."""
+    return len(scan._jdf.inputFiles())
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is rewritten."""
     system, location = _resolve(spark, path)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.sources.filesystem import file_count
+
 SOLD_EXTRACTS = "sold_extracts"
 SOLD_REVISIONS = "sold_revisions"
 LISTING_EXTRACTS = "listing_extracts"
@@ -31,7 +33,7 @@ def spread(scan: DataFrame, by: str = "row_id") -> DataFrame:
     A Parquet row group is read by one task, and a table landed as a single file may have only one. A
     table of more than a few files is returned as it is, without a shuffle.
     """
-    if len(scan.inputFiles()) > _FEW:
+    if file_count(scan) > _FEW:
         return scan
     busy, rows = scan.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.sum("count")).first()
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, (rows or 0) // _MIN_ROWS_PER_TASK)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rooftally.sources.filesystem import exists
+from rooftally.sources.filesystem import exists, file_count
 
 # State is never evicted, so unless the session says otherwise it lives on disk rather than in the heap.
 _STATE_DEFAULTS = {
@@ -33,12 +33,12 @@ def backfill_feed(spark: SparkSession, table: str, schema: StructType, staging:
     A finished copy is reused, which lets a stopped backfill resume.
     """
     records = spark.read.schema(schema).parquet(table)
-    if len(records.inputFiles()) < max(batches, 2):
+    if file_count(records) < max(batches, 2):
         if not exists(spark, f"{staging}/_SUCCESS"):
             writer = records.write.option("maxRecordsPerFile", math.ceil(records.count() / batches))
             writer.parquet(staging, mode="overwrite")
         table, records = staging, spark.read.schema(schema).parquet(staging)
-    return read_feed(spark, table, schema, math.ceil(len(records.inputFiles()) / batches))
+    return read_feed(spark, table, schema, math.ceil(file_count(records) / batches))
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:

@@ -9,6 +9,7 @@ import pytest
 
 from rooftally.models.above_list import predict_above_list
 from rooftally.models.anomalies import unusual_sale_scores
+from rooftally.models.clusters import cluster_postal_markets
 from rooftally.models.forecast import forecast_county_prices
 from rooftally.models.hedonic import hedonic_price_model
 from rooftally.models.price_index import repeat_sales_index
@@ -112,6 +113,14 @@ def test_postal_clusters_are_tight_and_all_used(spark, market, output):
     assert sizes == codes.cluster_id.value_counts().sort_index().tolist()
 
 
+def test_clustering_copes_with_constant_traits_and_fewer_points_than_clusters(spark, output):
+    prices = {"01": 2e5, "01 ": 2e5, "02": 9e5, None: 5e5}
+    rows = [{"postal_code": code, "close_price": price} for code, price in prices.items()] * 3
+    too_few = [{"postal_code": "03"}, {"postal_code": "03"}, {"postal_code": "03", "days_on_market": -1}]
+    codes = cluster_postal_markets(sold(spark, *rows, *too_few), output)
+    assert_rows(codes.select("postal_code", "cluster_id"), [("01", 0), ("01 ", 0), ("02", 1)])
+
+
 def test_forecast_beats_repeating_the_last_month(spark, market, output):
     forecasts = models.forecast_county_prices(spark, market, output.folder).toPandas()
     errors = reported(output, "errors")

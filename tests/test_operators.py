@@ -14,7 +14,7 @@ from rooftally.operators.records import coerce, filter_property_type
 from rooftally.queries import participants
 from rooftally.queries.inputs import eligible_sales
 from rooftally.schema import COUNTY, RATE
-from tests.builders import frame, sold
+from tests.builders import frame, sold, write_landing
 from tests.compare import assert_rows, physical_plan
 
 
@@ -174,11 +174,12 @@ def test_office_names_merge_on_evidence_and_lookalike_firms_stay_apart(spark):
     assert_rows(renamed, [("Harbor Realty",), ("New Firm",), (None,)])
 
 
-def test_summarising_by_firm_merges_offices_and_loses_no_sale(spark, small_market):
-    firms = participants.segment_firm(spark, small_market).collect()
-    offices = eligible_sales(spark, small_market).groupBy("list_office_name").agg(F.count("listing_key")).collect()
-    assert len(firms) < len(offices)
-    assert sum(firm.transactions for firm in firms) == sum(count for _, count in offices)
+def test_summarising_by_firm_merges_offices_and_loses_no_sale(spark, tmp_path):
+    names = ["Harbor Realty", "Harbor Realty", "harbor realty llc", "Summit Homes", None]
+    rows = [{"list_office_name": name, "close_price": price} for price, name in enumerate(names, start=1)]
+    firms = participants.segment_firm(spark, write_landing(tmp_path, sold_extracts=rows))
+    expected = [("Harbor Realty", 3, 2.0), ("Summit Homes", 1, 4.0), (None, 1, 5.0)]
+    assert_rows(firms.select("firm", "transactions", "median_close_price"), expected)
 
 
 @pytest.mark.parametrize("unused", ["public_remarks", "latitude"])

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rooftally.queries.catalog import equivalent_sql, named_queries, names_with_sql
+from tests.builders import write_landing
 from tests.compare import assert_matches_sql, physical_plan
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -41,6 +42,19 @@ SENSITIVE_TO_DIRT = (
     "top_agents",
 )
 
+# Queries that have rows to give, or state to set up, even when the tables are empty.
+DEFINED_ON_NOTHING = (
+    "apply_month_revisions",
+    "column_type_profile",
+    "district_coverage",
+    "iqr_report",
+    "missing_months",
+    "null_profile",
+    "rate_coverage",
+    "reporting_window",
+    "stream_month_revisions",
+)
+
 
 @pytest.fixture(scope="module")
 def started():
@@ -49,7 +63,7 @@ def started():
 
 @pytest.fixture
 def check(request, spark, started, name):
-    """Compare the test's query with its SQL.
+    """Compare the test's query with its SQL. One without, tested in depth elsewhere, must give rows.
 
     On so few rows a query mostly waits for Spark's scheduler, so the first case of a test runs the
     queries of all its selected cases side by side. Each case still reports its own failure.
@@ -58,7 +72,10 @@ def check(request, spark, started, name):
 
     def run(query, data_dir):
         result = named_queries()[query](spark, data_dir)
-        assert_matches_sql(result, equivalent_sql(query), data_dir)
+        if query in names_with_sql():
+            assert_matches_sql(result, equivalent_sql(query), data_dir)
+        else:
+            assert result.collect()
         return result
 
     def on(data_dir):
@@ -77,7 +94,7 @@ def test_on_the_sample_market(check, small_market):
     check(small_market)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_DIRT)
+@pytest.mark.parametrize("name", [*SENSITIVE_TO_DIRT, *sorted(named_queries().keys() - set(names_with_sql()))])
 def test_on_odd_records(check, odd_market):
     check(odd_market)
 
@@ -85,3 +102,8 @@ def test_on_odd_records(check, odd_market):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_odd_records_with_the_plans_for_large_data(check, odd_market, large_data_plans):
     check(odd_market)
+
+
+@pytest.mark.parametrize("name", DEFINED_ON_NOTHING)
+def test_on_empty_tables(check, tmp_path):
+    check(write_landing(tmp_path))

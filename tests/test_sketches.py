@@ -58,6 +58,19 @@ def test_segment_medians_split_each_group_evenly(spark, market):
         assert_near_rank(group.price_ratio, county.median_price_ratio, 0.5, 0.01, slack=0)
 
 
+def test_a_dominant_group_and_tiny_ones_all_get_a_fair_median(many_sales):
+    sales = many_sales.selectExpr(
+        "IF(living_area = 1500, NULL, string(living_area DIV 5)) AS office",
+        "string(NULL) AS listing_key",
+        *(f"close_price AS {name}" for name in ("close_price", "price_ratio", "price_per_sqft", "days_on_market")),
+    )
+    offices = sketches.approx_segment_medians(sales, {"office": "office"}).toPandas()
+    both = sales.toPandas().merge(offices, left_on="office", right_on="segment_key")
+    assert len(both) == 60_000 and (offices.transactions == 0).all()
+    for side in (both.close_price < both.median_close_price, both.close_price > both.median_close_price):
+        assert side.groupby(both.office, dropna=False).mean().max() <= 0.51
+
+
 def test_monthly_sketches_combine_without_counting_anyone_twice(spark):
     listings = spark.range(90_000).selectExpr(
         f"string(NULL) AS {COUNTY}",

@@ -66,8 +66,9 @@ def test_only_polygons_have_geometry(spark):
     assert_rows(measured, expected)
 
 
-def test_a_layer_comes_from_one_geojson_file(spark, tmp_path):
-    (tmp_path / "good.geojson").write_text(geojson([("Hill", "Unified", [[box(0, 0, 1, 1)]])], "EPSG:3857"))
+@pytest.mark.parametrize("crs", ["EPSG:3857", "urn:ogc:def:crs:EPSG::3857"])
+def test_a_layer_comes_from_one_geojson_file(spark, tmp_path, crs):
+    (tmp_path / "good.geojson").write_text(geojson([("Hill", "Unified", [[box(0, 0, 1, 1)]])], crs))
     (tmp_path / "bad.geojson").write_text("{}")
     layer = read_boundaries(spark, str(tmp_path / "good.geojson"))
     assert layer.crs == "EPSG:3857"
