@@ -111,7 +111,8 @@ def _query(args: argparse.Namespace, output: Output) -> None:
 
 
 def _extracts(args: argparse.Namespace, output: Output) -> ExtractSource:
-    return open_extracts(output.spark, args.input, args.file_prefix, args.multiline)
+    csv_options = {"multiline": args.multiline, "date_formats": args.date_format}
+    return open_extracts(output.spark, args.input, args.file_prefix, **csv_options)
 
 
 def _month(text: str) -> str:
@@ -152,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run, **defaults)
         return command
 
-    files = ("--file-prefix", "--multiline")
+    files = ("--file-prefix", "--multiline", "--date-format")
     window = (*files, "--as-of", "--start-month")
     add("combine", _combine, *window, format="csv")
     add("profile", _profile, *window, "--save", save=False)

@@ -62,7 +62,7 @@ def run_month(
     def enrich(folder: Output) -> dict[str, DataFrame]:
         return {dataset_name(load, feed): rows for feed, rows in enrich_load(load, rates_path, folder).items()}
 
-    inputs = [source.folder, load.span, load.files, filesystem.fingerprint(spark, rates_path)]
+    inputs = [source.settings(), load.span, load.files, filesystem.fingerprint(spark, rates_path)]
     enriching = run_stage(output.within("enrich"), inputs, enrich)
     sold = enriching.output.path(enriched)
 

@@ -17,6 +17,7 @@ PARTICIPANTS = {"listings": "listing_key", "offices": "list_office_name", "agent
 # 2^14 registers give a standard error of 0.8% on distinct counts.
 _HLL_LOG_REGISTERS = 14
 
+# The first level of a quantile sketch is merged in this many groups per field.
 _SHARDS = 256
 
 

@@ -8,6 +8,7 @@ nothing is shuffled however many header layouts there are.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftally.plans.shapes import with_columns_once
 from rooftally.sources.csv_files import KNOWN_HEADERS, blank_missing_marks, column_names
 from rooftally.sources.datasets import is_parquet
 
@@ -56,7 +57,7 @@ def parse_documents(documents: DataFrame, max_new_columns: int = 500) -> DataFra
     headers = [*KNOWN_HEADERS, *unknown[:max_new_columns]]
     names = column_names(headers, reserved=[*_ORIGIN, _OTHER_CELLS])
 
-    files = documents.withColumn("header", _header()).withColumn(
+    files = with_columns_once(documents, {"header": _header()}).withColumn(
         "places", F.transform(F.lit(headers), lambda name: F.array_position("header", name).cast("int") - 1)
     )
     lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_number", "record")

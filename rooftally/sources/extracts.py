@@ -9,15 +9,25 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cache, partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.errors import NoExtractsError
+from rooftally.functions.parsing import parse_date
 from rooftally.plans.checkpoints import scratch_folder
 from rooftally.plans.shapes import union_by_name
-from rooftally.schema import FEEDS, FILL_MARKERS, LANDING_TYPES, LISTING, SOLD, SOLD_COLUMNS, landed_schema
+from rooftally.schema import (
+    DATE_COLUMNS,
+    FEEDS,
+    FILL_MARKERS,
+    LANDING_TYPES,
+    LISTING,
+    SOLD,
+    SOLD_COLUMNS,
+    landed_schema,
+)
 from rooftally.sources import tables
 from rooftally.sources.csv_files import read_csv_files
 from rooftally.sources.datasets import Output
@@ -68,6 +78,10 @@ class ExtractSource(ABC):
         self.folder = folder
         self.prefix = prefix
 
+    def settings(self) -> list[object]:
+        """Everything besides the files themselves that decides what is read."""
+        return [self.folder, self.prefix]
+
     def manifest(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
         """One row per delivered file, with its feed, variant and month and whether a load uses it."""
         return prefer_revision(self._files([kind for kind in FILE_KINDS if kind.feed in feeds]))
@@ -83,6 +97,7 @@ class ExtractSource(ABC):
         return drop_fill_markers(self._records(names)).withColumn("file_month", month)
 
     def _classify(self, files: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
+        """Give each file the feed, variant and month of the kind that its name fits; strays keep their feed."""
         months = {kind: kind.month(self.prefix) for kind in kinds}
 
         def of_matching_kind(attribute: str) -> list[Column]:
@@ -131,11 +146,23 @@ class CsvFolder(ExtractSource):
     """Extracts as CSV files. A large month may be a folder of parts under the file's name.
 
     Turn ``multiline`` off if no cell holds a line break; Spark can then split single large files too.
+    With ``date_formats``, dates are parsed on loading and may also be in those Spark datetime patterns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        prefix: str = "",
+        multiline: bool = True,
+        date_formats: Sequence[str] = (),
+    ) -> None:
         super().__init__(spark, folder, prefix)
         self.multiline = multiline
+        self.date_formats = date_formats
+
+    def settings(self) -> list[object]:
+        return [*super().settings(), self.multiline, *self.date_formats]
 
     def _files(self, kinds: Sequence[FileKind]) -> DataFrame:
         if not any(name.endswith(".csv") for name in entry_names(self.spark, self.folder)):
@@ -151,6 +178,9 @@ class CsvFolder(ExtractSource):
         if not paths:
             return self.spark.createDataFrame([], landed_schema(*LANDING_TYPES, *SOLD_COLUMNS))
         records = read_csv_files(self.spark, paths, self.multiline).drop(*LANDING_TYPES)
+        if self.date_formats:
+            dates = (name for name in DATE_COLUMNS if name in records.columns)
+            records = records.withColumns({name: parse_date(F.col(name), self.date_formats) for name in dates})
         landed = records.select(
             F.monotonically_increasing_id().alias("row_id"),
             F.url_decode(_file_name("_file.file_path")).alias("source_file"),
@@ -162,11 +192,11 @@ class CsvFolder(ExtractSource):
         return landing.write_dataset("records", landed.drop("_file"))
 
 
-def open_extracts(spark: SparkSession, folder: str, prefix: str = "", multiline: bool = True) -> ExtractSource:
-    """The extracts in a folder, whichever of the two forms it holds."""
+def open_extracts(spark: SparkSession, folder: str, prefix: str = "", **csv_options: Any) -> ExtractSource:
+    """The extracts in a folder, whichever of the two forms it holds. Options go to :class:`CsvFolder`."""
     if exists(spark, tables.table_path(folder, tables.SOLD_EXTRACTS)):
         return LandedTables(spark, folder, prefix)
-    return CsvFolder(spark, folder, prefix, multiline)
+    return CsvFolder(spark, folder, prefix, **csv_options)
 
 
 def prefer_revision(files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rooftally.errors import StorageError
 from rooftally.jobs.loading import load_csv_files
@@ -138,3 +139,16 @@ def test_monthly_files_align_by_name_and_revisions_replace_months(spark, tmp_pat
             ("202404", "05", None, None, None),
         ],
     )
+
+
+def test_a_file_without_line_breaks_in_cells_is_split_and_may_have_other_dates(spark, tmp_path):
+    days = ["01/02/2024", "2024-01-03", "soon"] * 2_000
+    (tmp_path / "Sold202401.csv").write_text("\n".join(["ListingKey,CloseDate", *(f"k,{day}" for day in days)]))
+    source = open_extracts(spark, str(tmp_path), multiline=False, date_formats=["MM/dd/yyyy"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        records = plan_load(source, date(2024, 2, 1), feeds=[SOLD]).read(SOLD)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(records.inputFiles()) > 1
+    assert_rows(records.groupBy(F.day("close_date")).count(), [(2, 2_000), (3, 2_000), (None, 2_000)])
