@@ -4,34 +4,62 @@ Null keys match each other here, because null is a group of its own in every sum
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftally.plans.checkpoints import Stored, store
+from rooftally.plans.checkpoints import Stored, checkpoint, store
 from rooftally.plans.concurrency import run_together
 from rooftally.session import max_broadcast_bytes, max_group_rows
 
-# Bounds the broadcast list of heavy keys. A key that misses the list holds under 1/10,000 of the rows.
-_MAX_HEAVY_KEYS = 10_000
+# Bounds the broadcast list of heavy keys. If it overflows, every unlisted key is split like the lightest listed one.
+_MAX_HEAVY_KEYS = 1_000_000
 
 # A stream cannot be counted in advance, so each of its keys is split this many ways.
 _STREAM_SALTS = 16
 
 
+def broadcast_if_small(table: Stored) -> DataFrame:
+    """One side of a join on keys that are not skewed: broadcast if it was measured to fit, else shuffled."""
+    return F.broadcast(table.frame) if _fits(table) else table.frame.hint("merge")
+
+
 def lookup(facts: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``facts`` to a table with few rows per key; ``how`` is a left or inner join type."""
     if isinstance(table, DataFrame):
         table = store(table)
-    spark = facts.sparkSession
-    if table.size <= max_broadcast_bytes(spark):
+    if _fits(table):
         return _join(facts, F.broadcast(table.frame), on, how)
-    heavy = None if facts.isStreaming else _heavy_keys(facts, on, max_group_rows(spark))
-    dealt = _deal(facts, on, heavy, "_salt")
-    # The hint stops Spark from broadcasting the table after all, on an estimate that is too low.
-    copied = _copy(table.frame, on, heavy, "_salt").hint("merge")
-    return _join(dealt, copied, [*on, "_salt"], how).drop("_salt")
+    return salted_lookup(facts, table.frame, on, how)
+
+
+def salted_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` that always shuffles. It reads the keys of ``facts`` twice, so pass a cheap or stored frame."""
+    heavy = None if facts.isStreaming else _heavy_keys(facts, on, max_group_rows(facts.sparkSession))
+    return _join_dealt(_deal(facts, on, heavy, "_salt"), table, on, heavy, how)
+
+
+class RepeatedLookup:
+    """The facts of a loop that looks them up in a new table at every turn.
+
+    Their heavy keys are counted and their rows salted at most once, when a table first proves too large to broadcast.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
+        self._facts, self._on = facts, on
+
+    def join(self, table: Stored, how: str = "left") -> DataFrame:
+        """What :func:`lookup` gives for these facts."""
+        if _fits(table):
+            return _join(self._facts, F.broadcast(table.frame), self._on, how)
+        heavy, dealt = self._salted
+        return _join_dealt(dealt, table.frame, self._on, heavy, how)
+
+    @cached_property
+    def _salted(self) -> tuple[Stored, DataFrame]:
+        heavy = _heavy_keys(self._facts, self._on, max_group_rows(self._facts.sparkSession))
+        return heavy, checkpoint(_deal(self._facts, self._on, heavy, "_salt"))
 
 
 def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 5_000) -> DataFrame:
@@ -48,6 +76,16 @@ def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows:
     return _join(left, right, [*on, *blocks], "inner").drop(*blocks)
 
 
+def _fits(table: Stored) -> bool:
+    return table.size <= max_broadcast_bytes(table.frame.sparkSession)
+
+
+def _join_dealt(dealt: DataFrame, table: DataFrame, on: Sequence[str], heavy: Stored | None, how: str) -> DataFrame:
+    # The hint stops Spark from broadcasting the table after all, on an estimate that is too low.
+    copied = _copy(table, on, heavy, "_salt").hint("merge")
+    return _join(dealt, copied, [*on, "_salt"], how).drop("_salt")
+
+
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     theirs = {key: f"_their_{key}" for key in on}
     condition = F.expr(" AND ".join(f"`{ours}` <=> `{other}`" for ours, other in theirs.items()))
@@ -59,7 +97,10 @@ def _heavy_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> Stored:
     sizes = df.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(
         F.ceil(F.count("*") / rows_per_salt).alias("_salts")
     )
-    return store(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HEAVY_KEYS))
+    heavy = store(sizes.where("_salts > 1"))
+    if heavy.rows <= _MAX_HEAVY_KEYS:
+        return heavy
+    return store(heavy.frame.orderBy(F.desc("_salts")).limit(_MAX_HEAVY_KEYS), unlisted_salts=F.min("_salts"))
 
 
 def _with_salt_count(df: DataFrame, on: Sequence[str], heavy: Stored | None) -> DataFrame:
@@ -68,7 +109,7 @@ def _with_salt_count(df: DataFrame, on: Sequence[str], heavy: Stored | None) ->
     if not heavy.rows:
         return df.withColumn("_salts", F.lit(1))
     matched = df.join(F.broadcast(heavy.frame), F.xxhash64(*on) == F.col("_key_hash"), "left")
-    return matched.drop("_key_hash").fillna({"_salts": 1})
+    return matched.drop("_key_hash").fillna({"_salts": heavy.figures.get("unlisted_salts", 1)})
 
 
 def _deal(df: DataFrame, on: Sequence[str], heavy: Stored | None, salt: str) -> DataFrame:

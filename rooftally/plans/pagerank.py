@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.plans.checkpoints import Stored, checkpoint, store, store_table
-from rooftally.plans.joins import lookup
+from rooftally.plans.joins import RepeatedLookup, lookup
 from rooftally.plans.shapes import union_by_name
 
 _HUB = -1
@@ -30,8 +30,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     moves = checkpoint(_moves(links, nodes, damping))
     scores = store(moves.select("id").distinct().withColumn("score", F.lit(1 / (nodes.rows + 1))))
+    walk = RepeatedLookup(moves, ["id"])
     while scores.figures.get("change", 1.0) > tolerance:
-        scores = _advance(moves, scores)
+        scores = _advance(walk, scores)
     scored = lookup(nodes.frame, scores, ["id"]).drop("id")
     return scored.withColumn("score", F.col("score") / scores.figures["mass"])
 
@@ -57,11 +58,11 @@ def _moves(links: DataFrame, nodes: Stored, damping: float) -> DataFrame:
     return union_by_name(part.toDF("id", "to", "share") for part in parts).hint("rebalance")
 
 
-def _advance(moves: DataFrame, scores: Stored) -> Stored:
+def _advance(moves: RepeatedLookup, scores: Stored) -> Stored:
     """Take a few steps and measure how far the last one moved the scores."""
     for _ in range(_STEPS_PER_CHECK):
         before = scores
-        received = lookup(moves, before, ["id"], "inner").groupBy("to").agg(F.expr("sum(score * share)"))
+        received = moves.join(before, "inner").groupBy("to").agg(F.expr("sum(score * share)"))
         scores = before.derive(received.toDF("id", "score"))
     after = store_table(
         lookup(scores.frame.toDF("id", "new_score"), before, ["id"]),

@@ -20,6 +20,14 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return evaluated.withColumns(dict(zip(columns, map(F.col, fresh)))).drop(*fresh)
 
 
+def spare_name(df: DataFrame, wanted: str) -> str:
+    """A name for a working column that no column of ``df`` has."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one row per record. Records share their names."""
     structs = (

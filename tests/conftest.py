@@ -34,6 +34,11 @@ def market():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_market():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_market(tmp_path_factory):
     return write_odd_market(tmp_path_factory.mktemp("odd_market"))
@@ -55,6 +60,14 @@ def large_data_plans(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffles in separate partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(params=["plain", "large"])
 def either_plan(request):
     if request.param == "large":
