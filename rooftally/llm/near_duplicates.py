@@ -24,7 +24,7 @@ from rooftally.llm.arrays import from_lists, to_lists
 from rooftally.llm.documents import KEY, KEY_SCHEMA, keyed_texts, without
 from rooftally.llm.sketching import Banding, overlaps, shingle_sets
 from rooftally.llm.words import text_slices
-from rooftally.plans.checkpoints import Stored, store, store_table
+from rooftally.plans.checkpoints import Stored, checkpoint, store, store_table
 from rooftally.plans.components import connected_components
 from rooftally.plans.joins import broadcast_if_small, lookup, salted_lookup
 
@@ -65,11 +65,11 @@ def near_duplicate_groups(
 
     labelled = nodes.drop("buckets").withColumn("component", F.col("node"))
     if (members := _shared_buckets(nodes)).rows:
-        sets = _full_sets(texts, members.frame, shingle_words)
-        components = connected_components(_pivot_links(members.frame, sets, similarity_percent))
+        sets = _full_sets(texts, members, shingle_words)
+        components = connected_components(_pivot_links(members, sets, similarity_percent))
         labelled = _with_component(labelled, components)
-        if (crowds := _crowds(members.frame, components)).rows:
-            bridges = _outsider_links(crowds.frame, sets, similarity_percent, tile_shingles)
+        if (crowds := _crowds(members, components)).rows:
+            bridges = _outsider_links(crowds, sets, similarity_percent, tile_shingles)
             labelled = _with_component(labelled.withColumn("node", F.col("component")), connected_components(bridges))
 
     groups = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.sum("copies").alias("size"))
@@ -101,15 +101,16 @@ def _shared_buckets(nodes: DataFrame) -> Stored:
     return store_table(lookup(placed, buckets.where("size > 1"), ["bucket"], "inner"))
 
 
-def _full_sets(texts: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
+def _full_sets(texts: DataFrame, members: Stored, shingle_words: int) -> DataFrame:
     """The ``shingles`` of each ``node`` that shares a bucket. Only those texts are split a second time."""
-    wanted = texts.join(broadcast_if_small(store(members.select("node", *KEY).distinct())), KEY)
-    once = wanted.select("node", "text").dropDuplicates(["node"])
+    wanted = store(members.fitted(members.frame.select("node", *KEY).distinct()))
+    once = texts.join(broadcast_if_small(wanted), KEY).select("node", "text").dropDuplicates(["node"])
     return store_table(once.mapInArrow(partial(_shingle, shingle_words), "node long, shingles array<long>")).frame
 
 
-def _pivot_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = store(members.where("node != pivot").selectExpr("pivot AS a", "node AS b").distinct()).frame
+def _pivot_links(members: Stored, sets: DataFrame, percent: int) -> DataFrame:
+    candidates = members.frame.where("node != pivot").selectExpr("pivot AS a", "node AS b")
+    pairs = checkpoint(members.fitted(candidates.distinct()))
     both = salted_lookup(pairs, sets.toDF("a", "ours"), ["a"], "inner").join(sets.toDF("b", "theirs").hint("merge"), "b")
     shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
     return both.where(_similar(shared, F.size("ours").cast("long") + F.size("theirs"), percent)).select("a", "b")
@@ -125,33 +126,33 @@ def _with_component(df: DataFrame, components: Stored) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _crowds(members: DataFrame, components: Stored) -> Stored:
+def _crowds(members: Stored, components: Stored) -> Stored:
     """The members of the buckets in which some pair of components has not been compared yet.
 
     Buckets with the same commonest component are pooled into one ``crowd``, so that a set which meets the same
     partners in many bands travels only once.
     """
-    unsettled = _with_component(members.where("size > 2 AND node != pivot"), components)
+    unsettled = _with_component(members.frame.where("size > 2 AND node != pivot"), components)
     shares = unsettled.groupBy("bucket", "component").count()
     commonest = F.max_by("component", F.struct("count", "component")).alias("crowd")
     mixed = shares.groupBy("bucket").agg(commonest, F.count("*").alias("parts")).where("parts > 1")
-    crowds = lookup(unsettled, mixed, ["bucket"], "inner")
-    return store_table(crowds.select("crowd", "node", "component", "n_shingles").distinct())
+    crowds = lookup(unsettled, members.fitted(mixed), ["bucket"], "inner")
+    return store_table(members.fitted(crowds.select("crowd", "node", "component", "n_shingles").distinct()))
 
 
-def _outsider_links(crowds: DataFrame, sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+def _outsider_links(crowds: Stored, sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     """Links ``(a, b)`` between the components that the pivots left apart."""
     blocks = _block_counts(crowds, tile_shingles)
     if blocks.figures["large_crowds"]:
-        large = lookup(crowds, blocks, ["crowd"]).where("outer_blocks > 1")
-        crowds = store_table(lookup(crowds, _loners(large, sets, percent), ["crowd", "node"], "left_anti")).frame
+        large = lookup(crowds.frame, blocks, ["crowd"]).where("outer_blocks > 1")
+        crowds = store_table(lookup(crowds.frame, _loners(large, sets, percent), ["crowd", "node"], "left_anti"))
         blocks = _block_counts(crowds, tile_shingles)
 
     # Outsiders fill the first blocks. A tile pairs one of those with itself or with any later block.
     block = "IF(component != crowd, pmod(xxhash64(node), outer_blocks), outer_blocks + pmod(xxhash64(node), inner_blocks))"
     partner = "explode(sequence(0, outer_blocks - 1 + IF(component != crowd, inner_blocks, 0)))"
     tiles = (
-        lookup(crowds, blocks, ["crowd"])
+        lookup(crowds.frame, blocks, ["crowd"])
         .join(sets.hint("merge"), "node")
         .selectExpr("crowd", "component", "shingles", f"{block} AS block", f"{partner} AS partner")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -163,15 +164,16 @@ def _outsider_links(crowds: DataFrame, sets: DataFrame, percent: int, tile_shing
     return tiles.groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def _block_counts(crowds: DataFrame, tile_shingles: int) -> Stored:
+def _block_counts(crowds: Stored, tile_shingles: int) -> Stored:
     def blocks(condition: str) -> str:
         weight = f"least(greatest(n_shingles, {_LEAST_WEIGHT}), {tile_shingles})"
         return f"ceil(sum(IF({condition}, {weight}, 0)) / {tile_shingles})"
 
-    counts = crowds.groupBy("crowd").agg(
-        F.expr(blocks("component != crowd")).alias("outer_blocks"), F.expr(blocks("component = crowd")).alias("inner_blocks")
+    counts = crowds.frame.groupBy("crowd").agg(
+        F.expr(blocks("component != crowd")).alias("outer_blocks"),
+        F.expr(blocks("component = crowd")).alias("inner_blocks"),
     )
-    return store(counts, large_crowds=F.count_if(F.col("outer_blocks") > 1))
+    return store(crowds.fitted(counts), large_crowds=F.count_if(F.col("outer_blocks") > 1))
 
 
 def _loners(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
