@@ -9,6 +9,10 @@ class NoExtractsError(RooftallyError):
     """A run has no month, or no file, to work on."""
 
 
+class MissingColumnError(RooftallyError):
+    """A feed lacks a column that a job cannot do without."""
+
+
 class ReconciliationError(RooftallyError):
     """Row counts that must agree do not."""
 

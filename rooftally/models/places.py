@@ -40,9 +40,9 @@ def with_place_level(
     own = leave_out or "NULL"
     others_sum, others = f"place_sum - coalesce({own}, 0)", f"place_count - int({own} IS NOT NULL)"
     refined = f"({others_sum} + {prior_sales}D * place_level) / ({others} + {prior_sales}D)"
-    rows = rows.withColumn("place_level", F.lit(float(overall)))
+    given = rows = rows.withColumn("place_level", F.lit(float(overall)))
     for place in PLACE_IDS:
-        matched = lookup(rows, totals.derive(totals.frame.withColumnRenamed("place", place)), [place])
+        matched = lookup(rows, totals.derive(totals.frame.withColumnRenamed("place", place)), [place], keys=given)
         rows = matched.withColumn("place_level", F.expr(f"coalesce({refined}, place_level)"))
         rows = rows.drop("place_sum", "place_count")
     return rows

@@ -1,6 +1,7 @@
 """Valuing a home from its place, type, size and age. No asking price is used."""
 
 from datetime import date
+from sys import float_info
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ _PLAUSIBLE_FACTOR = 4
 
 
 def estimate_close_price(sales: DataFrame, cutoff: date, output: Output) -> DataFrame:
-    """Learn from the sales closed before ``cutoff`` and give each later one an ``estimated_price``.
+    """Learn from the sales closed before ``cutoff`` and give each later one a positive, finite ``estimated_price``.
 
     Writes the model, scores with the written copy, and reports its median error beside that of a
     baseline: living area times the county's median price per square foot.
@@ -53,7 +54,7 @@ def estimate_close_price(sales: DataFrame, cutoff: date, output: Output) -> Data
         scored.selectExpr(
             "row_id",
             "close_price",
-            "exp(score) * living_area AS estimated_price",
+            f"greatest(least(exp(score) * living_area, {float_info.max}D), {float_info.min}D) AS estimated_price",
             "baseline_ppsf * living_area AS baseline_price",
         )
     )

@@ -69,7 +69,7 @@ def link_property_records(listings: DataFrame, sales: DataFrame) -> DataFrame:
     edges = placed.dropna(subset="other_home").selectExpr("node AS a", "other_home AS b").distinct()
 
     linked = lookup(placed, connected_components(edges), ["node"])
-    linked = linked.select("feed", "row_id", "listing_key", F.coalesce("component", "node").alias("property"))
+    linked = checkpoint(linked.selectExpr("feed", "row_id", "listing_key", "coalesce(component, node) AS property"))
     first_listed = F.min(F.when(F.col("feed") == LISTING, F.col("row_id")))
     properties = linked.groupBy("property").agg(
         F.when(first_listed.isNull(), SOLD).otherwise(LISTING).alias("first_feed"),

@@ -1,9 +1,12 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,9 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from rooftally.errors import StorageError
+from rooftally.sources.filesystem import resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ROWS_PER_TASK = 20_000
+
+# The scratch folders that this process has named and not yet released, and those of the innermost scope.
+_OWN_FOLDERS: set[str] = set()
+_SCOPE: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -23,11 +33,20 @@ class Stored:
     rows: int
     size: int
     figures: dict[str, Any] = field(default_factory=dict)
+    folder: str | None = None
 
     def derive(self, frame: DataFrame, copies: int = 1) -> "Stored":
         """Carry the bounds over to a cheap view that makes at most ``copies`` like rows of each row."""
         return Stored(frame, self.rows * copies, self.size * copies)
 
+    def fitted(self, frame: DataFrame) -> DataFrame:
+        """A frame of about as many rows as this one, in no more tasks, and so files, than those rows need."""
+        return frame.coalesce(max(math.ceil(self.rows / _ROWS_PER_TASK), 1))
+
+    def release(self) -> None:
+        """Delete the table behind a frame from :func:`store_table`, once nothing will read it again."""
+        _release(self.frame.sparkSession, self.folder)
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage."""
@@ -46,12 +65,41 @@ def store_table(df: DataFrame, **figures: Column) -> Stored:
     A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen turns the
     estimate has millions of digits and planning stalls; a table starts afresh from its true size.
     """
-    return _measured(df, _write_table, figures)
+    folder = scratch_folder(df.sparkSession, "table")
+
+    def write(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(folder)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    return replace(_measured(df, write, figures), folder=folder)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """The path of a new folder under the shared checkpoint folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _OWN_FOLDERS.add(folder)
+    _SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders made inside the block when it ends. Write out what you want to keep before then."""
+    made: list[str] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            _release(spark, folder)
+
+
+def _release(spark: SparkSession, folder: str | None) -> None:
+    if folder in _OWN_FOLDERS:
+        _OWN_FOLDERS.discard(folder)
+        system, location = resolve(spark, folder)
+        system.delete(location, True)
 
 
 def _measured(df: DataFrame, write: Callable[[DataFrame], DataFrame], figures: dict[str, Column]) -> Stored:
@@ -63,12 +111,6 @@ def _measured(df: DataFrame, write: Callable[[DataFrame], DataFrame], figures: d
     return Stored(frame, observed.pop("_rows"), observed.pop("_size") or 0, observed)
 
 
-def _write_table(df: DataFrame) -> DataFrame:
-    path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext

@@ -21,10 +21,13 @@ def connected_components(edges: DataFrame) -> Stored:
     merges: list[Stored] = []
     remaining = store(edges.select("a", "b"))
     while remaining.rows or not merges:
-        merge = store(_lowest_neighbours(remaining.frame, seed=len(merges) // _STEPS_PER_HASH))
+        merge = store(remaining.fitted(_lowest_neighbours(remaining.frame, seed=len(merges) // _STEPS_PER_HASH)))
         merges.append(merge)
         ends = _relabel(_relabel(remaining.frame, "a", merge), "b", merge)
-        remaining = store_table(ends.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        contracted = ends.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        spent, remaining = remaining, store_table(remaining.fitted(contracted))
+        spent.release()
+    remaining.release()
 
     labels = merges.pop()
     for merge in reversed(merges):

@@ -13,8 +13,8 @@ from rooftally.plans.checkpoints import Stored, checkpoint, store
 from rooftally.plans.concurrency import run_together
 from rooftally.session import max_broadcast_bytes, max_group_rows
 
-# Bounds the broadcast list of heavy keys. If it overflows, every unlisted key is split like the lightest listed one.
-_MAX_HEAVY_KEYS = 1_000_000
+# Bounds the broadcast list of heavy keys. If it is full, every unlisted key is split like the lightest listed one.
+_MAX_HEAVY_KEYS = 200_000
 
 # A stream cannot be counted in advance, so each of its keys is split this many ways.
 _STREAM_SALTS = 16
@@ -25,18 +25,26 @@ def broadcast_if_small(table: Stored) -> DataFrame:
     return F.broadcast(table.frame) if _fits(table) else table.frame.hint("merge")
 
 
-def lookup(facts: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a table with few rows per key; ``how`` is a left or inner join type."""
+def lookup(
+    facts: DataFrame, table: DataFrame | Stored, on: Sequence[str], how: str = "left", keys: DataFrame | None = None
+) -> DataFrame:
+    """Join ``facts`` to a table with few rows per key; ``how`` is a left or inner join type.
+
+    If the table is large, heavy keys are counted first. Where a cheaper frame holds the same ``keys``, pass it.
+    """
     if isinstance(table, DataFrame):
         table = store(table)
     if _fits(table):
         return _join(facts, F.broadcast(table.frame), on, how)
-    return salted_lookup(facts, table.frame, on, how)
+    return salted_lookup(facts, table.frame, on, how, keys)
 
 
-def salted_lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A :func:`lookup` that always shuffles. It reads the keys of ``facts`` twice, so pass a cheap or stored frame."""
-    heavy = None if facts.isStreaming else _heavy_keys(facts, on, max_group_rows(facts.sparkSession))
+def salted_lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` that always shuffles."""
+    limit = max_group_rows(facts.sparkSession)
+    heavy = None if facts.isStreaming else _heavy_keys(facts if keys is None else keys, on, limit)
     return _join_dealt(_deal(facts, on, heavy, "_salt"), table, on, heavy, how)
 
 
@@ -97,10 +105,8 @@ def _heavy_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> Stored:
     sizes = df.groupBy(F.xxhash64(*on).alias("_key_hash")).agg(
         F.ceil(F.count("*") / rows_per_salt).alias("_salts")
     )
-    heavy = store(sizes.where("_salts > 1"))
-    if heavy.rows <= _MAX_HEAVY_KEYS:
-        return heavy
-    return store(heavy.frame.orderBy(F.desc("_salts")).limit(_MAX_HEAVY_KEYS), unlisted_salts=F.min("_salts"))
+    heaviest = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_HEAVY_KEYS)
+    return store(heaviest, unlisted_salts=F.expr(f"IF(count(*) < {_MAX_HEAVY_KEYS}, 1, min(_salts))"))
 
 
 def _with_salt_count(df: DataFrame, on: Sequence[str], heavy: Stored | None) -> DataFrame:
@@ -109,7 +115,7 @@ def _with_salt_count(df: DataFrame, on: Sequence[str], heavy: Stored | None) ->
     if not heavy.rows:
         return df.withColumn("_salts", F.lit(1))
     matched = df.join(F.broadcast(heavy.frame), F.xxhash64(*on) == F.col("_key_hash"), "left")
-    return matched.drop("_key_hash").fillna({"_salts": heavy.figures.get("unlisted_salts", 1)})
+    return matched.drop("_key_hash").fillna({"_salts": heavy.figures["unlisted_salts"]})
 
 
 def _deal(df: DataFrame, on: Sequence[str], heavy: Stored | None, salt: str) -> DataFrame:

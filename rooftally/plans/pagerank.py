@@ -32,7 +32,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     scores = store(moves.select("id").distinct().withColumn("score", F.lit(1 / (nodes.rows + 1))))
     walk = RepeatedLookup(moves, ["id"])
     while scores.figures.get("change", 1.0) > tolerance:
-        scores = _advance(walk, scores)
+        spent, scores = scores, _advance(walk, scores)
+        spent.release()
     scored = lookup(nodes.frame, scores, ["id"]).drop("id")
     return scored.withColumn("score", F.col("score") / scores.figures["mass"])
 

@@ -1,37 +1,102 @@
-"""Running totals over groups that may be too large for one task."""
+"""Running totals and neighbouring rows in ordered groups, of which one may be too large for a task.
+
+Such a group is cut into sorted ranges, and a window only ever covers one group within one range. What the group
+carries from range to range is worked out from one summary row per range.
+"""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rooftally.plans.checkpoints import store_table
+from rooftally.plans.checkpoints import store, store_table
+from rooftally.plans.joins import lookup
 from rooftally.plans.shapes import spare_name
+from rooftally.session import max_group_rows
+
+_EARLIER = (Window.unboundedPreceding, -1)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows in groups by ``keys``. The column ``part``, if there is one, holds the range of each row of a cut group."""
+
+    frame: DataFrame
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    part: str | None = None
+
+    @staticmethod
+    def of(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
+        """Store the rows and cut only the groups that pass the row limit."""
+        rows, limit = store(df), max_group_rows(df.sparkSession)
+        over_limit = rows.frame.groupBy(*keys).count().where(F.col("count") > limit)
+        if rows.rows <= limit or not (large := store(over_limit)).rows:
+            return OrderedGroups(rows.frame, keys, order)
+        cut = OrderedGroups.cut(lookup(rows.frame, large, keys, "left_semi"), keys, order)
+        whole = lookup(rows.frame, large, keys, "left_anti")
+        return replace(cut, frame=cut.frame.unionByName(whole, allowMissingColumns=True))
+
+    @staticmethod
+    def cut(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
+        """Cut all rows into ranges. ``df`` is read twice, so pass a cheap or stored frame."""
+        part = spare_name(df, "_part")
+        ranged = df.repartitionByRange(*keys, *order).withColumn(part, F.spark_partition_id())
+        return OrderedGroups(store_table(ranged).frame, keys, order, part)
+
+    def rows(self) -> DataFrame:
+        """The rows with whatever was added to them."""
+        return self.frame.drop(self.part) if self.part else self.frame
+
+    def with_totals_before(self, values: Mapping[str, Column]) -> "OrderedGroups":
+        """Add under each name the sum of that value over the group's earlier rows; 0 for its first."""
+        before = {name: F.zeroifnull(F.sum(value).over(self._rows().rowsBetween(*_EARLIER))) for name, value in values.items()}
+        if not self.part:
+            return replace(self, frame=self.frame.withColumns(before))
+        earlier = self._parts().rowsBetween(*_EARLIER)
+        totals = self._by_part().agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        sums = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
+        joined, carry = self._with_carry(totals, F.when(F.count("*").over(earlier) > 0, sums))
+        added = {name: within + F.zeroifnull(F.col(carry)[name]) for name, within in before.items()}
+        return replace(self, frame=joined.withColumns(added).drop(carry))
+
+    def with_nearest(self, name: str, value: Column, later: bool = False) -> "OrderedGroups":
+        """Add the closest non-null ``value`` among the group's earlier rows, or among its ``later`` ones.
+
+        The order must be given as column names.
+        """
+
+        def nearest(candidate: Column | str, groups: Sequence[str], order: Sequence[str]) -> Column:
+            window = Window.partitionBy(*groups).orderBy(*map(F.desc if later else F.asc, order))
+            return F.last(candidate, ignorenulls=True).over(window.rowsBetween(*_EARLIER))
+
+        if not self.part:
+            return replace(self, frame=self.frame.withColumn(name, nearest(value, self.keys, self.order)))
+        outermost = (F.min_by if later else F.max_by)(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        joined, carry = self._with_carry(self._by_part().agg(outermost.alias(name)), nearest(name, self.keys, [self.part]))
+        within = nearest(value, [*self.keys, self.part], self.order)
+        return replace(self, frame=joined.withColumn(name, F.coalesce(within, carry)).drop(carry))
+
+    def _rows(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *filter(None, [self.part])).orderBy(*self.order)
+
+    def _parts(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(self.part)
+
+    def _by_part(self) -> GroupedData:
+        return self.frame.where(F.isnotnull(self.part)).groupBy(*self.keys, self.part)
+
+    def _with_carry(self, summaries: DataFrame, carried: Column) -> tuple[DataFrame, str]:
+        place, carry = spare_name(self.frame, "_place"), spare_name(self.frame, "_carry")
+        own_place = F.struct(*self.keys, self.part)
+        # Only one group can cross the border between two ranges, so this is at most one row per shuffle partition.
+        crossings = summaries.select(own_place.alias(place), carried.alias(carry)).dropna(subset=carry)
+        return self.frame.join(F.broadcast(crossings), own_place == F.col(place), "left").drop(place), carry
 
 
 def totals_before(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, under each name in ``values``, the sum of that value over the group's earlier rows; 0 for its first.
-
-    The rows are cut into sorted ranges, and a window only ever covers one group within one range. What a group
-    carries into a range is summed from the ranges' totals. ``df`` is read twice, so pass a cheap or stored frame.
-    """
-    block = spare_name(df, "_range")
-    ranged = store_table(df.repartitionByRange(*keys, *order).withColumn(block, F.spark_partition_id())).frame
-    earlier_ranges = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-    place, carry = spare_name(df, "_place"), spare_name(df, "_carry")
-    totals = ranged.groupBy(*keys, block).agg(*(F.sum(value).alias(name) for name, value in values.items()))
-    sums = F.struct(*(F.sum(name).over(earlier_ranges).alias(name) for name in values))
-    continued = F.when(F.count("*").over(earlier_ranges) > 0, sums)
-    # Only the first group of a range can have begun earlier, so this is at most one row per shuffle partition.
-    carried = totals.select(F.struct(*keys, block).alias(place), continued.alias(carry)).dropna(subset=carry)
-
-    joined = ranged.join(F.broadcast(carried), F.struct(*keys, block) == F.col(place), "left")
-    before = {
-        name: F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(F.col(carry)[name])
-        for name, value in values.items()
-    }
-    return joined.withColumns(before).drop(block, place, carry)
+    """:meth:`OrderedGroups.with_totals_before` for groups that are known to be large, or for a whole table."""
+    return OrderedGroups.cut(df, keys, order).with_totals_before(values).rows()

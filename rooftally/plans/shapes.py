@@ -20,6 +20,11 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return evaluated.withColumns(dict(zip(columns, map(F.col, fresh)))).drop(*fresh)
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def spare_name(df: DataFrame, wanted: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {name.lower() for name in df.columns}

@@ -25,9 +25,7 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in order."""
-        names = (name for name in entry_names(self.spark, self.path) if name.startswith("batch="))
-        numbers = sorted(int(name.removeprefix("batch=")) for name in names)
-        return [batch for batch in numbers if (before is None or batch < before) and self._is_complete(batch)]
+        return [batch for batch in self._started(before) if self._is_complete(batch)]
 
     def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
         """Write a batch unless it is already complete."""
@@ -51,6 +49,10 @@ class BatchTable:
             reader = reader.schema(StructType(list(schema)).add("batch", "integer"))
         return reader.parquet(*map(self._folder, batches))
 
+    def _started(self, before: int | None) -> list[int]:
+        numbers = (int(name.removeprefix("batch=")) for name in entry_names(self.spark, self.path, "batch=*"))
+        return sorted(batch for batch in numbers if before is None or batch < before)
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -58,6 +60,47 @@ class BatchTable:
         return exists(self.spark, f"{self._folder(batch)}/_SUCCESS")
 
 
+@dataclass(frozen=True)
+class CompactingTable(BatchTable):
+    """An append-only table of consecutive batches that stays a few folders deep however many it has had.
+
+    Every ``fan_in``-th batch also takes in the ones since the last such batch, every ``fan_in``-th of those all since
+    the last of its kind, and so on. Which folders hold the table follows from the batch number alone, without a listing.
+    Their number, and how often a row is rewritten, grow only with the logarithm of the number of batches.
+    """
+
+    schema: StructType
+    partition_by: str
+    sort_by: Sequence[str]
+    fan_in: int = 4
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Write the rows of a batch, and with them the earlier batches that it takes in."""
+        absorbed = sorted(set(self._holders(batch)) - set(self._holders(batch + 1)))
+        if absorbed:
+            rows = rows.unionByName(self.read(absorbed, self.schema).drop("batch")).hint("rebalance", self.partition_by)
+        self.append(rows.sortWithinPartitions(self.partition_by, *self.sort_by), batch, partition_by=[self.partition_by])
+
+    def before(self, batch: int) -> DataFrame:
+        """The rows of all earlier batches, of which there must be one."""
+        return self.read(self._holders(batch), self.schema).drop("batch")
+
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last batch needs, for the owner to expire."""
+        *earlier, last = self.batches() or [0]
+        return [self._folder(batch) for batch in earlier if batch not in self._holders(last)]
+
+    def _holders(self, count: int) -> list[int]:
+        """The folders that between them hold the first ``count`` batches."""
+        holders, span = [], 1
+        while count:
+            while count % (span * self.fan_in) == 0:
+                span *= self.fan_in
+            holders.append(count - 1)
+            count -= span
+        return holders
+
+
 @dataclass(frozen=True)
 class KeyedTable(BatchTable):
     """A table with one current row per key.
@@ -71,19 +114,32 @@ class KeyedTable(BatchTable):
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace rows, at most one per key."""
-        if batch % self.compact_every == 0 and self.batches(before=batch):
+        if batch % self.compact_every == 0 and self._recent(before=batch):
             earlier = self.current(before=batch).withColumn("batch", F.lit(batch - 1))
             changes = self._newest([earlier, changes.withColumn("batch", F.lit(batch))])
         self.append(changes, batch)
 
     def current(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch."""
-        batches = self.batches(before)
-        whole = max((batch for batch in batches if batch % self.compact_every == 0), default=0)
-        recent = [batch for batch in batches if batch >= whole]
+        recent = self._recent(before)
         if len(recent) <= 1:
             return self.read(recent).drop("batch")
         return self._newest([self.read([batch]) for batch in recent])
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the last batch needs, for the owner to expire."""
+        *earlier, last = self.batches() or [0]
+        needed = self._recent(before=last)
+        return [self._folder(batch) for batch in earlier if batch not in needed]
+
+    def _recent(self, before: int | None) -> list[int]:
+        """The last batch that holds the whole table and the complete ones since. Older ones are not looked at."""
+        recent = []
+        for batch in filter(self._is_complete, reversed(self._started(before))):
+            recent.insert(0, batch)
+            if batch % self.compact_every == 0:
+                break
+        return recent
+
     def _newest(self, versions: Sequence[DataFrame]) -> DataFrame:
         return first_per_group(union_by_name(versions), self.keys, [F.desc("batch")]).drop("batch")

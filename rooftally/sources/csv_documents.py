@@ -5,15 +5,17 @@ loose or were packed into Parquet. Each file is split and bound to its header wh
 nothing is shuffled however many header layouts there are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftally.plans.shapes import with_columns_once
-from rooftally.sources.csv_files import KNOWN_HEADERS, blank_missing_marks, column_names
+from rooftally.sources.csv_files import KNOWN_HEADERS, blank_missing_marks, column_names, remember_headers
 from rooftally.sources.datasets import is_parquet
 
-_ORIGIN = ("file_id", "file_path", "record_number")
-_OTHER_CELLS = "other_cells"
+# Where a parsed record came from.
+ORIGIN = ("file_id", "file_path", "record_number")
 
 # Possessive quantifiers throughout: no backtracking and no recursion, however long a cell is.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -47,15 +49,19 @@ def header_drift(documents: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(documents: DataFrame, max_new_columns: int = 500) -> DataFrame:
-    """One row per data record, with the union of all files' columns as text.
+def delivered_headers(documents: DataFrame) -> list[str]:
+    """Every header name that any file has, in the order of their usual positions. Each is a column of the table."""
+    places = documents.select(F.posexplode(_header())).where("col != ''").groupBy("col").agg(F.avg("pos"))
+    return [name for _, name in sorted((place, name) for name, place in places.collect())]
+
+
+def parse_documents(documents: DataFrame, headers: Sequence[str] | None = None) -> DataFrame:
+    """One row per data record with a text column per header: by default the known ones and all that any file has.
 
-    Cells bind to their own file's header by exact name. Known columns are always present. Should the
-    files bring more than ``max_new_columns`` unknown ones, the rarest go to the array ``other_cells``.
+    Cells bind to their own file's header by exact name.
     """
-    unknown = _unknown_headers(documents, max_new_columns + 1)
-    headers = [*KNOWN_HEADERS, *unknown[:max_new_columns]]
-    names = column_names(headers, reserved=[*_ORIGIN, _OTHER_CELLS])
+    headers = list(dict.fromkeys(headers or [*KNOWN_HEADERS, *delivered_headers(documents)]))
+    names = column_names(headers, reserved=ORIGIN)
 
     files = with_columns_once(documents, {"header": _header()}).withColumn(
         "places", F.transform(F.lit(headers), lambda name: F.array_position("header", name).cast("int") - 1)
@@ -63,17 +69,7 @@ def parse_documents(documents: DataFrame, max_new_columns: int = 500) -> DataFra
     lines = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_number", "record")
     records = files.select("*", lines).where("record_number > 0").withColumn("cells", _cells(F.col("record")))
     columns = [_unescape(F.expr(f"get(cells, places[{i}])")).alias(name) for i, name in enumerate(names)]
-    if len(unknown) > max_new_columns:
-        named = F.arrays_zip("header", F.transform("cells", _unescape).alias("cell"))
-        columns.append(F.filter(named, lambda pair: ~pair["header"].isin("", *headers)).alias(_OTHER_CELLS))
-    return blank_missing_marks(records.select(*_ORIGIN, *columns))
-
-
-def _unknown_headers(documents: DataFrame, count: int) -> list[str]:
-    """The ``count`` most frequent header names that the library does not know."""
-    names = documents.select(F.explode(_header()).alias("name")).groupBy("name").count()
-    unknown = names.where(~F.col("name").isin("", *KNOWN_HEADERS))
-    return [row.name for row in unknown.orderBy(F.desc("count"), "name").take(count)]
+    return remember_headers(blank_missing_marks(records.select(*ORIGIN, *columns)), dict(zip(names, headers)))
 
 
 def _header() -> Column:

@@ -1,8 +1,7 @@
 """CSV files as the listing service writes them: drifting headers, doubled quotes, line breaks in cells."""
 
 import re
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from rooftally.plans.concurrency import run_together
 from rooftally.plans.shapes import union_by_name
 from rooftally.schema import FILL_MARKERS, SOLD_COLUMNS
+from rooftally.sources.filesystem import literal_path
 
 CSV_DIALECT = {
     "header": True,
@@ -29,7 +29,7 @@ def header_of(column: str) -> str:
     """The header under which the listing service delivers a column."""
     if column in FILL_MARKERS:
         return column
-    return re.sub("^Mls|Aor$", lambda acronym: acronym[0].upper(), column.title().replace("_", ""))
+    return re.sub("^Mls(?=Area)|Aor$", lambda acronym: acronym[0].upper(), column.title().replace("_", ""))
 
 
 KNOWN_HEADERS = {header_of(column): column for column in (*SOLD_COLUMNS, *FILL_MARKERS)}
@@ -50,6 +50,19 @@ def column_names(headers: Sequence[str], reserved: Collection[str] = ()) -> list
     return [KNOWN_HEADERS.get(header) or invent(header) for header in headers]
 
 
+def remember_headers(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Note each named column's header in its metadata, which stays with it through filters, joins and Parquet."""
+    unknown = {name: header for name, header in headers.items() if header != name and header not in KNOWN_HEADERS}
+    noted = (F.col(name).alias(name, metadata={"header": unknown[name]}) if name in unknown else name for name in df.columns)
+    return df.select(*noted) if unknown else df
+
+
+def with_source_headers(df: DataFrame) -> DataFrame:
+    """Name every delivered column exactly as its file did. Columns that the library added keep their names."""
+    known = {column: header_of(column) for column in (*KNOWN_HEADERS.values(), "mls_status")}
+    return df.toDF(*(field.metadata.get("header") or known.get(field.name, field.name) for field in df.schema))
+
+
 def csv_reader(spark: SparkSession, multiline: bool = True) -> DataFrameReader:
     """A reader for the dialect. Spark splits a large file over tasks only if ``multiline`` is off."""
     return spark.read.format("csv").options(**CSV_DIALECT, multiLine=multiline)
@@ -67,20 +80,33 @@ def blank_missing_marks(df: DataFrame) -> DataFrame:
 def read_csv_files(spark: SparkSession, paths: Sequence[str], multiline: bool = True) -> DataFrame:
     """All records of the files as text, aligned by header name, with their file's metadata in ``_file``.
 
-    Spark binds the files of one scan by position, so there is one scan per distinct header. A path may
-    be a folder of parts that share a header.
+    Spark binds the files of one scan by position, so there is one scan per distinct header. A path may be
+    a folder, and each of its parts is bound by its own header.
     """
 
-    def header(path: str) -> tuple[str, ...]:
-        return tuple(csv_reader(spark, multiline).load(path).columns)
-
-    def scan(headers: Sequence[str], files: list[str]) -> DataFrame:
-        # A blank file has no header, but a scan needs at least one column.
-        names = column_names(headers) or ["listing_key"]
-        records = csv_reader(spark, multiline).load(files, schema=", ".join(f"`{n}` string" for n in names))
-        return records.withColumn("_file", F.col("_metadata"))
-
-    layouts = defaultdict(list)
-    for path, headers in zip(paths, run_together(spark, *(partial(header, path) for path in paths))):
-        layouts[headers].append(path)
-    return blank_missing_marks(union_by_name(scan(*layout) for layout in layouts.items()))
+    def header(files: list[str]) -> list[str]:
+        return csv_reader(spark, multiline).load(files[0]).columns
+
+    def scan(headers: Sequence[str], files: Sequence[str]) -> DataFrame:
+        schema = ", ".join(f"`{names[header]}` string" for header in headers)
+        return csv_reader(spark, multiline).load(list(files), schema=schema).withColumn("_file", F.col("_metadata"))
+
+    groups = _files_by_first_line(spark, paths)
+    # Blank files have no header, but a scan needs at least one column.
+    layouts = run_together(spark, *(partial(header, files) for files in groups)) or [["ListingKey"]]
+    every_header = list(dict.fromkeys(name for layout in layouts for name in layout))
+    names = dict(zip(every_header, column_names(every_header)))
+    records = blank_missing_marks(union_by_name(map(scan, layouts, groups or [paths])))
+    return remember_headers(records, {name: header for header, name in names.items()})
+
+
+def _files_by_first_line(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
+    """The files at the paths, grouped by their header line, from one scan of their text. Only names are collected."""
+    lines = spark.read.text(list(paths), recursiveFileLookup=True)
+    written = lines.where("_metadata.file_block_start = 0 AND trim(value) NOT IN ('', '\ufeff')")
+    numbered = written.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS number")
+    headers = numbered.groupBy("file").agg(F.min_by("value", "number").alias("line"))
+    # A line that ends inside quotes is only the start of a header, so its file shares a scan with no other.
+    unfinished = F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, F.col("file"))
+    groups = headers.groupBy("line", unfinished).agg(F.collect_list("file").alias("files"))
+    return sorted(sorted(map(literal_path, group.files)) for group in groups.collect())

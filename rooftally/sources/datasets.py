@@ -3,41 +3,45 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftally.errors import StorageError
 from rooftally.plans.concurrency import run_together
+from rooftally.plans.shapes import quoted
 from rooftally.schema import LANDING_TYPES
-from rooftally.sources.csv_files import CSV_DIALECT, blank_missing_marks, csv_reader, read_csv_files
-from rooftally.sources.filesystem import entry_names
+from rooftally.sources.csv_files import CSV_DIALECT, blank_missing_marks, csv_reader, read_csv_files, with_source_headers
+from rooftally.sources.filesystem import entry_names, first_bytes
 
 FORMATS = ("parquet", "csv")
 
 # What a job takes as its input: a frame, or the path of a stored dataset.
 Dataset = DataFrame | str
 
-# A dataset may have a million parts; this many of its entries tell what kind of folder it is.
-_ENTRIES_INSPECTED = 50
+# Every name that starts with none of "part-", "_" and ".". The file system applies it to the whole listing.
+_FOREIGN_NAMES = "{[!p_.]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
+
+_PARQUET_MAGIC = b"PAR1"
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a Parquet file or a folder of Parquet parts or partitions."""
-    names = islice(entry_names(spark, path), _ENTRIES_INSPECTED)
-    return path.endswith(".parquet") or any(name.endswith(".parquet") or "=" in name for name in names)
+    """Whether a path is named as Parquet, or its data files, however deep they lie, start as Parquet files do."""
+    return path.endswith(".parquet") or first_bytes(spark, path, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
 
 
-def write_dataset(df: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_dataset(df: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> None:
     """Write all rows and columns, replacing an earlier dataset but nothing else that lies at the path.
 
-    Parts are numbered in row order, so a sorted frame stays sorted.
+    Parts are numbered in row order, so a sorted frame stays sorted. With ``partition_by``, each value of that column
+    gets a sub-folder instead.
     """
-    for name in islice(entry_names(df.sparkSession, path), _ENTRIES_INSPECTED):
-        if not name.startswith(("part-", "_", ".")):
-            raise StorageError(f"{path} holds {name!r}, which is no part of a dataset; not replacing it")
+    for name in entry_names(df.sparkSession, path, _FOREIGN_NAMES):
+        is_partition = partition_by and name.startswith(f"{partition_by}=")
+        if foreign := entry_names(df.sparkSession, f"{path}/{name}", _FOREIGN_NAMES) if is_partition else [name]:
+            raise StorageError(f"{path} holds {foreign[0]!r}, which is no part of a dataset; not replacing it")
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
     options = CSV_DIALECT if file_format == "csv" else {}
-    df.write.save(path, format=file_format, mode="overwrite", **options)
+    writer.save(path, format=file_format, mode="overwrite", partitionOverwriteMode="static", **options)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
@@ -57,11 +61,15 @@ def open_dataset(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 @dataclass(frozen=True)
 class Output:
-    """A job's output folder. Each dataset and report is a named folder inside it."""
+    """A job's output folder. Each dataset and report is a named folder inside it.
+
+    With ``source_headers``, datasets are written under the headers that the listing service delivered.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    source_headers: bool = False
 
     def path(self, name: str) -> str:
         """Where the output with this name lies."""
@@ -71,12 +79,15 @@ class Output:
         """A sub-folder with the same settings."""
         return replace(self, folder=self.path(name))
 
-    def write_dataset(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a dataset and return it as read from the written files."""
-        write_dataset(df, self.path(name), self.file_format)
-        if self.file_format == "csv":
-            return blank_missing_marks(csv_reader(self.spark).load(self.path(name), schema=df.schema))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+    def write_dataset(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a dataset and return it as read from the written files, under the columns that it was given with."""
+        written = with_source_headers(df) if self.source_headers else df
+        write_dataset(written, self.path(name), self.file_format, partition_by)
+        reader = csv_reader(self.spark) if self.file_format == "csv" else self.spark.read.format(self.file_format)
+        stored = reader.load(self.path(name), schema=written.schema)
+        if stored.columns != df.columns:
+            stored = stored.select(*map(quoted, written.columns)).toDF(*df.columns)
+        return blank_missing_marks(stored) if self.file_format == "csv" else stored
 
     def write_report(self, name: str, report: DataFrame) -> None:
         """Write a report as CSV with a header, keeping its row order."""

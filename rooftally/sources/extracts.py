@@ -165,7 +165,7 @@ class CsvFolder(ExtractSource):
         return [*super().settings(), self.multiline, *self.date_formats]
 
     def _files(self, kinds: Sequence[FileKind]) -> DataFrame:
-        if not any(name.endswith(".csv") for name in entry_names(self.spark, self.folder)):
+        if not entry_names(self.spark, self.folder, "*.csv"):
             raise NoExtractsError(f"{self.folder} holds no extracts")
         listed = self.spark.read.format("binaryFile").load(f"{self.folder}/*.csv")
         files = listed.groupBy(_file_name("path").alias("source_file")).agg(

@@ -1,24 +1,52 @@
 """File metadata and small marker files, on whatever Hadoop file system a path names."""
 
-from collections.abc import Iterator
+import re
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_BETWEEN_PATHS = "/\0/"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
-def entry_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """Names in a folder, fetched lazily. A file gives its own name and a missing path nothing."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        entries = system.listStatusIterator(location)
-        while entries.hasNext():
-            yield entries.next().getPath().getName()
+def entry_names(spark: SparkSession, path: str, glob: str = "*") -> list[str]:
+    """All names in a folder that match a pattern, in one call. A file gives its own name and a missing path nothing."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        return []
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    paths = hadoop.FileUtil.stat2Paths(system.listStatus(location, hadoop.GlobFilter(glob)))
+    joined = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+    return [entry.rpartition("/")[2] for entry in joined.split(_BETWEEN_PATHS) if entry]
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, or of a data file at any depth of a folder. Empty if there is none with content."""
+    system, location = resolve(spark, path)
+    listings = [system.listStatusIterator(location)] if system.exists(location) else []
+    while listings:
+        if not listings[-1].hasNext():
+            listings.pop()
+        elif (entry := listings[-1].next()).getPath().getName().startswith(("_", ".")):
+            continue
+        elif entry.isDirectory():
+            listings.append(system.listStatusIterator(entry.getPath()))
+        elif entry.getLen():
+            with closing(system.open(entry.getPath())) as stream:
+                return bytes(stream.readNBytes(count))
+    return b""
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI, as ``_metadata.file_path`` gives it, in the form in which a reader finds exactly that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def file_count(scan: DataFrame) -> int:
@@ -28,14 +56,14 @@ def file_count(scan: DataFrame) -> int:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is rewritten."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     length = system.getContentSummary(location).getLength()
     return f"{path} {length} {system.getFileStatus(location).getModificationTime()}"
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The contents of a small file, or ``None`` if there is none."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -47,7 +75,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode())
@@ -55,6 +83,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

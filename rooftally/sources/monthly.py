@@ -52,7 +52,7 @@ def plan_load(
 ) -> MonthlyLoad:
     """Choose the files of a run.
 
-    Missing months are only logged. An empty window, or a capping feed with nothing in it, is an error.
+    Missing months are only logged. An empty window, or a capping feed with no monthly file at all, is an error.
     """
     chosen = checkpoint(source.manifest(feeds).where("chosen"))
     ends = window_ends(chosen, [as_of], [cap_rule], start_month)
@@ -64,8 +64,6 @@ def plan_load(
     expected = month_number_of(end_month) - month_number_of(start_month) + 1
     for feed in feeds:
         found = sum(file.feed == feed for file in files)
-        if not found and feed in CAP_RULES[cap_rule]:
-            raise NoExtractsError(f"{source.folder} has no {feed} file from {start_month} to {end_month}")
         if found < expected:
             log.warning("%d of %d months have no %s file", expected - found, expected, feed)
     missing = missing_months(reporting_window(ends), chosen, feeds)

@@ -20,15 +20,20 @@ _STATE_DEFAULTS = {
 }
 _SETTINGS_LOCK = threading.Lock()
 
+MAX_FILES_PER_BATCH = 1000
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
+
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of the declared columns."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def backfill_feed(spark: SparkSession, table: str, schema: StructType, staging: str, batches: int = 3) -> DataFrame:
-    """A table that has already landed, as a stream of about ``batches`` batches.
+    """A table that has already landed, as a stream of about ``batches`` batches, or as many more as it takes.
 
+    No batch has more than :data:`MAX_FILES_PER_BATCH` files, which bounds the work that a stop repeats.
     A stream takes whole files, so a table with too few is first copied to ``staging`` in smaller ones.
     A finished copy is reused, which lets a stopped backfill resume.
     """
@@ -38,7 +43,7 @@ def backfill_feed(spark: SparkSession, table: str, schema: StructType, staging:
             writer = records.write.option("maxRecordsPerFile", math.ceil(records.count() / batches))
             writer.parquet(staging, mode="overwrite")
         table, records = staging, spark.read.schema(schema).parquet(staging)
-    return read_feed(spark, table, schema, math.ceil(file_count(records) / batches))
+    return read_feed(spark, table, schema, min(math.ceil(file_count(records) / batches), MAX_FILES_PER_BATCH))
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> None:

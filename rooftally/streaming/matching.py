@@ -1,13 +1,14 @@
 """Matching listing records with their closings as both feeds arrive.
 
 Spark's stream-to-stream join would hold every record in its state store for ever, and all records of
-one key in one task. Here the history is a narrow Parquet table instead. A batch reads only the periods
-that its own dates can reach and shuffles only the keys that it has itself, and a key with very many
-records is split over tasks.
+one key in one task. Here the history is a narrow Parquet table instead, which compacts itself. It is
+partitioned by a hash of the key and sorted by period, so a batch opens only its own keys' buckets and
+reads only the periods that its dates can reach. A key with very many records is split over tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rooftally.functions.dates import day_number, elapsed_days
 from rooftally.functions.numbers import ratio
@@ -17,7 +18,7 @@ from rooftally.plans.checkpoints import checkpoint, store
 from rooftally.plans.joins import block_join, lookup
 from rooftally.plans.shapes import union_by_name
 from rooftally.schema import FEEDS, LISTING, SOLD, landed_schema
-from rooftally.sources.batches import BatchTable
+from rooftally.sources.batches import BatchTable, CompactingTable
 from rooftally.streaming.feeds import run_stream
 
 MATCH_SCHEMAS = {
@@ -30,25 +31,37 @@ MAX_DAYS_TO_CLOSE = 365
 # Periods are this long, so a closing falls in its listing's period or in the next.
 _PERIOD_DAYS = MAX_DAYS_TO_CLOSE + 1
 
+# Stored histories depend on this number.
+_KEY_BUCKETS = 8
+
+_EVENT = "listing_key string, row_id long, date timestamp_ntz, price double, feed string, period long, bucket int"
+
 
 def listing_sale_matches(spark: SparkSession, folder: str) -> BatchTable:
     """The table that :func:`match_listings_to_sales` appends to."""
     return BatchTable(spark, f"{folder}/matches")
 
 
+def match_history(spark: SparkSession, folder: str) -> CompactingTable:
+    """Every usable record of both feeds that :func:`match_listings_to_sales` has seen."""
+    return CompactingTable(spark, f"{folder}/events", StructType.fromDDL(_EVENT), "bucket", ["period", "listing_key"])
+
+
 def match_listings_to_sales(
     listings: DataFrame, sold: DataFrame, folder: str, interval: str | None = None
 ) -> DataFrame:
     """Append each listing record and sale that share a key and lie 0 to 365 days apart, exactly once."""
     spark = listings.sparkSession
-    history, matches = BatchTable(spark, f"{folder}/history"), listing_sale_matches(spark, folder)
+    history, matches = match_history(spark, folder), listing_sale_matches(spark, folder)
     events = union_by_name([_events(listings, LISTING), _events(sold, SOLD)])
 
     def match_batch(arrived: DataFrame, batch: int) -> None:
-        history.append(arrived, batch, partition_by=["period"])
-        known = history.read(history.batches(before=batch + 1), events.schema)
-        known = known.withColumn("is_new", F.col("batch") == batch)
-        matches.append(_new_pairs(checkpoint(_related_to_new(known))), batch)
+        new = checkpoint(arrived)
+        history.add(new, batch)
+        known = new.withColumn("is_new", F.lit(True))
+        if batch:
+            known = known.unionByName(checkpoint(_related(history.before(batch), new)).withColumn("is_new", F.lit(False)))
+        matches.append(_new_pairs(known), batch)
 
     run_stream(spark, events.writeStream.foreachBatch(match_batch), folder, interval)
     return matches.read().drop("batch")
@@ -57,15 +70,17 @@ def match_listings_to_sales(
 def _events(records: DataFrame, feed: str) -> DataFrame:
     usable = typed(filter_property_type(records), "listing_key", "row_id", FEED_DATES[feed], FEED_PRICES[feed])
     events = usable.toDF("listing_key", "row_id", "date", "price").dropna(subset=["listing_key", "date"])
-    return events.withColumns({"feed": F.lit(feed), "period": F.floor(day_number("date") / _PERIOD_DAYS)})
+    period, bucket = F.floor(day_number("date") / _PERIOD_DAYS), F.pmod(F.hash("listing_key"), _KEY_BUCKETS)
+    return events.withColumns({"feed": F.lit(feed), "period": period, "bucket": bucket})
 
 
-def _related_to_new(events: DataFrame) -> DataFrame:
-    """The events that share a key with a new one, from the periods that new events can reach."""
-    new_keys = events.where("is_new").select("listing_key", "period").distinct()
-    new = store(new_keys, periods=F.collect_set("period"))
-    in_reach = {period + step for period in new.figures["periods"] for step in (-1, 0, 1)}
-    return lookup(events.where(F.col("period").isin(in_reach)), new, ["listing_key"], "left_semi")
+def _related(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier events that share a key with a new one, from the periods that new events can reach."""
+    places = new.select("listing_key", "bucket", "period").distinct()
+    keys = store(places, buckets=F.collect_set("bucket"), periods=F.collect_set("period"))
+    in_reach = {period + step for period in keys.figures["periods"] for step in (-1, 0, 1)}
+    nearby = earlier.where(F.col("bucket").isin(list(keys.figures["buckets"])) & F.col("period").isin(in_reach))
+    return lookup(nearby, keys, ["listing_key"], "left_semi")
 
 
 def _new_pairs(events: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.shapes import union_by_name
 from rooftally.schema import COUNTY, LANDING_TYPES, SOLD_COLUMNS, landed_schema
 from rooftally.sources.batches import BatchTable, KeyedTable
+from rooftally.sources.datasets import write_dataset
 from rooftally.sources.extracts import FILLED, SOLD_BASE, SOLD_FILLED
 from rooftally.streaming.feeds import run_stream
 
@@ -122,6 +123,11 @@ def current_sold(spark: SparkSession, folder: str) -> DataFrame:
     return stored.where(_is_standing(revised, batches)).drop("batch", "variant")
 
 
+def compact_sold(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy :func:`current_sold` to a dataset with a folder per month, free of withdrawn months and small files."""
+    write_dataset(current_sold(spark, folder), path, partition_by="file_month")
+
+
 def _sold_tables(spark: SparkSession, folder: str) -> tuple[BatchTable, BatchTable]:
     return BatchTable(spark, f"{folder}/sold"), BatchTable(spark, f"{folder}/revised_months")
 

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from collections import defaultdict
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rooftally.errors import StorageError
 from rooftally.jobs.loading import load_csv_files
+from rooftally.operators.records import coerce
 from rooftally.queries import ingest
 from rooftally.schema import SOLD
 from rooftally.sources.csv_documents import header_drift, parse_documents
@@ -20,7 +22,7 @@ from rooftally.sources.csv_files import MISSING_MARKS, column_names
 from rooftally.sources.datasets import read_stage, write_dataset
 from rooftally.sources.extracts import open_extracts
 from rooftally.sources.monthly import plan_load
-from tests.builders import frame
+from tests.builders import frame, write_landing
 from tests.compare import assert_rows, read_report
 
 TEXT_HEADERS = ["ListingKey", "PropertyType", "PostalCode", "ListOfficeName", "PublicRemarks"]
@@ -76,16 +78,52 @@ def test_header_drift_counts_a_file_once_and_keeps_empty_places(spark):
     assert_rows(drift, [("A,1", 1, 2, 1, 1), ("B", 2, 1, 1, 4), (" b", 1, 2, 2, 2)])
 
 
-def test_columns_beyond_the_limit_are_kept_as_cells(spark):
-    parsed = parse_documents(documents(spark, "Common,Rare\n1,2", "Common\n3"), max_new_columns=1)
-    cells = parsed.selectExpr("common", "other_cells.header", "other_cells.cell")
-    assert_rows(cells, [("1", ["Rare"], ["2"]), ("3", [], [])])
+def test_every_unknown_header_becomes_a_column(spark):
+    headers = ",".join(f"Extra{number}" for number in range(600))
+    (record,) = parse_documents(documents(spark, f"{headers}\n{','.join(map(str, range(600)))}")).collect()
+    assert [record[f"extra{number}"] for number in range(600)] == [str(number) for number in range(600)]
+
+
+def test_an_export_keeps_every_header_as_it_was_spelt(spark, tmp_path):
+    files = [
+        '\ufeffListingKey,PropertyType,"Roof, Type",latfilled\r\n01, Residential,"say ""hi"",\r\nok",True\r\n',
+        "PropertyType,MLSAreaMajor,HOA.Fee `x`\nResidential,NA,\\5 \nLand,x,y\n",
+        "OnlyAHeader",
+    ]
+    landing = write_landing(tmp_path / "landing", csv_files=files)
+    headers = ["ListingKey", "PropertyType", "Roof, Type", "MLSAreaMajor", "HOA.Fee `x`", "OnlyAHeader"]
+    records = [["01", " Residential", 'say "hi",\r\nok', None, None, None], [None, "Residential", None, None, "\\5 ", None]]
+    cells = ingest.export_under_source_headers(spark, landing, str(tmp_path / "out"))
+    assert_rows(cells, [(record[0], *cell) for record in records for cell in zip(headers, record)])
+    assert set(read_report(tmp_path / "out/sold_residential")[0]) == set(headers)
+
+
+def test_each_part_of_a_folder_is_bound_by_its_own_header(spark, tmp_path, output):
+    parts = [
+        "ListingKey,ClosePrice,ListPrice\na,100,200\n",
+        "ListingKey,ListPrice,ClosePrice\nb,200,100\n",
+        "\nClosePrice,PoolPrivateYN,ListingKey\n100,Y,c\n",
+        '"Two\nLines",ListingKey,ClosePrice\nx,d,100\n',
+        '"Two\nLines",ClosePrice,ListingKey\nx,100,e\n',
+        "",
+    ]
+    month = tmp_path / "in box/Sold202401.csv"
+    month.mkdir(parents=True)
+    for number, content in enumerate(parts):
+        (month / f"part [{number}] 5%.csv").write_text(content)
+    expected = [("a", "200", None), ("b", "200", None), ("c", None, "Y"), ("d", None, None), ("e", None, None)]
+    load = plan_load(open_extracts(spark, str(month.parent)), date(2024, 2, 1), feeds=[SOLD])
+    for records in (read_stage(spark, str(month)), load.read(SOLD)):
+        assert_rows(records.where("close_price = '100'").select("listing_key", "list_price", "pool_private_yn"), expected)
+    stored = replace(output, file_format="csv", source_headers=True).write_dataset("again", coerce(records))
+    assert stored.columns == records.columns
+    assert {"ListingKey", "ClosePrice", "PoolPrivateYN", "Two\nLines"} < set(read_report(output.path("again"))[0])
 
 
 def test_a_folder_of_loose_files_loads_as_one_typed_table(tmp_path, output):
-    (tmp_path / "drop/late").mkdir(parents=True)
+    (tmp_path / "drop/year=2024").mkdir(parents=True)
     (tmp_path / "drop/a.csv").write_text("ListingKey,ClosePrice,CloseDate\n01,1e3,03/05/2024\n")
-    (tmp_path / "drop/late/b.csv").write_text("ClosePrice,ListingKey\n$5,02\n")
+    (tmp_path / "drop/year=2024/b.csv").write_text("ClosePrice,ListingKey\n$5,02\n")
     (tmp_path / "drop/notes.txt").write_text("ListingKey\n03\n")
     loaded = load_csv_files(str(tmp_path / "drop"), output, date_formats=["MM/dd/yyyy"])
     shown = loaded.selectExpr("right(file_path, 5)", "listing_key", "close_price", "day(close_date)")
@@ -111,6 +149,25 @@ def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "Sold202401.csv").exists()
 
 
+def test_one_foreign_file_among_a_thousand_parts_stops_the_overwrite(spark, tmp_path):
+    for number in range(1000):
+        (tmp_path / f"part-{number:05d}.csv").touch()
+    for name in ("partners.txt", "p", "zebra.txt"):
+        (tmp_path / name).touch()
+        with pytest.raises(StorageError, match=repr(name)):
+            write_dataset(spark.range(1), str(tmp_path))
+        (tmp_path / name).unlink()
+
+
+def test_a_partitioned_dataset_is_replaced_whole_unless_a_partition_holds_other_files(spark, tmp_path):
+    for month in (1, 2):
+        write_dataset(spark.sql(f"SELECT 'x' AS value, {month} AS month"), str(tmp_path), partition_by="month")
+    assert_rows(read_stage(spark, str(tmp_path)), [("x", 2)])
+    (tmp_path / "month=2/notes.txt").touch()
+    with pytest.raises(StorageError, match="notes.txt"):
+        write_dataset(spark.sql("SELECT 'x' AS value, 3 AS month"), str(tmp_path), partition_by="month")
+
+
 def test_monthly_files_align_by_name_and_revisions_replace_months(spark, tmp_path):
     files = {
         "BoardSold202401.csv": '\ufeffListingKey,ClosePrice,MLSAreaMajor\r\n01,1,"say ""hi"",\nok"\r\n02,NA,x\r\n',

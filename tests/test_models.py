@@ -160,3 +160,10 @@ def test_planted_mismatches_score_highest_and_for_the_right_reason(spark):
     scores = unusual_sale_scores(sales).collect()
     assert len(scores) == len(ordinary) + len(planted)
     assert {row.listing_key: row.main_reason for row in scores if row.is_unusual} == dict(zip(planted, planted))
+
+
+def test_an_absurd_area_still_gets_a_positive_finite_estimate(spark, output):
+    earlier = ({"living_area": 1500 + 50 * step, "close_price": 400_000 + 9_000 * step} for step in range(20))
+    later = ({"close_date": "2024-06-01", "living_area": area} for area in (1e308, 5e-324))
+    estimates = estimate_close_price(sold(spark, *earlier, *later), date(2024, 3, 1), output).collect()
+    assert len(estimates) == 2 and all(0 < row.estimated_price < math.inf for row in estimates)

@@ -2,17 +2,22 @@
 
 import math
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rooftally.errors import StorageError
-from rooftally.plans.checkpoints import scratch_folder, store
+from rooftally.plans import joins
+from rooftally.plans.checkpoints import scratch_folder, scratch_scope, store, store_table
 from rooftally.plans.components import connected_components
-from rooftally.plans.joins import block_join, lookup
+from rooftally.plans.concurrency import run_together
+from rooftally.plans.joins import RepeatedLookup, block_join, lookup
 from rooftally.plans.quantiles import Quantile, describe, median, summarise
+from rooftally.plans.running import OrderedGroups
 from rooftally.plans.shapes import top_per_group, with_columns_once
 from tests.builders import frame
 from tests.compare import assert_rows, physical_plan
@@ -117,3 +122,48 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     assert scratch_folder(named, "work").startswith("hdfs:///shared/work-")
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "work")
+
+
+def test_no_heavy_key_is_left_unsplit_when_their_list_is_full(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_HEAVY_KEYS", 2)
+    facts = spark.range(400).selectExpr("id AS row_id", "id % 5 AS key")
+    dealt = joins._deal(facts, ["key"], joins._heavy_keys(facts, ["key"], 20), "salt")
+    assert_rows(dealt.groupBy("key").agg(F.countDistinct("salt")), [(key, 4) for key in range(5)])
+
+
+def test_a_loop_counts_its_heavy_keys_once(spark, large_data_plans, monkeypatch):
+    monkeypatch.setattr(joins, "_heavy_keys", Mock(wraps=joins._heavy_keys))
+    facts = RepeatedLookup(spark.range(30).selectExpr("id AS row_id", "1L AS key"), ["key"])
+    for value in (2, 3):
+        assert_rows(facts.join(store(frame(spark, key=[1], value=[value]))).agg(F.sum("value")), [(30 * value,)])
+    assert joins._heavy_keys.call_count == 1
+
+
+def test_a_huge_ordered_group_is_spread_over_tasks(spark, large_data_plans, uncoalesced):
+    groups = {None: [place / 8 for place in range(200)], "small": [0.0, 0.5, 1.0]}
+    rows = frame(spark, key=[key for key in groups for _ in groups[key]], days=sum(groups.values(), []))
+    marker = F.when(F.col("days") % 10 == 0, F.col("days"))
+    ordered = OrderedGroups.of(rows, ["key"], ["days"])
+    assert ordered.frame.groupBy(ordered.part).count().agg(F.max("count")).first()[0] < 60
+    added = ordered.with_totals_before({"total": F.col("days")}).with_nearest("last", marker)
+    expected = [
+        (
+            key,
+            day,
+            float(sum(days[:place])),
+            max((other for other in days[:place] if other % 10 == 0), default=None),
+            min((other for other in days[place + 1 :] if other % 10 == 0), default=None),
+        )
+        for key, days in groups.items()
+        for place, day in enumerate(days)
+    ]
+    assert_rows(added.with_nearest("next", marker, later=True).rows(), expected)
+
+
+def test_a_scope_releases_the_scratch_tables_made_in_it_and_no_others(spark):
+    kept = store_table(spark.range(1))
+    with scratch_scope(spark):
+        (inner,) = run_together(spark, lambda: store_table(spark.range(1)))
+        assert Path(inner.folder.removeprefix("file:")).exists()
+    assert not Path(inner.folder.removeprefix("file:")).exists()
+    assert kept.frame.count() == 1

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from rooftally.errors import BoundaryError, NoExtractsError
-from rooftally.sources.batches import BatchTable, KeyedTable
+from rooftally.sources.batches import BatchTable, CompactingTable, KeyedTable
 from rooftally.sources.boundaries import features_of, measure_geometry, parse_collections, read_boundaries
 from rooftally.sources.extracts import LandedTables, open_extracts
 from rooftally.sources.monthly import plan_load, window_ends
@@ -41,12 +41,17 @@ def test_a_run_with_nothing_to_load_says_why(spark, tmp_path):
         plan_load(source, date(2025, 1, 15), cap_rule="both")
     with pytest.raises(NoExtractsError, match="ends in 202312, before 202401"):
         plan_load(source, date(2024, 1, 31))
-    with pytest.raises(NoExtractsError, match="no sold file from 202401 to 202405"):
-        plan_load(source, date(2024, 6, 1), cap_rule="sold")
     with pytest.raises(NoExtractsError, match="holds no extracts"):
         plan_load(open_extracts(spark, str(tmp_path / "absent")), date(2024, 6, 1))
 
 
+def test_a_feed_with_files_only_outside_the_window_has_its_months_reported_missing(spark, tmp_path):
+    source = landed(spark, tmp_path, sold_extracts=["Sold202311.csv", "Sold202501.csv"])
+    load = plan_load(source, date(2024, 3, 1), feeds=["sold"], cap_rule="sold")
+    assert load.files == []
+    assert_rows(load.missing, [("sold", "202401"), ("sold", "202402")])
+
+
 def test_the_rate_series_is_read_by_position(spark, tmp_path):
     (tmp_path / "rates.csv").write_text("DATE,SERIES30\n2024-01-04,6.62\n2024-01-11,.\n")
     series = read_rate_series(spark, str(tmp_path / "rates.csv"))
@@ -95,3 +100,17 @@ def test_upserts_write_only_changes_until_the_table_is_compacted(spark, tmp_path
     assert_rows(table.current(), [("a", 4), ("b", 3), ("c", 2), (None, 2)])
     assert_rows(table.current(before=2), [("a", 1), ("b", 0), (None, 0)])
     assert_rows(table.read().groupBy("batch").count(), [(0, 3), (1, 1), (2, 2), (3, 4), (4, 1)])
+
+
+def test_the_files_that_a_batch_opens_stop_growing(spark, tmp_path):
+    def rows(batch):
+        return spark.sql(f"SELECT {batch} AS value, 0 AS bucket")
+
+    table, opened = CompactingTable(spark, str(tmp_path), rows(0).schema, "bucket", ["value"]), []
+    for batch in range(50):
+        table.add(rows(batch), batch)
+        opened.append(len(table.before(batch + 1).inputFiles()))
+    table.add(rows(-1), 49)
+    assert max(opened) == 8 and opened[15] == 1 and opened[49] == 5
+    assert_rows(table.before(50), [(batch, 0) for batch in range(50)])
+    assert len(table.superseded()) == 45

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from rooftally.queries.catalog import equivalent_sql, named_queries
 from rooftally.schema import RATE
 from rooftally.sources.batches import BatchTable
-from rooftally.streaming import sales
+from rooftally.streaming import feeds, listings, sales
 from rooftally.streaming.feeds import backfill_feed, read_feed
-from tests.builders import frame, record_table
+from tests.builders import frame, record_table, sold
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -67,11 +67,20 @@ def test_invalid_sales_are_quarantined_and_a_restart_takes_only_new_files(spark,
     assert_rows(stored.select("listing_key", "route", RATE), expected)
 
 
-def test_a_table_of_several_files_is_backfilled_where_it_lies(spark, tmp_path):
+def test_alerts_resume_without_repeating_any(spark, tmp_path):
+    inbox, closed = Inbox(tmp_path / "inbox"), sold(spark, {"close_price": 10}, {"close_price": 20})
+    for row_id, price in ((1, 99), (2, 1)):
+        inbox.deliver({"row_id": row_id, "list_price": price}, {"row_id": 10 + row_id, "list_price": 15})
+        alerts = listings.alert_on_asking_prices(inbox.stream(spark), closed, str(tmp_path / "job"))
+    assert_rows(alerts.select("row_id", "direction"), [(1, "high"), (2, "low")])
+
+
+def test_a_table_of_several_files_is_backfilled_where_it_lies_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "MAX_FILES_PER_BATCH", 2)
     inbox = Inbox(tmp_path / "table")
     for number in range(4):
         inbox.deliver({"row_id": number, "listing_key": "same sale"})
-    stream = backfill_feed(spark, str(inbox.folder), sales.TOTALS_SCHEMA, str(tmp_path / "staging"), batches=2)
+    stream = backfill_feed(spark, str(inbox.folder), sales.TOTALS_SCHEMA, str(tmp_path / "staging"), batches=1)
     totals = sales.total_by_county_month(stream, str(tmp_path / "job"))
     assert_rows(totals.select("year_month", "sale_count"), [("2024-01", 1)])
     assert sales.county_month_totals(spark, str(tmp_path / "job")).batches() == [0, 1]
@@ -92,3 +101,6 @@ def test_any_filled_row_withdraws_its_month_for_good(spark, tmp_path):
     base.deliver({"listing_key": "late january"})
     filled.deliver({"source_file": "Sold202401_filled.csv", "listing_key": "revised"})
     assert keys() == ["february", "revised"]
+    sales.compact_sold(spark, str(tmp_path / "job"), str(tmp_path / "compact"))
+    compact = spark.read.parquet(str(tmp_path / "compact")).select("file_month", "listing_key")
+    assert_rows(compact, [(202401, "revised"), (202402, "february")])
