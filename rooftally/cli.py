@@ -9,16 +9,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from rooftally.errors import RooftallyError
+from rooftally.jobs.audits import audit_drift, audit_feeds
 from rooftally.jobs.clean import clean_dataset
 from rooftally.jobs.combine import combine_extracts
 from rooftally.jobs.enrich import enrich_extracts
 from rooftally.jobs.features import build_features
-from rooftally.jobs.loading import load_boundaries, load_csv_files
+from rooftally.jobs.loading import export_csv_files, load_boundaries, load_csv_files
 from rooftally.jobs.monthly import run_month
 from rooftally.jobs.outliers import screen_approximately, screen_dataset
 from rooftally.jobs.profile import profile_sold
 from rooftally.jobs.revisions import apply_month_revisions, merge_delivery
 from rooftally.operators.outliers import FENCE_WIDTH
+from rooftally.plans.checkpoints import scratch_scope
 from rooftally.queries.catalog import named_queries
 from rooftally.session import build_session
 from rooftally.sources.datasets import FORMATS, Output, read_stage
@@ -37,8 +39,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rooftally").setLevel(logging.INFO)
+    output = Output(build_session(), args.output, args.format, args.source_headers)
     try:
-        args.run(args, Output(build_session(), args.output, args.format))
+        with scratch_scope(output.spark):
+            args.run(args, output)
     except RooftallyError as error:
         print(f"rooftally: {error}", file=sys.stderr)
         return 1
@@ -97,6 +101,18 @@ def _load_csv(args: argparse.Namespace, output: Output) -> None:
     load_csv_files(args.input, output, args.date_format)
 
 
+def _export_csv(args: argparse.Namespace, output: Output) -> None:
+    """Export the Residential records of a folder of small sold CSV files under their own headers."""
+    export_csv_files(args.input, output)
+
+
+def _audit(args: argparse.Namespace, output: Output) -> None:
+    """Check the two feeds against each other, and each monthly file against the one before."""
+    source = _extracts(args, output)
+    audit_feeds(source, output)
+    audit_drift(source, output)
+
+
 def _load_boundaries(args: argparse.Namespace, output: Output) -> None:
     """Load GeoJSON district files into a feature table."""
     load_boundaries(args.input, output)
@@ -129,6 +145,7 @@ _OPTIONS = {
     "--rates": {"required": True, "help": "two-column rate series, CSV or Parquet"},
     "--boundaries": {"required": True, "help": "district layer, GeoJSON or Parquet"},
     "--save": {"action": argparse.BooleanOptionalAction, "help": "write the datasets as well as the reports"},
+    "--source-headers": {"action": "store_true", "help": "name columns as the delivered files do"},
     "--strict": {"action": "store_true", "help": "keep only metric-ready sales"},
     "--fence-width": {"type": float, "default": FENCE_WIDTH, "help": "in interquartile ranges"},
     "--approximate": {"action": "store_true", "help": "only flag, and use sketched quartiles"},
@@ -150,21 +167,23 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=FORMATS, default="parquet", help="of datasets; reports are CSV")
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-        command.set_defaults(run=run, **defaults)
+        command.set_defaults(run=run, source_headers=False, **defaults)
         return command
 
     files = ("--file-prefix", "--multiline", "--date-format")
     window = (*files, "--as-of", "--start-month")
-    add("combine", _combine, *window, format="csv")
+    add("combine", _combine, *window, "--source-headers", format="csv")
     add("profile", _profile, *window, "--save", save=False)
-    add("enrich", _enrich, *window, "--rates", "--save", save=True)
-    add("clean", _clean)
+    add("enrich", _enrich, *window, "--rates", "--save", "--source-headers", save=True)
+    add("clean", _clean, "--source-headers")
     add("features", _features, "--boundaries", "--strict")
     add("outliers", _outliers, "--fence-width", "--approximate")
     add("monthly", _monthly, *window, "--rates", "--boundaries")
     add("revise", _revise, *files)
     add("merge", _merge, "--name", "--revision")
     add("load-csv", _load_csv, "--date-format")
+    add("export-csv", _export_csv)
+    add("audit", _audit, *files)
     add("load-boundaries", _load_boundaries)
     add("query", _query).add_argument("name", choices=list(named_queries()), metavar="name")
     return parser

@@ -6,16 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from rooftally.operators.rates import FEED_DATES, attach_rates, monthly_rate, rate_coverage, rate_preview
+from rooftally.operators.rates import FEED_DATES, attach_rates, monthly_rate, rate_counts, rate_preview, with_verdict
 from rooftally.operators.records import filter_property_type
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.concurrency import run_together
+from rooftally.plans.tallies import Tally, count_rows
 from rooftally.schema import FEEDS
 from rooftally.sources.datasets import Output
 from rooftally.sources.extracts import ExtractSource
 from rooftally.sources.monthly import FIRST_MONTH, MonthlyLoad, plan_load
 from rooftally.sources.rates import read_rate_series
-from rooftally.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -36,16 +36,22 @@ def enrich_load(
     load: MonthlyLoad, rates_path: str, output: Output, save_datasets: bool = True
 ) -> dict[str, DataFrame]:
     """Enrich the files of a load and report on the match. Records without a rate only raise a warning."""
-    monthly = monthly_rate(read_rate_series(output.spark, rates_path))
+    monthly, counts = monthly_rate(read_rate_series(output.spark, rates_path)), {}
 
     def enrich(feed: str) -> DataFrame:
-        records = attach_rates(filter_property_type(spread(load.read(feed))), monthly, FEED_DATES[feed])
-        return output.write_dataset(dataset_name(load, feed), records) if save_datasets else records
+        records = attach_rates(filter_property_type(load.read(feed)), monthly, FEED_DATES[feed])
+        if not save_datasets:
+            counts[feed] = count_rows(records, rate_counts())
+            return records
+        tally = Tally(records, rate_counts())
+        written = output.write_dataset(dataset_name(load, feed), tally.watched)
+        counts[feed] = tally.row()
+        return written
 
     enriched = dict(zip(FEEDS, run_together(output.spark, *(partial(enrich, feed) for feed in FEEDS))))
     output.write_reports(
         {
-            "rate_coverage": lambda: _warn_of_gaps(checkpoint(rate_coverage(enriched))),
+            "rate_coverage": lambda: _warn_of_gaps(checkpoint(with_verdict(counts))),
             "missing_months": lambda: load.missing.orderBy("feed", "file_month"),
             **{f"{feed}_preview": partial(rate_preview, enriched[feed], feed) for feed in FEEDS},
         }

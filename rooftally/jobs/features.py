@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from rooftally.operators import features as metrics
 from rooftally.operators import segments as segmenting
-from rooftally.operators.districts import Districts, assign_district, district_coverage
-from rooftally.operators.profiling import filter_funnel, missing_summary
+from rooftally.operators.districts import Districts, assign_district, coverage_counts, with_district_count
+from rooftally.operators.profiling import MISSING_SUMMARY, funnel_counts, null_counts, rank_nulls, with_removed
 from rooftally.operators.records import coerce
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.concurrency import run_together
+from rooftally.plans.tallies import Tally
 from rooftally.sources.boundaries import read_boundaries
 from rooftally.sources.datasets import Dataset, Output, open_dataset
 
@@ -22,25 +23,28 @@ def build_features(sold: Dataset, boundaries_path: str, output: Output, strict:
     """Write the feature dataset, its segment summaries, a sample and coverage reports.
 
     By default every sale is written and seven summaries cover the eligible ones. With ``strict``, only
-    metric-ready sales are written and five shorter summaries cover all of those.
+    metric-ready sales are written and five shorter summaries cover all of those. The counts for the reports
+    are taken during the write.
     """
     sales = coerce(open_dataset(output.spark, sold))
     districts = Districts.of(read_boundaries(output.spark, boundaries_path))
-    kept = metrics.filter_metric_ready(sales) if strict else sales
-    features = output.write_dataset(FEATURES, assign_district(metrics.add_metrics(kept), districts))
-
     if strict:
-        summarised, funnel = features, filter_funnel(sales, metrics.is_metric_ready())
+        funnel = Tally(sales, funnel_counts(metrics.is_metric_ready()))
+        measured = metrics.add_metrics(metrics.filter_metric_ready(funnel.watched))
         segments, sample_columns = segmenting.STRICT_SEGMENTS, metrics.STRICT_SAMPLE_COLUMNS
     else:
-        summarised = metrics.filter_summary_eligible(features)
-        funnel = filter_funnel(features, metrics.is_summary_eligible())
+        funnel = Tally(metrics.add_metrics(sales), funnel_counts(metrics.is_summary_eligible()))
+        measured = funnel.watched
         segments, sample_columns = segmenting.SEGMENTS, metrics.SAMPLE_COLUMNS
+    written = Tally(assign_district(measured, districts), {**coverage_counts(), **null_counts(metrics.DERIVED_METRICS)})
+    features = output.write_dataset(FEATURES, written.watched)
+
+    summarised = features if strict else metrics.filter_summary_eligible(features)
     reports = {
-        "filter_funnel": lambda: funnel,
+        "filter_funnel": lambda: with_removed(funnel.row()),
         "metric_sample": lambda: metrics.metric_sample(summarised, sample_columns),
-        "district_coverage": lambda: district_coverage(features, districts),
-        "metric_null_counts": lambda: missing_summary(features, metrics.DERIVED_METRICS),
+        "district_coverage": lambda: with_district_count(written.row(), districts),
+        "metric_null_counts": lambda: rank_nulls(written.row(), metrics.DERIVED_METRICS).select(*MISSING_SUMMARY),
     }
     run_together(
         output.spark,

@@ -1,13 +1,15 @@
-"""Turn raw files into stored tables."""
+"""Turn raw files into stored tables, and into one export."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rooftally.operators.records import coerce
+from rooftally.operators.records import coerce, filter_property_type
+from rooftally.schema import FILL_MARKERS
 from rooftally.sources.boundaries import features_of, parse_collections, read_boundary_documents
-from rooftally.sources.csv_documents import parse_documents, read_documents
-from rooftally.sources.datasets import Output
+from rooftally.sources.csv_documents import ORIGIN, delivered_headers, parse_documents, read_documents
+from rooftally.sources.csv_files import csv_reader, header_of, with_source_headers
+from rooftally.sources.datasets import Output, write_dataset
 
 
 def load_csv_files(folder: str, output: Output, date_formats: Sequence[str] = ()) -> DataFrame:
@@ -16,6 +18,19 @@ def load_csv_files(folder: str, output: Output, date_formats: Sequence[str] = ()
     return output.write_dataset("sold_records", coerce(records, date_formats=date_formats))
 
 
+def export_csv_files(folder: str, output: Output) -> DataFrame:
+    """Write the Residential records of a folder of sold CSV files as one CSV dataset under the files' own headers.
+
+    Cells stay as delivered, and no column is added, so tools that read the source's files by header can read this
+    too. Only the fill markers are left out. Returns the dataset as such a tool would read it.
+    """
+    documents, path = read_documents(output.spark, folder), output.path("sold_residential")
+    headers = [header for header in delivered_headers(documents) if header not in FILL_MARKERS]
+    records = filter_property_type(parse_documents(documents, [*headers, header_of("property_type")]))
+    write_dataset(with_source_headers(records.drop(*ORIGIN)), path, "csv")
+    return csv_reader(output.spark).load(path, maxColumns=len(records.columns))
+
+
 def load_boundaries(path: str, output: Output) -> DataFrame:
     """Write the features of GeoJSON files, with full geometry and each file's coordinate system."""
     features = features_of(parse_collections(read_boundary_documents(output.spark, path)))

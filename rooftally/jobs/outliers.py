@@ -3,37 +3,35 @@
 from pyspark.sql import DataFrame
 
 from rooftally.operators import outliers
-from rooftally.operators.records import coerce
+from rooftally.operators.records import coerce, typed
 from rooftally.operators.sketches import approx_fences
-from rooftally.plans.checkpoints import checkpoint
+from rooftally.plans.checkpoints import checkpoint, store
 from rooftally.plans.concurrency import run_together
-from rooftally.schema import DERIVED_NUMBER_COLUMNS
+from rooftally.plans.tallies import Tally
+from rooftally.schema import DERIVED_NUMBER_COLUMNS, KEY_FIELDS
 from rooftally.sources.datasets import Dataset, Output, open_dataset
 
 FLAGGED = "sold_flagged"
 ANALYSIS = "sold_analysis"
 
-_MEDIAN_SHIFT = ("field", "median_before_filtering", "median_after_filtering", "median_change")
-
 
 def screen_dataset(sold: Dataset, output: Output, k: float = outliers.FENCE_WIDTH) -> dict[str, DataFrame]:
     """Write the flagged and the analysis dataset, and three reports. Returns the datasets by name."""
     sales = open_dataset(output.spark, sold)
-    report = checkpoint(outliers.iqr_report(sales, k=k))
-    flags = outliers.flag_for_removal(coerce(sales, DERIVED_NUMBER_COLUMNS), outliers.bounds_of(report))
-    flagged = output.write_dataset(FLAGGED, flags)
-
-    analysis, impact = run_together(
-        output.spark,
-        lambda: output.write_dataset(ANALYSIS, outliers.analysis_dataset(flagged)),
-        lambda: checkpoint(outliers.outlier_impact(flagged)),
-    )
-    output.write_reports(
-        {
-            "iqr_report": lambda: report,
-            "median_shift": lambda: impact.select(*_MEDIAN_SHIFT),
-            "row_comparison": lambda: impact.drop(*_MEDIAN_SHIFT).distinct(),
-        }
+    fences = outliers.fences_and_percentiles(store(typed(sales, *KEY_FIELDS)), k)
+    bounds = outliers.bounds_of(fences)
+    flags = outliers.flag_for_removal(coerce(sales, DERIVED_NUMBER_COLUMNS), bounds)
+    tally = Tally(flags, {**outliers.outlier_counts(bounds), **outliers.removal_counts()})
+    flagged = output.write_dataset(FLAGGED, tally.watched)
+
+    remaining = outliers.analysis_dataset(flagged)
+    reports = {
+        "iqr_report": lambda: outliers.with_outlier_counts(fences, tally.row()),
+        "median_shift": lambda: outliers.median_shift(fences, remaining),
+        "row_comparison": lambda: tally.row().select(*outliers.removal_counts()),
+    }
+    analysis, _ = run_together(
+        output.spark, lambda: output.write_dataset(ANALYSIS, remaining), lambda: output.write_reports(reports)
     )
     return {FLAGGED: flagged, ANALYSIS: analysis}
 
@@ -43,7 +41,9 @@ def screen_approximately(sold: Dataset, output: Output, k: float = outliers.FENC
     sales = open_dataset(output.spark, sold)
     # A sketch depends on the order in which it is merged, so the fences are fixed before they are used.
     fences = checkpoint(approx_fences(sales, k=k))
-    flagged = output.write_dataset(FLAGGED, outliers.flag_for_removal(sales, outliers.bounds_of(fences)))
-    report = checkpoint(outliers.with_outlier_counts(fences, flagged))
+    bounds = outliers.bounds_of(fences)
+    tally = Tally(outliers.flag_for_removal(sales, bounds), outliers.outlier_counts(bounds))
+    output.write_dataset(FLAGGED, tally.watched)
+    report = checkpoint(outliers.with_outlier_counts(fences, tally.row()))
     output.write_report("iqr_report", report)
     return report

@@ -1,18 +1,59 @@
 """A first look at the sold extracts: types, gaps, distributions and headline figures."""
 
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.errors import MissingColumnError
+from rooftally.functions.numbers import percent
 from rooftally.operators import profiling
-from rooftally.operators.records import filter_property_type, has_property_type
-from rooftally.plans.checkpoints import checkpoint
+from rooftally.operators.records import filter_property_type, has_property_type, typed
+from rooftally.plans.checkpoints import checkpoint, store
 from rooftally.plans.concurrency import run_together
-from rooftally.schema import KEY_FIELDS, SOLD
+from rooftally.plans.shapes import rows_of, union_by_name
+from rooftally.plans.tallies import counts_row
+from rooftally.schema import COUNTY, KEY_FIELDS, PROFILED_FIELDS, SOLD
 from rooftally.sources.datasets import Output
 from rooftally.sources.extracts import ExtractSource
-from rooftally.sources.monthly import FIRST_MONTH, MonthlyLoad, plan_load
+from rooftally.sources.monthly import FIRST_MONTH, plan_load
+
+REQUIRED_COLUMNS = ("property_type", "close_price")
+
+_MEASURED = (COUNTY, "close_date", "listing_contract_date", *PROFILED_FIELDS)
+
+# The report and item under which a headline column appears among a profile's figures.
+_HEADLINE_FIGURES = {
+    "residential_rows": ("shape", "rows"),
+    "above_list_percent": ("sale_to_list", "above"),
+    "below_list_percent": ("sale_to_list", "below"),
+    "at_list_percent": ("sale_to_list", "at"),
+    "closed_before_listed": ("date_order", "closed_before_listed"),
+}
+
+
+@dataclass(frozen=True)
+class Profile:
+    """The main reports on a feed. One without counties has no ``top_counties``."""
+
+    column_count: int
+    headline: DataFrame
+    distribution: DataFrame
+    top_counties: DataFrame | None
+
+    def figures(self) -> DataFrame:
+        """Rows of ``report``, ``item`` and ``figure``, a form in which feeds with different columns can be compared."""
+        named = {place: F.col(name) for name, place in _HEADLINE_FIGURES.items() if name in self.headline.columns}
+        named["shape", "columns"] = F.lit(self.column_count)
+        lines = (
+            {"report": F.lit(report), "item": F.lit(item), "figure": value.cast("double")}
+            for (report, item), value in named.items()
+        )
+        parts = [self.headline.select(rows_of(lines)), self.distribution.select(F.lit("median"), "field", "median_value")]
+        if self.top_counties is not None:
+            parts.append(self.top_counties.select(F.lit("top_counties"), COUNTY, "median_close_price"))
+        return union_by_name(part.toDF("report", "item", "figure") for part in parts)
 
 
 def profile_sold(
@@ -25,39 +66,48 @@ def profile_sold(
     """Write the profile reports, and the Residential dataset if asked. Returns the headline row."""
     load = plan_load(source, as_of, start_month, feeds=[SOLD], cap_rule="sold")
     loaded = load.read(SOLD)
-    sales = filter_property_type(loaded)
+    about = F.lit(load.end_month).alias("end_month"), F.lit(len(load.files)).cast("long").alias("files_used")
+    profile = profile_records(loaded, output, *about)
+    if save_dataset:
+        output.write_dataset(f"sold_residential_{load.span}", filter_property_type(loaded))
+    return profile.headline
+
 
-    headline, nulls, distribution = run_together(
+def profile_records(loaded: DataFrame, output: Output, *about: Column) -> Profile:
+    """Write the profile reports of sold records; the headline starts with the columns in ``about``.
+
+    A figure that needs a column which the feed lacks is left out, but the :data:`REQUIRED_COLUMNS` must be there.
+    The records are read once in full, for sizes, types and nulls, and their numbers and dates are parsed once.
+    """
+    if lacking := [name for name in REQUIRED_COLUMNS if name not in loaded.columns]:
+        raise MissingColumnError(f"cannot profile a sold feed without {' and '.join(lacking)}")
+    census, sales = run_together(
         output.spark,
-        lambda: checkpoint(_headline(load, loaded)),
-        lambda: checkpoint(profiling.null_profile(sales)),
-        lambda: checkpoint(profiling.numeric_distribution(sales)),
+        lambda: profiling.Census.of(loaded, has_property_type()),
+        lambda: store(typed(filter_property_type(loaded), *(name for name in _MEASURED if name in loaded.columns))),
     )
-    output.write_reports(
-        {
-            "column_types": lambda: profiling.infer_column_types(loaded).orderBy("column_name"),
-            "top_counties_by_median_price": lambda: profiling.top_counties(sales),
-            "property_types": lambda: profiling.value_share(loaded).orderBy(F.desc("row_count"), "property_type"),
-            "table_shape": lambda: profiling.table_shape(loaded),
-            "null_summary": lambda: nulls,
-            "high_missing_columns": lambda: profiling.drop_recommendations(nulls),
-            "numeric_distribution": lambda: distribution,
-            "key_field_distribution": lambda: distribution.where(F.col("field").isin(*KEY_FIELDS)),
-            "headline": lambda: headline,
-        }
+    rows_loaded, residential = (F.lit(rows).cast("long") for rows in (census.rows, census.kept_rows))
+    funnel = (
+        rows_loaded.alias("rows_loaded"),
+        residential.alias("residential_rows"),
+        percent(residential, rows_loaded).alias("residential_percent"),
     )
-    if save_dataset:
-        output.write_dataset(f"sold_residential_{load.span}", sales)
-    return headline
-
-
-def _headline(load: MonthlyLoad, loaded: DataFrame) -> DataFrame:
-    funnel = profiling.filter_funnel(loaded, has_property_type()).first()
-    return profiling.market_headline(filter_property_type(loaded)).select(
-        F.lit(load.end_month).alias("end_month"),
-        F.lit(len(load.files)).cast("long").alias("files_used"),
-        F.lit(funnel.rows_loaded).cast("long").alias("rows_loaded"),
-        F.lit(funnel.rows_kept).cast("long").alias("residential_rows"),
-        F.lit(funnel.kept_percent).cast("double").alias("residential_percent"),
-        "*",
+    headline, distribution, counties = run_together(
+        output.spark,
+        lambda: checkpoint(profiling.market_headline(sales).select(*about, *funnel, "*")),
+        lambda: checkpoint(profiling.numeric_distribution(sales)),
+        lambda: profiling.top_counties(sales) if COUNTY in loaded.columns else None,
     )
+    nulls = census.null_profile()
+    reports = {
+        "column_types": lambda: census.column_types().coalesce(1).sortWithinPartitions("column_name"),
+        "property_types": lambda: profiling.value_share(loaded).orderBy(F.desc("row_count"), "property_type"),
+        "table_shape": lambda: counts_row(output.spark, {"row_count": census.rows, "column_count": len(census.names)}),
+        "null_summary": lambda: nulls,
+        "high_missing_columns": lambda: profiling.drop_recommendations(nulls),
+        "numeric_distribution": lambda: distribution,
+        "key_field_distribution": lambda: distribution.where(F.col("field").isin(*KEY_FIELDS)),
+        "headline": lambda: headline,
+    }
+    output.write_reports(reports if counties is None else {"top_counties_by_median_price": lambda: counties, **reports})
+    return Profile(len(census.names), headline, distribution, counties)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rooftally.errors import MissingColumnError
 from rooftally.functions.parsing import parse_date
 from rooftally.operators.records import coerce
+from rooftally.plans.checkpoints import store_table
 from rooftally.plans.shapes import first_per_group, literal_map, union_by_name
 from rooftally.schema import COORDINATES, SOLD, landed_schema
 from rooftally.sources.batches import KeyedTable
@@ -20,6 +22,7 @@ _MONTH_SUMMARY_INPUTS = landed_schema("source_file", "landed_at", "close_price",
 
 # Of a listing's records, the one that is greatest in these columns is current; null is least.
 _PRECEDENCE = ("changed_at", "is_revision", "row_id")
+_CHANGE_DATE = "contract_status_change_date"
 
 
 def apply_month_revisions(source: ExtractSource, output: Output) -> DataFrame:
@@ -66,14 +69,24 @@ def merge_delivery(records: DataFrame, name: str, output: Output, is_revision: b
 
     The latest status change wins, then a revision, then the highest ``row_id``. Only records that beat
     the stored ones are written, so deliveries may come in any order and any number of times.
+
+    A file as the service delivers it has no ``row_id``. Its records are numbered on from the stored ones,
+    so between equal dates the later delivery wins.
     """
+    if "listing_key" not in records.columns:
+        raise MissingColumnError(f"delivery {name} has no listing key")
+    table = latest_sales(output)
+    batches = table.batches()
     records = drop_fill_markers(records)
+    if "row_id" not in records.columns:
+        highest = table.current().agg(F.zeroifnull(F.max("row_id"))).first()[0] if batches else 0
+        landing = {"row_id": F.monotonically_increasing_id() + highest + 1, "source_file": F.lit(name)}
+        records = store_table(records.withColumns(landing)).frame
     output.within("unkeyed").write_dataset(name, records.where("listing_key IS NULL"))
 
-    table = latest_sales(output)
-    batches = table.batches()
+    changed = F.col(_CHANGE_DATE) if _CHANGE_DATE in records.columns else F.lit(None)
     standing = {
-        "changed_at": parse_date(F.col("contract_status_change_date").cast("string")),
+        "changed_at": parse_date(changed.cast("string")),
         "is_revision": F.lit(is_revision),
         "_stored": F.lit(False),
     }

@@ -1,16 +1,18 @@
 """An appraiser's comparables: the nearest recent sales of every sale.
 
-Comparing each sale with all others in reach is quadratic wherever sales are dense. Two things keep the
+Comparing each sale with all others in reach is quadratic wherever sales are dense. Three things keep the
 search exact and close to linear:
 
 * Sales at one point on one day, a *site*, share their answer, and only the first few of them can be
   anyone's comparable. Each site is searched once and offers only those few.
-* The search begins with a radius that suits the densest areas and widens. A site that finds enough
-  comparables is settled, as nothing further away can displace them; only the rest search on.
+* Sites next to a crowded block first search a smaller radius. One that finds enough comparables there
+  is settled, as nothing further away can displace them. The rest of the map is searched only once.
+* In a crowded block the day is part of the join key, so a sale never meets those of its own or a later
+  day, however many there are.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +21,21 @@ from rooftally.functions.dates import day_number
 from rooftally.functions.geo import EARTH_RADIUS_M, MARKET_REGION, Region, great_circle_m
 from rooftally.functions.numbers import ratio
 from rooftally.operators.records import typed
-from rooftally.plans.checkpoints import checkpoint
-from rooftally.plans.joins import lookup
-from rooftally.plans.shapes import top_per_group, union_by_name, with_columns_once
+from rooftally.plans.checkpoints import Stored, checkpoint, store
+from rooftally.plans.joins import block_join, lookup
+from rooftally.plans.shapes import top_per_group, with_columns_once
 from rooftally.schema import COORDINATES
 
 _SITE = [*COORDINATES, "day"]
 _BLOCK = [f"block_{axis}" for axis in _SITE]
 
-# A radius is narrow enough to start with when blocks hold this few candidates: typically, and at most.
-_USUAL_BLOCK_ROWS = 40
-_MAX_BLOCK_ROWS = 2_000
-_WIDENING = 3
+# A block with more candidates than this is crowded.
+_MAX_BLOCK_ROWS = 300
+_NARROWING = 4
+
+# Lengths in days of the aligned spans that a lookback is made up of. A span is numbered first day * 128 + length.
+_SPANS = (64, 16, 4, 1)
+_SPAN_NUMBERING = 128
 
 
 @dataclass(frozen=True)
@@ -53,6 +58,17 @@ class _Grid:
         below, above = self.reach()[axis]
         return F.expr(f"floor(({axis} + {offset}D) / {above - below}D)")
 
+    def offers(self, candidates: DataFrame) -> DataFrame:
+        """Each candidate in its block."""
+        return candidates.withColumns(dict(zip(_BLOCK, map(self.block, _SITE))))
+
+    def probes(self, sites: DataFrame) -> DataFrame:
+        """Each site once for every block that can hold one of its candidates."""
+        for axis, (below, above) in self.reach().items():
+            blocks = F.sequence(self.block(axis, below), self.block(axis, above))
+            sites = sites.withColumn(f"block_{axis}", F.explode(blocks))
+        return sites
+
 
 def comparable_sales(
     sales: DataFrame,
@@ -77,17 +93,10 @@ def comparable_sales(
         )
     )
     candidates = checkpoint(top_per_group(kept, _SITE, ["row_id"], count, "place"))
-    searching = candidates.where("place = 1").select(*_SITE)
+    sites = candidates.where("place = 1").select(*_SITE)
+    answers = _search(sites, candidates, _Grid(radius_m, lookback_days, region), count)
 
-    *narrower, widest = _grids(candidates, _Grid(radius_m, lookback_days, region))
-    answers = []
-    for grid in narrower:
-        settled = checkpoint(_nearest(searching, candidates, grid, count).where(F.size("nearest") == count))
-        searching = checkpoint(searching.join(settled.hint("merge"), _SITE, "left_anti"))
-        answers.append(settled)
-    answers.append(_nearest(searching, candidates, widest, count))
-
-    answered = lookup(kept, union_by_name(answers), _SITE, "inner").select("row_id", F.posexplode("nearest"))
+    answered = lookup(kept, answers, _SITE, "inner").select("row_id", F.posexplode("nearest"))
     return answered.selectExpr(
         "row_id",
         "pos + 1 AS comparable_rank",
@@ -97,31 +106,57 @@ def comparable_sales(
     )
 
 
-def _grids(candidates: DataFrame, widest: _Grid) -> list[_Grid]:
-    """The grids to search in turn, from one whose blocks are not crowded up to the full radius."""
-    grids = [widest]
-    while grids[0].radius_m and _is_crowded(candidates, grids[0]):
-        grids.insert(0, _Grid(grids[0].radius_m // _WIDENING, widest.lookback_days, widest.region))
-    return grids
-
-
-def _is_crowded(candidates: DataFrame, grid: _Grid) -> bool:
-    blocks = candidates.groupBy(*map(grid.block, _SITE)).count()
-    usual = "sum(pow(count, 2)) / sum(count)"
-    return bool(blocks.selectExpr(f"{usual} > {_USUAL_BLOCK_ROWS} OR max(count) > {_MAX_BLOCK_ROWS}").first()[0])
-
-
-def _nearest(sites: DataFrame, candidates: DataFrame, grid: _Grid, count: int) -> DataFrame:
+def _search(sites: DataFrame, candidates: DataFrame, grid: _Grid, count: int) -> DataFrame:
     """For each site with any candidate within the grid's radius, the sorted array of the ``nearest``."""
-    probes, offers, in_reach = sites, candidates, ["their_day < day"]
-    for axis, (below, above) in grid.reach().items():
-        blocks = F.sequence(grid.block(axis, below), grid.block(axis, above))
-        probes = probes.withColumn(f"block_{axis}", F.explode(blocks))
-        offers = offers.withColumn(f"block_{axis}", grid.block(axis))
-        in_reach.append(f"their_{axis} >= {axis} + {below}D AND their_{axis} <= {axis} + {above}D")
-    offers = offers.withColumnsRenamed({name: f"their_{name}" for name in candidates.columns})
-    pairs = probes.join(offers.hint("merge"), _BLOCK).where(" AND ".join(in_reach))
-
+    offers = grid.offers(candidates)
+    crowded = store(offers.groupBy(*_BLOCK).count().where(F.col("count") > _MAX_BLOCK_ROWS))
+    if not (crowded.rows and grid.radius_m):
+        return _nearest(_pairs(sites, offers, crowded, grid), grid, count)
+
+    hemmed_in = checkpoint(lookup(grid.probes(sites), crowded, _BLOCK, "left_semi").select(*_SITE).distinct())
+    around = lookup(offers, grid.probes(hemmed_in).select(*_BLOCK).distinct(), _BLOCK, "left_semi")
+    narrower = replace(grid, radius_m=grid.radius_m // _NARROWING)
+    closer = _search(hemmed_in, checkpoint(around.drop(*_BLOCK)), narrower, count)
+    settled = checkpoint(closer.where(F.size("nearest") == count))
+    unsettled = checkpoint(sites.join(settled.hint("merge"), _SITE, "left_anti"))
+    return settled.unionByName(_nearest(_pairs(unsettled, offers, crowded, grid), grid, count))
+
+
+def _pairs(sites: DataFrame, offers: DataFrame, crowded: Stored, grid: _Grid) -> DataFrame:
+    """Each site beside the candidates that it must be compared with, whose columns start with ``their_``."""
+    probes = grid.probes(sites)
+    offers = offers.withColumnsRenamed({name: f"their_{name}" for name in offers.columns if name not in _BLOCK})
+    if not crowded.rows:
+        return probes.join(offers.hint("merge"), _BLOCK)
+
+    def by_span(rows: DataFrame, spans: str) -> DataFrame:
+        span = F.expr(f"explode(IF(count IS NULL, array(0), {spans}))")
+        return lookup(rows, crowded, _BLOCK).withColumn("span", span).drop("count")
+
+    holding = ", ".join(f"(their_day - pmod(their_day, {days})) * {_SPAN_NUMBERING} + {days}" for days in _SPANS)
+    # The pattern of spans repeats after the longest one, so it is worked out once for each day of that cycle.
+    patterns = ", ".join(f"array({str(_spans(day - grid.lookback_days, day))[1:-1]})" for day in range(_SPANS[0]))
+    phase = f"pmod(day, {_SPANS[0]})"
+    covering = f"transform(array({patterns})[{phase}], span -> (day - {phase}) * {_SPAN_NUMBERING} + span)"
+    return block_join(by_span(probes, covering), by_span(offers, f"array({holding})"), [*_BLOCK, "span"])
+
+
+def _spans(first: int, stop: int) -> list[int]:
+    """The fewest aligned spans that cover exactly the days from ``first`` up to ``stop``."""
+    spans = []
+    while first < stop:
+        days = next(days for days in _SPANS if first % days == 0 and first + days <= stop)
+        spans.append(first * _SPAN_NUMBERING + days)
+        first += days
+    return spans
+
+
+def _nearest(pairs: DataFrame, grid: _Grid, count: int) -> DataFrame:
+    in_reach = (
+        f"their_{axis} >= {axis} + {below}D AND their_{axis} <= {axis} + {above}D"
+        for axis, (below, above) in grid.reach().items()
+    )
+    pairs = pairs.where(" AND ".join(["their_day < day", *in_reach]))
     metres = great_circle_m(*map(F.col, ["latitude", "longitude", "their_latitude", "their_longitude"]))
     measured = with_columns_once(pairs, {"distance_m": F.floor(metres + 0.5).cast("int")})
     within = measured.where(F.col("distance_m") <= grid.radius_m)

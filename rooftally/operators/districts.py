@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rooftally.errors import BoundaryError
 from rooftally.functions.geo import SUPPORTED_CRS, has_valid_point, project
 from rooftally.functions.numbers import ratio
 from rooftally.functions.text import fold
@@ -15,6 +16,7 @@ from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.concurrency import run_together
 from rooftally.plans.polygons import PolygonIndex
 from rooftally.plans.quantiles import median, summarise
+from rooftally.plans.tallies import Counts, count_rows
 from rooftally.schema import COORDINATES, COUNTY, DISTRICT
 from rooftally.sources.boundaries import Layer, features_of
 
@@ -22,6 +24,9 @@ log = logging.getLogger(__name__)
 
 UNIFIED = "Unified"
 
+# Every record is repeated once per boundary file, whose names become part of the plan.
+MAX_EDITIONS = 10_000
+
 # Distances that differ by less than this are equal.
 _TOLERANCE = 1e-9
 
@@ -80,8 +85,10 @@ def assign_under_editions(records: DataFrame, collections: DataFrame) -> DataFra
     and left out.
     """
     collections = checkpoint(collections)
-    names = []
-    for name, crs in collections.select("file_name", "crs").collect():
+    editions, names = collections.select("file_name", "crs").take(MAX_EDITIONS + 1), []
+    if len(editions) > MAX_EDITIONS:
+        raise BoundaryError(f"more than {MAX_EDITIONS} boundary files; compare them a part at a time")
+    for name, crs in editions:
         if crs in SUPPORTED_CRS:
             names.append(name)
         else:
@@ -104,14 +111,23 @@ def assign_under_editions(records: DataFrame, collections: DataFrame) -> DataFra
     )
 
 
+def coverage_counts() -> Counts:
+    """The records with a district column that are placeable, matched and unmatched."""
+    return {
+        "valid_coordinate_rows": F.count_if(has_valid_point()),
+        "matched_rows": F.count(DISTRICT),
+        "unmatched_rows": F.count("*") - F.count(DISTRICT),
+    }
+
+
 def district_coverage(assigned: DataFrame, districts: Districts) -> DataFrame:
     """One row: districts loaded, and the records that are placeable, matched and unmatched."""
-    counts = assigned.agg(
-        F.count_if(has_valid_point()).alias("valid_coordinate_rows"),
-        F.count(DISTRICT).alias("matched_rows"),
-        (F.count("*") - F.count(DISTRICT)).alias("unmatched_rows"),
-    )
-    return counts.select(districts.features.agg(F.count("*")).scalar().alias("unified_districts"), "*")
+    return with_district_count(count_rows(assigned, coverage_counts()), districts)
+
+
+def with_district_count(counts: DataFrame, districts: Districts) -> DataFrame:
+    """A :func:`district_coverage` from a row that holds the :func:`coverage_counts`."""
+    return counts.select(districts.features.agg(F.count("*")).scalar().alias("unified_districts"), *coverage_counts())
 
 
 def nearest_district_for_unmatched(records: DataFrame, districts: Districts, radius: float = 0.05) -> DataFrame:

@@ -15,6 +15,7 @@ from rooftally.plans.checkpoints import Stored, checkpoint, store
 from rooftally.plans.joins import lookup
 from rooftally.plans.quantiles import Quantile, describe, median, summarise
 from rooftally.plans.shapes import rows_of
+from rooftally.plans.tallies import Counts, count_rows
 from rooftally.schema import COUNTY, KEY_FIELDS
 
 FENCE_WIDTH = 1.5
@@ -73,40 +74,58 @@ def without_outliers(sales: DataFrame, k: float = FENCE_WIDTH) -> DataFrame:
     return analysis_dataset(flag_for_removal(sales, bounds_of(iqr_fences(sales, k=k))))
 
 
-def with_outlier_counts(fences: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add to checkpointed overall fences the count of typed sales outside them, and its share of all."""
-    bounds = bounds_of(fences)
-    counts = {field: F.count_if(is_outside(field, bounds)) for field in bounds}
-    tallies = sales.agg(
-        rows_of(
-            {"field": F.lit(field), "outlier_count": count, "outlier_percent": percent(count, F.count("*"))}
-            for field, count in counts.items()
-        )
+def outlier_counts(bounds: Bounds) -> Counts:
+    """All typed sales, and for each field those outside its fences."""
+    return {"rows_before": F.count("*"), **{f"{field}_outliers": F.count_if(is_outside(field, bounds)) for field in bounds}}
+
+
+def removal_counts() -> Counts:
+    """The flagged sales before and after removal, and those removed for either reason."""
+    return {
+        "rows_before": F.count("*"),
+        "rows_after": F.count_if(~F.col(REMOVE)),
+        "rows_removed": F.count_if(REMOVE),
+        "invalid_rows": F.count_if(INVALID),
+        "outlier_rows": F.count_if(ANY_OUTLIER),
+    }
+
+
+def with_outlier_counts(fences: DataFrame, counts: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> DataFrame:
+    """Add to overall fences each field's figure from a row of :func:`outlier_counts`, and its share of all sales."""
+    outside = {field: F.col(f"{field}_outliers") for field in fields}
+    tallies = rows_of(
+        {"field": F.lit(field), "outlier_count": count, "outlier_percent": percent(count, "rows_before")}
+        for field, count in outside.items()
     )
     # The fences have one row per field.
-    return F.broadcast(fences).join(tallies, "field")
+    return F.broadcast(fences).join(counts.select(tallies), "field")
+
+
+def fences_and_percentiles(values: Stored, k: float = FENCE_WIDTH) -> DataFrame:
+    """For each column of typed values its quartiles, fences and five percentiles, checkpointed."""
+    percentiles = {f"p{place:02d}": place / 100 for place in (1, 5, 50, 95, 99)}
+    fences = with_fences(describe(values, values.frame.columns, QUARTILES | percentiles), k)
+    return checkpoint(fences.select("field", *QUARTILES, "iqr", "lower_bound", "upper_bound", *percentiles))
 
 
 def iqr_report(sales: DataFrame, fields: Sequence[str] = KEY_FIELDS, k: float = FENCE_WIDTH) -> DataFrame:
     """For each field its quartiles, fences, five percentiles and outliers."""
     values = store(typed(sales, *fields))
-    percentiles = {f"p{place:02d}": place / 100 for place in (1, 5, 50, 95, 99)}
-    fences = with_fences(describe(values, fields, QUARTILES | percentiles), k)
-    ordered = fences.select("field", *QUARTILES, "iqr", "lower_bound", "upper_bound", *percentiles)
-    return with_outlier_counts(checkpoint(ordered), values.frame)
+    fences = fences_and_percentiles(values, k)
+    return with_outlier_counts(fences, count_rows(values.frame, outlier_counts(bounds_of(fences))), fields)
+
+
+def median_shift(fences: DataFrame, analysis: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> DataFrame:
+    """Each field's median in the analysis dataset, against the one that :func:`fences_and_percentiles` found before."""
+    after = describe(analysis.select(*fields), fields, {"median": 0.5})
+    shift = "p50 AS median_before_filtering", "median AS median_after_filtering", "median - p50 AS median_change"
+    return F.broadcast(fences).join(after, "field").selectExpr("field", *shift)
 
 
 def outlier_impact(flagged: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> DataFrame:
     """For each field its median before and after removal, beside the row counts of the whole screen."""
-    stays = ~F.col(REMOVE)
-    kept = (F.when(stays, F.col(field)).alias(f"kept_{field}") for field in fields)
-    counts = {
-        "rows_before": F.count("*"),
-        "rows_after": F.count_if(stays),
-        "rows_removed": F.count_if(REMOVE),
-        "invalid_rows": F.count_if(INVALID),
-        "outlier_rows": F.count_if(ANY_OUTLIER),
-    }
+    kept = (F.when(~F.col(REMOVE), F.col(field)).alias(f"kept_{field}") for field in fields)
+    counts = dict(removal_counts())
     medians = {f"median_{name}": median(name) for field in fields for name in (field, f"kept_{field}")}
     summary = summarise(flagged.select(REMOVE, INVALID, ANY_OUTLIER, *fields, *kept), [], counts | medians)
 

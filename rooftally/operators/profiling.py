@@ -1,6 +1,7 @@
 """What a table holds: sizes, types, gaps, distributions and headline figures."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from rooftally.functions.numbers import holds, percent
 from rooftally.functions.parsing import INTEGER_PATTERN, parse_date, parse_number
 from rooftally.functions.text import matches_stripped
 from rooftally.operators.records import has_property_type, typed
+from rooftally.plans.checkpoints import Stored, store
 from rooftally.plans.quantiles import describe, median, summarise
 from rooftally.plans.shapes import literal_map, union_by_name
+from rooftally.plans.tallies import Counts, count_rows, counts_row
 from rooftally.schema import COUNTY, PROFILED_FIELDS, data_columns
 
 # Fields that the analysis needs, however much of them is missing.
@@ -23,18 +26,22 @@ CORE_FIELDS = (
     "property_type",
 )
 
+MISSING_SUMMARY = ("column_name", "missing_count", "missing_percent")
+
 
 def table_shape(records: DataFrame) -> DataFrame:
     """One row with the numbers of rows and of data columns."""
     return records.agg(F.count("*").alias("row_count"), F.lit(len(data_columns(records))).alias("column_count"))
 
 
+def funnel_counts(keep: Column) -> Counts:
+    """The rows that a filter is given and keeps."""
+    return {"rows_loaded": F.count("*"), "rows_kept": F.count_if(holds(keep))}
+
+
 def filter_funnel(records: DataFrame, keep: Column, by: Sequence[str] = ()) -> DataFrame:
     """How many rows a filter is given, keeps and removes."""
-    counted = records.groupBy(*by).agg(
-        F.count("*").alias("rows_loaded"), F.count_if(holds(keep)).alias("rows_kept")
-    )
-    return _with_removed(counted)
+    return with_removed(records.groupBy(*by).agg(*(count.alias(name) for name, count in funnel_counts(keep).items())))
 
 
 def load_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,7 +53,7 @@ def load_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
     totals = files.groupingSets([["feed", "source_file"], ["feed"]], "feed", "source_file").agg(
         F.count("*").alias("files_used"), *(F.sum(name).alias(name) for name in ("rows_loaded", "rows_kept"))
     )
-    return _with_removed(totals)
+    return with_removed(totals)
 
 
 def column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,42 +63,80 @@ def column_types(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.sparkSession.range(1, numPartitions=1).select(listed)
 
 
+@dataclass(frozen=True)
+class Census:
+    """What kind of value each cell of a table holds, counted in one scan, apart for the rows that a filter keeps."""
+
+    names: Sequence[str]
+    tallies: Stored
+
+    @staticmethod
+    def of(records: DataFrame, keep: Column) -> "Census":
+        """Count the cells of the data columns."""
+        names = data_columns(records)
+        every_cell = F.expr(f"posexplode(array({', '.join(f'string(`{name}`)' for name in names)}))")
+        cells = records.withColumn("_kept", holds(keep)).select("_kept", every_cell)
+        cell = F.col("col")
+        number_kind = F.when(matches_stripped(cell, INTEGER_PATTERN), "whole").otherwise("number")
+        # Most text starts with a letter, which settles it without a regular expression.
+        kind = (
+            F.when(cell.isNull(), "null")
+            .when(cell.between("A", "~"), "other")
+            .when(parse_number(cell).isNotNull(), number_kind)
+            .when(parse_date(cell).isNotNull(), "date")
+            .otherwise("other")
+        )
+        tallies = store(
+            cells.groupBy("pos", "_kept", kind.alias("kind")).count(),
+            rows=F.expr("coalesce(sum(IF(pos = 0, count, 0)), 0)"),
+            kept_rows=F.expr("coalesce(sum(IF(pos = 0 AND _kept, count, 0)), 0)"),
+        )
+        return Census(names, tallies)
+
+    @property
+    def rows(self) -> int:
+        """All rows."""
+        return self.tallies.figures["rows"]
+
+    @property
+    def kept_rows(self) -> int:
+        """The rows that the filter keeps."""
+        return self.tallies.figures["kept_rows"]
+
+    def null_profile(self) -> DataFrame:
+        """The :func:`null_profile` of the kept rows."""
+        nulls = dict(self.tallies.frame.where("_kept AND kind = 'null'").select("pos", "count").collect())
+        counts = {"row_count": self.kept_rows, **{f"nulls_{pos}": nulls.get(pos, 0) for pos in range(len(self.names))}}
+        return rank_nulls(counts_row(self.tallies.frame.sparkSession, counts), self.names)
+
+    def column_types(self) -> DataFrame:
+        """What :func:`infer_column_types` gives for all rows."""
+        every_column = self.tallies.frame.sparkSession.range(len(self.names), numPartitions=1)
+        kinds = ("null", "whole", "number", "date", "other")
+        counts = (
+            union_by_name([self.tallies.frame, every_column.selectExpr("int(id) AS pos")])
+            .groupBy("pos")
+            .agg(*(F.expr(f"sum(IF(kind = '{kind}', count, 0)) AS {kind}_count") for kind in kinds))
+        )
+        return counts.withColumn("column_name", F.get(F.lit(self.names), "pos")).selectExpr(
+            "column_name",
+            """CASE WHEN date_count + other_count > 0 THEN 'string'
+                    WHEN whole_count > 0 AND null_count + number_count = 0 THEN 'bigint'
+                    ELSE 'double' END AS data_type""",
+            "null_count",
+            "whole_count + number_count AS number_count",
+            "date_count",
+            "other_count",
+        )
+
+
 def infer_column_types(records: DataFrame) -> DataFrame:
     """The type that each text column could have, judged by all its values, and what they look like.
 
     A column is ``bigint`` if it has nothing but whole numbers, ``double`` if it has nothing but numbers
     and nulls, and otherwise ``string``.
     """
-    names = data_columns(records)
-    cells = records.selectExpr(f"posexplode(array({', '.join(f'string(`{name}`)' for name in names)}))")
-    cell = F.col("col")
-    number_kind = F.when(matches_stripped(cell, INTEGER_PATTERN), "whole").otherwise("number")
-    # Most text starts with a letter, which settles it without a regular expression.
-    kind = (
-        F.when(cell.isNull(), "null")
-        .when(cell.between("A", "~"), "other")
-        .when(parse_number(cell).isNotNull(), number_kind)
-        .when(parse_date(cell).isNotNull(), "date")
-        .otherwise("other")
-    )
-    tallies = cells.groupBy("pos", kind.alias("kind")).count()
-    every_column = records.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id) AS pos")
-    kinds = ("null", "whole", "number", "date", "other")
-    counts = (
-        union_by_name([tallies, every_column])
-        .groupBy("pos")
-        .agg(*(F.expr(f"sum(IF(kind = '{kind}', count, 0)) AS {kind}_count") for kind in kinds))
-    )
-    return counts.withColumn("column_name", F.get(F.lit(names), "pos")).selectExpr(
-        "column_name",
-        """CASE WHEN date_count + other_count > 0 THEN 'string'
-                WHEN whole_count > 0 AND null_count + number_count = 0 THEN 'bigint'
-                ELSE 'double' END AS data_type""",
-        "null_count",
-        "whole_count + number_count AS number_count",
-        "date_count",
-        "other_count",
-    )
+    return Census.of(records, F.lit(True)).column_types()
 
 
 def value_share(records: DataFrame, column: str = "property_type") -> DataFrame:
@@ -100,14 +145,22 @@ def value_share(records: DataFrame, column: str = "property_type") -> DataFrame:
     return counts.withColumn("row_percent", percent("row_count", counts.agg(F.sum("row_count")).scalar()))
 
 
+def null_counts(columns: Sequence[str]) -> Counts:
+    """The rows, and the nulls of each column by its position."""
+    nulls = {f"nulls_{pos}": F.expr(f"count(*) - count(`{name}`)") for pos, name in enumerate(columns)}
+    return {"row_count": F.count("*"), **nulls}
+
+
 def null_profile(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Nulls in each data column, ranked from the most missing, from a single scan."""
-    shortfalls = ", ".join(
-        f"struct(count(`{name}`) - count(*) AS shortfall, '{name}' AS name)"
-        for name in columns or data_columns(records)
-    )
-    counted = records.agg(F.count("*").alias("row_count"), F.expr(f"sort_array(array({shortfalls})) AS ranked"))
-    ranked = counted.selectExpr("row_count", "posexplode(ranked)")
+    columns = columns or data_columns(records)
+    return rank_nulls(count_rows(records, null_counts(columns)), columns)
+
+
+def rank_nulls(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A :func:`null_profile` from the row of those columns' :func:`null_counts`."""
+    shortfalls = ", ".join(f"struct(-nulls_{pos} AS shortfall, '{name}' AS name)" for pos, name in enumerate(columns))
+    ranked = counts.selectExpr("row_count", f"posexplode(sort_array(array({shortfalls})))")
     missing = -F.col("col.shortfall")
     return ranked.select(
         F.col("col.name").alias("column_name"),
@@ -120,7 +173,7 @@ def null_profile(records: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 def missing_summary(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count and share of nulls in each data column."""
-    return null_profile(records, columns).select("column_name", "missing_count", "missing_percent")
+    return null_profile(records, columns).select(*MISSING_SUMMARY)
 
 
 def drop_recommendations(
@@ -133,12 +186,12 @@ def drop_recommendations(
     )
 
 
-def numeric_distribution(records: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
+def numeric_distribution(records: DataFrame | Stored, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """Range, mean and exact percentiles of each of the fields that the table has."""
-    present = [field for field in fields if field in records.columns]
+    values = _stored_typed(records, *fields)
     statistics = {"min_value": F.min, "max_value": F.max, "mean_value": F.avg, "median_value": 0.5}
     percentiles = {f"p{place:02d}": place / 100 for place in (1, 5, 25, 75, 95, 99)}
-    return describe(typed(records, *present), present, statistics | percentiles)
+    return describe(values, values.frame.columns, statistics | percentiles)
 
 
 def sale_to_list_measures() -> dict[str, Column]:
@@ -151,24 +204,28 @@ def sale_to_list_measures() -> dict[str, Column]:
     }
 
 
-def market_headline(sales: DataFrame) -> DataFrame:
-    """One row: mean and median close price, sales against list price, and closings before their listing."""
-    measures = {
-        "average_close_price": F.avg("close_price"),
-        "median_close_price": median("close_price"),
-        **sale_to_list_measures(),
-        "closed_before_listed": F.count_if(F.col("close_date") < F.col("listing_contract_date")),
-    }
-    return summarise(typed(sales, "close_price", "list_price", "close_date", "listing_contract_date"), [], measures)
+def market_headline(sales: DataFrame | Stored) -> DataFrame:
+    """One row: mean and median close price, sales against list price, and closings before their listing.
+
+    The last two are left out if the table lacks the columns for them.
+    """
+    values = _stored_typed(sales, "close_price", "list_price", "close_date", "listing_contract_date")
+    measures = {"average_close_price": F.avg("close_price"), "median_close_price": median("close_price")}
+    if "list_price" in values.frame.columns:
+        measures |= sale_to_list_measures()
+    if {"close_date", "listing_contract_date"} <= set(values.frame.columns):
+        measures["closed_before_listed"] = F.count_if(F.col("close_date") < F.col("listing_contract_date"))
+    return summarise(values, [], measures)
 
 
-def county_median_price(sales: DataFrame) -> DataFrame:
+def county_median_price(sales: DataFrame | Stored) -> DataFrame:
     """The median close price of each named county."""
-    named = typed(sales.dropna(subset=COUNTY), COUNTY, "close_price")
+    prices = _stored_typed(sales, COUNTY, "close_price")
+    named = prices.derive(prices.frame.dropna(subset=COUNTY))
     return summarise(named, [COUNTY], {"median_close_price": median("close_price")})
 
 
-def top_counties(sales: DataFrame, count: int = 10) -> DataFrame:
+def top_counties(sales: DataFrame | Stored, count: int = 10) -> DataFrame:
     """The counties with the highest median close price, ranked; ties go by name."""
     standing = county_median_price(sales).selectExpr(
         f"struct(isnull(median_close_price), -median_close_price, {COUNTY}, median_close_price) AS standing"
@@ -179,10 +236,18 @@ def top_counties(sales: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def _with_removed(counts: DataFrame) -> DataFrame:
+def with_removed(counts: DataFrame) -> DataFrame:
+    """Add to :func:`funnel_counts` the rows removed and the share kept."""
     return counts.withColumns(
         {
             "rows_removed": F.col("rows_loaded") - F.col("rows_kept"),
             "kept_percent": percent("rows_kept", "rows_loaded"),
         }
     )
+
+
+def _stored_typed(records: DataFrame | Stored, *columns: str) -> Stored:
+    """Those of the columns that the table has, typed and stored. A stored table must be typed already."""
+    if isinstance(records, Stored):
+        return records.derive(records.frame.select(*(name for name in columns if name in records.frame.columns)))
+    return store(typed(records, *(name for name in columns if name in records.columns)))

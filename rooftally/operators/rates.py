@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import month_number, year_month
 from rooftally.operators.records import add_month, coerce, first_records, typed
 from rooftally.plans.checkpoints import store
 from rooftally.plans.joins import lookup
-from rooftally.plans.shapes import rows_of, union_by_name, with_columns_once
+from rooftally.plans.shapes import union_by_name, with_columns_once
+from rooftally.plans.tallies import Counts, count_rows
 from rooftally.schema import LISTING, RATE, SOLD
 
 # The date that places a record of each feed in a month, and the price that goes with it.
@@ -38,24 +39,22 @@ def rate_of_month(records: DataFrame, monthly: DataFrame) -> DataFrame:
     return joined.select(*records.columns, RATE)
 
 
+def rate_counts() -> Counts:
+    """The rows of a feed with rates attached, those left without one, and those without a month."""
+    missing = {"null_rate_rows": RATE, "undated_rows": "year_month"}
+    return {"row_count": F.count("*"), **{name: F.count_if(F.isnull(column)) for name, column in missing.items()}}
+
+
 def rate_coverage(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """For each feed with rates attached, the rows left without one. It is ``passed`` only if none is."""
-    rows = union_by_name(
-        records.select(F.lit(feed).alias("feed"), "year_month", RATE) for feed, records in feeds.items()
-    )
-    verdict = F.when(F.count("*") == F.count(RATE), "passed").otherwise("warning")
-
-    def counts(feed: str) -> dict[str, Column]:
-        own = F.col("feed") == feed
-        return {
-            "feed": F.lit(feed),
-            "row_count": F.count_if(own),
-            "null_rate_rows": F.count_if(own & F.isnull(RATE)),
-            "undated_rows": F.count_if(own & F.isnull("year_month")),
-            "verdict": verdict,
-        }
+    return with_verdict({feed: count_rows(records, rate_counts()) for feed, records in feeds.items()})
+
 
-    return rows.agg(rows_of(map(counts, feeds)))
+def with_verdict(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """A :func:`rate_coverage` from each feed's row of :func:`rate_counts`."""
+    rows = union_by_name(row.select(F.lit(feed).alias("feed"), "*") for feed, row in counts.items())
+    together = rows.selectExpr("collect_list(struct(*)) AS feeds", "sum(null_rate_rows) AS gaps")
+    return together.selectExpr("inline(sort_array(feeds, false))", "IF(gaps = 0, 'passed', 'warning') AS verdict")
 
 
 def rate_preview(records: DataFrame, feed: str, count: int = 5) -> DataFrame:

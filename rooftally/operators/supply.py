@@ -6,7 +6,7 @@ rather than joined, so a key with very many rows is reduced before the shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import elapsed_days, month_label, month_number, month_number_of, year_month
@@ -15,6 +15,7 @@ from rooftally.operators.records import typed
 from rooftally.plans.checkpoints import store
 from rooftally.plans.joins import lookup
 from rooftally.plans.quantiles import median, summarise
+from rooftally.plans.running import OrderedGroups
 from rooftally.plans.shapes import rows_of, union_by_name
 from rooftally.schema import COUNTY
 
@@ -122,20 +123,20 @@ def time_on_market_survival(
         .agg(F.max(F.struct("sold", "row_id", COUNTY, "days_on_market")).alias("home"))
         .select("home.*")
     )
-    # Durations past the last horizon are all alike, which leaves a county about one row per day.
+    # Durations past the last horizon are all alike. Fractional ones can still leave a county any number of steps.
     duration = F.least("days_on_market", F.lit(max(horizons) + 1)).alias("duration")
     steps = homes.groupBy(COUNTY, duration).agg(F.count("*").alias("homes"), F.count_if("sold").alias("sales"))
-    at_risk = F.sum("homes").over(Window.partitionBy(COUNTY).orderBy(F.desc("duration")))
+    counties = OrderedGroups.of(steps, [COUNTY], [F.desc("duration")]).with_totals_before({"longer": F.col("homes")})
 
     def at(horizon: int) -> dict[str, Column]:
         return {
             "horizon_days": F.lit(horizon),
             "at_risk": F.expr(f"sum(IF(duration >= {horizon}, homes, 0))"),
             "sold_by_then": F.expr(f"sum(IF(duration <= {horizon}, sales, 0))"),
-            "unsold_share": F.product(F.expr(f"IF(duration <= {horizon}, 1 - sales / at_risk, 1)")),
+            "unsold_share": F.product(F.expr(f"IF(duration <= {horizon}, 1 - sales / (homes + longer), 1)")),
         }
 
-    return steps.withColumn("at_risk", at_risk).groupBy(COUNTY).agg(rows_of(map(at, horizons)))
+    return counties.rows().groupBy(COUNTY).agg(rows_of(map(at, horizons)))
 
 
 def _keyed(records: DataFrame, *columns: str) -> DataFrame:

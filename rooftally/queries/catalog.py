@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from rooftally.queries import (
     approximate,
+    history,
     ingest,
     market,
     models,
@@ -20,7 +21,10 @@ from rooftally.queries import (
     streams,
 )
 
-_TOPICS = (stages, ingest, quality, outliers, segments, spatial, market, participants, streams, approximate, models)
+_TOPICS = (
+    *(stages, ingest, history, quality, outliers, segments),
+    *(spatial, market, participants, streams, approximate, models),
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

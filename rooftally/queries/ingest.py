@@ -4,6 +4,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftally.jobs import loading, revisions
 from rooftally.operators import deliveries, profiling
@@ -56,6 +57,14 @@ def load_csv_extracts(spark: SparkSession, data_dir: str, output_dir: str | None
     return loaded.select("file_id", *text, "close_date", "close_price", "list_price", "latitude")
 
 
+def export_under_source_headers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the raw extracts' Residential records under their own headers, and give every cell as read back."""
+    folder = tables.table_path(data_dir, tables.SOLD_CSV_FILES)
+    exported = loading.export_csv_files(folder, inputs.output(spark, output_dir))
+    records = exported.select(F.map_from_arrays(F.lit(exported.columns), F.array("*")).alias("cells"))
+    return records.selectExpr("cells['ListingKey'] AS listing_key", "explode(cells) AS (header_name, cell_text)")
+
+
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns come, go or move between the raw CSV extracts."""
     return header_drift(read_documents(spark, tables.table_path(data_dir, tables.SOLD_CSV_FILES)))

@@ -42,7 +42,7 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Residential sales of the analysis period's monthly files, revisions replacing base files."""
     load = plan_load(LandedTables(spark, data_dir), PERIOD_END, feeds=[SOLD])
-    return filter_property_type(tables.spread(load.read(SOLD)))
+    return tables.spread(filter_property_type(load.read(SOLD)))
 
 
 def eligible_sales(spark: SparkSession, data_dir: str) -> DataFrame:

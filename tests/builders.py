@@ -56,7 +56,8 @@ def record_table(rows: Iterable[Mapping], table: str = "sold_extracts") -> pa.Ta
     for number, row in enumerate(rows, start=1):
         cells = {**ORDINARY_SALE, "listing_key": f"K{number}", **row}
         text = {name: None if value is None else str(value) for name, value in cells.items()}
-        records.append({**text, "row_id": row.get("row_id", number), "landed_at": datetime(2026, 7, 1)})
+        landing = {"row_id": row.get("row_id", number), "landed_at": row.get("landed_at", datetime(2026, 7, 1))}
+        records.append({**text, **landing})
     return pa.Table.from_pylist(records, pa.schema(_LANDING + [(name, pa.string()) for name in COLUMNS[table]]))
 
 
@@ -204,7 +205,7 @@ def write_odd_market(folder: Path) -> str:
             "blank.geojson": geojson([]),
             "broken.geojson": "{not json",
         },
-        csv_files=["ListingKey,ClosePrice\nA,1\n", ""],
+        csv_files=["ListingKey,ClosePrice,PropertyType\nA,1,Residential\n", ""],
         sold_extracts=odd_records(400, base * 3 + strays, seed=1),
         sold_revisions=odd_records(120, filled, seed=2),
         listing_extracts=odd_records(300, listed, seed=3),

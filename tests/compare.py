@@ -1,10 +1,8 @@
 """Comparing results as unordered rows, allowing for floating-point rounding."""
 
 import csv
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -47,10 +45,8 @@ def read_report(path: str) -> list[dict[str, str]]:
 
 
 def physical_plan(df: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    """What ``explain`` prints, fetched in a way that several threads can use at once."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def _order(row: tuple) -> tuple:

@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 
 from rooftally.cli import main
-from rooftally.errors import ReconciliationError
+from rooftally.errors import MissingColumnError, ReconciliationError
 from rooftally.jobs import monthly
 from rooftally.jobs.enrich import enrich_extracts
+from rooftally.jobs.history import listing_history, merge_listing_delivery
+from rooftally.jobs.profile import profile_records
 from rooftally.jobs.reconciliation import reconcile
 from rooftally.jobs.revisions import SOLD_BY_MONTH, apply_month_revisions, latest_sales, merge_delivery
 from rooftally.operators.segments import STRICT_SEGMENTS
@@ -94,6 +96,15 @@ def test_profiling_writes_every_report(landing, output):
     assert column(output, "top_counties_by_median_price", "county_or_parish") == ["Alder", "Birch"]
 
 
+def test_a_feed_is_profiled_without_its_optional_columns_but_not_without_prices(spark, output):
+    records = sold(spark, {"close_price": 1}, {"close_price": 4}, {"property_type": "Land"})
+    profile = profile_records(records.select("property_type", "close_price", "close_date"), output)
+    assert_rows(profile.figures(), [("shape", "rows", 2.0), ("shape", "columns", 3.0), ("median", "close_price", 2.5)])
+    assert "null_summary" in written(output) and "top_counties_by_median_price" not in written(output)
+    with pytest.raises(MissingColumnError, match="close_price"):
+        profile_records(records.drop("close_price"), output)
+
+
 def test_enriching_only_warns_of_missing_rates_and_need_not_save(spark, landing, output, caplog):
     with caplog.at_level(logging.WARNING):
         rates = f"{landing}/mortgage_rates.parquet"
@@ -109,6 +120,11 @@ def test_the_whole_chain_runs_on_delivered_files_with_csv_between_stages(deliver
     assert sorted(column(output, "outliers/sold_analysis", "listing_key")) == ["K1", "K2", "K3", "K4", "R1"]
     assert set(column(output, "outliers/sold_analysis", DISTRICT)) == {"Valley"}
     assert column(output, "outliers/row_comparison", "rows_removed") == ["2"]
+    shift = {row.pop("field"): list(row.values()) for row in read_report(output.path("outliers/median_shift"))}
+    assert shift["close_price"] == ["500000.0", "500000.0", "0.0"]
+    assert sorted(column(output, "outliers/iqr_report", "outlier_count")) == ["0", "0", "1"]
+    assert column(output, "enrich/rate_coverage", "null_rate_rows") == ["1", "0"]
+    assert column(output, "features/metric_null_counts", "missing_count") == ["0"] * 5
     assert column(output, "features/county_summary", "transactions") == ["6", "1"]
     assert sum(name.endswith("_summary") for name in written(output.within("features"))) == 7
     assert column(output, "features/district_coverage", "matched_rows") == ["7"]
@@ -201,6 +217,22 @@ def test_deliveries_merge_alike_in_any_order_and_any_number_of_times(spark, outp
     assert_rows(spark.read.parquet(output.path("unkeyed/revision")).select("city"), [("unkeyed",)])
 
 
+def test_delivered_csv_files_merge_and_the_later_one_wins_a_tie(tmp_path, output):
+    for name, content in (("first", "a,1\nb,2\nb,3\n"), ("second", "a,4\n")):
+        (tmp_path / f"{name}.csv").write_text(f"ListingKey,ClosePrice\n{content}")
+        run("merge", str(tmp_path / f"{name}.csv"), output, "--name", name)
+    assert_rows(latest_sales(output).current().select("listing_key", "close_price"), [("a", "4"), ("b", "3")])
+
+
+def test_merging_a_listing_delivery_twice_changes_nothing(spark, output):
+    dates = ["2024-01-01", "2024-01-02", None]
+    records = [{"listing_key": "a", "contract_status_change_date": day, "mls_status": day} for day in dates]
+    for _ in range(2):
+        merge_listing_delivery(spark.createDataFrame(record_table(records, "listing_extracts")), "january", output)
+    assert_rows(listing_history(output).select("version_number", "is_current"), [(1, False), (2, True)])
+    assert_rows(spark.read.parquet(output.path("set_aside/january")).select("row_id"), [(3,)])
+
+
 def test_the_command_line_runs_queries_and_reports_errors(landing, output, tmp_path, capsys):
     run("query", landing, output, "--format", "csv", "property_type_share")
     assert sorted(column(output, "property_type_share_result", "row_count")) == ["1", "7"]

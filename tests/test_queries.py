@@ -1,4 +1,4 @@
-"""Each named query against its statement in SQL."""
+"""Each named query against its statement in SQL, and against examples worked out by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,13 +6,15 @@ import pytest
 
 from rooftally.queries.catalog import equivalent_sql, named_queries, names_with_sql
 from tests.builders import write_landing
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, assert_rows, physical_plan
+from tests.worked_examples import EXAMPLES
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 # Between them these use every plan that changes with the size of a group or of a joined table.
 SIZE_DEPENDENT = (
     "assign_districts_from_files",
+    "build_listing_history",
     "county_monthly_trend",
     "fill_missing_coordinates",
     "link_property_records",
@@ -21,12 +23,15 @@ SIZE_DEPENDENT = (
     "nearest_district_for_unmatched",
     "outlier_impact",
     "rate_at_contract",
+    "relisting_spells",
     "segment_summaries_strict",
     "stream_outlier_alerts",
+    "time_on_market_survival",
 )
 
 # Queries with rules of their own for nulls, repeats and stray files.
 SENSITIVE_TO_DIRT = (
+    "check_delivery_drift",
     "coerce_sold_fields",
     "column_type_profile",
     "district_label_audit",
@@ -34,6 +39,7 @@ SENSITIVE_TO_DIRT = (
     "month_end_inventory",
     "price_cut_activity",
     "quality_by_file",
+    "reconcile_feeds",
     "repair_coordinates",
     "repeat_sale_pairs",
     "reporting_lag",
@@ -61,32 +67,60 @@ def started():
     return {}
 
 
+def assert_scalable(df):
+    plan = physical_plan(df)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return df
+
+
 @pytest.fixture
-def check(request, spark, started, name):
-    """Compare the test's query with its SQL. One without, tested in depth elsewhere, must give rows.
+def side_by_side(request, started, name):
+    """Run something for the test's query.
 
     On so few rows a query mostly waits for Spark's scheduler, so the first case of a test runs the
     queries of all its selected cases side by side. Each case still reports its own failure.
     """
     test = request.node.originalname
 
-    def run(query, data_dir):
-        result = named_queries()[query](spark, data_dir)
+    def run(action):
+        if test not in started:
+            cases = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+            with ThreadPoolExecutor(5) as pool:
+                started[test] = {query: pool.submit(action, query) for query in cases}
+        started[test][name].result()
+
+    return run
+
+
+@pytest.fixture
+def check(spark, side_by_side, monkeypatch):
+    """Compare the test's query with its SQL. One without, tested in depth elsewhere, must give rows.
+
+    The plan of the result must scale, and so must every plan that is checkpointed or written on the way.
+    """
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    monkeypatch.setattr(frames, "checkpoint", lambda df: checkpoint(assert_scalable(df)))
+    monkeypatch.setattr(frames, "write", property(lambda df: write(assert_scalable(df))))
+
+    def compare(query, data_dir):
+        result = assert_scalable(named_queries()[query](spark, data_dir))
         if query in names_with_sql():
             assert_matches_sql(result, equivalent_sql(query), data_dir)
         else:
             assert result.collect()
-        return result
 
-    def on(data_dir):
-        if test not in started:
-            cases = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
-            with ThreadPoolExecutor(5) as pool:
-                started[test] = {query: pool.submit(run, query, data_dir) for query in cases}
-        plan = physical_plan(started[test][name].result())
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    return lambda data_dir: side_by_side(lambda query: compare(query, data_dir))
+
+
+@pytest.mark.parametrize("name", EXAMPLES)
+def test_on_a_worked_example(spark, side_by_side, tmp_path):
+    def compare(query):
+        example = EXAMPLES[query]
+        result = named_queries()[query](spark, write_landing(tmp_path / query, **example.tables))
+        assert_rows(result.where(example.where), example.expected)
 
-    return on
+    side_by_side(compare)
 
 
 @pytest.mark.parametrize("name", names_with_sql())

@@ -7,12 +7,18 @@ from datetime import date, timedelta
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from rooftally.operators import comparables
 from rooftally.operators.comparables import comparable_sales
-from rooftally.operators.districts import Districts, assign_district, nearest_district_for_unmatched
+from rooftally.operators.districts import (
+    Districts,
+    assign_district,
+    assign_under_editions,
+    nearest_district_for_unmatched,
+)
 from rooftally.plans.polygons import PolygonIndex
 from rooftally.schema import DISTRICT
-from rooftally.sources.boundaries import Layer
-from tests.builders import DISTRICT_SCHEMA, box, frame, sold
+from rooftally.sources.boundaries import Layer, parse_collections
+from tests.builders import DISTRICT_SCHEMA, box, frame, geojson, sold
 from tests.compare import assert_rows, physical_plan
 
 
@@ -73,7 +79,29 @@ def test_nearest_district_on_borders_in_holes_and_out_of_reach(spark):
     assert_rows(nearest_district_for_unmatched(sales, districts), expected)
 
 
-def test_comparables_are_exact_where_sales_crowd_together(spark):
+def test_a_boundary_file_in_an_unsupported_system_is_reported_and_left_out(spark, caplog):
+    files = frame(spark, file_name=["feet.geojson"], content=[geojson([], "EPSG:2229")])
+    assert assign_under_editions(sold(spark, {}), parse_collections(files)).isEmpty()
+    assert "skipping feet.geojson: coordinate system EPSG:2229 is not supported" in caplog.messages
+
+
+def test_a_dense_cluster_of_one_day_is_not_compared_with_itself(spark, monkeypatch):
+    compared, pairs = [], comparables._pairs
+
+    def counted(*arguments):
+        found = pairs(*arguments)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(comparables, "_pairs", counted)
+    cluster = [{"latitude": 36.000001 + step * 1e-10, "close_date": "2024-03-01"} for step in range(4_000)]
+    sales = sold(spark, {"latitude": 36.000001, "close_date": "2024-02-29"}, *cluster)
+    assert_rows(comparable_sales(sales, radius_m=3).groupBy("comparable_row_id").count(), [(1, 4_000)])
+    assert sum(compared) == 2 * 4_000
+
+
+def test_comparables_are_exact_where_sales_crowd_together(spark, monkeypatch):
+    monkeypatch.setattr(comparables, "_MAX_BLOCK_ROWS", 40)
     rng = random.Random(8)
 
     def scattered(count, spread, days):
