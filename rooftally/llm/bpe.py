@@ -50,7 +50,9 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one pass through Python."""
     tables = _load(docs.sparkSession, tokenizer_path)
-    return texts_of(docs).mapInArrow(lambda batches: _decode(tables, _encode(tables, batches)), f"{_IDS}, decoded string")
+    return texts_of(docs).mapInArrow(
+        lambda batches: _decode(tables, _encode(tables, batches)), f"{_IDS}, decoded string"
+    )
 
 
 def _load(spark: SparkSession, tokenizer_path: str) -> Broadcast:
@@ -65,7 +67,9 @@ def _load(spark: SparkSession, tokenizer_path: str) -> Broadcast:
         raise ValueError("added tokens must match literally")
     spellings = [library.id_to_token(number) for number in range(max(library.get_vocab().values()) + 1)]
     special = {token["content"]: token["id"] for token in added}
-    as_bytes = [token and (token_bytes(token) if decoder and token not in special else token.encode()) for token in spellings]
+    as_bytes = [
+        token and (token_bytes(token) if decoder and token not in special else token.encode()) for token in spellings
+    ]
     tables = {
         "merges": tuple(Merges.of(settings["model"])),
         "special": special,

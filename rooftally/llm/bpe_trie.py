@@ -48,7 +48,9 @@ class Merges(NamedTuple):
         if not all(chr(code) in tokens for code in range(512 if suffix else 256)):
             raise ValueError("the vocabulary must have a token for every byte")
 
-        ranks, origins = {}, {number: (-1, _NO_TOKEN, _NO_TOKEN) for spelling, number in tokens.items() if len(spelling) == 1}
+        ranks, origins = {}, {
+            number: (-1, _NO_TOKEN, _NO_TOKEN) for spelling, number in tokens.items() if len(spelling) == 1
+        }
         for rank, merge in enumerate(model["merges"]):
             first, second = merge.split(" ") if isinstance(merge, str) else merge
             left, right, merged = vocabulary[first], vocabulary[second], vocabulary[first + second]

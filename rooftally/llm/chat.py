@@ -69,7 +69,9 @@ def format_windows(conversations: DataFrame, budget: Budget = Budget(), tokens:
     text = text_or_empty(F.col("text"))
     if tokens is None:
         tokens = F.regexp_count(text, F.lit(r"(?U)\w+|[^\w\s]")) + _MARKER_TOKENS
-    rows = conversations.select("conv_id", "turn", text_or_empty(F.col("role")), text, F.zeroifnull(tokens).cast("long"))
+    rows = conversations.select(
+        "conv_id", "turn", text_or_empty(F.col("role")), text, F.zeroifnull(tokens).cast("long")
+    )
     sections = _gather(_sections(rows.toDF("conv_id", "turn", "role", "text", "tokens"), budget))
 
     turns = F.col("turns")
@@ -105,10 +107,14 @@ def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
     """
     size = budget.section_turns
     long_ones = store(rows.groupBy("conv_id").agg(F.count("*").alias("length")).where(F.col("length") > size))
-    whole = lookup(rows, long_ones, ["conv_id"], "left_anti").selectExpr("*", "bigint(NULL) AS position", "0L AS section")
+    whole = lookup(rows, long_ones, ["conv_id"], "left_anti").selectExpr(
+        "*", "bigint(NULL) AS position", "0L AS section"
+    )
     if not long_ones.rows:
         return whole
-    numbered = totals_before(lookup(rows, long_ones, ["conv_id"], "inner"), ["conv_id"], _turn_order(), {"position": F.lit(1)})
+    numbered = totals_before(
+        lookup(rows, long_ones, ["conv_id"], "inner"), ["conv_id"], _turn_order(), {"position": F.lit(1)}
+    )
     reach = f"IF(position = 0 AND role = 'system', length, position + {budget.history_turns})"
     sections = f"explode(sequence(position DIV {size}, least({reach}, length - 1) DIV {size}))"
     return whole.unionByName(numbered.withColumn("section", F.expr(sections)).drop("length"))

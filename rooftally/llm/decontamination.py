@@ -98,7 +98,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = store(benchmark.select(F.col("item_id").cast("string"), text_or_empty(F.col("text"))).toDF("item_id", "text"))
+    items = store(
+        benchmark.select(F.col("item_id").cast("string"), text_or_empty(F.col("text"))).toDF("item_id", "text")
+    )
     if items.size <= block_bytes:
         yield items.frame.toArrow()
         return
@@ -130,5 +132,7 @@ def _search(block: Broadcast, window: int, slop: int, batches: Iterator[pa.Recor
             places = np.frombuffer(positions.as_buffer(), "<u4")
             segment = Segment(lengths.values.to_numpy(), terms.values, counts.values.to_numpy(), places)
             for document, item, start, end in segment.search(phrases, slop):
-                found = [doc_ids.values.take(document), text_hashes.values.take(document), item_ids.take(item), start, end]
+                found = [
+                    doc_ids.values.take(document), text_hashes.values.take(document), item_ids.take(item), start, end
+                ]
                 yield pa.record_batch(found, names=[*KEY, "item_id", "start", "end"])

@@ -12,17 +12,22 @@ _NEWTON_STEPS = 50
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
-    """``text``, ``label`` and a pseudo-random ``draw`` for at most ``rows_per_class`` documents labelled 0, and as many 1.
+    """``text``, ``label`` and a pseudo-random ``draw`` for at most ``rows_per_class`` documents of each label.
 
-    ``labels`` has ``doc_id`` and ``label``. Rows with a null id or any other label are ignored, an id with both labels
-    counts as 1, and of an id's several texts the greatest is taken. The sample does not depend on the partitioning.
+    ``labels`` has ``doc_id`` and ``label``. Rows with a null id or a label but 0 or 1 are ignored, an id with both
+    labels counts as 1, and of an id's several texts the greatest is taken. The sample does not depend on the
+    partitioning.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).toDF("doc_id", "label")
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     present = known.join(texts_of(docs).select("doc_id").hint("merge"), "doc_id", "left_semi")
     drawn = present.withColumn("draw", F.xxhash64("doc_id"))
-    chosen = union_by_name(drawn.where(F.col("label") == label).orderBy("draw").limit(rows_per_class) for label in (0, 1))
-    sample = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy("draw", "label").agg(F.max("text").alias("text"))
+    chosen = union_by_name(
+        drawn.where(F.col("label") == label).orderBy("draw").limit(rows_per_class) for label in (0, 1)
+    )
+    sample = texts_of(docs).join(
+        F.broadcast(chosen), "doc_id"
+    ).groupBy("draw", "label").agg(F.max("text").alias("text"))
     return store_table(sample).frame
 
 

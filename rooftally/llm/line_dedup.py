@@ -49,7 +49,8 @@ def repeated_lines(
     pairs = salted_lookup(_partners(outlines, rare_occurrences), earlier, ["first_id", "first_hash"], "inner")
     aligned = pairs.join(outlines.hint("merge"), KEY).mapInArrow(_align, f"{KEY_SCHEMA}, first_id long, line int")
     return aligned.groupBy(*KEY).agg(
-        F.sort_array(F.collect_set("line")).alias("removed"), F.sort_array(F.collect_set("first_id")).alias("copied_from")
+        F.sort_array(F.collect_set("line")).alias("removed"),
+        F.sort_array(F.collect_set("first_id")).alias("copied_from"),
     )
 
 
@@ -72,13 +73,15 @@ def delete_repeated_blocks(
 def drop_repeated_blocks(
     docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_occurrences: int = RARE_OCCURRENCES
 ) -> DataFrame:
-    """Like :func:`delete_repeated_blocks`, but with only the given columns and without the rows that lost every word."""
+    """Like :func:`delete_repeated_blocks`, but with no added columns and no rows that lost every word."""
     edited, edit = _with_edits(docs, repeated_lines(docs, min_block_chars, rare_occurrences))
     return edited.where(F.col(edit).isNull() | F.col("text").rlike(r"\S")).drop(edit)
 
 
 def _partners(outlines: DataFrame, rare_occurrences: int) -> DataFrame:
-    held = outlines.select(*KEY, "needed", F.inline(F.arrays_zip("hashes", "chars")).alias("line", "size")).where("size > 0")
+    held = outlines.select(
+        *KEY, "needed", F.inline(F.arrays_zip("hashes", "chars")).alias("line", "size")
+    ).where("size > 0")
     holders = held.groupBy("line").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("occurrences"))
     shared = holders.where("occurrences > 1").selectExpr(
         "line", "occurrences", "first.doc_id AS first_id", "first.text_hash AS first_hash"

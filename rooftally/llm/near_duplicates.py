@@ -91,7 +91,9 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered node per distinct set, with its first document and how many ``copies`` there are."""
     first = F.min(F.struct(*KEY, "n_shingles", "buckets")).alias("first")
     distinct = sketches.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
-    return store_table(distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "copies", "first.*")).frame
+    return store_table(
+        distinct.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "copies", "first.*")
+    ).frame
 
 
 def _shared_buckets(nodes: DataFrame) -> Stored:
@@ -111,7 +113,9 @@ def _full_sets(texts: DataFrame, members: Stored, shingle_words: int) -> DataFra
 def _pivot_links(members: Stored, sets: DataFrame, percent: int) -> DataFrame:
     candidates = members.frame.where("node != pivot").selectExpr("pivot AS a", "node AS b")
     pairs = checkpoint(members.fitted(candidates.distinct()))
-    both = salted_lookup(pairs, sets.toDF("a", "ours"), ["a"], "inner").join(sets.toDF("b", "theirs").hint("merge"), "b")
+    both = salted_lookup(pairs, sets.toDF("a", "ours"), ["a"], "inner").join(
+        sets.toDF("b", "theirs").hint("merge"), "b"
+    )
     shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
     return both.where(_similar(shared, F.size("ours").cast("long") + F.size("theirs"), percent)).select("a", "b")
 
@@ -149,7 +153,8 @@ def _outsider_links(crowds: Stored, sets: DataFrame, percent: int, tile_shingles
         blocks = _block_counts(crowds, tile_shingles)
 
     # Outsiders fill the first blocks. A tile pairs one of those with itself or with any later block.
-    block = "IF(component != crowd, pmod(xxhash64(node), outer_blocks), outer_blocks + pmod(xxhash64(node), inner_blocks))"
+    block = """IF(component != crowd, pmod(xxhash64(node), outer_blocks),
+                  outer_blocks + pmod(xxhash64(node), inner_blocks))"""
     partner = "explode(sequence(0, outer_blocks - 1 + IF(component != crowd, inner_blocks, 0)))"
     tiles = (
         lookup(crowds.frame, blocks, ["crowd"])
@@ -181,7 +186,9 @@ def _loners(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Documents that merely quote one popular passage meet in its buckets. Counting sends them away in linear work.
     """
-    held = crowds.join(sets.hint("merge"), "node").select("crowd", "node", "n_shingles", F.explode("shingles").alias("shingle"))
+    held = crowds.join(sets.hint("merge"), "node").select(
+        "crowd", "node", "n_shingles", F.explode("shingles").alias("shingle")
+    )
     holders = held.groupBy("crowd", "shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("node"), F.min("n_shingles").alias("n_shingles")
     )

@@ -59,12 +59,18 @@ def assess(text: Column, rules: Sequence[Rule] = RULES, stop_words: Collection[s
     return _let(_let(counts, _with_ratios), lambda measures: _with_verdict(measures, rules))
 
 
-def quality_report(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+def quality_report(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """``doc_id`` and the fields of :func:`assess`, for every row on its own, whatever its id or other columns."""
-    return docs.select("doc_id", assess(F.col("text"), rules, stop_words).alias("quality")).select("doc_id", "quality.*")
+    return docs.select(
+        "doc_id", assess(F.col("text"), rules, stop_words).alias("quality")
+    ).select("doc_id", "quality.*")
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """The rows that pass every rule, with all their columns."""
     return docs.where(assess(F.col("text"), rules, stop_words)["kept"])
 
@@ -106,7 +112,7 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting finds the repeated runs in n log n steps: first by hash, as integers, then the suspects by their words."""
+    """Sorting finds the repeated runs in n log n steps: first by hash, then the suspects by their words."""
 
     def run_at(start: Column) -> list[Column]:
         return [F.get(words, start), F.get(words, start + 1), F.get(words, start + 2)]

@@ -113,9 +113,13 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     lines = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     loss = F.array_join(chat.loss_texts(F.col("text"), F.col("loss_spans")), "")
     read = windows.select(
-        "conv_id", F.length("text").alias("chars"), F.struct("first_turn", lines.alias("turns"), loss.alias("loss")).alias("part")
+        "conv_id",
+        F.length("text").alias("chars"),
+        F.struct("first_turn", lines.alias("turns"), loss.alias("loss")).alias("part"),
+    )
+    whole = read.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("part")).alias("parts"), F.sum("chars").alias("chars")
     )
-    whole = read.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"), F.sum("chars").alias("chars"))
     return whole.selectExpr(
         "conv_id",
         "bigint(size(flatten(parts.turns))) AS n_turns",

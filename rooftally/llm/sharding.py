@@ -67,7 +67,9 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
 def _last_at_most(ascending: Column, length: int, value: Column) -> Column:
     """The position of the last element that is at most ``value``, by bisection."""
     steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at))
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at)
+    )
 
 
 @dataclass

@@ -63,7 +63,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_00
     label = F.col("label").cast("int")
     good, bad = labels.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
     base_rate = (good + 1) / (good + bad + 2)
-    described = labelled_sample(docs, labels, rows_per_class).mapInArrow(_describe, "draw long, label int, features array<double>")
+    described = labelled_sample(docs, labels, rows_per_class).mapInArrow(
+        _describe, "draw long, label int, features array<double>"
+    )
     rows = described.toArrow().sort_by("draw")
     is_good = rows["label"].to_numpy() == 1
     if is_good.all() or not is_good.any():
@@ -80,7 +82,9 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
     A null or wordless text has the lowest evidence there is. Every row counts, whatever its id, and other columns are
     ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), host.cast("string"), path.cast("string"), text_or_empty(F.col("text")))
+    rows = docs.select(
+        F.col("doc_id").cast("long"), host.cast("string"), path.cast("string"), text_or_empty(F.col("text"))
+    )
     schema = "doc_id long, host string, path string, evidence double"
     weighed = rows.toDF("doc_id", "host", "path", "text").mapInArrow(partial(_weigh, model), schema)
     return combine_with_sites(weighed, model.base_rate)
@@ -151,12 +155,16 @@ class _Moments:
     def priors(self, base_rate: float) -> tuple[float, float, float]:
         """The corpus mean, and for how many documents the prior of a host and of a path counts."""
         mean = (self.total + base_rate) / (self.rows + 1)
-        noise = _ratio(self.squares - self.by_path, self.rows - self.paths) if self.rows > self.paths else mean * (1 - mean)
+        noise = _ratio(
+            self.squares - self.by_path, self.rows - self.paths
+        ) if self.rows > self.paths else mean * (1 - mean)
         among_paths = _ratio(
             self.by_path - self.by_host - (self.paths - self.hosts) * noise, self.rows - self.path_pairs_by_host
         )
         from_below = (self.hosts - 1) * noise + among_paths * (self.path_pairs_by_host - self.path_pairs / self.rows)
-        among_hosts = _ratio(self.by_host - self.total**2 / self.rows - from_below, self.rows - self.host_pairs / self.rows)
+        among_hosts = _ratio(
+            self.by_host - self.total**2 / self.rows - from_below, self.rows - self.host_pairs / self.rows
+        )
         strengths = (noise / variance if variance > 1e-12 else math.inf for variance in (among_hosts, among_paths))
         return mean, *(float(np.clip(strength, *_STRENGTHS)) for strength in strengths)
 
@@ -168,7 +176,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     per_word = 1 / np.maximum(counts, 1)
 
     def shares(kinds: np.ndarray, size: int) -> np.ndarray:
-        return np.sqrt(np.bincount(text * size + kinds, minlength=len(texts) * size).reshape(-1, size) * per_word[:, None])
+        return np.sqrt(
+            np.bincount(text * size + kinds, minlength=len(texts) * size).reshape(-1, size) * per_word[:, None]
+        )
 
     def variety(values: np.ndarray) -> np.ndarray:
         return np.bincount(text, run_starts(np.sort(text << 32 | (values >> 32).view(np.int64))), len(texts)) * per_word

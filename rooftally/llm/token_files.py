@@ -46,7 +46,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens`` and ``ids`` of every written document.
 
-    ``ids`` is binary, little-endian unsigned 32-bit integers, as a data loader maps them. A damaged block fails the job.
+    ``ids`` is binary, little-endian unsigned 32-bit integers, as a data loader maps them. A damaged block fails the
+    job.
     """
     blocks = spark.read.schema(f"{_BLOCKS}, part int").parquet(path)
     # One row per task that wrote, so a single window can take them.
@@ -72,12 +73,16 @@ def _library_encoder(content: str) -> Encoder:
     if not is_word_wise(settings):
         return encode_texts
     suffix = settings["model"].get("end_of_word_suffix")
-    word_ends = np.array([number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)])
+    word_ends = np.array(
+        [number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+    )
 
     def encode_pieces(pieces: pa.Array) -> Lists:
         """Many pieces to a string, told apart afterwards by their word-end tokens."""
         listed = pieces.to_numpy(zero_copy_only=False)
-        _, ids = encode([" ".join(listed[i : i + _PIECES_PER_STRING]) for i in range(0, len(listed), _PIECES_PER_STRING)])
+        _, ids = encode(
+            [" ".join(listed[i : i + _PIECES_PER_STRING]) for i in range(0, len(listed), _PIECES_PER_STRING)]
+        )
         lengths = np.diff(np.flatnonzero(np.isin(ids, word_ends)), prepend=-1)
         return (lengths, ids) if len(lengths) == len(pieces) else encode_texts(pieces)
 

@@ -50,7 +50,9 @@ class Sentences:
     def highest(self, values: np.ndarray) -> np.ndarray:
         """For each text that has sentences, the first with the highest value."""
         text, counts = owners(self.texts), np.diff(self.texts)
-        best = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, self.texts[:-1][counts > 0]), counts[counts > 0]))
+        best = np.flatnonzero(
+            values == np.repeat(np.maximum.reduceat(values, self.texts[:-1][counts > 0]), counts[counts > 0])
+        )
         return best[run_starts(text[best])]
 
 
@@ -151,7 +153,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, kernel: SubsequenceKernel,
 
 
 def split_sentences(texts: pa.Array) -> tuple[Words, Sentences]:
-    """The words of some texts, lower-cased and without punctuation, and their sentences. A long one counts as several."""
+    """The words of some texts, lower-cased and without punctuation, and their sentences, long ones in pieces."""
     runs = split_words(texts, _LETTERS)
     gap_starts = np.append(0, runs.ends)[:-1]
     gap_bounds = bounds_of(runs.starts - gap_starts)
@@ -174,7 +176,7 @@ def split_sentences(texts: pa.Array) -> tuple[Words, Sentences]:
 
 @dataclass(frozen=True)
 class _Sample:
-    """The training texts: their ``words`` as positions in the ``vocabulary``, their sentences, and which are ``toxic``."""
+    """The training texts: ``words`` as positions in the ``vocabulary``, sentences, and which are ``toxic``."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -245,11 +247,11 @@ class _Sample:
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """For each text with words: its highest margin, how many of its sentences look toxic, and what share of them."""
+    """For each text with words: its highest margin, how many of its sentences look toxic, and how many it has."""
     counts = np.diff(sentences.texts)
     toxic = np.add.reduceat(np.clip(margins + 0.5, 0, 1), sentences.texts[:-1][counts > 0])
     highest = np.clip(margins[sentences.highest(margins)], -2, 2)
-    return np.column_stack([highest, np.log1p(toxic), 4 * np.sqrt(toxic / counts[counts > 0])])
+    return np.column_stack([highest, np.log1p(toxic), np.log(counts[counts > 0])])
 
 
 def _score(model: ToxicityModel, state: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

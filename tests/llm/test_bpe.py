@@ -33,7 +33,9 @@ def test_last_token_states_give_the_encoding_of_any_list_of_merges(seed):
     encoder = TrieEncoder(Merges.of(json.loads(library.to_str())["model"]), max_pairs=50)
     for _ in range(3):
         words = {"".join(draw.choices("ab", k=draw.randint(1, 16))) for _ in range(150)}
-        assert encoder.encode(map(str.encode, words)) == {word.encode(): tuple(library.encode(word).ids) for word in words}
+        assert encoder.encode(map(str.encode, words)) == {
+            word.encode(): tuple(library.encode(word).ids) for word in words
+        }
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -42,7 +44,9 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, name):
     every_character = " ".join(f"a{chr(code)}B {chr(code)}'S .{chr(code)}1" for code in range(1, 0x700))
     noise = ["".join(draw.choices("aabstTE'.,1 \né́ß中", k=draw.randrange(60))) for _ in range(300)]
     vocabulary = " ".join(token.removesuffix("</w>") for token in sorted(library.get_vocab())[::9])
-    rows = [*enumerate([*AWKWARD_TEXTS, *noise, every_character, vocabulary, "so long. " * 30_000]), (None, "x"), (3, "one")]
+    rows = [
+        *enumerate([*AWKWARD_TEXTS, *noise, every_character, vocabulary, "so long. " * 30_000]), (None, "x"), (3, "one")
+    ]
     encodings = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     expected = [(row[0], ids, library.decode(ids, skip_special_tokens=False)) for row, ids in zip(rows, encodings)]
     assert_rows(bpe.round_trip(with_clashing_columns(documents(spark, rows)), tokenizer_file(name)), expected)

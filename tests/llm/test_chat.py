@@ -14,7 +14,9 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 
 
 def read_back(windows):
-    return windows.withColumns({"turns": parse_turns(F.col("text")), "loss": loss_texts(F.col("text"), F.col("loss_spans"))})
+    return windows.withColumns(
+        {"turns": parse_turns(F.col("text")), "loss": loss_texts(F.col("text"), F.col("loss_spans"))}
+    )
 
 
 def windows_by_loop(turns, budget):
@@ -30,7 +32,9 @@ def windows_by_loop(turns, budget):
                 new.append(number)
                 continue
         history = list(range(max(number - budget.history_turns, len(system)), number))
-        while history and (cost(history) > budget.history_tokens or cost([*system, *history, number]) > budget.max_tokens):
+        while history and (
+            cost(history) > budget.history_tokens or cost([*system, *history, number]) > budget.max_tokens
+        ):
             history.pop(0)
         windows.append(([*system, *history] if number else [], [number]))
     for repeated, new in windows:
@@ -38,20 +42,36 @@ def windows_by_loop(turns, budget):
         yield new[0], [turns[number] for number in repeated + new], len(repeated), loss, size, size > budget.max_tokens
 
 
-@pytest.mark.parametrize("budget", [Budget(60, 2, 25), Budget(60, 3, 60, section_turns=5), Budget(30, 0, 0, section_turns=4)])
+@pytest.mark.parametrize(
+    "budget", [Budget(60, 2, 25), Budget(60, 3, 60, section_turns=5), Budget(30, 0, 0, section_turns=4)]
+)
 def test_windows_are_those_of_a_loop(spark, budget):
     draw, conversations = random.Random(1), {}
     for conv_id in range(60):
         roles = draw.choices(["system", "user", "assistant"], k=300 if conv_id == 0 else draw.randint(1, 14))
-        conversations[conv_id] = [(role, "".join(draw.choices("a🙂<|\\\n", k=draw.choice([0, 4, 12, 20, 70])))) for role in roles]
-    rows = [(conv_id, 10 * number, *turn) for conv_id, turns in conversations.items() for number, turn in enumerate(turns)]
+        conversations[conv_id] = [
+            (role, "".join(draw.choices("a🙂<|\\\n", k=draw.choice([0, 4, 12, 20, 70])))) for role in roles
+        ]
+    rows = [
+        (conv_id, 10 * number, *turn) for conv_id, turns in conversations.items() for number, turn in enumerate(turns)
+    ]
     draw.shuffle(rows)
     windows = read_back(format_windows(spark.createDataFrame(rows, SCHEMA), budget, F.length("text")))
     found = [
-        (row.conv_id, row.first_turn, list(map(tuple, row.turns)), row.n_repeated_turns, row.loss, row.n_tokens, row.over_budget)
+        (
+            row.conv_id,
+            row.first_turn,
+            list(map(tuple, row.turns)),
+            row.n_repeated_turns,
+            row.loss,
+            row.n_tokens,
+            row.over_budget,
+        )
         for row in windows.collect()
     ]
-    assert_rows(found, [(key, *window) for key, turns in conversations.items() for window in windows_by_loop(turns, budget)])
+    assert_rows(
+        found, [(key, *window) for key, turns in conversations.items() for window in windows_by_loop(turns, budget)]
+    )
 
 
 def test_the_template_and_its_mask(spark):

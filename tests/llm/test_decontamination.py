@@ -35,7 +35,9 @@ def scan(texts, items, window, slop):
 def test_phrase_and_proximity_matches_are_those_of_a_scan(window, slop):
     for seed in range(25):
         draw = random.Random(seed)
-        texts, items = ([" ".join(draw.choices("aaabbcd", k=draw.randrange(most))) for _ in range(6)] for most in (25, 7))
+        texts, items = (
+            [" ".join(draw.choices("aaabbcd", k=draw.randrange(most))) for _ in range(6)] for most in (25, 7)
+        )
         parts = Segment.of(pa.array(texts)).search(Phrases.windows_of(pa.array(items), window), slop)
         assert {match for part in parts for match in zip(*part)} == scan(texts, items, window, slop)
 
@@ -58,7 +60,15 @@ def test_counts_of_odd_documents_and_items(spark, either_plan):
         (None, passage),
         (10, prose(4, 300_000) + " " + passage),
     ]
-    items = [(9, passage), (9, passage), (10, " ".join(words[5:])), (3, "short item"), (None, "unnamed"), (4, None), (5, "?!")]
+    items = [
+        (9, passage),
+        (9, passage),
+        (10, " ".join(words[5:])),
+        (3, "short item"),
+        (None, "unnamed"),
+        (4, None),
+        (5, "?!"),
+    ]
     index = write_index(with_clashing_columns(documents(spark, docs)))
     report = contamination(index, find_matches(index, benchmark(spark, items))).drop("text_hash")
     expected = [
@@ -88,7 +98,9 @@ def test_a_stored_index_is_searched_block_by_block(spark, tmp_path):
 
 def test_slop_catches_a_passage_with_inserted_words_and_other_columns_stay(spark):
     words = prose(1, 13).split()
-    docs = with_clashing_columns(documents(spark, [(1, " ".join([*words[:6], "um", *words[6:]])), (1, "clean"), (2, None)]))
+    docs = with_clashing_columns(
+        documents(spark, [(1, " ".join([*words[:6], "um", *words[6:]])), (1, "clean"), (2, None)])
+    )
     kept = drop_contaminated(docs, benchmark(spark, [(1, " ".join(words))]), slop=1)
     assert_rows(kept.select("doc_id", "text"), [(1, "clean"), (2, None)])
     assert kept.columns == docs.columns and clashing_values(kept) == {"theirs"}

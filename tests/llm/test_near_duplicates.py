@@ -77,7 +77,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, tile_shingles):
     assert_rows(groups.drop("text_hash"), all_pairs(texts, 4))
 
 
-def test_a_link_between_two_members_is_found_when_every_bucket_has_an_unrelated_pivot(spark, large_data_plans):
+def test_a_link_between_two_members_is_found_when_every_bucket_has_an_unrelated_pivot(spark):
     core = prose(1, 84)
     decoys = [f"{core} {prose(seed, 21)}" for seed in range(2, 60)]
     texts = [*decoys, core, f"{core} more"]

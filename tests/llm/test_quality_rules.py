@@ -18,7 +18,9 @@ def counts(text):
     runs = list(zip(words, words[1:], words[2:]))
     seen = Counter(runs)
     repeated = {start + step for start, run in enumerate(runs) if seen[run] > 1 for step in range(3)}
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), sum(
+        map(text.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def good(seed, words=60):
@@ -65,5 +67,6 @@ def test_odd_rows_are_judged_one_by_one_without_python_or_a_shuffle(spark):
     kept = drop_low_quality(docs)
     assert_rows(kept.select("doc_id"), [(1,), (1,), (None,)])
     assert clashing_values(kept) == {"theirs"}
-    assert not re.search("Exchange|Python|Arrow|Generate", physical_plan(quality_report(docs)))
+    plan = physical_plan(quality_report(docs))
+    assert not re.search("Exchange|Python|Arrow|Generate", plan) and plan.count("array_remove(") == 1
     assert quality_report(documents(spark, [])).collect() == []

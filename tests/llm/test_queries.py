@@ -35,7 +35,9 @@ def test_against_sql(spark, small_market, query):
 
 def test_quality_rules_count_right_and_keep_good_documents(spark, market):
     report = queries.quality_rule_report(spark, market).toPandas()
-    assert_rows(report[["doc_id", *COUNTS]].values.tolist(), [(doc_id, *counts(text)) for doc_id, text in texts(market)])
+    assert_rows(
+        report[["doc_id", *COUNTS]].values.tolist(), [(doc_id, *counts(text)) for doc_id, text in texts(market)]
+    )
     assert not (report.base_failed & report.kept).any()
     judged = report[~report.base_failed].merge(table(market, "labels"))
     assert (judged.kept == judged.quality).mean() > 0.98
@@ -47,7 +49,9 @@ def test_held_out_quality(spark, market):
 
 
 def test_held_out_toxicity(spark, large_market):
-    scored = queries.toxicity_scores(spark, large_market).where("held_out").toPandas().merge(table(large_market, "labels"))
+    scored = queries.toxicity_scores(spark, large_market).where("held_out").toPandas().merge(
+        table(large_market, "labels")
+    )
     toxic, clean = (scored[scored.toxic == label] for label in (1, 0))
     assert toxic.predicted.mean() > 0.85 and clean.predicted.mean() < 0.03
     assert np.greater.outer(toxic.score.values, clean.score.values).mean() > 0.95
@@ -89,6 +93,8 @@ def test_conversations_are_read_back_whole_from_small_windows(spark, market):
     expected = []
     for conv_id, turns in table(market, "conversations").sort_values("turn").groupby("conv_id"):
         loss = "".join(turns.text[turns.role == "assistant"])
-        expected.append((conv_id, len(turns), digest("".join(turns.role + "\n" + turns.text + "\n")), len(loss), digest(loss)))
+        expected.append(
+            (conv_id, len(turns), digest("".join(turns.role + "\n" + turns.text + "\n")), len(loss), digest(loss))
+        )
     windows = format_windows(read_table(spark, market, "conversations"), Budget(max_tokens=300))
     assert_rows(queries.conversation_digests(windows).drop("formatted_chars", "n_windows"), expected)

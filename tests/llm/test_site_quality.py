@@ -28,9 +28,13 @@ def test_sites_decide_doubtful_documents_in_proportion_to_what_is_known_of_them(
         *site("farm", None, 10, 90),
         *site(None, None, 0, 1),
     ]
-    places = [("library", "books"), ("library", "new"), ("unknown", "x"), (None, None), ("farm", None), ("library", "forum")]
+    places = [
+        ("library", "books"), ("library", "new"), ("unknown", "x"), (None, None), ("farm", None), ("library", "forum")
+    ]
     doubtful = [(number, *place, 0.0) for number, place in enumerate(places, 1)]
-    rows = combine_with_sites(spark.createDataFrame([*known, *doubtful, (7, "farm", "deals", 8.0)], SCHEMA), 0.5).collect()
+    rows = combine_with_sites(
+        spark.createDataFrame([*known, *doubtful, (7, "farm", "deals", 8.0)], SCHEMA), 0.5
+    ).collect()
     score = {row.doc_id: row.score for row in rows}
     assert score[1] > 0.9 > score[2] > score[3] > score[4] > score[5]
     assert score[3] == pytest.approx(np.mean([row.text_score for row in rows]), abs=1e-3)
@@ -45,7 +49,9 @@ def test_pooling_beats_the_text_alone_where_sites_differ_and_does_no_harm_where_
         log_odds = spread * (draw.normal(size=300)[host] + 0.4 * draw.normal(size=(300, 3))[host, path])
         good = draw.random(6000) < 1 / (1 + np.exp(-log_odds))
         evidence = 1.5 * draw.normal(1.5 * (good - 0.5))
-        table = pd.DataFrame({"doc_id": range(6000), "host": host.astype(str), "path": path.astype(str), "evidence": evidence})
+        table = pd.DataFrame(
+            {"doc_id": range(6000), "host": host.astype(str), "path": path.astype(str), "evidence": evidence}
+        )
         scored = combine_with_sites(spark.createDataFrame(table, SCHEMA), good.mean()).toPandas().sort_values("doc_id")
         gains.append((scored.kept == good).mean() - ((scored.text_score >= 0.5) == good).mean())
     assert gains[0] > 0.02 and abs(gains[1]) < 0.005
@@ -58,17 +64,29 @@ def test_a_url_gives_its_host_and_first_folder(spark):
 
 
 def test_the_sample_is_bounded_per_label_and_ignores_partitioning(spark):
-    docs, marks = documents(spark, [(number, str(number)) for number in range(50)]), labels(spark, enumerate([1] * 3 + [0] * 90))
+    docs, marks = documents(spark, [(number, str(number)) for number in range(50)]), labels(
+        spark, enumerate([1] * 3 + [0] * 90)
+    )
     sample = labelled_sample(docs, marks, 10).collect()
     assert sorted(row.label for row in sample) == [0] * 10 + [1] * 3
     assert_rows(labelled_sample(docs.repartition(5), marks.repartition(4), 10), sample)
 
 
 def test_odd_rows(spark):
-    examples = [(number, prose(number, 60) + "." if number % 2 else "buy### " * (20 + number)) for number in range(100, 180)]
-    odd = [*enumerate(AWKWARD_TEXTS), (None, prose(1, 50)), (50, "buy### " * 40), (50, "buy### " * 40), (51, prose(2, 200_000))]
+    examples = [
+        (number, prose(number, 60) + "." if number % 2 else "buy### " * (20 + number)) for number in range(100, 180)
+    ]
+    odd = [
+        *enumerate(AWKWARD_TEXTS),
+        (None, prose(1, 50)),
+        (50, "buy### " * 40),
+        (50, "buy### " * 40),
+        (51, prose(2, 200_000)),
+    ]
     docs = with_clashing_columns(documents(spark, examples + odd))
-    model = train_quality(docs, labels(spark, [*((number, number % 2) for number, _ in examples), (0, None), (None, 1)]))
+    model = train_quality(
+        docs, labels(spark, [*((number, number % 2) for number, _ in examples), (0, None), (None, 1)])
+    )
     scored = score_quality(docs, model, F.col("doc_id") % 3, F.lit(None)).collect()
     kept = {row.doc_id: row.kept for row in scored}
     assert len(scored) == len(examples + odd) and all(math.isfinite(row.score) for row in scored)

@@ -64,7 +64,9 @@ def test_the_kernel_is_that_of_listing_all_subsequences(kernel):
 
 
 def test_sentences_and_words():
-    words, sentences = split_sentences(pa.array(["You I.D.I.O.T! So s t u p i d\nreally", None, "x", "y " + "word " * 20]))
+    words, sentences = split_sentences(
+        pa.array(["You I.D.I.O.T! So s t u p i d\nreally", None, "x", "y " + "word " * 20])
+    )
     assert words.strings().to_pylist()[:7] == ["you", "idiot", "so", "stupid", "really", "x", "y"]
     assert np.diff(sentences.bounds).tolist() == [2, 2, 1, 1, 16, 5]
     assert np.diff(sentences.texts).tolist() == [3, 0, 1, 2]
@@ -73,18 +75,29 @@ def test_sentences_and_words():
 def test_new_sentences_are_told_apart(spark, model):
     draw = random.Random(2)
     wanted = [number % 2 for number in range(200)]
-    assert predictions(spark, model, [sentence(draw, draw.choice(INSULTS) if toxic else None) for toxic in wanted]) == wanted
+    assert predictions(
+        spark, model, [sentence(draw, draw.choice(INSULTS) if toxic else None) for toxic in wanted]
+    ) == wanted
 
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
-    spellings = ["idxiot", "idiiot", "stuupid", "stupzid", "worthlqess", "path3etic", "id*iot", "s.t.u.p.i.d", "i d i o t"]
+    spellings = [
+        "idxiot", "idiiot", "stuupid", "stupzid", "worthlqess", "path3etic", "id*iot", "s.t.u.p.i.d", "i d i o t"
+    ]
     assert predictions(spark, model, [f"You are very {word} today." for word in spellings]) == [1] * len(spellings)
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     draw = random.Random(3)
     clean = " ".join(sentence(draw) for _ in range(40_000))
-    rows = [*enumerate(AWKWARD_TEXTS), (None, "idiot"), (50, "idiot"), (50, "idiot"), (60, clean), (61, f"{clean} Stupid idiot.")]
+    rows = [
+        *enumerate(AWKWARD_TEXTS),
+        (None, "idiot"),
+        (50, "idiot"),
+        (50, "idiot"),
+        (60, clean),
+        (61, f"{clean} Stupid idiot."),
+    ]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert_rows([(row.doc_id,) for row in scored if row.score == 0], [(0,), (1,), (2,)])
