@@ -16,7 +16,9 @@ from rooftally.sources.extracts import BASE, ExtractSource, monthly_files
 
 log = logging.getLogger(__name__)
 
-_FINDING = ("listing_key", "finding", "listing.source_file AS listing_file", "sold.source_file AS sold_file", "differing_fields")
+_FINDING = (
+    "listing_key", "finding", "listing.source_file AS listing_file", "sold.source_file AS sold_file", "differing_fields"
+)
 
 
 def audit_feeds(source: ExtractSource, output: Output) -> DataFrame:
@@ -33,7 +35,9 @@ def audit_feeds(source: ExtractSource, output: Output) -> DataFrame:
         values = (f"{feed}.{fact} AS {feed}_{fact}" for fact in SHARED_FACTS for feed in shown_feeds)
         output.write_dataset(name, keys.where(F.col("finding") == finding).selectExpr(*_FINDING, *values))
 
-    unkeyed = (rows.selectExpr(f"'{feed}' AS feed", "count_if(listing_key IS NULL) AS rows") for feed, rows in feeds.items())
+    unkeyed = (
+        rows.selectExpr(f"'{feed}' AS feed", "count_if(listing_key IS NULL) AS rows") for feed, rows in feeds.items()
+    )
     run_together(
         output.spark,
         lambda: write("conflicts", "conflict", LISTING, SOLD),

@@ -50,7 +50,9 @@ class Profile:
             {"report": F.lit(report), "item": F.lit(item), "figure": value.cast("double")}
             for (report, item), value in named.items()
         )
-        parts = [self.headline.select(rows_of(lines)), self.distribution.select(F.lit("median"), "field", "median_value")]
+        parts = [
+            self.headline.select(rows_of(lines)), self.distribution.select(F.lit("median"), "field", "median_value")
+        ]
         if self.top_counties is not None:
             parts.append(self.top_counties.select(F.lit("top_counties"), COUNTY, "median_close_price"))
         return union_by_name(part.toDF("report", "item", "figure") for part in parts)

@@ -37,7 +37,9 @@ def compare_feeds(listings: DataFrame, sales: DataFrame) -> DataFrame:
     record = ("file_month", "row_id", "source_file", *SHARED_FACTS)
     sides = {LISTING: (listings, (*record, "mls_status")), SOLD: (sales, record)}
     stacked = union_by_name(
-        typed(rows.dropna(subset="listing_key"), "listing_key", *columns).select("listing_key", F.struct(*columns).alias(feed))
+        typed(rows.dropna(subset="listing_key"), "listing_key", *columns).select(
+            "listing_key", F.struct(*columns).alias(feed)
+        )
         for feed, (rows, columns) in sides.items()
     )
     differing = ", ".join(f"IF(listing.{fact} != sold.{fact}, '{fact}', NULL)" for fact in SHARED_FACTS)
@@ -61,7 +63,9 @@ def delivery_drift(feeds: Mapping[str, DataFrame], coefficient: float = KS_COEFF
 
     def cells(feed: str, records: DataFrame) -> DataFrame:
         fields = [field for field in PROFILED_FIELDS if field in records.columns]
-        return typed(records, "file_month", *fields).unpivot("file_month", fields, "field", "value").withColumn("feed", F.lit(feed))
+        return typed(records, "file_month", *fields).unpivot(
+            "file_month", fields, "field", "value"
+        ).withColumn("feed", F.lit(feed))
 
     test = ["feed", "file_month", "field"]
     values = checkpoint(union_by_name(cells(*feed) for feed in feeds.items()).groupBy(*test, "value").count())
@@ -71,13 +75,17 @@ def delivery_drift(feeds: Mapping[str, DataFrame], coefficient: float = KS_COEFF
         "previous_value_count": F.lag("value_count").over(months),
         "next_month": F.lead("file_month").over(months),
     }
-    files = store(values.groupBy(*test).agg(F.expr("sum(IF(value IS NULL, 0, count)) AS value_count")).withColumns(neighbours))
+    files = store(
+        values.groupBy(*test).agg(F.expr("sum(IF(value IS NULL, 0, count)) AS value_count")).withColumns(neighbours)
+    )
 
     # Each value counts in its own file's test and in that of the next file.
     both_tests = "stack(2, file_month, count, 0L, next_month, 0L, count) AS (file_month, ours, theirs)"
     sides = lookup(values.dropna(), files, test).selectExpr("feed", "field", "value", both_tests).dropna()
     steps = sides.groupBy(*test, "value").agg(F.sum("ours").alias("ours"), F.sum("theirs").alias("theirs"))
-    below = OrderedGroups.of(steps, test, ["value"]).with_totals_before({"ours_below": F.col("ours"), "theirs_below": F.col("theirs")})
+    below = OrderedGroups.of(steps, test, ["value"]).with_totals_before(
+        {"ours_below": F.col("ours"), "theirs_below": F.col("theirs")}
+    )
     gap = "abs(try_divide(ours_below + ours, value_count) - try_divide(theirs_below + theirs, previous_value_count))"
     distances = lookup(below.rows(), files, test).groupBy(*test).agg(F.expr(f"max({gap}) AS ks_distance"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftally.errors import BoundaryError
-from rooftally.functions.geo import SUPPORTED_CRS, has_valid_point, project
+from rooftally.functions.geo import DEGREES, SUPPORTED_CRS, has_valid_point, project
 from rooftally.functions.numbers import ratio
 from rooftally.functions.text import fold
 from rooftally.operators.records import coerce, typed
@@ -18,7 +18,7 @@ from rooftally.plans.polygons import PolygonIndex
 from rooftally.plans.quantiles import median, summarise
 from rooftally.plans.tallies import Counts, count_rows
 from rooftally.schema import COORDINATES, COUNTY, DISTRICT
-from rooftally.sources.boundaries import Layer, features_of
+from rooftally.sources.boundaries import GEOJSON_DEGREES, Layer, features_of
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def assign_under_editions(records: DataFrame, collections: DataFrame) -> DataFra
     editions there are. Only the list of files is collected; those in an unsupported system are logged
     and left out.
     """
-    collections = checkpoint(collections)
+    collections = checkpoint(collections.replace(GEOJSON_DEGREES, DEGREES, "crs"))
     editions, names = collections.select("file_name", "crs").take(MAX_EDITIONS + 1), []
     if len(editions) > MAX_EDITIONS:
         raise BoundaryError(f"more than {MAX_EDITIONS} boundary files; compare them a part at a time")

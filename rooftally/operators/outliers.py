@@ -76,7 +76,9 @@ def without_outliers(sales: DataFrame, k: float = FENCE_WIDTH) -> DataFrame:
 
 def outlier_counts(bounds: Bounds) -> Counts:
     """All typed sales, and for each field those outside its fences."""
-    return {"rows_before": F.count("*"), **{f"{field}_outliers": F.count_if(is_outside(field, bounds)) for field in bounds}}
+    return {
+        "rows_before": F.count("*"), **{f"{field}_outliers": F.count_if(is_outside(field, bounds)) for field in bounds}
+    }
 
 
 def removal_counts() -> Counts:

@@ -18,7 +18,7 @@ _GROUP = (COUNTY, "year_month")
 
 @dataclass(frozen=True)
 class Runs:
-    """One run a month through ``last_run``, at the start of ``day``, over the earlier file months from ``start_month`` on."""
+    """A run at the start of ``day`` each month through ``last_run``, over the earlier files since ``start_month``."""
 
     start_month: str
     last_run: str
@@ -36,13 +36,17 @@ class Runs:
         # One row per calendar month.
         revisions = dict(dated.where(revised).groupBy("file_month").agg(F.min("since")).collect())
         hidden = F.when(~revised, literal_map(revisions, "map<string, int>")[F.col("file_month")])
-        return dated.withColumn("until", F.least(hidden, F.lit(month_number_of(self.last_run) + 1))).where("since < until")
+        return dated.withColumn(
+            "until", F.least(hidden, F.lit(month_number_of(self.last_run) + 1))
+        ).where("since < until")
 
     def files_used(self, seen: DataFrame) -> DataFrame:
         """The files that each run used, and how many of their rows had landed."""
         spans = seen.groupBy("source_file", "since", "until").count()
         by_run = spans.withColumn("run", F.expr("explode(sequence(since, until - 1))"))
-        return by_run.groupBy(month_label(F.col("run")).alias("run_month"), "source_file").agg(F.sum("count").alias("rows"))
+        return by_run.groupBy(
+            month_label(F.col("run")).alias("run_month"), "source_file"
+        ).agg(F.sum("count").alias("rows"))
 
     def county_figures(self, seen: DataFrame) -> DataFrame:
         """Each run's sale count and median price per county and closing month, beside those of the run before.
@@ -59,8 +63,12 @@ class Runs:
             .withColumn("start", F.expr("explode(filter(turns, turn -> since <= turn AND turn < until))"))
             .selectExpr(*_GROUP, "start", "array_min(filter(turns, turn -> turn > start)) AS stop", "close_price")
         )
-        figures = summarise(stretches, [*_GROUP, "start", "stop"], {"sales": F.count("*"), "price": median("close_price")})
-        by_run = figures.withColumn("run", F.expr(f"explode(sequence(start, least(stop, {month_number_of(self.last_run)})))"))
+        figures = summarise(
+            stretches, [*_GROUP, "start", "stop"], {"sales": F.count("*"), "price": median("close_price")}
+        )
+        by_run = figures.withColumn(
+            "run", F.expr(f"explode(sequence(start, least(stop, {month_number_of(self.last_run)})))")
+        )
         return by_run.groupBy(month_label(F.col("run")).alias("run_month"), *_GROUP).agg(
             F.expr("max(IF(run < stop, sales, 0)) AS sale_count"),
             F.expr("max(IF(run < stop, price, NULL)) AS median_close_price"),

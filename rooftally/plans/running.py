@@ -51,7 +51,9 @@ class OrderedGroups:
 
     def with_totals_before(self, values: Mapping[str, Column]) -> "OrderedGroups":
         """Add under each name the sum of that value over the group's earlier rows; 0 for its first."""
-        before = {name: F.zeroifnull(F.sum(value).over(self._rows().rowsBetween(*_EARLIER))) for name, value in values.items()}
+        before = {
+            name: F.zeroifnull(F.sum(value).over(self._rows().rowsBetween(*_EARLIER))) for name, value in values.items()
+        }
         if not self.part:
             return replace(self, frame=self.frame.withColumns(before))
         earlier = self._parts().rowsBetween(*_EARLIER)
@@ -74,7 +76,9 @@ class OrderedGroups:
         if not self.part:
             return replace(self, frame=self.frame.withColumn(name, nearest(value, self.keys, self.order)))
         outermost = (F.min_by if later else F.max_by)(value, F.when(value.isNotNull(), F.struct(*self.order)))
-        joined, carry = self._with_carry(self._by_part().agg(outermost.alias(name)), nearest(name, self.keys, [self.part]))
+        joined, carry = self._with_carry(
+            self._by_part().agg(outermost.alias(name)), nearest(name, self.keys, [self.part])
+        )
         within = nearest(value, [*self.keys, self.part], self.order)
         return replace(self, frame=joined.withColumn(name, F.coalesce(within, carry)).drop(carry))
 

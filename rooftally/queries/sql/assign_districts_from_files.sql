@@ -1,9 +1,9 @@
 WITH points AS (
     SELECT row_id, file_name, placeable,
            if(crs = 'EPSG:3857', 6378137 * radians(longitude), longitude) AS x,
-           CASE WHEN crs = 'EPSG:4326' THEN latitude
+           CASE WHEN crs <> 'EPSG:3857' THEN latitude
                 WHEN abs(latitude) < 90 THEN 6378137 * ln(tan(pi() / 4 + radians(latitude) / 2)) END AS y
-    FROM sales, editions WHERE crs IN ('EPSG:3857', 'EPSG:4326')
+    FROM sales, editions WHERE crs IN ('EPSG:3857', 'EPSG:4326', 'urn:ogc:def:crs:OGC:1.3:CRS84')
 ),
 edges AS (
     SELECT file_name, feature_index, district_name, a[1] AS x1, a[2] AS y1, b[1] AS x2, b[2] AS y2

@@ -65,8 +65,8 @@ class CompactingTable(BatchTable):
     """An append-only table of consecutive batches that stays a few folders deep however many it has had.
 
     Every ``fan_in``-th batch also takes in the ones since the last such batch, every ``fan_in``-th of those all since
-    the last of its kind, and so on. Which folders hold the table follows from the batch number alone, without a listing.
-    Their number, and how often a row is rewritten, grow only with the logarithm of the number of batches.
+    the last of its kind, and so on. Which folders hold the table follows from the batch number alone, without a
+    listing. Their number, and how often a row is rewritten, grow only with the logarithm of the number of batches.
     """
 
     schema: StructType
@@ -79,7 +79,9 @@ class CompactingTable(BatchTable):
         absorbed = sorted(set(self._holders(batch)) - set(self._holders(batch + 1)))
         if absorbed:
             rows = rows.unionByName(self.read(absorbed, self.schema).drop("batch")).hint("rebalance", self.partition_by)
-        self.append(rows.sortWithinPartitions(self.partition_by, *self.sort_by), batch, partition_by=[self.partition_by])
+        self.append(
+            rows.sortWithinPartitions(self.partition_by, *self.sort_by), batch, partition_by=[self.partition_by]
+        )
 
     def before(self, batch: int) -> DataFrame:
         """The rows of all earlier batches, of which there must be one."""

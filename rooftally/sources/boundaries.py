@@ -29,9 +29,12 @@ _POLYGONS = """
         'array<array<array<array<double>>>>')
 """
 
+# The name that the GeoJSON format itself gives to degrees, longitude first.
+GEOJSON_DEGREES = "urn:ogc:def:crs:OGC:1.3:CRS84"
+
 # Other names under which GIS tools export the supported coordinate systems.
 _CRS_ALIASES = {
-    "urn:ogc:def:crs:OGC:1.3:CRS84": DEGREES,
+    GEOJSON_DEGREES: DEGREES,
     "urn:ogc:def:crs:EPSG::4326": DEGREES,
     "urn:ogc:def:crs:EPSG::3857": WEB_MERCATOR,
 }

@@ -1,16 +1,17 @@
 """CSV files as the listing service writes them: drifting headers, doubled quotes, line breaks in cells."""
 
+import csv
+import io
 import re
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from rooftally.plans.concurrency import run_together
 from rooftally.plans.shapes import union_by_name
 from rooftally.schema import FILL_MARKERS, SOLD_COLUMNS
-from rooftally.sources.filesystem import literal_path
+from rooftally.sources.filesystem import first_bytes, literal_path
 
 CSV_DIALECT = {
     "header": True,
@@ -53,7 +54,9 @@ def column_names(headers: Sequence[str], reserved: Collection[str] = ()) -> list
 def remember_headers(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Note each named column's header in its metadata, which stays with it through filters, joins and Parquet."""
     unknown = {name: header for name, header in headers.items() if header != name and header not in KNOWN_HEADERS}
-    noted = (F.col(name).alias(name, metadata={"header": unknown[name]}) if name in unknown else name for name in df.columns)
+    noted = (
+        F.col(name).alias(name, metadata={"header": unknown[name]}) if name in unknown else name for name in df.columns
+    )
     return df.select(*noted) if unknown else df
 
 
@@ -84,29 +87,42 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], multiline: bool =
     a folder, and each of its parts is bound by its own header.
     """
 
-    def header(files: list[str]) -> list[str]:
-        return csv_reader(spark, multiline).load(files[0]).columns
-
     def scan(headers: Sequence[str], files: Sequence[str]) -> DataFrame:
         schema = ", ".join(f"`{names[header]}` string" for header in headers)
         return csv_reader(spark, multiline).load(list(files), schema=schema).withColumn("_file", F.col("_metadata"))
 
-    groups = _files_by_first_line(spark, paths)
     # Blank files have no header, but a scan needs at least one column.
-    layouts = run_together(spark, *(partial(header, files) for files in groups)) or [["ListingKey"]]
+    layouts = _layouts(spark, paths) or {("ListingKey",): paths}
     every_header = list(dict.fromkeys(name for layout in layouts for name in layout))
     names = dict(zip(every_header, column_names(every_header)))
-    records = blank_missing_marks(union_by_name(map(scan, layouts, groups or [paths])))
+    records = blank_missing_marks(union_by_name(scan(*layout) for layout in layouts.items()))
     return remember_headers(records, {name: header for header, name in names.items()})
 
 
-def _files_by_first_line(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """The files at the paths, grouped by their header line, from one scan of their text. Only names are collected."""
+def _layouts(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files at the paths by header, from one scan of their text. Only names and header lines are collected."""
     lines = spark.read.text(list(paths), recursiveFileLookup=True)
     written = lines.where("_metadata.file_block_start = 0 AND trim(value) NOT IN ('', '\ufeff')")
     numbered = written.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS number")
     headers = numbered.groupBy("file").agg(F.min_by("value", "number").alias("line"))
-    # A line that ends inside quotes is only the start of a header, so its file shares a scan with no other.
-    unfinished = F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, F.col("file"))
-    groups = headers.groupBy("line", unfinished).agg(F.collect_list("file").alias("files"))
-    return sorted(sorted(map(literal_path, group.files)) for group in groups.collect())
+    groups, layouts = headers.groupBy("line").agg(F.collect_list("file")).collect(), {}
+    for file, line in sorted((file, line) for line, files in groups for file in files):
+        layouts.setdefault(_header(spark, file, line), []).append(literal_path(file))
+    return layouts
+
+
+def _header(spark: SparkSession, file: str, text: str) -> tuple[str, ...]:
+    """A file's header names, given its first line. An empty or repeated name gets its position appended.
+
+    More of the file is read only if that line ends inside a quoted name.
+    """
+    wanted = 1 << 16
+    while True:
+        records = filter(None, csv.reader(io.StringIO(text.lstrip("\ufeff") + "\nend", newline="")))
+        names = next(records)
+        if next(records, None) or len(start := first_bytes(spark, unquote(file), wanted)) <= len(text.encode()):
+            break
+        text, wanted = start.decode(errors="replace"), 2 * wanted
+    return tuple(
+        name if name and name not in names[:place] else f"{name or '_c'}{place}" for place, name in enumerate(names)
+    )

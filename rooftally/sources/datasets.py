@@ -10,7 +10,13 @@ from rooftally.errors import StorageError
 from rooftally.plans.concurrency import run_together
 from rooftally.plans.shapes import quoted
 from rooftally.schema import LANDING_TYPES
-from rooftally.sources.csv_files import CSV_DIALECT, blank_missing_marks, csv_reader, read_csv_files, with_source_headers
+from rooftally.sources.csv_files import (
+    CSV_DIALECT,
+    blank_missing_marks,
+    csv_reader,
+    read_csv_files,
+    with_source_headers,
+)
 from rooftally.sources.filesystem import entry_names, first_bytes
 
 FORMATS = ("parquet", "csv")

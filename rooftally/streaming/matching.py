@@ -60,7 +60,9 @@ def match_listings_to_sales(
         history.add(new, batch)
         known = new.withColumn("is_new", F.lit(True))
         if batch:
-            known = known.unionByName(checkpoint(_related(history.before(batch), new)).withColumn("is_new", F.lit(False)))
+            known = known.unionByName(
+                checkpoint(_related(history.before(batch), new)).withColumn("is_new", F.lit(False))
+            )
         matches.append(_new_pairs(known), batch)
 
     run_stream(spark, events.writeStream.foreachBatch(match_batch), folder, interval)

@@ -92,7 +92,9 @@ def test_an_export_keeps_every_header_as_it_was_spelt(spark, tmp_path):
     ]
     landing = write_landing(tmp_path / "landing", csv_files=files)
     headers = ["ListingKey", "PropertyType", "Roof, Type", "MLSAreaMajor", "HOA.Fee `x`", "OnlyAHeader"]
-    records = [["01", " Residential", 'say "hi",\r\nok', None, None, None], [None, "Residential", None, None, "\\5 ", None]]
+    records = [
+        ["01", " Residential", 'say "hi",\r\nok', None, None, None], [None, "Residential", None, None, "\\5 ", None]
+    ]
     cells = ingest.export_under_source_headers(spark, landing, str(tmp_path / "out"))
     assert_rows(cells, [(record[0], *cell) for record in records for cell in zip(headers, record)])
     assert set(read_report(tmp_path / "out/sold_residential")[0]) == set(headers)
@@ -114,7 +116,9 @@ def test_each_part_of_a_folder_is_bound_by_its_own_header(spark, tmp_path, outpu
     expected = [("a", "200", None), ("b", "200", None), ("c", None, "Y"), ("d", None, None), ("e", None, None)]
     load = plan_load(open_extracts(spark, str(month.parent)), date(2024, 2, 1), feeds=[SOLD])
     for records in (read_stage(spark, str(month)), load.read(SOLD)):
-        assert_rows(records.where("close_price = '100'").select("listing_key", "list_price", "pool_private_yn"), expected)
+        assert_rows(
+            records.where("close_price = '100'").select("listing_key", "list_price", "pool_private_yn"), expected
+        )
     stored = replace(output, file_format="csv", source_headers=True).write_dataset("again", coerce(records))
     assert stored.columns == records.columns
     assert {"ListingKey", "ClosePrice", "PoolPrivateYN", "Two\nLines"} < set(read_report(output.path("again"))[0])

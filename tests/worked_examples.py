@@ -42,10 +42,22 @@ EXAMPLES = {
     "revision_changes": Example(
         sales(
             "listing_key close_price latitude",
-            *[("same", "5e2", None), ("gone", 1, 34), ("cut", 9, 34), ("cut", 8, 34), ("moved", 1, None), (None, 1, 34)],
+            *[
+                ("same", "5e2", None),
+                ("gone", 1, 34),
+                ("cut", 9, 34),
+                ("cut", 8, 34),
+                ("moved", 1, None),
+                (None, 1, 34),
+            ],
             sold_revisions=rows(
                 "listing_key close_price latitude source_file",
-                *[("same", 500, "?", REVISED), ("cut", 9, 34, REVISED), ("moved", 1, 35, REVISED), ("new", 2, 34, REVISED)],
+                *[
+                    ("same", 500, "?", REVISED),
+                    ("cut", 9, 34, REVISED),
+                    ("moved", 1, 35, REVISED),
+                    ("new", 2, 34, REVISED),
+                ],
             ),
         ),
         [
@@ -56,11 +68,23 @@ EXAMPLES = {
         ],
     ),
     "reporting_lag": Example(
-        sales("listing_key source_file", ("a", APRIL), ("a", JANUARY), ("b", JANUARY), ("c", JANUARY), ("d", APRIL), (None, APRIL)),
+        sales(
+            "listing_key source_file",
+            ("a", APRIL),
+            ("a", JANUARY),
+            ("b", JANUARY),
+            ("c", JANUARY),
+            ("d", APRIL),
+            (None, APRIL),
+        ),
         [("2024-01", 0, 3, 75.0), ("2024-01", 3, 1, 100.0)],
     ),
     "column_type_profile": Example(
-        sales("bedrooms_total living_area year_built close_date", (" +3\t", "1e3", 1990, "2024-02-29"), (-1, 5, None, "2025-02-29")),
+        sales(
+            "bedrooms_total living_area year_built close_date",
+            (" +3\t", "1e3", 1990, "2024-02-29"),
+            (-1, 5, None, "2025-02-29"),
+        ),
         [
             ("bedrooms_total", "bigint", 0, 2, 0, 0),
             ("living_area", "double", 0, 2, 0, 0),
@@ -71,7 +95,11 @@ EXAMPLES = {
         "column_name IN ('bedrooms_total', 'living_area', 'year_built', 'close_date', 'city')",
     ),
     "stage_shapes": Example(
-        {"sold_extracts": [{}, {"property_type": "Land"}, {"close_price": 0}, {"list_price": None}, {"close_date": "?"}]},
+        {
+            "sold_extracts": [
+                {}, {"property_type": "Land"}, {"close_price": 0}, {"list_price": None}, {"close_date": "?"}
+            ]
+        },
         [("landed", 5, 51), ("residential", 4, 51), ("cleaned", 3, 33), ("summary_eligible", 2, 57)],
     ),
     "metric_readiness_report": Example(
@@ -84,7 +112,9 @@ EXAMPLES = {
         [(6, 2, 1, 1, 1, 0, 3, 2, 1)],
     ),
     "cleaned_missing_summary": Example(
-        sales("close_price close_date", ("$5", None), (5, "2024-13-01"), (5, "2024-01-01"), (5, "2024-01-01"), (0, None)),
+        sales(
+            "close_price close_date", ("$5", None), (5, "2024-13-01"), (5, "2024-01-01"), (5, "2024-01-01"), (0, None)
+        ),
         [("close_price", 1, 25.0), ("close_date", 2, 50.0), ("city", 0, 0.0), ("year_built", 4, 100.0)],
         "column_name IN ('close_price', 'close_date', 'city', 'year_built')",
     ),
@@ -101,17 +131,36 @@ EXAMPLES = {
     "fill_missing_coordinates": Example(
         sales(
             "postal_code latitude longitude",
-            *[("1", 34, -118), ("1", 35, -120), ("1", 50, -119), (None, 36, -119), ("1", None, 0), ("01", None, None), (None, 0, None)],
+            *[
+                ("1", 34, -118),
+                ("1", 35, -120),
+                ("1", 50, -119),
+                (None, 36, -119),
+                ("1", None, 0),
+                ("01", None, None),
+                (None, 0, None),
+            ],
         ),
         [(5, 34.5, 0.0, True, False), (6, None, None, False, False), (7, 0.0, None, False, False)],
         "row_id > 4",
     ),
     "local_iqr_outliers": Example(
-        sales("county_or_parish close_price", *((None, p) for p in (1, 4, 5, 6, 10)), *(("Birch", p) for p in (20, 20, 20, 20, 90))),
+        sales(
+            "county_or_parish close_price",
+            *((None, p) for p in (1, 4, 5, 6, 10)),
+            *(("Birch", p) for p in (20, 20, 20, 20, 90)),
+        ),
         [(5, "close_price", None, 10.0, 1.0, 9.0, False), (10, "close_price", "Birch", 90.0, 20.0, 20.0, True)],
     ),
     "market_rollup_without_outliers": Example(
-        sales("city close_price bedrooms_total", ("A", 2000, 1), ("A", 4000, 1), (None, 8000, 1), ("A", 6000, -1), ("B", 14001, 1)),
+        sales(
+            "city close_price bedrooms_total",
+            ("A", 2000, 1),
+            ("A", 4000, 1),
+            (None, 8000, 1),
+            ("A", 6000, -1),
+            ("B", 14001, 1),
+        ),
         [
             ("all", None, None, 3, 4000.0, 2.0, 20.0),
             ("county", "Alder", None, 3, 4000.0, 2.0, 20.0),
@@ -120,7 +169,12 @@ EXAMPLES = {
         ],
     ),
     "top_segments": Example(
-        sales("county_or_parish listing_key close_price", (None, "k", 1), *((name, "k", 1) for name in "ABCDEFGHIJZZ"), ("B", None, 4)),
+        sales(
+            "county_or_parish listing_key close_price",
+            (None, "k", 1),
+            *((name, "k", 1) for name in "ABCDEFGHIJZZ"),
+            ("B", None, 4),
+        ),
         [
             ("county", 1, "Z", None, 2, 1.0),
             *(("county", rank, name, None, 1, 2.5 if name == "B" else 1.0) for rank, name in enumerate("ABCDEFGHI", 2)),
@@ -146,7 +200,15 @@ EXAMPLES = {
         ],
     ),
     "district_price_premium": Example(
-        sales("longitude close_price", (-118.5, 8000), (-118.5, 12_000), (-118, 2000), (-117, 2000), (-118.5, 0), districts=VALLEY),
+        sales(
+            "longitude close_price",
+            (-118.5, 8000),
+            (-118.5, 12_000),
+            (-118, 2000),
+            (-117, 2000),
+            (-118.5, 0),
+            districts=VALLEY,
+        ),
         [("Alder", "Valley", 2, 5.0, 2.5, 2.0)],
     ),
     "district_label_audit": Example(
@@ -154,11 +216,21 @@ EXAMPLES = {
         [("Valley", 8, 6, 1, "dale")],
     ),
     "price_grid": Example(
-        sales("latitude longitude close_price living_area", (32, -114, 6, 0), (34, -118.01, 2, 1), (34.06, -118.0625, 5, None), (31.9, -118, 1, 1)),
+        sales(
+            "latitude longitude close_price living_area",
+            (32, -114, 6, 0),
+            (34, -118.01, 2, 1),
+            (34.06, -118.0625, 5, None),
+            (31.9, -118, 1, 1),
+        ),
         [(-1824, 512, 1, 6.0, None), (-1889, 544, 2, 3.5, 2.0)],
     ),
     "sales_hotspots": Example(
-        sales("latitude longitude", *[(34, -118), (33.9375, -117.9375), (36, -118)] * 4, *((north, -120) for north in range(33, 39))),
+        sales(
+            "latitude longitude",
+            *[(34, -118), (33.9375, -117.9375), (36, -118)] * 4,
+            *((north, -120) for north in range(33, 39)),
+        ),
         [(-1888, 544, 4, -1888, 544, 2, 8), (-1887, 543, 4, -1888, 544, 2, 8), (-1888, 576, 4, -1888, 576, 1, 4)],
     ),
     "rate_at_contract": Example(
@@ -176,7 +248,14 @@ EXAMPLES = {
     "county_monthly_trend": Example(
         sales(
             "close_date close_price",
-            *[("2024-01-31", 1), ("2024-01-01", 3), ("2024-02-01", 8), ("2024-04-01", 2), ("2025-01-01", 5), ("2025-01-01", 0)],
+            *[
+                ("2024-01-31", 1),
+                ("2024-01-01", 3),
+                ("2024-02-01", 8),
+                ("2024-04-01", 2),
+                ("2025-01-01", 5),
+                ("2025-01-01", 0),
+            ],
             rates=[("2024-02-01", "6"), ("2024-02-08", "7")],
         ),
         [
@@ -206,12 +285,27 @@ EXAMPLES = {
         listings(
             "listing_key listing_contract_date",
             *[("a", None), ("a", "2024-01-10 12:00:00"), ("a", "2023-05-01"), *((key, "2024-01-10") for key in "bcd")],
-            **sales("listing_key close_date", ("a", "2024-01-10"), ("a", "2024-01-14"), ("a", "2024-02-01"), ("b", "2024-01-10"), ("c", "2024-01-09")),
+            **sales(
+                "listing_key close_date",
+                ("a", "2024-01-10"),
+                ("a", "2024-01-14"),
+                ("a", "2024-02-01"),
+                ("b", "2024-01-10"),
+                ("c", "2024-01-09"),
+            ),
         ),
         [("Alder", "2024-01", 4, 2, 50.0, 1.5)],
     ),
     "price_cut_activity": Example(
-        listings("listing_key original_list_price list_price", ("a", 100, 100), ("a", 200, 90), ("a", 100, 0), ("b", 100, 70), ("c", 100, 100), ("d", 100, 120)),
+        listings(
+            "listing_key original_list_price list_price",
+            ("a", 100, 100),
+            ("a", 200, 90),
+            ("a", 100, 0),
+            ("b", 100, 70),
+            ("c", 100, 100),
+            ("d", 100, 120),
+        ),
         [("Alder", "2023-12", 4, 2, 50.0, 20.0)],
     ),
     "month_end_inventory": Example(
@@ -219,9 +313,18 @@ EXAMPLES = {
             "listing_key listing_contract_date mls_status contract_status_change_date",
             *[("open", "2026-04-30", None, "2026-04-30"), ("sold", "2026-03-01", "Active", "2026-03-02")],
             *[("brief", "2026-03-01", "Withdrawn", "2026-03-31"), ("old", "2020-01-01", "Expired", "2024-02-01")],
-            **sales("listing_key purchase_contract_date close_date", ("sold", "2026-05-01", "2026-05-20"), ("other", None, "2026-05-21")),
+            **sales(
+                "listing_key purchase_contract_date close_date",
+                ("sold", "2026-05-01", "2026-05-20"),
+                ("other", None, "2026-05-21"),
+            ),
         ),
-        [("Alder", "2024-01", 1, 0, None), ("Alder", "2026-03", 1, 0, None), ("Alder", "2026-04", 2, 0, None), ("Alder", "2026-05", 1, 2, 0.5)],
+        [
+            ("Alder", "2024-01", 1, 0, None),
+            ("Alder", "2026-03", 1, 0, None),
+            ("Alder", "2026-04", 2, 0, None),
+            ("Alder", "2026-05", 1, 2, 0.5),
+        ],
     ),
     "time_on_market_survival": Example(
         listings(
@@ -229,16 +332,37 @@ EXAMPLES = {
             *[("a", 99), ("c", 7), ("d", 1), ("d", 500), ("e", -1)],
             **sales("listing_key days_on_market", ("a", 7), ("b", 14.5)),
         ),
-        [("Alder", 7, 4, 1, 0.75), ("Alder", 14, 2, 1, 0.75), *(("Alder", days, 1, 2, 0.375) for days in (30, 60, 90, 180))],
+        [
+            ("Alder", 7, 4, 1, 0.75),
+            ("Alder", 14, 2, 1, 0.75),
+            *(("Alder", days, 1, 2, 0.375) for days in (30, 60, 90, 180)),
+        ],
     ),
     "office_market_share": Example(
-        sales("list_office_name close_price", ("Z", 20), ("Z", 30), *((name, 10) for name in "EDCBA"), (None, 99), ("A", 0)),
-        [("Alder", 1, "Z", 2, 50.0, 50.0, 3000.0), *(("Alder", rank, name, 1, 10.0, 10.0, 3000.0) for rank, name in enumerate("ABCD", 2))],
+        sales(
+            "list_office_name close_price",
+            ("Z", 20),
+            ("Z", 30),
+            *((name, 10) for name in "EDCBA"),
+            (None, 99),
+            ("A", 0),
+        ),
+        [
+            ("Alder", 1, "Z", 2, 50.0, 50.0, 3000.0),
+            *(("Alder", rank, name, 1, 10.0, 10.0, 3000.0) for rank, name in enumerate("ABCD", 2)),
+        ],
     ),
     "top_agents": Example(
         sales(
             "listing_key list_agent_email close_price county_or_parish",
-            *[("k", "b", 99, "X"), ("k", "b", 4, "Y"), (None, " A", 2, "X"), (None, "a\t", 2, None), ("j", "c", 50, "X"), ("j", " ", 50, "X")],
+            *[
+                ("k", "b", 99, "X"),
+                ("k", "b", 4, "Y"),
+                (None, " A", 2, "X"),
+                (None, "a\t", 2, None),
+                ("j", "c", 50, "X"),
+                ("j", " ", 50, "X"),
+            ],
         ),
         [(2024, 1, "a", 2, 4.0, 1), (2024, 2, "b", 1, 4.0, 1)],
     ),
@@ -257,7 +381,10 @@ EXAMPLES = {
             **sales("listing_key unparsed_address", (None, "1 elm st"), ("c", None), (None, None)),
         ),
         [
-            *((feed, row, "listing", 2, 4, 2) for feed, row in [("listing", 2), ("listing", 3), ("listing", 4), ("sold", 1)]),
+            *(
+                (feed, row, "listing", 2, 4, 2)
+                for feed, row in [("listing", 2), ("listing", 3), ("listing", 4), ("sold", 1)]
+            ),
             *[("listing", 1, "listing", 1, 1, 0), ("sold", 2, "sold", 2, 1, 1), ("sold", 3, "sold", 3, 1, 0)],
         ],
     ),
@@ -272,7 +399,13 @@ EXAMPLES = {
     "stream_listing_sale_match": Example(
         listings(
             "listing_key listing_contract_date list_price",
-            *[("a", "2023-01-20", 250_000), ("a", "2023-01-19", 1), ("b", "2024-01-20 06:00:00", 1), ("b", "2024-01-20", 0), (None, "2024-01-01", 1)],
+            *[
+                ("a", "2023-01-20", 250_000),
+                ("a", "2023-01-19", 1),
+                ("b", "2024-01-20 06:00:00", 1),
+                ("b", "2024-01-20", 0),
+                (None, "2024-01-01", 1),
+            ],
             **sales("listing_key", "b", None, "a", "a"),
         ),
         [(1, 3, "a", 365, 2.0), (1, 4, "a", 365, 2.0), (4, 1, "b", 0, None)],
@@ -280,7 +413,13 @@ EXAMPLES = {
     "stream_district_activity": Example(
         listings(
             "longitude listing_contract_date list_price",
-            *[(-118.5, "2024-01-01", 2), (-118, "2024-01-01", 0), (-118.5, "?", 7), (-118.5, "2024-01-31", 5), (-118.5, "2024-01-02", -1)],
+            *[
+                (-118.5, "2024-01-01", 2),
+                (-118, "2024-01-01", 0),
+                (-118.5, "?", 7),
+                (-118.5, "2024-01-31", 5),
+                (-118.5, "2024-01-02", -1),
+            ],
             districts=VALLEY,
         ),
         [("Valley", "2024-01", 3, 3.5), (None, "2024-01", 1, None), ("Valley", None, 1, 7.0)],
@@ -291,7 +430,11 @@ EXAMPLES = {
             *[("Alder", 25), ("Alder", 26), ("Alder", 4), ("Birch", 26), (None, 41), ("Alder", None)],
             **sales("county_or_parish close_price", ("Alder", 10), ("Alder", 20), (None, 30)),
         ),
-        [(2, "Alder", 26.0, 5.0, 25.0, "high"), (3, "Alder", 4.0, 5.0, 25.0, "low"), (5, None, 41.0, 0.0, 40.0, "high")],
+        [
+            (2, "Alder", 26.0, 5.0, 25.0, "high"),
+            (3, "Alder", 4.0, 5.0, 25.0, "low"),
+            (5, None, 41.0, 0.0, 40.0, "high"),
+        ],
     ),
     "profile_sold_extracts": Example(
         {
@@ -314,7 +457,10 @@ EXAMPLES = {
     "build_listing_history": Example(
         listings(
             "listing_key contract_status_change_date list_price landed_at",
-            *[("a", f"2024-01-0{day}", price, datetime(2024, 2, 1)) for day, price in [(2, 9), (4, "9.0"), (5, 1), (6, None), (7, "?")]],
+            *[
+                ("a", f"2024-01-0{day}", price, datetime(2024, 2, 1))
+                for day, price in [(2, 9), (4, "9.0"), (5, 1), (6, None), (7, "?")]
+            ],
             *[("a", f"2024-01-0{day}", price, datetime(2026, 2, 1)) for day, price in [(1, 9), (3, 8), (5, 9)]],
             *[("a", None, 3, datetime(2026, 2, 1)), ("b", "2024-01-01", 3, datetime(2024, 2, 1))],
         ),
@@ -329,7 +475,12 @@ EXAMPLES = {
     "relisting_spells": Example(
         listings(
             "listing_key unparsed_address listing_contract_date days_on_market original_list_price",
-            *[("a", "1 Elm", "2023-01-01", 10, 1e6), ("b", "1 Elm", "2020-01-01", 1, 1), ("c", "1 elm", "2023-04-12", 0, 1), ("d", "1 Elm", "2023-07-12", 1, 1)],
+            *[
+                ("a", "1 Elm", "2023-01-01", 10, 1e6),
+                ("b", "1 Elm", "2020-01-01", 1, 1),
+                ("c", "1 elm", "2023-04-12", 0, 1),
+                ("d", "1 Elm", "2023-07-12", 1, 1),
+            ],
             **sales("listing_key unparsed_address listing_contract_date", ("b", "1  ELM", "2023-04-11 23:00:00")),
         ),
         [("a", "b", 2, 30.0, True, 0.5), ("c", "c", 1, 0.0, False, None), ("d", "d", 1, 1.0, False, None)],
@@ -352,8 +503,16 @@ EXAMPLES = {
     "reconcile_feeds": Example(
         listings(
             "listing_key source_file mls_status postal_code living_area",
-            *[("a", "Listing202402.csv", None, None, "2e3"), ("a", "Listing202401.csv", None, "9", 1), ("b", "Listing202401.csv", None, "1234", 1)],
-            *[("c", "Listing202401.csv", "Closed", "1", 1), ("d", "Listing202401.csv", "closed", "1", 1), ("e", "stray", None, "1", 1)],
+            *[
+                ("a", "Listing202402.csv", None, None, "2e3"),
+                ("a", "Listing202401.csv", None, "9", 1),
+                ("b", "Listing202401.csv", None, "1234", 1),
+            ],
+            *[
+                ("c", "Listing202401.csv", "Closed", "1", 1),
+                ("d", "Listing202401.csv", "closed", "1", 1),
+                ("e", "stray", None, "1", 1),
+            ],
             **sales("listing_key", "a", "b", "e", None),
         ),
         [
