@@ -87,7 +87,7 @@ def test_the_template_and_its_mask(spark):
 
 
 @pytest.mark.parametrize("section_turns", [512, 3])
-def test_odd_rows_come_back_once_each_and_in_order(spark, either_plan, section_turns):
+def test_odd_rows_come_back_once_each_and_in_order(spark, section_turns):
     ordered = [
         (0, None, None),
         (1, "assistant", "same"),
