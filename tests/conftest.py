@@ -17,6 +17,8 @@ def spark():
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
