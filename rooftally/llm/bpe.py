@@ -27,6 +27,9 @@ from rooftally.llm.words import text_slices
 _IDS = "doc_id long, token_ids array<int>"
 _BYTES_PER_TRIE = 1 << 12
 
+# Text encoded at once. The arrays per word and per token take some sixty times as much memory.
+_BYTES_AT_ONCE = 1 << 20
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of each whole text, without added special tokens, truncation or padding.
@@ -116,7 +119,7 @@ def _trie_encoder(tables: dict) -> Encoder:
 
 def _encode(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode_texts = per_worker(tables, _trie_encoder)
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _BYTES_AT_ONCE):
         lengths, ids = encode_texts(batch["text"])
         yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": to_lists(bounds_of(lengths), ids)})
 
