@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.documents import KEY, KEY_SCHEMA, has_key, keyed_texts
-from rooftally.llm.patience import common_blocks
+from rooftally.llm.patience import common_blocks, moved_blocks
 from rooftally.plans.checkpoints import checkpoint, store_table
 from rooftally.plans.joins import broadcast_if_small, lookup, salted_lookup
 from rooftally.plans.shapes import spare_name
@@ -31,7 +31,7 @@ def repeated_lines(
     ``rare_occurrences`` times in the corpus. Commoner lines name their first holder too if together they could make up
     a block, so a passage is found however often it was copied. An aligned block is removed if it has at least
     ``min_block_chars`` characters or is the whole document; a short stock line on its own stays. An alignment keeps
-    the order of lines, so of blocks that were swapped around only the longest chain is found.
+    the order of lines, so the lines that it leaves over are searched for blocks that were moved or pasted twice.
 
     Lines are split at line feeds and compared without surrounding white space. Earlier means a smaller ``doc_id``, so
     the first holder of a line always keeps it. Rows with equal ids are not compared with each other, and rows with a
@@ -96,7 +96,8 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, lines = [], []
         for row, cells in enumerate(zip(*batch.select(["first_hashes", "hashes", "chars", "needed"]).columns)):
             earlier, later, chars, needed = (cell.as_py() for cell in cells)
-            for block in common_blocks(earlier, later):
+            in_order = common_blocks(earlier, later)
+            for block in in_order + moved_blocks(earlier, later, in_order):
                 if sum(chars[block.start : block.stop]) >= needed:
                     rows += [row] * len(block)
                     lines += block

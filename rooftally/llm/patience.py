@@ -18,6 +18,27 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
     return blocks
 
 
+def moved_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable], aligned: Sequence[range]) -> list[range]:
+    """The common runs that the ``aligned`` blocks miss because ``later`` holds them out of order or more than once.
+
+    Each shared item left over is grown in both directions from its place in ``earlier``, in linear time overall.
+    """
+    places = {item: position for position, item in enumerate(earlier)}
+    covered = {position for block in aligned for position in block}
+    blocks, done = [], 0
+    for position, item in enumerate(later):
+        if position < done or position in covered or item not in places:
+            continue
+        start, stop, shift = position, position + 1, places[item] - position
+        while start > max(done, -shift) and later[start - 1] == earlier[start - 1 + shift]:
+            start -= 1
+        while stop < min(len(later), len(earlier) - shift) and later[stop] == earlier[stop + shift]:
+            stop += 1
+        blocks.append(range(start, stop))
+        done = stop
+    return blocks
+
+
 def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     """Positions ``(i, j)`` with ``a[i] == b[j]``, ascending in both.
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rooftally.llm.line_dedup import delete_repeated_blocks, drop_repeated_blocks
-from rooftally.llm.patience import align, common_blocks
+from rooftally.llm.patience import align, common_blocks, moved_blocks
 from tests.compare import assert_rows
 from tests.llm.corpus import clashing_values, documents, prose, with_clashing_columns
 
@@ -44,6 +44,30 @@ def test_unique_items_anchor_the_alignment_and_a_gap_on_either_side_ends_a_block
     assert common_blocks("abcXde", "YabZcde") == [range(1, 3), range(4, 5), range(5, 7)]
 
 
+@settings(deadline=None)
+@given(*[st.text("abcdefg", max_size=25)] * 2)
+def test_aligned_and_moved_blocks_are_common_runs_that_cover_every_shared_item(earlier, later):
+    in_order = common_blocks(earlier, later)
+    blocks = in_order + moved_blocks(earlier, later, in_order)
+    assert all(later[block.start : block.stop] in earlier for block in blocks)
+    assert {i for block in blocks for i in block} == {i for i, item in enumerate(later) if item in earlier}
+
+
+def test_blocks_that_were_moved_or_pasted_twice_go_too(spark):
+    first, second = ([prose(seed + line, 8) for line in range(4)] for seed in (0, 10))
+    many = [prose(seed, 20) for seed in range(100, 20_100)]
+    rows = [
+        (1, text(*first, "between", *second)),
+        (2, text(*second, "swapped", *first)),
+        (3, text(*first, "twice", *first)),
+        (4, text(second[0], "single lines", first[0])),
+        (5, text(*many)),
+        (6, text("reversed", *reversed(many))),
+    ]
+    expected = [rows[0], (2, "swapped"), (3, "twice"), rows[3], rows[4], (6, "reversed")]
+    assert_rows(drop_repeated_blocks(documents(spark, rows)), expected)
+
+
 def test_blocks_go_from_the_later_document_only(spark, either_plan):
     first, second, own = (prose(seed, 55) for seed in range(3))
     short = [prose(seed, 8) for seed in range(10, 13)]
