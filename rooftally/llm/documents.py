@@ -37,6 +37,21 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(keys, has_key(docs, keys), "left_anti")
 
 
+def once_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents, with one row left of each :data:`KEY` that ``keys`` repeats. Only those rows are regrouped.
+
+    Where they differ in other columns, the row that sorts first as JSON stays.
+    """
+    repeated = store_table(keys.groupBy(*KEY).count().where("count > 1").select(*KEY))
+    if not repeated.rows:
+        return docs
+    listed, row = broadcast_if_small(repeated), F.struct("*")
+    single, copies = (docs.join(listed, has_key(docs, listed), how) for how in ("left_anti", "left_semi"))
+    packed = copies.select("doc_id", F.xxhash64("text").alias("text_hash"), row.alias("row"))
+    first = packed.groupBy(*KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.union(first.select("row.*"))
+
+
 def large_row_writer(df: DataFrame) -> DataFrameWriter:
     """A Parquet writer for rows of megabytes: row groups stay small enough to be read and split cheaply."""
     options = {

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rooftally.llm.arrays import from_lists, to_lists
-from rooftally.llm.documents import KEY, KEY_SCHEMA, keyed_texts, without
+from rooftally.llm.documents import KEY, KEY_SCHEMA, keyed_texts, once_each, without
 from rooftally.llm.sketching import Banding, overlaps, shingle_sets
 from rooftally.llm.words import text_slices
 from rooftally.plans.checkpoints import Stored, checkpoint, store, store_table
@@ -83,8 +83,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity_percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
-    return without(docs, near_duplicate_groups(docs, shingle_words, similarity_percent).where("NOT kept"))
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns.
+
+    A kept document that was delivered several times, with the same id and text, stays once. Rows without words or
+    without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, similarity_percent)
+    representatives = groups.where("kept AND n_shingles > 0 AND doc_id IS NOT NULL")
+    return once_each(without(docs, groups.where("NOT kept")), representatives)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:

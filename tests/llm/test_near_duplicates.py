@@ -105,9 +105,16 @@ def test_odd_rows_and_the_threshold(spark):
     docs = with_clashing_columns(documents(spark, [row[:2] for row in rows]))
     assert_rows(near_duplicate_groups(docs).drop("text_hash"), [(row[0], *row[2:]) for row in rows])
     kept = drop_near_duplicates(docs)
-    assert_rows(kept.select("doc_id", "text"), [row[:2] for row in rows if row[-1]])
+    assert_rows(kept.select("doc_id", "text"), list({row[:2] for row in rows if row[-1]}))
     assert clashing_values(kept) == {"theirs"}
 
 
+def test_a_document_delivered_many_times_stays_once(spark):
+    wordless = [(2, None, "a"), (2, None, "a")]
+    rows = [*((1, "same text", source) for source in "cab" * 50), *wordless]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert_rows(drop_near_duplicates(docs), [(1, "same text", "a"), *wordless])
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
