@@ -35,7 +35,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and every row without words or id."""
+    """Keep one row, with the smallest id, of each group of near copies, and every row without words or id."""
     return drop_near_duplicates(docs)
 
 
