@@ -1,4 +1,4 @@
-"""The Spark session and the two limits that the library reads from it."""
+"""The Spark session and the limits that the library reads from it."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.rooftally.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.rooftally.maxBroadcastBytes"
+MAX_WHOLE_FILE_BYTES = "spark.rooftally.maxWholeFileBytes"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,3 +31,8 @@ def max_group_rows(spark: SparkSession) -> int:
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured table that is broadcast; larger ones are joined through a shuffle."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def max_whole_file_bytes(spark: SparkSession) -> int:
+    """Largest file that is read into a single cell; a larger one fails the job before it can exhaust an executor."""
+    return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(256 * 1024 * 1024)))

@@ -10,6 +10,7 @@ from rooftally.functions.geo import DEGREES, WEB_MERCATOR
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.shapes import with_columns_once
 from rooftally.sources.datasets import is_parquet
+from rooftally.sources.whole_files import read_whole_files
 
 # Coordinates nest differently for each geometry type, so they stay text until the type is known.
 _COLLECTION_SCHEMA = """
@@ -51,7 +52,7 @@ def read_boundary_documents(spark: SparkSession, path: str) -> DataFrame:
     """GeoJSON files, loose or packed into a Parquet table, as ``(file_name, content)``."""
     if is_parquet(spark, path):
         return spark.read.parquet(path)
-    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_name", "value AS content")
+    return read_whole_files(spark, path).select("file_name", "content")
 
 
 def parse_collections(documents: DataFrame) -> DataFrame:

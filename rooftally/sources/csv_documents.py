@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rooftally.plans.shapes import with_columns_once
 from rooftally.sources.csv_files import KNOWN_HEADERS, blank_missing_marks, column_names, remember_headers
 from rooftally.sources.datasets import is_parquet
+from rooftally.sources.whole_files import read_whole_files
 
 # Where a parsed record came from.
 ORIGIN = ("file_id", "file_path", "record_number")
@@ -27,10 +28,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of a folder, loose or packed into a Parquet table, one row per file."""
     if is_parquet(spark, folder):
         return spark.read.parquet(folder)
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_path", "value AS content"
-    )
+    files = read_whole_files(spark, folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return files.selectExpr("xxhash64(file_path) AS file_id", "file_path", "content")
 
 
 def header_drift(documents: DataFrame) -> DataFrame:
