@@ -21,14 +21,17 @@ from rooftally.llm.arrays import bounds_of, portions, to_lists
 from rooftally.llm.bpe_trie import Merges, TrieEncoder, token_bytes
 from rooftally.llm.documents import texts_of
 from rooftally.llm.tokenizing import Encoder, WordWiseEncoder, flat_ids, is_word_wise
-from rooftally.llm.word_memo import Lists, per_worker
-from rooftally.llm.words import text_slices
+from rooftally.llm.word_memo import Lists, WordMemo, per_worker
+from rooftally.llm.words import lean_slices
 
 _IDS = "doc_id long, token_ids array<int>"
 _BYTES_PER_TRIE = 1 << 12
 
 # Text encoded at once. The arrays per word and per token take some sixty times as much memory.
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 18
+
+# With 16-bit ids, a worker's cache of encoded words takes 40 MB.
+_MEMO_SLOT_BITS = 20
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -114,14 +117,18 @@ def _trie_encoder(tables: dict) -> Encoder:
         ids = encode_distinct({part for parts in split_texts for part in parts if isinstance(part, bytes)})
         return flat_ids([number for part in parts for number in ids.get(part, [part])] for parts in split_texts)
 
-    return WordWiseEncoder(encode_pieces, encode_texts, special) if tables["word_wise"] else encode_texts
+    if not tables["word_wise"]:
+        return encode_texts
+    memo = WordMemo(np.uint16 if len(tables["spellings"]) <= 1 << 16 else np.int32, _MEMO_SLOT_BITS)
+    return WordWiseEncoder(encode_pieces, encode_texts, special, memo)
 
 
 def _encode(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode_texts = per_worker(tables, _trie_encoder)
-    for batch in text_slices(batches, _BYTES_AT_ONCE):
+    for batch in lean_slices(batches, _BYTES_AT_ONCE):
         lengths, ids = encode_texts(batch["text"])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": to_lists(bounds_of(lengths), ids)})
+        token_ids = to_lists(bounds_of(lengths), ids.astype(np.int32))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
 
 
 def _decode(broadcast: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

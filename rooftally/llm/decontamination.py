@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rooftally.llm.arrays import one_list
 from rooftally.llm.documents import KEY, KEY_SCHEMA, keyed_texts, large_row_writer, text_or_empty, without
 from rooftally.llm.postings import Phrases, Segment
-from rooftally.llm.words import text_slices
+from rooftally.llm.words import lean_slices
 from rooftally.plans.checkpoints import scratch_folder, store, store_table
 from rooftally.plans.joins import lookup
 from rooftally.plans.running import totals_before
@@ -112,7 +112,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in lean_slices(batches):
         segment = Segment.of(batch["text"])
         lists = {
             **{name: batch[name] for name in KEY},

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 from rooftally.llm.arrays import from_lists, to_lists
 from rooftally.llm.documents import KEY, KEY_SCHEMA, keyed_texts, once_each, without
 from rooftally.llm.sketching import Banding, overlaps, shingle_sets
-from rooftally.llm.words import text_slices
+from rooftally.llm.words import lean_slices
 from rooftally.plans.checkpoints import Stored, checkpoint, store, store_table
 from rooftally.plans.components import connected_components
 from rooftally.plans.joins import broadcast_if_small, lookup, salted_lookup
@@ -36,6 +36,9 @@ TILE_SHINGLES = 250_000
 # A set weighs at least this much in a tile, which bounds a tile's rows as well as its shingles.
 _LEAST_WEIGHT = 500
 
+# Text that is shingled and sketched at once.
+_BYTES_AT_ONCE = 1 << 20
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -203,7 +206,7 @@ def _loners(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _sketch(width: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in lean_slices(batches, _BYTES_AT_ONCE):
         bounds, shingles = shingle_sets(batch["text"], width)
         columns = {
             "n_shingles": np.diff(bounds),
@@ -214,7 +217,7 @@ def _sketch(width: int, banding: Banding, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in lean_slices(batches, _BYTES_AT_ONCE):
         bounds, shingles = shingle_sets(batch["text"], width)
         yield pa.record_batch({"node": batch["node"], "shingles": to_lists(bounds, shingles.view(np.int64))})
 

@@ -61,9 +61,11 @@ class WordWiseEncoder:
     words, and those that hold one of the ``added_tokens``, go to ``encode_texts``.
     """
 
-    def __init__(self, encode_pieces: Encoder, encode_texts: Encoder, added_tokens: Iterable[str]) -> None:
+    def __init__(
+        self, encode_pieces: Encoder, encode_texts: Encoder, added_tokens: Iterable[str], memo: WordMemo | None = None
+    ) -> None:
         self._encode_pieces, self._encode_texts, self._added_tokens = encode_pieces, encode_texts, list(added_tokens)
-        self._memo = WordMemo(np.int32)
+        self._memo = memo or WordMemo(np.int32)
 
     def __call__(self, texts: pa.Array) -> Lists:
         return self._by_word(texts, self._encode_words)

@@ -38,6 +38,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[rows]
 
 
+def lean_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Like :func:`text_slices`, but freed memory goes back to the system after every incoming batch.
+
+    Spark reuses a Python worker from stage to stage. Arrow and NumPy each keep what they free, in separate pools, so
+    without this the peaks of successive operators add up.
+    """
+    for batch in batches:
+        yield from text_slices([batch], limit)
+        del batch
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts: word i is ``data[starts[i]:ends[i]]``, and ``bounds`` gives each text's words.
