@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from rooftally.llm.arrays import bounds_of, portions, to_lists
+from rooftally.llm.batches import map_batches, text_slices
 from rooftally.llm.bpe_trie import Merges, TrieEncoder, token_bytes
 from rooftally.llm.documents import texts_of
 from rooftally.llm.tokenizing import Encoder, WordWiseEncoder, flat_ids, is_word_wise
 from rooftally.llm.word_memo import Lists, WordMemo, per_worker
-from rooftally.llm.words import lean_slices
 
 _IDS = "doc_id long, token_ids array<int>"
+_DECODED = f"{_IDS}, decoded string"
 _BYTES_PER_TRIE = 1 << 12
 
 # Text encoded at once. The arrays per word and per token take some sixty times as much memory.
@@ -40,7 +41,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens that stand in a text get their ids. A null text is empty and has no ids. Every row is encoded on
     its own, whatever its id, and other columns are ignored.
     """
-    return texts_of(docs).mapInArrow(partial(_encode, _load(docs.sparkSession, tokenizer_path)), _IDS)
+    return map_batches(texts_of(docs), partial(_encode, _load(docs.sparkSession, tokenizer_path)), _IDS)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -50,15 +51,13 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokens as its vocabulary spells them, joined by spaces.
     """
     ids = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(token_ids AS array<int>) AS token_ids")
-    return ids.mapInArrow(partial(_decode, _load(encoded.sparkSession, tokenizer_path)), f"{_IDS}, decoded string")
+    return map_batches(ids, partial(_decode, _load(encoded.sparkSession, tokenizer_path)), _DECODED)
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one pass through Python."""
     tables = _load(docs.sparkSession, tokenizer_path)
-    return texts_of(docs).mapInArrow(
-        lambda batches: _decode(tables, _encode(tables, batches)), f"{_IDS}, decoded string"
-    )
+    return map_batches(texts_of(docs), lambda batches: _decode(tables, _encode(tables, batches)), _DECODED)
 
 
 def _load(spark: SparkSession, tokenizer_path: str) -> Broadcast:
@@ -125,7 +124,7 @@ def _trie_encoder(tables: dict) -> Encoder:
 
 def _encode(tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encode_texts = per_worker(tables, _trie_encoder)
-    for batch in lean_slices(batches, _BYTES_AT_ONCE):
+    for batch in text_slices(batches, _BYTES_AT_ONCE):
         lengths, ids = encode_texts(batch["text"])
         token_ids = to_lists(bounds_of(lengths), ids.astype(np.int32))
         yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})

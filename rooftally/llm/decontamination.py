@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import one_list
+from rooftally.llm.batches import map_batches, text_slices
 from rooftally.llm.documents import KEY, KEY_SCHEMA, keyed_texts, large_row_writer, text_or_empty, without
 from rooftally.llm.postings import Phrases, Segment
-from rooftally.llm.words import lean_slices
 from rooftally.plans.checkpoints import scratch_folder, store, store_table
 from rooftally.plans.joins import lookup
 from rooftally.plans.running import totals_before
@@ -36,7 +36,7 @@ _MATCHES = f"{KEY_SCHEMA}, item_id string, start long, end long"
 def write_index(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Index every word of every document and return the index as stored at a new path, by default a scratch one."""
     path = path or scratch_folder(docs.sparkSession, "postings")
-    large_row_writer(keyed_texts(docs).mapInArrow(_invert, _INDEX)).parquet(path)
+    large_row_writer(map_batches(keyed_texts(docs), _invert, _INDEX)).parquet(path)
     return read_index(docs.sparkSession, path)
 
 
@@ -60,7 +60,7 @@ def find_matches(
         raise ValueError("the window must be positive and the slop not negative")
     context = index.sparkSession.sparkContext
     return union_by_name(
-        index.mapInArrow(partial(_search, context.broadcast(block), window, slop), _MATCHES)
+        map_batches(index, partial(_search, context.broadcast(block), window, slop), _MATCHES)
         for block in _blocks(benchmark, block_bytes)
     )
 
@@ -112,7 +112,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in lean_slices(batches):
+    for batch in text_slices(batches):
         segment = Segment.of(batch["text"])
         lists = {
             **{name: batch[name] for name in KEY},

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rooftally.llm.batches import map_batches
 from rooftally.llm.documents import KEY, KEY_SCHEMA, has_key, keyed_texts
 from rooftally.llm.patience import common_blocks, moved_blocks
 from rooftally.plans.checkpoints import checkpoint, store_table
@@ -47,7 +48,7 @@ def repeated_lines(
 
     earlier = outlines.selectExpr("doc_id AS first_id", "text_hash AS first_hash", "hashes AS first_hashes")
     pairs = salted_lookup(_partners(outlines, rare_occurrences), earlier, ["first_id", "first_hash"], "inner")
-    aligned = pairs.join(outlines.hint("merge"), KEY).mapInArrow(_align, f"{KEY_SCHEMA}, first_id long, line int")
+    aligned = map_batches(pairs.join(outlines.hint("merge"), KEY), _align, f"{KEY_SCHEMA}, first_id long, line int")
     return aligned.groupBy(*KEY).agg(
         F.sort_array(F.collect_set("line")).alias("removed"),
         F.sort_array(F.collect_set("first_id")).alias("copied_from"),

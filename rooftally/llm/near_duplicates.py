@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from rooftally.llm.arrays import from_lists, to_lists
+from rooftally.llm.batches import map_batches, text_slices
 from rooftally.llm.documents import KEY, KEY_SCHEMA, keyed_texts, once_each, without
 from rooftally.llm.sketching import Banding, overlaps, shingle_sets
-from rooftally.llm.words import lean_slices
 from rooftally.plans.checkpoints import Stored, checkpoint, store, store_table
 from rooftally.plans.components import connected_components
 from rooftally.plans.joins import broadcast_if_small, lookup, salted_lookup
@@ -62,7 +62,7 @@ def near_duplicate_groups(
     texts = keyed_texts(docs)
     banding = Banding.for_similarity(similarity_percent / 100, miss_chance)
     schema = f"{KEY_SCHEMA}, n_shingles long, fingerprint binary, buckets array<long>"
-    sketches = store_table(texts.mapInArrow(partial(_sketch, shingle_words, banding), schema)).frame
+    sketches = store_table(map_batches(texts, partial(_sketch, shingle_words, banding), schema)).frame
     comparable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
     nodes = _distinct_sets(sketches.where(comparable))
 
@@ -116,7 +116,7 @@ def _full_sets(texts: DataFrame, members: Stored, shingle_words: int) -> DataFra
     """The ``shingles`` of each ``node`` that shares a bucket. Only those texts are split a second time."""
     wanted = store(members.fitted(members.frame.select("node", *KEY).distinct()))
     once = texts.join(broadcast_if_small(wanted), KEY).select("node", "text").dropDuplicates(["node"])
-    return store_table(once.mapInArrow(partial(_shingle, shingle_words), "node long, shingles array<long>")).frame
+    return store_table(map_batches(once, partial(_shingle, shingle_words), "node long, shingles array<long>")).frame
 
 
 def _pivot_links(members: Stored, sets: DataFrame, percent: int) -> DataFrame:
@@ -206,7 +206,7 @@ def _loners(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _sketch(width: int, banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in lean_slices(batches, _BYTES_AT_ONCE):
+    for batch in text_slices(batches, _BYTES_AT_ONCE):
         bounds, shingles = shingle_sets(batch["text"], width)
         columns = {
             "n_shingles": np.diff(bounds),
@@ -217,7 +217,7 @@ def _sketch(width: int, banding: Banding, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _shingle(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in lean_slices(batches, _BYTES_AT_ONCE):
+    for batch in text_slices(batches, _BYTES_AT_ONCE):
         bounds, shingles = shingle_sets(batch["text"], width)
         yield pa.record_batch({"node": batch["node"], "shingles": to_lists(bounds, shingles.view(np.int64))})
 

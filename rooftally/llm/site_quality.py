@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import from_lists, owners, run_starts, to_lists
+from rooftally.llm.batches import map_batches, text_slices
 from rooftally.llm.documents import text_or_empty
 from rooftally.llm.fitting import fit_logistic, labelled_sample
-from rooftally.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, byte_map, split_words, text_slices
+from rooftally.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, byte_map, split_words
 from rooftally.plans.checkpoints import store, store_table
 from rooftally.plans.joins import lookup
 
@@ -63,10 +64,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_00
     label = F.col("label").cast("int")
     good, bad = labels.agg(F.count_if(label == 1), F.count_if(label == 0)).first()
     base_rate = (good + 1) / (good + bad + 2)
-    described = labelled_sample(docs, labels, rows_per_class).mapInArrow(
-        _describe, "draw long, label int, features array<double>"
-    )
-    rows = described.toArrow().sort_by("draw")
+    sample = labelled_sample(docs, labels, rows_per_class)
+    rows = map_batches(sample, _describe, "draw long, label int, features array<double>").toArrow().sort_by("draw")
     is_good = rows["label"].to_numpy() == 1
     if is_good.all() or not is_good.any():
         return QualityModel(base_rate)
@@ -86,7 +85,7 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
         F.col("doc_id").cast("long"), host.cast("string"), path.cast("string"), text_or_empty(F.col("text"))
     )
     schema = "doc_id long, host string, path string, evidence double"
-    weighed = rows.toDF("doc_id", "host", "path", "text").mapInArrow(partial(_weigh, model), schema)
+    weighed = map_batches(rows.toDF("doc_id", "host", "path", "text"), partial(_weigh, model), schema)
     return combine_with_sites(weighed, model.base_rate)
 
 

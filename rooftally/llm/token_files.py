@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rooftally.llm.arrays import bounds_of, one_list
+from rooftally.llm.batches import map_batches, text_slices
 from rooftally.llm.documents import large_row_writer, texts_of
 from rooftally.llm.range_coder import CorruptBlockError, compress, decompress
 from rooftally.llm.tokenizing import Encoder, WordWiseEncoder, flat_ids, is_word_wise
 from rooftally.llm.word_memo import Lists, per_worker
-from rooftally.llm.words import text_slices
 from rooftally.plans.joins import lookup
 
 _BLOCKS = "offset long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     tokenizer = docs.sparkSession.sparkContext.broadcast({"file": Path(tokenizer_path).read_text(encoding="utf-8")})
     code = partial(_code, tokenizer, end_id)
     order = ["doc_id", F.xxhash64("text")]
-    blocks = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(code, _BLOCKS)
+    blocks = map_batches(texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order), code, _BLOCKS)
     large_row_writer(blocks.withColumn("part", F.spark_partition_id())).parquet(path, compression="none")
 
 
@@ -54,7 +54,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     origins = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("origin"))
     placed = lookup(blocks, origins, ["part"]).selectExpr("origin + offset AS start", "doc_ids", "lengths", "block")
-    return placed.mapInArrow(_decode, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(placed, _decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _library_encoder(content: str) -> Encoder:

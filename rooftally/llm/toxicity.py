@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.llm.arrays import bounds_of, owners, portions, ranges, run_starts
+from rooftally.llm.batches import map_batches, text_slices
 from rooftally.llm.documents import texts_of
 from rooftally.llm.fitting import fit_logistic, fit_svm, labelled_sample, sigmoid
 from rooftally.llm.string_kernel import Landmarks, SubsequenceKernel
 from rooftally.llm.word_memo import Lists, WordMemo, per_worker
-from rooftally.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, byte_map, split_words, text_slices
+from rooftally.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, byte_map, split_words
 
 _LETTERS = byte_map(NOT_ALPHANUMERIC, lower=True)
 _IS_WHITE = np.isin(np.arange(256), list(WHITE_SPACE))
@@ -118,7 +119,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or wordless text scores 0. Every row is scored on its own, whatever its id, and other columns are ignored.
     """
     worker_state = docs.sparkSession.sparkContext.broadcast({})
-    scored = texts_of(docs).mapInArrow(partial(_score, model, worker_state), "doc_id long, score double")
+    scored = map_batches(texts_of(docs), partial(_score, model, worker_state), "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
