@@ -13,6 +13,7 @@ from typing import NamedTuple
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _HIDDEN = [code for code in range(256) if code not in _VISIBLE]
 _TO_LATIN_1 = {256 + number: code for number, code in enumerate(_HIDDEN)}
+_FROM_LATIN_1 = [256 + _HIDDEN.index(code) if code in _HIDDEN else code for code in range(256)]
 
 _WORD_END = 256
 _NO_TOKEN = -1
@@ -24,6 +25,11 @@ def token_bytes(token: str) -> bytes:
     return token.translate(_TO_LATIN_1).encode("latin-1")
 
 
+def token_spelling(data: bytes) -> str:
+    """How a byte-level vocabulary writes these bytes."""
+    return data.decode("latin-1").translate(_FROM_LATIN_1)
+
+
 class Merges(NamedTuple):
     """A BPE model as plain tables. Tokens are spelt one character per byte, plus 256 for a word's last byte."""
 

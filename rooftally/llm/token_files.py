@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from rooftally.llm.arrays import bounds_of, one_list
 from rooftally.llm.batches import map_batches, text_slices
+from rooftally.llm.bpe_trie import token_spelling
 from rooftally.llm.documents import large_row_writer, texts_of
 from rooftally.llm.range_coder import CorruptBlockError, compress, decompress
 from rooftally.llm.tokenizing import Encoder, WordWiseEncoder, flat_ids, is_word_wise
@@ -27,7 +28,6 @@ from rooftally.llm.word_memo import Lists, per_worker
 from rooftally.plans.joins import lookup
 
 _BLOCKS = "offset long, n_tokens long, doc_ids array<long>, lengths array<long>, block binary"
-_PIECES_PER_STRING = 200
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -72,19 +72,12 @@ def _library_encoder(content: str) -> Encoder:
 
     if not is_word_wise(settings):
         return encode_texts
-    suffix = settings["model"].get("end_of_word_suffix")
-    word_ends = np.array(
-        [number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
-    )
+    merge = tokenizer.model.tokenize
 
     def encode_pieces(pieces: pa.Array) -> Lists:
-        """Many pieces to a string, told apart afterwards by their word-end tokens."""
-        listed = pieces.to_numpy(zero_copy_only=False)
-        _, ids = encode(
-            [" ".join(listed[i : i + _PIECES_PER_STRING]) for i in range(0, len(listed), _PIECES_PER_STRING)]
-        )
-        lengths = np.diff(np.flatnonzero(np.isin(ids, word_ends)), prepend=-1)
-        return (lengths, ids) if len(lengths) == len(pieces) else encode_texts(pieces)
+        """Pieces are already normalised and split, so they go straight to the library's model."""
+        spellings = map(token_spelling, pieces.cast(pa.binary()).to_numpy(zero_copy_only=False))
+        return flat_ids([token.id for token in merge(spelling)] for spelling in spellings)
 
     return WordWiseEncoder(encode_pieces, encode_texts, (token["content"] for token in settings["added_tokens"]))
 

@@ -68,9 +68,7 @@ def test_files_hold_the_ids_of_the_library_in_order_of_id(spark, uncoalesced, tm
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 1]
         expected.append((doc_id, start, len(ids), np.array(ids, "<u4").tobytes()))
         start += len(ids)
-    assert sorted(
-        map(tuple, read_token_files(spark, str(tmp_path / "tokens")).collect()), key=lambda row: row[1]
-    ) == expected
+    assert read_token_files(spark, str(tmp_path / "tokens")).orderBy("start").collect() == expected
 
 
 def test_blocks_of_one_task_follow_each_other_and_a_damaged_one_fails_the_read(spark, tmp_path, tokenizer_path):
