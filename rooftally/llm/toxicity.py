@@ -236,7 +236,8 @@ class _Sample:
         for some in portions(lengths, _WORDS_AT_ONCE):
             words = self.vocabulary.take(self.words[ranges(bounds[chosen[some]], lengths[some])])
             if misspelt:
-                cuts = ((word, 1 + number % len(word)) for number, word in enumerate(words.to_pylist()))
+                # The middle of a word is the hardest place: a character there breaks the most subsequences.
+                cuts = ((word, (len(word) + number % 2) // 2) for number, word in enumerate(words.to_pylist()))
                 words = pa.array([f"{word[:cut]}*{word[cut:]}" for word, cut in cuts])
             distinct = words.dictionary_encode()
             by_word = landmarks.matrix(distinct.dictionary)[distinct.indices.to_numpy()]
