@@ -25,10 +25,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
     chosen = union_by_name(
         drawn.where(F.col("label") == label).orderBy("draw").limit(rows_per_class) for label in (0, 1)
     )
-    sample = texts_of(docs).join(
-        F.broadcast(chosen), "doc_id"
-    ).groupBy("draw", "label").agg(F.max("text").alias("text"))
-    return store_table(sample).frame
+    texts = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    return store_table(texts.groupBy("draw", "label").agg(F.max("text").alias("text"))).frame
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

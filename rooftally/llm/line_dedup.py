@@ -80,9 +80,8 @@ def drop_repeated_blocks(
 
 
 def _partners(outlines: DataFrame, rare_occurrences: int) -> DataFrame:
-    held = outlines.select(
-        *KEY, "needed", F.inline(F.arrays_zip("hashes", "chars")).alias("line", "size")
-    ).where("size > 0")
+    each_line = F.inline(F.arrays_zip("hashes", "chars")).alias("line", "size")
+    held = outlines.select(*KEY, "needed", each_line).where("size > 0")
     holders = held.groupBy("line").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("occurrences"))
     shared = holders.where("occurrences > 1").selectExpr(
         "line", "occurrences", "first.doc_id AS first_id", "first.text_hash AS first_hash"

@@ -78,10 +78,8 @@ class Segment:
             end, in_order = _follow(postings, terms[some], phrase, start, slop)
             document = np.searchsorted(documents, start, "right") - 1
             found = in_order & (end <= documents[document + 1])
-            origin = documents[document[found]]
-            yield document[found], phrases.items[
-                possible[some][phrase[found]]
-            ], start[found] - origin, end[found] - origin
+            item, origin = phrases.items[possible[some][phrase[found]]], documents[document[found]]
+            yield document[found], item, start[found] - origin, end[found] - origin
 
 
 def _next_position(postings: np.ndarray, term: np.ndarray, earliest: np.ndarray) -> np.ndarray:

@@ -63,9 +63,8 @@ def quality_report(
     docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """``doc_id`` and the fields of :func:`assess`, for every row on its own, whatever its id or other columns."""
-    return docs.select(
-        "doc_id", assess(F.col("text"), rules, stop_words).alias("quality")
-    ).select("doc_id", "quality.*")
+    quality = assess(F.col("text"), rules, stop_words).alias("quality")
+    return docs.select("doc_id", quality).select("doc_id", "quality.*")
 
 
 def drop_low_quality(

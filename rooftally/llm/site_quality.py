@@ -154,9 +154,8 @@ class _Moments:
     def priors(self, base_rate: float) -> tuple[float, float, float]:
         """The corpus mean, and for how many documents the prior of a host and of a path counts."""
         mean = (self.total + base_rate) / (self.rows + 1)
-        noise = _ratio(
-            self.squares - self.by_path, self.rows - self.paths
-        ) if self.rows > self.paths else mean * (1 - mean)
+        freedom = self.rows - self.paths
+        noise = _ratio(self.squares - self.by_path, freedom) if freedom > 0 else mean * (1 - mean)
         among_paths = _ratio(
             self.by_path - self.by_host - (self.paths - self.hosts) * noise, self.rows - self.path_pairs_by_host
         )
