@@ -63,9 +63,8 @@ def delivery_drift(feeds: Mapping[str, DataFrame], coefficient: float = KS_COEFF
 
     def cells(feed: str, records: DataFrame) -> DataFrame:
         fields = [field for field in PROFILED_FIELDS if field in records.columns]
-        return typed(records, "file_month", *fields).unpivot(
-            "file_month", fields, "field", "value"
-        ).withColumn("feed", F.lit(feed))
+        cells = typed(records, "file_month", *fields).unpivot("file_month", fields, "field", "value")
+        return cells.withColumn("feed", F.lit(feed))
 
     test = ["feed", "file_month", "field"]
     values = checkpoint(union_by_name(cells(*feed) for feed in feeds.items()).groupBy(*test, "value").count())

@@ -44,9 +44,8 @@ class Runs:
         """The files that each run used, and how many of their rows had landed."""
         spans = seen.groupBy("source_file", "since", "until").count()
         by_run = spans.withColumn("run", F.expr("explode(sequence(since, until - 1))"))
-        return by_run.groupBy(
-            month_label(F.col("run")).alias("run_month"), "source_file"
-        ).agg(F.sum("count").alias("rows"))
+        run_month = month_label(F.col("run")).alias("run_month")
+        return by_run.groupBy(run_month, "source_file").agg(F.sum("count").alias("rows"))
 
     def county_figures(self, seen: DataFrame) -> DataFrame:
         """Each run's sale count and median price per county and closing month, beside those of the run before.
