@@ -1,10 +1,12 @@
 """Deleting blocks of lines that an earlier document already has, by aligning the two documents.
 
-Each line points to the first document that holds it, so a document has at most as many partners as lines, however
-many others share them. Only line hashes are shuffled; the texts are edited where they lie.
+Each shortest run of lines that makes a block points to the first document that holds it, so a document's partners are
+linear in its lines, however many others share them. Only hashes are shuffled; the texts are edited where they lie.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rooftally.llm.batches import map_batches
 from rooftally.llm.documents import KEY, KEY_SCHEMA, has_key, keyed_texts
+from rooftally.llm.line_runs import RUN_SCHEMA, hash_runs
 from rooftally.llm.patience import common_blocks, moved_blocks
 from rooftally.plans.checkpoints import checkpoint, store_table
 from rooftally.plans.joins import broadcast_if_small, lookup, salted_lookup
@@ -47,7 +50,8 @@ def repeated_lines(
     outlines = store_table(hashed.dropDuplicates(KEY).withColumn("needed", needed)).frame
 
     earlier = outlines.selectExpr("doc_id AS first_id", "text_hash AS first_hash", "hashes AS first_hashes")
-    pairs = salted_lookup(_partners(outlines, rare_occurrences), earlier, ["first_id", "first_hash"], "inner")
+    partners = _partners(outlines, min_block_chars).union(_line_partners(outlines, rare_occurrences).drop("telling"))
+    pairs = salted_lookup(partners.distinct(), earlier, ["first_id", "first_hash"], "inner")
     aligned = map_batches(pairs.join(outlines.hint("merge"), KEY), _align, f"{KEY_SCHEMA}, first_id long, line int")
     return aligned.groupBy(*KEY).agg(
         F.sort_array(F.collect_set("line")).alias("removed"),
@@ -79,7 +83,18 @@ def drop_repeated_blocks(
     return edited.where(F.col(edit).isNull() | F.col("text").rlike(r"\S")).drop(edit)
 
 
-def _partners(outlines: DataFrame, rare_occurrences: int) -> DataFrame:
+def _partners(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    held = map_batches(outlines, partial(hash_runs, min_block_chars), RUN_SCHEMA)
+    last_id = F.max(F.when(F.col("is_block"), F.col("doc_id")))
+    holders = held.groupBy("run").agg(F.min(F.struct(*KEY)).alias("first"), last_id.alias("last_id"))
+    shared = holders.where("first.doc_id < last_id").selectExpr(
+        "run", "first.doc_id AS first_id", "first.text_hash AS first_hash"
+    )
+    later = lookup(held.where("is_block"), shared, ["run"], "inner").where("first_id < doc_id")
+    return checkpoint(later.select(*KEY, "first_id", "first_hash").distinct())
+
+
+def _line_partners(outlines: DataFrame, rare_occurrences: int) -> DataFrame:
     each_line = F.inline(F.arrays_zip("hashes", "chars")).alias("line", "size")
     held = outlines.select(*KEY, "needed", each_line).where("size > 0")
     holders = held.groupBy("line").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("occurrences"))
@@ -97,10 +112,12 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, cells in enumerate(zip(*batch.select(["first_hashes", "hashes", "chars", "needed"]).columns)):
             earlier, later, chars, needed = (cell.as_py() for cell in cells)
             in_order = common_blocks(earlier, later)
-            for block in in_order + moved_blocks(earlier, later, in_order):
-                if sum(chars[block.start : block.stop]) >= needed:
-                    rows += [row] * len(block)
-                    lines += block
+            reach, done = [0, *accumulate(chars)], 0
+            for block in sorted(in_order + moved_blocks(earlier, later, in_order), key=lambda block: block.start):
+                if block.stop > done and reach[block.stop] - reach[block.start] >= needed:
+                    fresh, done = range(max(block.start, done), block.stop), block.stop
+                    rows += [row] * len(fresh)
+                    lines += fresh
         pairs = batch.select([*KEY, "first_id"]).take(pa.array(rows, pa.int32()))
         yield pairs.append_column("line", pa.array(lines, pa.int32()))
 

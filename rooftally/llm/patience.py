@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 Match = tuple[int, int]
@@ -21,22 +21,11 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
 def moved_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable], aligned: Sequence[range]) -> list[range]:
     """The common runs that the ``aligned`` blocks miss because ``later`` holds them out of order or more than once.
 
-    Each shared item left over is grown in both directions from its place in ``earlier``, in linear time overall.
+    These are all runs of ``later`` that ``earlier`` holds and that cannot be extended. They may overlap.
     """
-    places = {item: position for position, item in enumerate(earlier)}
-    covered = {position for block in aligned for position in block}
-    blocks, done = [], 0
-    for position, item in enumerate(later):
-        if position < done or position in covered or item not in places:
-            continue
-        start, stop, shift = position, position + 1, places[item] - position
-        while start > max(done, -shift) and later[start - 1] == earlier[start - 1 + shift]:
-            start -= 1
-        while stop < min(len(later), len(earlier) - shift) and later[stop] == earlier[stop + shift]:
-            stop += 1
-        blocks.append(range(start, stop))
-        done = stop
-    return blocks
+    known, lengths = set(aligned), pairwise([*_match_lengths(earlier, later), 0])
+    runs = (range(stop - length, stop) for stop, (length, following) in enumerate(lengths, 1) if following <= length)
+    return [run for run in runs if run and run not in known]
 
 
 def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
@@ -83,3 +72,42 @@ def _longest_chain(anchors: list[Match]) -> list[Match]:
         anchor, card = card
         chain.append(anchor)
     return chain[::-1]
+
+
+def _match_lengths(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> Iterator[int]:
+    """For each item of ``later``, the length of the longest run up to it that ``earlier`` holds, in linear time."""
+    moves, links, longest = _suffix_automaton(earlier)
+    state = length = 0
+    for item in later:
+        while state and item not in moves[state]:
+            state = links[state]
+            length = longest[state]
+        if item in moves[state]:
+            state, length = moves[state][item], length + 1
+        yield length
+
+
+def _suffix_automaton(items: Sequence[Hashable]) -> tuple[list[dict[Hashable, int]], list[int], list[int]]:
+    """For each state: its transitions, its suffix link and its longest run (Blumer and others, TCS 1985)."""
+    moves, links, longest, last = [{}], [-1], [0], 0
+    for item in items:
+        state, last = last, len(moves)
+        moves.append({})
+        links.append(0)
+        longest.append(longest[state] + 1)
+        while state >= 0 and item not in moves[state]:
+            moves[state][item] = last
+            state = links[state]
+        if state < 0:
+            continue
+        target = links[last] = moves[state][item]
+        if longest[target] > longest[state] + 1:
+            clone = len(moves)
+            moves.append(dict(moves[target]))
+            links.append(links[target])
+            longest.append(longest[state] + 1)
+            links[target] = links[last] = clone
+            while state >= 0 and moves[state][item] == target:
+                moves[state][item] = clone
+                state = links[state]
+    return moves, links, longest

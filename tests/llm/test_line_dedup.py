@@ -1,7 +1,9 @@
 """Patience diff, and the blocks that it deletes."""
 
-from itertools import pairwise
+import random
+from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -20,6 +22,16 @@ def longest_common_subsequence(a, b):
     return row[-1]
 
 
+def without_earlier_runs(texts, min_block_chars):
+    seen = set()
+    for lines in (tuple(whole.split("\n")) for whole in texts):
+        needed = max(min(min_block_chars, len("".join(lines))), 1)
+        runs = {range(start, stop): lines[start:stop] for start, stop in combinations(range(len(lines) + 1), 2)}
+        gone = {line for span, run in runs.items() if run in seen and len("".join(run)) >= needed for line in span}
+        seen.update(runs.values())
+        yield text(*(line for number, line in enumerate(lines) if number not in gone))
+
+
 def text(*lines):
     return "\n".join(lines)
 
@@ -94,6 +106,27 @@ def test_a_passage_of_common_lines_is_deleted_however_many_documents_hold_it(spa
     assert_rows(result, [(0, text("own 0", *passage), 0), *((number, f"own {number}", 7) for number in range(1, 300))])
 
 
+@pytest.mark.parametrize("size", [60, 20])
+def test_a_block_goes_although_each_of_its_lines_first_appeared_elsewhere(spark, size):
+    a, b = "a" * size, "b" * size
+    rows = [(1, a), (2, b), (3, text("c" * 100, a, b, "end")), (4, text(a, b)), (5, text(a, b))]
+    result = delete_repeated_blocks(documents(spark, rows)).select("doc_id", "text", "copied_from")
+    assert_rows(result, [*((*row, []) for row in rows[:3]), (4, "", [3]), (5, "", [3])])
+
+
+def test_a_run_is_found_although_the_alignment_pairs_its_items_apart():
+    aligned = common_blocks("aXab", "ab")
+    assert aligned == [range(0, 1), range(1, 2)] and moved_blocks("aXab", "ab", aligned) == [range(0, 2)]
+
+
+def test_the_result_is_that_of_listing_all_runs_of_all_documents(spark, either_plan):
+    draw = random.Random(1)
+    lines = [letter * size for letter, size in zip("abcdefghi", (0, 0, 1, 20, 40, 50, 60, 99, 100))]
+    texts = [text(*draw.choices(lines, k=draw.randint(1, 14))) for _ in range(600)]
+    result = delete_repeated_blocks(documents(spark, enumerate(texts))).select("doc_id", "text")
+    assert_rows(result, list(enumerate(without_earlier_runs(texts, 100))))
+
+
 def test_odd_rows(spark):
     block, many = prose(1, 55), [f"line {number}" for number in range(50_000)]
     unchanged = [(1, block), (1, block), (1, text("x", block)), (None, block), (2, None), (3, ""), (4, "\n"), (5, "\n")]
