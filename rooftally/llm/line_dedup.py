@@ -21,21 +21,17 @@ from rooftally.plans.joins import broadcast_if_small, lookup, salted_lookup
 from rooftally.plans.shapes import spare_name
 
 MIN_BLOCK_CHARS = 100
-RARE_OCCURRENCES = 50
 
 _PADDING = " \t\r\v\f"
 
 
-def repeated_lines(
-    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_occurrences: int = RARE_OCCURRENCES
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """For each document that loses lines: its key, the line numbers ``removed`` and the ids they were ``copied_from``.
 
-    A document is aligned with the first holder of each of its rare lines, those that occur at most
-    ``rare_occurrences`` times in the corpus. Commoner lines name their first holder too if together they could make up
-    a block, so a passage is found however often it was copied. An aligned block is removed if it has at least
-    ``min_block_chars`` characters or is the whole document; a short stock line on its own stays. An alignment keeps
-    the order of lines, so the lines that it leaves over are searched for blocks that were moved or pasted twice.
+    A block is a run of consecutive lines that has at least ``min_block_chars`` characters or is the whole document.
+    Every block that an earlier document holds is removed, however common its lines are; a short stock line on its own
+    stays. A document is aligned with the first holders of its shortest blocks. An alignment keeps the order of lines,
+    so the two are also searched for blocks that were moved or pasted twice.
 
     Lines are split at line feeds and compared without surrounding white space. Earlier means a smaller ``doc_id``, so
     the first holder of a line always keeps it. Rows with equal ids are not compared with each other, and rows with a
@@ -50,8 +46,7 @@ def repeated_lines(
     outlines = store_table(hashed.dropDuplicates(KEY).withColumn("needed", needed)).frame
 
     earlier = outlines.selectExpr("doc_id AS first_id", "text_hash AS first_hash", "hashes AS first_hashes")
-    partners = _partners(outlines, min_block_chars).union(_line_partners(outlines, rare_occurrences).drop("telling"))
-    pairs = salted_lookup(partners.distinct(), earlier, ["first_id", "first_hash"], "inner")
+    pairs = salted_lookup(_partners(outlines, min_block_chars), earlier, ["first_id", "first_hash"], "inner")
     aligned = map_batches(pairs.join(outlines.hint("merge"), KEY), _align, f"{KEY_SCHEMA}, first_id long, line int")
     return aligned.groupBy(*KEY).agg(
         F.sort_array(F.collect_set("line")).alias("removed"),
@@ -59,15 +54,13 @@ def repeated_lines(
     )
 
 
-def delete_repeated_blocks(
-    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_occurrences: int = RARE_OCCURRENCES
-) -> DataFrame:
+def delete_repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """Every row, with the :func:`repeated_lines` deleted from ``text``.
 
     Adds, or replaces, ``n_lines_removed`` and ``copied_from``. Other texts, null ones too, stay exactly as they are,
     and a whole copy is left with an empty text.
     """
-    edited, edit = _with_edits(docs, repeated_lines(docs, min_block_chars, rare_occurrences))
+    edited, edit = _with_edits(docs, repeated_lines(docs, min_block_chars))
     report = {
         "n_lines_removed": F.zeroifnull(F.array_size(F.col(edit)["removed"])).cast("long"),
         "copied_from": F.coalesce(F.col(edit)["copied_from"], F.array()),
@@ -75,11 +68,9 @@ def delete_repeated_blocks(
     return edited.withColumns(report).drop(edit)
 
 
-def drop_repeated_blocks(
-    docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_occurrences: int = RARE_OCCURRENCES
-) -> DataFrame:
+def drop_repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """Like :func:`delete_repeated_blocks`, but with no added columns and no rows that lost every word."""
-    edited, edit = _with_edits(docs, repeated_lines(docs, min_block_chars, rare_occurrences))
+    edited, edit = _with_edits(docs, repeated_lines(docs, min_block_chars))
     return edited.where(F.col(edit).isNull() | F.col("text").rlike(r"\S")).drop(edit)
 
 
@@ -94,18 +85,6 @@ def _partners(outlines: DataFrame, min_block_chars: int) -> DataFrame:
     return checkpoint(later.select(*KEY, "first_id", "first_hash").distinct())
 
 
-def _line_partners(outlines: DataFrame, rare_occurrences: int) -> DataFrame:
-    each_line = F.inline(F.arrays_zip("hashes", "chars")).alias("line", "size")
-    held = outlines.select(*KEY, "needed", each_line).where("size > 0")
-    holders = held.groupBy("line").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("occurrences"))
-    shared = holders.where("occurrences > 1").selectExpr(
-        "line", "occurrences", "first.doc_id AS first_id", "first.text_hash AS first_hash"
-    )
-    telling = (F.min("occurrences") <= rare_occurrences) | (F.sum("size") >= F.min("needed"))
-    later = lookup(held, shared, ["line"], "inner").where("first_id < doc_id")
-    return checkpoint(later.groupBy(*KEY, "first_id", "first_hash").agg(telling.alias("telling")).where("telling"))
-
-
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, lines = [], []

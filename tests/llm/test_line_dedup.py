@@ -102,7 +102,7 @@ def test_blocks_go_from_the_later_document_only(spark, either_plan):
 def test_a_passage_of_common_lines_is_deleted_however_many_documents_hold_it(spark):
     passage = [prose(seed, 8) for seed in range(7)]
     docs = documents(spark, [(number, text(f"own {number}", *passage)) for number in range(300)])
-    result = delete_repeated_blocks(docs, rare_occurrences=2).select("doc_id", "text", "n_lines_removed")
+    result = delete_repeated_blocks(docs).select("doc_id", "text", "n_lines_removed")
     assert_rows(result, [(0, text("own 0", *passage), 0), *((number, f"own {number}", 7) for number in range(1, 300))])
 
 
@@ -127,6 +127,25 @@ def test_the_result_is_that_of_listing_all_runs_of_all_documents(spark, either_p
     assert_rows(result, list(enumerate(without_earlier_runs(texts, 100))))
 
 
+def test_the_number_of_copies_does_not_change_what_they_lose(spark):
+    cases = []
+    for copies in (49, 50, 51, 52):
+        first, stock, own = 1000 * copies, f"stock {copies}".ljust(50, "s"), f"own {copies}".ljust(80, "o")
+        cases += [(first, stock, stock), (first + 1, text(stock, own), text(stock, own))]
+        cases += [(first + number, text(stock, own), "") for number in range(2, copies + 1)]
+    result = delete_repeated_blocks(documents(spark, [case[:2] for case in cases]))
+    assert_rows(result.select("doc_id", "text"), [(number, after) for number, _, after in cases])
+
+
+@pytest.mark.parametrize("others", [0, 60])
+def test_the_sources_of_a_block_do_not_depend_on_how_common_other_lines_are(spark, others):
+    block = prose(1, 55)
+    rows = [(1, block), (2, text(block, "two", "stock")), (3, text(block, "three", "stock"))]
+    rows += [(number, text(f"own {number}", "stock")) for number in range(4, 4 + others)]
+    result = delete_repeated_blocks(documents(spark, rows)).where("doc_id = 3")
+    assert_rows(result.select("text", "copied_from"), [(text("three", "stock"), [1])])
+
+
 def test_odd_rows(spark):
     block, many = prose(1, 55), [f"line {number}" for number in range(50_000)]
     unchanged = [(1, block), (1, block), (1, text("x", block)), (None, block), (2, None), (3, ""), (4, "\n"), (5, "\n")]
