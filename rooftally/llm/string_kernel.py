@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import pairwise, takewhile
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -11,51 +12,112 @@ import pyarrow.compute as pc
 
 from rooftally.llm.arrays import bounds_of, owners, portions, ranges, run_starts, scramble
 
-# A subsequence occurrence is one integer: 13 bits for its word, 47 for a hash of its letters, 4 for its gaps.
-_WORD_SHIFT, _GAP_BITS = 51, 4
+# A subsequence occurrence is one integer: 13 bits for its word, 45 for a hash of its letters, 6 for its gaps.
+_WORD_SHIFT, _GAP_BITS = 51, 6
 _LETTERS = (1 << _WORD_SHIFT) - (1 << _GAP_BITS)
 _CHARACTERS_AT_ONCE = 1 << 12
 
+# With more subsequences than this, dynamic programming gives the same values faster than listing them.
+_MOST_LISTED = 1 << 15
+_MOST_DENSE = 1 << 21
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """The ``norms`` of some words, and the ``(owner, key, weight)`` of their subsequences.
+
+    The ``long`` words have too many different subsequences to hold, and are compared one by one instead.
+    """
+
+    owners: np.ndarray
+    keys: np.ndarray
+    weights: np.ndarray
+    norms: np.ndarray
+    long: np.ndarray
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
     """Words are alike if they hold the same subsequences of ``length`` characters, their two ends counting as such.
 
-    Each skipped character weighs an occurrence down by ``decay``, and one that skips more than ``max_gaps`` is left
-    out, which keeps the cost linear in a word's length. The cosine is raised to the power ``degree``.
+    Each skipped character weighs an occurrence down by ``decay``, and every occurrence counts, however many it skips.
+    The cosine is raised to the power ``degree``.
     """
 
     length: int = 3
-    max_gaps: int = 2
     decay: float = 0.8
     degree: int = 3
 
     def __post_init__(self) -> None:
-        if self.length < 2 or not 0 <= self.max_gaps < 1 << _GAP_BITS or not 0 < self.decay <= 1 or self.degree < 1:
-            raise ValueError("need a length from 2, up to 15 gaps, a decay in (0, 1] and a positive degree")
-
-    def embed(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Portions of the words, with their unit vectors as ``(word in the portion, subsequence, weight)``."""
-        sizes = pc.utf8_length(words).to_numpy() + 2
-        for some in portions(sizes, _CHARACTERS_AT_ONCE):
-            framed = "\n" + " \n".join(words[some].to_numpy(zero_copy_only=False)) + " "
-            codes = np.frombuffer(framed.encode("utf-32-le"), "<u4").astype(np.uint64)
-            letters = [scramble(codes + (place + 1 << 32)) & _LETTERS for place in range(self.length)]
-            word = owners(bounds_of(sizes[some])).view(np.uint64) << _WORD_SHIFT
-            found = []
-            for offsets in combinations(range(1, self.length + self.max_gaps), self.length - 1):
-                count = max(len(codes) - offsets[-1], 0)
-                packed = word[:count] | letters[0][:count] | (offsets[-1] + 1 - self.length)
-                for place, offset in enumerate(offsets, 1):
-                    packed ^= letters[place][offset : offset + count]
-                found.append(packed[word[:count] == word[offsets[-1] :]])
-            found = np.sort(np.concatenate(found))
+        if self.length < 2 or not 0 < self.decay <= 1 or self.degree < 1:
+            raise ValueError("need a length from 2, a decay in (0, 1] and a positive degree")
+
+    def embed(self, words: pa.Array) -> Iterator[tuple[slice, Vectors]]:
+        """Portions of the words, with their vectors."""
+        longest = max(size for size in range(1 << _GAP_BITS) if comb(size, self.length) <= _MOST_LISTED)
+        for some in portions(pc.utf8_length(words).to_numpy() + 2, _CHARACTERS_AT_ONCE):
+            codes, bounds = _framed(words[some])
+            word, is_long = owners(bounds), np.diff(bounds) > longest
+            letters = [_letter_keys(codes, place) for place in range(self.length)]
+            following = bounds[word + 1] - np.arange(len(codes)) - 1
+            last = np.flatnonzero(~is_long[word])
+            found = (word.view(np.uint64) << _WORD_SHIFT | letters[0])[last]
+            for letter in letters[1:]:
+                counts = following[last]
+                skipped = ranges(np.zeros_like(last), counts)
+                last = np.repeat(last + 1, counts) + skipped
+                found = (np.repeat(found, counts) ^ letter[last]) + skipped.view(np.uint64)
+            found.sort()
             fresh = run_starts(found >> _GAP_BITS)
             gaps = (found & (1 << _GAP_BITS) - 1).view(np.int64)
-            weights = np.bincount(np.cumsum(fresh) - 1, (self.decay ** np.arange(self.max_gaps + 1))[gaps])
+            weights = np.bincount(np.cumsum(fresh) - 1, (self.decay ** np.arange(longest))[gaps])
             found = found[fresh]
-            owner = (found >> _WORD_SHIFT).view(np.int64)
-            yield some, owner, found & _LETTERS, weights / np.sqrt(np.bincount(owner, weights**2))[owner]
+            parts, long = [((found >> _WORD_SHIFT).view(np.int64), found & _LETTERS, weights)], []
+            squares = np.zeros(len(is_long))
+            for number in np.flatnonzero(is_long):
+                own = codes[bounds[number] : bounds[number + 1]]
+                if len(np.unique(own)) ** self.length <= _MOST_DENSE:
+                    keys, weights = self._dense(own)
+                    parts.append((np.full(len(keys), number), keys, weights))
+                else:
+                    long.append(number)
+                    squares[number] = self.products(own, own, np.array([0, len(own)]))[0]
+            owner, keys, weights = map(np.concatenate, zip(*parts))
+            squares += np.bincount(owner, weights**2, len(squares))
+            yield some, Vectors(owner, keys, weights, np.sqrt(np.where(squares > 0, squares, 1)), np.array(long, int))
+
+    def products(self, ours: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The inner products of one framed word with several, without listing subsequences."""
+        word, widest = owners(bounds), np.diff(bounds).max()
+        steps = takewhile(lambda step: step < widest and self.decay**step > 0, (1 << bit for bit in range(32)))
+        carries = [(step, self.decay**step * (word[step:] == word[:-step])) for step in steps]
+        continues = word[1:] == word[:-1]
+        prefixes, total = np.zeros((self.length - 1, len(codes))), np.zeros(len(codes))
+        for code in ours:
+            equal = codes == code
+            ending = equal.astype(float)
+            for prefix in prefixes:
+                longer = prefix * equal
+                for step, carry in carries:
+                    ending[step:] += carry * ending[:-step]
+                prefix *= self.decay
+                prefix[1:] += ending[:-1] * continues
+                ending = longer
+            total += ending
+        return np.add.reduceat(total, bounds[:-1])
+
+    def _dense(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and weights of a framed word's subsequences, in time linear in its length."""
+        alphabet, letters = np.unique(codes, return_inverse=True)
+        levels = [np.zeros((len(alphabet),) * size) for size in range(self.length, 0, -1)]
+        for letter in letters.tolist():
+            for longer, shorter in pairwise(levels):
+                longer[letter] += shorter
+                shorter *= self.decay
+            levels[-1][letter] += 1
+        held = np.nonzero(levels[0])
+        keys = [_letter_keys(alphabet, place)[letter] for place, letter in enumerate(reversed(held))]
+        return np.bitwise_xor.reduce(keys), levels[0][held]
 
 
 class Landmarks:
@@ -63,8 +125,11 @@ class Landmarks:
 
     def __init__(self, kernel: SubsequenceKernel, words: pa.Array) -> None:
         self.kernel, self.words = kernel, words
-        parts = [(owner + some.start, keys, weights) for some, owner, keys, weights in kernel.embed(words)]
-        owner, keys, weights = map(np.concatenate, zip(*parts))
+        parts = [
+            (part.owners + some.start, part.keys, part.weights, part.norms, part.long + some.start)
+            for some, part in kernel.embed(words)
+        ]
+        owner, keys, weights, self._norms, self._long = map(np.concatenate, zip(*parts))
         order = np.argsort(keys, kind="stable")
         distinct, self._counts = np.unique(keys, return_counts=True)
         self._keys, self._starts = pd.Index(distinct), bounds_of(self._counts)
@@ -72,15 +137,8 @@ class Landmarks:
 
     def similarities(self, words: pa.Array) -> Iterator[np.ndarray]:
         """The kernel between the words and the landmarks, a portion of the rows at a time."""
-        for some, owner, keys, weights in self.kernel.embed(words):
-            number = self._keys.get_indexer(keys)
-            known = np.flatnonzero(number >= 0)
-            number = number[known]
-            counts = self._counts[number]
-            theirs = ranges(self._starts[number], counts)
-            cells = np.repeat(owner[known] * len(self.words), counts) + self._owners[theirs]
-            products = np.repeat(weights[known], counts) * self._weights[theirs]
-            cosines = np.bincount(cells, products, (some.stop - some.start) * len(self.words)).astype(np.float32)
+        for some, vectors in self.kernel.embed(words):
+            cosines = (self._products(words[some], vectors) / np.outer(vectors.norms, self._norms)).astype(np.float32)
             powers = cosines.copy()
             for _ in range(self.kernel.degree - 1):
                 powers *= cosines
@@ -90,16 +148,32 @@ class Landmarks:
         """All :meth:`similarities` at once."""
         return np.concatenate([np.empty((0, len(self.words)), np.float32), *self.similarities(words)])
 
-    def notable(self, words: pa.Array, least: float = 0.005) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ``(word, landmark, similarity)`` of the few cells of the :meth:`matrix` that reach ``least``."""
-        cells, values, done = [], [], 0
-        for rows in self.similarities(words):
-            found = np.flatnonzero(rows >= least)
-            cells.append(done + found)
-            values.append(rows.ravel()[found])
-            done += rows.size
-        return *np.divmod(np.concatenate(cells), len(self.words)), np.concatenate(values)
-
     def weigh(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """Each word's weighted sum of similarities, without holding the matrix."""
         return np.concatenate([np.empty(0), *(rows @ weights for rows in self.similarities(words))])
+
+    def _products(self, words: pa.Array, vectors: Vectors) -> np.ndarray:
+        number = self._keys.get_indexer(vectors.keys)
+        known = np.flatnonzero(number >= 0)
+        number = number[known]
+        counts = self._counts[number]
+        theirs = ranges(self._starts[number], counts)
+        cells = np.repeat(vectors.owners[known] * len(self.words), counts) + self._owners[theirs]
+        terms = np.repeat(vectors.weights[known], counts) * self._weights[theirs]
+        products = np.asarray(np.bincount(cells, terms, len(words) * len(self.words)), float).reshape(len(words), -1)
+        for row in vectors.long:
+            products[row] = self.kernel.products(_framed(words[row : row + 1])[0], *_framed(self.words))
+        for column in self._long:
+            products[:, column] = self.kernel.products(_framed(self.words[column : column + 1])[0], *_framed(words))
+        return products
+
+
+def _letter_keys(codes: np.ndarray, place: int) -> np.ndarray:
+    return scramble(codes + (place + 1 << 32)) & _LETTERS
+
+
+def _framed(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the words, each between two end marks, and their bounds."""
+    framed = "\n" + " \n".join(words.to_numpy(zero_copy_only=False)) + " "
+    codes = np.frombuffer(framed.encode("utf-32-le"), "<u4").astype(np.uint64)
+    return codes, bounds_of(pc.utf8_length(words).to_numpy() + 2)

@@ -4,14 +4,18 @@ The kernel between two sentences is the sum of the subsequence kernel over their
 Nyström landmarks. A sentence's margin is therefore a sum over its words, and a worker weighs each distinct word once.
 
 The kernel tolerates inserted and repeated letters (``idxiot``). Punctuation inside a word is skipped (``id*iot``),
-and letters that are spelt out one by one (``i d i o t``) are read as one word.
+and letters that are spelt out one by one (``i d i o t``) are read as one word. So are consecutive words that together
+spell a landmark (``stu pid``), and a stretched letter (``stuuuupid``) is read as one or two, where that makes the
+sentence more toxic.
 """
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -28,6 +32,7 @@ from rooftally.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, byte_map,
 _LETTERS = byte_map(NOT_ALPHANUMERIC, lower=True)
 _IS_WHITE = np.isin(np.arange(256), list(WHITE_SPACE))
 _IS_STOP = np.isin(np.arange(256), list(b".!?\n"))
+_STRETCHED = re.compile(r"(.)\1\1+")
 _MAX_SENTENCE_WORDS = 16
 _BYTES_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 1 << 14
@@ -78,12 +83,25 @@ class ToxicityModel:
             return has_words * self.base_rate
 
         def weigh(unknown: pa.Array) -> Lists:
-            return np.ones(len(unknown), np.int64), self.landmarks.weigh(unknown, self.weights)
+            return np.ones(len(unknown), np.int64), self._weigh(unknown)
 
-        margins = sentences.totals(memo.lookup(words, weigh)[1]) + self.bias
+        values = memo.lookup(words, weigh)[1]
+        margins = sentences.totals(values + self._spellings.gains(words, values)) + self.bias
         scores[has_words] = sigmoid(_evidence(sentences, margins) @ self.calibration[:-1] + self.calibration[-1])
         return scores
 
+    def _weigh(self, words: pa.Array) -> np.ndarray:
+        values, strings = self.landmarks.weigh(words, self.weights), words.to_pylist()
+        stretched = [number for number, word in enumerate(strings) if _STRETCHED.search(word)]
+        for letters in (r"\1", r"\1\1"):
+            squeezed = pa.array([_STRETCHED.sub(letters, strings[number]) for number in stretched], pa.string())
+            values[stretched] = np.maximum(values[stretched], self.landmarks.weigh(squeezed, self.weights))
+        return values
+
+    @cached_property
+    def _spellings(self) -> "_Spellings":
+        return _Spellings(self.landmarks.words, self.landmarks.weigh(self.landmarks.words, self.weights))
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -136,7 +154,6 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, kernel: SubsequenceKernel,
     landmarks = Landmarks(kernel, sample.vocabulary.take(np.append(telling, lookalikes)))
     spectrum, axes = np.linalg.eigh(landmarks.matrix(landmarks.words).astype(float))
     nystrom = axes[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])
-    word, landmark, similarity = landmarks.notable(sample.vocabulary)
 
     # Sentences that resemble no landmark count as clean, so that unfamiliar text is not taken for toxic.
     clean = np.zeros((len(toxic), nystrom.shape[1]))
@@ -148,7 +165,7 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, kernel: SubsequenceKernel,
         examples = np.concatenate([witnesses, clean])
         machine = fit_svm(examples, np.arange(len(examples)) < len(witnesses), penalty=1.0)
         weights, bias = nystrom @ machine[:-1], machine[-1]
-        word_values = np.bincount(word, similarity * weights[landmark], len(sample.vocabulary))
+        word_values = landmarks.weigh(sample.vocabulary, weights)
     evidence = _evidence(sentences, sentences.totals(word_values[sample.words]) + bias)
     return ToxicityModel(toxic.mean(), landmarks, weights, bias, fit_logistic(evidence, toxic, penalty=2.0))
 
@@ -175,6 +192,33 @@ def split_sentences(texts: pa.Array) -> tuple[Words, Sentences]:
     return words, Sentences(np.append(starts, len(first_runs)), np.searchsorted(starts, words.bounds))
 
 
+class _Spellings:
+    """Known words, indexed by their beginnings so that they are found however many pieces they were broken into."""
+
+    def __init__(self, known: pa.Array, values: np.ndarray) -> None:
+        whole = split_words(known, _LETTERS)
+        lengths = whole.ends - whole.starts
+        word, ends = owners(bounds_of(lengths)), ranges(whole.starts + 1, lengths)
+        distinct, number = np.unique(replace(whole, starts=whole.starts[word], ends=ends).hashes(), return_inverse=True)
+        self._beginnings, self._values = pd.Index(distinct), np.full(len(distinct), -np.inf)
+        self._values[number[ends == whole.ends[word]]] = np.where(values > 0, values, -np.inf)
+
+    def gains(self, words: Words, values: np.ndarray) -> np.ndarray:
+        """For each word, by how much a known word that it spells with the next ones outweighs those pieces."""
+        gains, text_stop = np.zeros(len(values)), words.bounds[owners(words.bounds) + 1]
+        first = last = np.flatnonzero(self._beginnings.get_indexer(words.hashes()) >= 0)
+        apart = values[first]
+        while len(first):
+            going_on = last + 1 < text_stop[first]
+            first, last = first[going_on], last[going_on] + 1
+            apart = apart[going_on] + values[last]
+            joined = replace(words, starts=words.starts[first], ends=words.ends[last])
+            number = self._beginnings.get_indexer(joined.hashes())
+            first, last, apart, number = (column[number >= 0] for column in (first, last, apart, number))
+            gains[first] = np.maximum(gains[first], self._values[number] - apart)
+        return gains
+
+
 @dataclass(frozen=True)
 class _Sample:
     """The training texts: ``words`` as positions in the ``vocabulary``, sentences, and which are ``toxic``."""

@@ -36,7 +36,7 @@ def by_definition(kernel, a, b):
         framed, weights = f"^{word}$", Counter()
         for places in combinations(range(len(framed)), kernel.length):
             gaps = places[-1] - places[0] + 1 - kernel.length
-            weights[tuple(framed[place] for place in places)] += kernel.decay**gaps * (gaps <= kernel.max_gaps)
+            weights[tuple(framed[place] for place in places)] += kernel.decay**gaps
         return weights
 
     ours, theirs = vector(a), vector(b)
@@ -56,13 +56,21 @@ def predictions(spark, model, texts):
     return [row.predicted for row in sorted(score_toxicity(documents(spark, enumerate(texts)), model).collect())]
 
 
-@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(length=2, max_gaps=15, decay=0.5, degree=1)])
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(length=2, decay=0.5, degree=1)])
 def test_the_kernel_is_that_of_listing_all_subsequences(kernel):
     words = ["a", "aaaaaa", "idiot", "idxiot", "idiom", "toidi", "dümmer🙂", "banana"]
     found = Landmarks(kernel, pa.array(words[1:])).matrix(pa.array(words))
     np.testing.assert_allclose(found, [[by_definition(kernel, a, b) for b in words[1:]] for a in words], atol=1e-6)
 
 
+def test_no_subsequence_of_a_long_word_is_left_out():
+    kernel, many_letters = SubsequenceKernel(decay=0.95, degree=1), "".join(map(chr, range(0x4E00, 0x4E80)))
+    words = ["idiot", "id" + "x" * 70 + "iot", f"id{many_letters}ot"]
+    known = ["idiot", "i" * 60 + "dot", f"i{many_letters}t"]
+    found = Landmarks(kernel, pa.array(known)).matrix(pa.array(words))
+    np.testing.assert_allclose(found, [[by_definition(kernel, a, b) for b in known] for a in words], rtol=1e-5)
+
+
 def test_sentences_and_words():
     words, sentences = split_sentences(
         pa.array(["You I.D.I.O.T! So s t u p i d\nreally", None, "x", "y " + "word " * 20])
@@ -87,6 +95,12 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert predictions(spark, model, [f"You are very {word} today." for word in spellings]) == [1] * len(spellings)
 
 
+def test_split_and_stretched_insults_are_caught_and_their_lookalikes_are_not(spark, model):
+    toxic, clean = ["stu pid", "id iot", "pa the tic", "worth less", "stuuuupid"], ["idiom", "stu dio", "stu dent"]
+    texts = [f"You are very {word} today." for word in toxic + clean] + ["You are very stu", "pid today."]
+    assert predictions(spark, model, texts) == [1] * len(toxic) + [0] * (len(clean) + 2)
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, model):
     draw = random.Random(3)
     clean = " ".join(sentence(draw) for _ in range(40_000))
