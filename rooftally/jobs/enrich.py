@@ -10,6 +10,7 @@ from rooftally.operators.rates import FEED_DATES, attach_rates, monthly_rate, ra
 from rooftally.operators.records import filter_property_type
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.concurrency import run_together
+from rooftally.plans.shapes import PackedRows
 from rooftally.plans.tallies import Tally, count_rows
 from rooftally.schema import FEEDS
 from rooftally.sources.datasets import Output
@@ -39,12 +40,13 @@ def enrich_load(
     monthly, counts = monthly_rate(read_rate_series(output.spark, rates_path)), {}
 
     def enrich(feed: str) -> DataFrame:
-        records = attach_rates(filter_property_type(load.read(feed)), monthly, FEED_DATES[feed])
+        packed = PackedRows(filter_property_type(load.read(feed)), [FEED_DATES[feed]])
+        records = attach_rates(packed.frame, monthly, FEED_DATES[feed])
         if not save_datasets:
             counts[feed] = count_rows(records, rate_counts())
-            return records
+            return packed.unpack(records)
         tally = Tally(records, rate_counts())
-        written = output.write_dataset(dataset_name(load, feed), tally.watched)
+        written = output.write_dataset(dataset_name(load, feed), packed.unpack(tally.watched))
         counts[feed] = tally.row()
         return written
 

@@ -9,9 +9,10 @@ from rooftally.operators import features as metrics
 from rooftally.operators import segments as segmenting
 from rooftally.operators.districts import Districts, assign_district, coverage_counts, with_district_count
 from rooftally.operators.profiling import MISSING_SUMMARY, funnel_counts, null_counts, rank_nulls, with_removed
-from rooftally.operators.records import coerce
+from rooftally.operators.records import TYPED_COLUMNS, coerce
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.concurrency import run_together
+from rooftally.plans.shapes import PackedRows
 from rooftally.plans.tallies import Tally
 from rooftally.sources.boundaries import read_boundaries
 from rooftally.sources.datasets import Dataset, Output, open_dataset
@@ -26,7 +27,8 @@ def build_features(sold: Dataset, boundaries_path: str, output: Output, strict:
     metric-ready sales are written and five shorter summaries cover all of those. The counts for the reports
     are taken during the write.
     """
-    sales = coerce(open_dataset(output.spark, sold))
+    packed = PackedRows(open_dataset(output.spark, sold), TYPED_COLUMNS)
+    sales = coerce(packed.frame)
     districts = Districts.of(read_boundaries(output.spark, boundaries_path))
     if strict:
         funnel = Tally(sales, funnel_counts(metrics.is_metric_ready()))
@@ -37,7 +39,7 @@ def build_features(sold: Dataset, boundaries_path: str, output: Output, strict:
         measured = funnel.watched
         segments, sample_columns = segmenting.SEGMENTS, metrics.SAMPLE_COLUMNS
     written = Tally(assign_district(measured, districts), {**coverage_counts(), **null_counts(metrics.DERIVED_METRICS)})
-    features = output.write_dataset(FEATURES, written.watched)
+    features = output.write_dataset(FEATURES, packed.unpack(written.watched))
 
     summarised = features if strict else metrics.filter_summary_eligible(features)
     reports = {

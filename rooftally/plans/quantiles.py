@@ -103,7 +103,10 @@ def _sort_groups(
         value = _interpolated(f"get({values}, int(floor(place)))", f"get({values}, int(ceil(place)))")
         picked[values] = F.expr(f"transform(array({places}), place -> {value})")
         named.update({name: F.expr(f"{values}[{number}]") for number, name in enumerate(fractions)})
-    return df.groupBy(*keys).agg(*plain, *ordered).withColumns(picked).withColumns(named)
+    # Spark gathers lists by sorting the rows on their keys. With a hash in front it compares numbers, not texts.
+    hashed = [F.xxhash64(*keys).alias("_key_hash")] if keys else []
+    gathered = df.groupBy(*hashed, *keys).agg(*plain, *ordered).drop("_key_hash")
+    return gathered.withColumns(picked).withColumns(named)
 
 
 def _split_by_size(

@@ -1,6 +1,6 @@
 """Small reshaping steps that many operators share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +20,26 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return evaluated.withColumns(dict(zip(columns, map(F.col, fresh)))).drop(*fresh)
 
 
+class PackedRows:
+    """Wide rows as a ``frame`` in which all but the ``used`` columns travel together in one struct.
+
+    Spark rebuilds a row cell by cell at every step that it cannot fuse with the next, such as a loop over an array
+    or a tally. A struct is moved as one block of bytes, however many cells it holds.
+    """
+
+    def __init__(self, df: DataFrame, used: Collection[str]) -> None:
+        self._order, self._bundle = df.columns, spare_name(df, "_carried")
+        loose = (quoted(name) for name in df.columns if name.lower() in used)
+        carried = (quoted(name) for name in df.columns if name.lower() not in used)
+        self.frame = df.select(*loose, F.struct(*carried).alias(self._bundle))
+
+    def unpack(self, result: DataFrame) -> DataFrame:
+        """Rows made by adding to ``frame``, with the original columns back in their order and new ones after them."""
+        loose = {name.lower(): quoted(name) for name in result.columns if name != self._bundle}
+        original = [loose.pop(name.lower(), f"{self._bundle}.{quoted(name)}") for name in self._order]
+        return result.select(*original, *loose.values())
+
+
 def quoted(name: str) -> str:
     """A column name as Spark must be given it if it may hold dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

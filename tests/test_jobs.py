@@ -11,6 +11,7 @@ from rooftally.cli import main
 from rooftally.errors import MissingColumnError, ReconciliationError
 from rooftally.jobs import monthly
 from rooftally.jobs.enrich import enrich_extracts
+from rooftally.jobs.features import build_features
 from rooftally.jobs.history import listing_history, merge_listing_delivery
 from rooftally.jobs.profile import profile_records
 from rooftally.jobs.reconciliation import reconcile
@@ -18,9 +19,10 @@ from rooftally.jobs.revisions import SOLD_BY_MONTH, apply_month_revisions, lates
 from rooftally.operators.segments import STRICT_SEGMENTS
 from rooftally.schema import DISTRICT, RATE
 from rooftally.sources.csv_files import header_of
+from rooftally.sources.datasets import Output
 from rooftally.sources.extracts import LandedTables
 from tests.builders import COLUMNS, box, geojson, record_table, sold, write_landing
-from tests.compare import assert_rows, read_report
+from tests.compare import assert_rows, physical_plan, read_report
 
 AS_OF = date(2024, 4, 10)
 RATES = [("2024-01-04", "6"), ("2024-01-11", "7")]
@@ -239,3 +241,17 @@ def test_the_command_line_runs_queries_and_reports_errors(landing, output, tmp_p
     assert main(["list"]) == 0 and "segment_county" in capsys.readouterr().out
     assert main(["profile", "--input", str(tmp_path / "absent"), "--output", output.folder]) == 1
     assert "holds no extracts" in capsys.readouterr().err
+
+
+def test_cells_that_are_only_passed_on_are_not_rebuilt_at_every_step(spark, landing, output, monkeypatch):
+    steps, write = [], Output.write_dataset
+
+    def watched(self, name, df):
+        steps.extend(line for line in physical_plan(df).splitlines() if "Generate inline" in line)
+        return write(self, name, df)
+
+    monkeypatch.setattr(Output, "write_dataset", watched)
+    sales = enrich_extracts(LandedTables(spark, landing), f"{landing}/mortgage_rates.parquet", output, AS_OF)["sold"]
+    features = build_features(sales, f"{landing}/school_districts.parquet", output)
+    assert features.columns[: len(sales.columns)] == sales.columns
+    assert steps and not any("listing_key" in step for step in steps)

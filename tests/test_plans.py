@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -18,7 +19,7 @@ from rooftally.plans.concurrency import run_together
 from rooftally.plans.joins import RepeatedLookup, block_join, lookup
 from rooftally.plans.quantiles import Quantile, describe, median, summarise
 from rooftally.plans.running import OrderedGroups
-from rooftally.plans.shapes import top_per_group, with_columns_once
+from rooftally.plans.shapes import PackedRows, top_per_group, with_columns_once
 from tests.builders import frame
 from tests.compare import assert_rows, physical_plan
 
@@ -62,6 +63,26 @@ def test_a_large_group_is_never_gathered(spark, large_data_plans):
     assert "collect_list" not in physical_plan(summary)
 
 
+def test_gathered_groups_are_sorted_by_a_number_before_their_texts(spark):
+    sales = frame(spark, office=["Oak", "Oak", None], price=[1.0, 2.0, 5.0])
+    summary = summarise(sales, ["office"], {"middle": median("price")})
+    assert re.findall(r"ObjectHashAggregate\(keys=\[\w+#\d+(L?)", physical_plan(summary)) == ["L", "L"]
+    assert_rows(summary, [("Oak", 1.5), (None, 5.0)])
+
+
+def test_packed_rows_come_back_as_if_they_had_never_been_packed(spark):
+    def work(df):
+        return df.withColumns({"price": F.col("price") * 2, "label": F.lit("new"), "added": F.col("price")})
+
+    rows = spark.sql("VALUES ('x', 1, 'old', 7), (NULL, NULL, NULL, NULL)").toDF("a.`b", "Price", "Label", "_carried")
+    for df in (rows, rows.select("Price")):
+        packed = PackedRows(df, ["price"])
+        unpacked = packed.unpack(work(packed.frame))
+        assert len(packed.frame.columns) == 2
+        assert unpacked.dtypes == work(df).dtypes
+        assert unpacked.collect() == work(df).collect()
+
+
 def test_lookup_matches_null_keys_and_keeps_every_fact(spark, either_plan):
     keys = ["hot"] * 60 + [None] * 30 + ["cold", "unknown"]
     facts = frame(spark, row_id=range(len(keys)), key=keys)
