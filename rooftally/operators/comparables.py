@@ -9,6 +9,8 @@ search exact and close to linear:
   is settled, as nothing further away can displace them. The rest of the map is searched only once.
 * In a crowded block the day is part of the join key, so a sale never meets those of its own or a later
   day, however many there are.
+
+A task sorts the pairs that it makes to keep the nearest, so the number of tasks follows the number of pairs.
 """
 
 import math
@@ -22,7 +24,7 @@ from rooftally.functions.geo import EARTH_RADIUS_M, MARKET_REGION, Region, great
 from rooftally.functions.numbers import ratio
 from rooftally.operators.records import typed
 from rooftally.plans.checkpoints import Stored, checkpoint, store
-from rooftally.plans.joins import block_join, lookup
+from rooftally.plans.joins import block_join, lookup, spread_join
 from rooftally.plans.shapes import top_per_group, with_columns_once
 from rooftally.schema import COORDINATES
 
@@ -33,6 +35,9 @@ _BLOCK = [f"block_{axis}" for axis in _SITE]
 _MAX_BLOCK_ROWS = 300
 _NARROWING = 4
 
+# Pairs of a site and a candidate in a probed block. Only the small share of them that is in reach gets sorted.
+_PAIRS_PER_TASK = 20_000_000
+
 # Lengths in days of the aligned spans that a lookback is made up of. A span is numbered first day * 128 + length.
 _SPANS = (64, 16, 4, 1)
 _SPAN_NUMBERING = 128
@@ -125,9 +130,10 @@ def _search(sites: DataFrame, candidates: DataFrame, grid: _Grid, count: int) ->
 def _pairs(sites: DataFrame, offers: DataFrame, crowded: Stored, grid: _Grid) -> DataFrame:
     """Each site beside the candidates that it must be compared with, whose columns start with ``their_``."""
     probes = grid.probes(sites)
+    tasks = _tasks_for(probes, crowded)
     offers = offers.withColumnsRenamed({name: f"their_{name}" for name in offers.columns if name not in _BLOCK})
     if not crowded.rows:
-        return probes.join(offers.hint("merge"), _BLOCK)
+        return spread_join(probes, offers, _BLOCK, tasks)
 
     def by_span(rows: DataFrame, spans: str) -> DataFrame:
         span = F.expr(f"explode(IF(count IS NULL, array(0), {spans}))")
@@ -138,7 +144,14 @@ def _pairs(sites: DataFrame, offers: DataFrame, crowded: Stored, grid: _Grid) ->
     patterns = ", ".join(f"array({str(_spans(day - grid.lookback_days, day))[1:-1]})" for day in range(_SPANS[0]))
     phase = f"pmod(day, {_SPANS[0]})"
     covering = f"transform(array({patterns})[{phase}], span -> (day - {phase}) * {_SPAN_NUMBERING} + span)"
-    return block_join(by_span(probes, covering), by_span(offers, f"array({holding})"), [*_BLOCK, "span"])
+    return block_join(by_span(probes, covering), by_span(offers, f"array({holding})"), [*_BLOCK, "span"], tasks=tasks)
+
+
+def _tasks_for(probes: DataFrame, crowded: Stored) -> int:
+    """Enough tasks for the most pairs that the probes can make, and at least one for every core."""
+    block_rows = F.coalesce("count", F.lit(_MAX_BLOCK_ROWS))
+    (pairs,) = lookup(probes, crowded, _BLOCK).agg(F.sum(block_rows)).first()
+    return max(math.ceil((pairs or 0) / _PAIRS_PER_TASK), probes.sparkSession.sparkContext.defaultParallelism)
 
 
 def _spans(first: int, stop: int) -> list[int]:

@@ -70,20 +70,37 @@ class RepeatedLookup:
         return heavy, checkpoint(_deal(self._facts, self._on, heavy, "_salt"))
 
 
-def block_join(left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 5_000) -> DataFrame:
+def block_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int = 5_000, tasks: int | None = None
+) -> DataFrame:
     """Inner join where a key may be heavy on either side or on both.
 
     A heavy key's rows are cut into blocks of about ``block_rows``, and each pair of blocks is joined
-    on its own.
+    on its own. With ``tasks``, that is done as a :func:`spread_join`.
     """
     counts = (partial(_heavy_keys, side, on, block_rows) for side in (left, right))
     heavy_left, heavy_right = run_together(left.sparkSession, *counts)
     left = _copy(_deal(left, on, heavy_left, "_left_block"), on, heavy_right, "_right_block")
     right = _copy(_deal(right, on, heavy_right, "_right_block"), on, heavy_left, "_left_block")
     blocks = ["_left_block", "_right_block"]
+    if tasks:
+        return spread_join(left, right, [*on, *blocks], tasks).drop(*blocks)
     return _join(left, right, [*on, *blocks], "inner").drop(*blocks)
 
 
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int) -> DataFrame:
+    """Inner join in a given number of tasks, on keys that have the same types on both sides.
+
+    Spark sizes a join's tasks by what they read. Use this where a join puts out far more than that.
+    """
+    # A struct lets null keys match. Unless both sides agree on which fields may be null, Spark shuffles them again.
+    key = F.struct(*on).cast(left.select(*on).schema.toNullable())
+    # The hash in front keeps the sort cheap.
+    keys = {"_key_hash": F.xxhash64(*on), "_key": key}
+    ours, theirs = (side.withColumns(keys).drop(*on).repartition(tasks, *keys) for side in (left, right))
+    return ours.join(theirs.hint("merge"), list(keys)).select("_key.*", "*").drop(*keys)
+
+
 def _fits(table: Stored) -> bool:
     return table.size <= max_broadcast_bytes(table.frame.sparkSession)
 

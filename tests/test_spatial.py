@@ -5,6 +5,7 @@ import random
 from datetime import date, timedelta
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from rooftally.operators import comparables
@@ -100,6 +101,26 @@ def test_a_dense_cluster_of_one_day_is_not_compared_with_itself(spark, monkeypat
     assert sum(compared) == 2 * 4_000
 
 
+@pytest.mark.parametrize("block_rows", [10, 20], ids=["crowded", "sparse"])
+def test_more_sales_make_more_tasks_and_not_more_pairs_in_a_task(spark, monkeypatch, block_rows):
+    largest, nearest = [], comparables._nearest
+
+    def counted(pairs, *arguments):
+        largest.extend(task["count"] for task in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return nearest(pairs, *arguments)
+
+    monkeypatch.setattr(comparables, "_nearest", counted)
+    monkeypatch.setattr(comparables, "_MAX_BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(comparables, "_PAIRS_PER_TASK", 3_000, raising=False)
+    streets = [
+        {"latitude": 33 + street * 0.09, "longitude": -119 + house * 1e-4, "close_date": date(2024, 3, 1 + house)}
+        for street in range(40)
+        for house in range(20)
+    ]
+    assert comparable_sales(sold(spark, *streets)).count() == 40 * (1 + 2 + 3 + 4 + 15 * 5)
+    assert max(largest) <= 3_000 < sum(largest)
+
+
 def test_comparables_are_exact_where_sales_crowd_together(spark, monkeypatch):
     monkeypatch.setattr(comparables, "_MAX_BLOCK_ROWS", 40)
     rng = random.Random(8)
