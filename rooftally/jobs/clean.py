@@ -1,29 +1,35 @@
 """Clean a sold dataset and report on what cleaning did."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from rooftally.functions.geo import MARKET_REGION, Region
 from rooftally.operators.cleaning import clean_sold, cleaning_report
-from rooftally.operators.profiling import column_types, missing_summary
+from rooftally.operators.profiling import column_types, missing_summary, null_counts
 from rooftally.operators.records import TYPED_COLUMNS
-from rooftally.plans.concurrency import run_together
+from rooftally.plans.tallies import Tally
+from rooftally.schema import data_columns
 from rooftally.sources.datasets import Dataset, Output, open_dataset
 
 CLEANED = "sold_cleaned"
 
 
 def clean_dataset(sold: Dataset, output: Output, region: Region = MARKET_REGION) -> DataFrame:
-    """Write the cleaned dataset and its three reports. Columns that cleaning does not know are kept."""
-    sales = open_dataset(output.spark, sold)
-    cleaned, _ = run_together(
-        output.spark,
-        lambda: output.write_dataset(CLEANED, clean_sold(sales, region)),
-        lambda: output.write_report("cleaning_report", cleaning_report(sales, region)),
-    )
+    """Write the cleaned dataset and its three reports. Columns that cleaning does not know are kept.
+
+    The counts for the reports are taken during the write.
+    """
+    sales, flags = open_dataset(output.spark, sold), Observation()
+    valid = clean_sold(sales, region, flags)
+    nulls = Tally(valid, null_counts(data_columns(valid)))
+    cleaned = output.write_dataset(CLEANED, nulls.watched)
+    output.tallies[CLEANED] = nulls
+    # CSV gives texts such as "NA" back as null, so there only the stored cells show what is missing.
+    missing = cleaned if output.file_format == "csv" else nulls
     output.write_reports(
         {
+            "cleaning_report": lambda: cleaning_report(sales, region, flags),
             "converted_column_types": lambda: column_types(cleaned, TYPED_COLUMNS),
-            "missing_summary": lambda: missing_summary(cleaned),
+            "missing_summary": lambda: missing_summary(missing),
         }
     )
     return cleaned

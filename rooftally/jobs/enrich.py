@@ -5,8 +5,17 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rooftally.operators.rates import FEED_DATES, attach_rates, monthly_rate, rate_counts, rate_preview, with_verdict
+from rooftally.operators.rates import (
+    FEED_DATES,
+    PREVIEW_ROWS,
+    attach_rates,
+    monthly_rate,
+    rate_counts,
+    rate_preview,
+    with_verdict,
+)
 from rooftally.operators.records import filter_property_type
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.concurrency import run_together
@@ -37,17 +46,23 @@ def enrich_load(
     load: MonthlyLoad, rates_path: str, output: Output, save_datasets: bool = True
 ) -> dict[str, DataFrame]:
     """Enrich the files of a load and report on the match. Records without a rate only raise a warning."""
-    monthly, counts = monthly_rate(read_rate_series(output.spark, rates_path)), {}
+    monthly = checkpoint(monthly_rate(read_rate_series(output.spark, rates_path)))
+    counts, earliest = {}, {}
 
     def enrich(feed: str) -> DataFrame:
-        packed = PackedRows(filter_property_type(load.read(feed)), [FEED_DATES[feed]])
+        packed = PackedRows(filter_property_type(load.read(feed)), [FEED_DATES[feed], "file_month"])
         records = attach_rates(packed.frame, monthly, FEED_DATES[feed])
         if not save_datasets:
             counts[feed] = count_rows(records, rate_counts())
             return packed.unpack(records)
-        tally = Tally(records, rate_counts())
+        in_first_month = F.col("file_month") == first_month(load, feed)
+        tally = Tally(records, {**rate_counts(), "first_month_rows": F.count_if(in_first_month)})
         written = output.write_dataset(dataset_name(load, feed), packed.unpack(tally.watched))
-        counts[feed] = tally.row()
+        output.tallies[dataset_name(load, feed)] = tally
+        counts[feed] = count_rows(tally, rate_counts())
+        # If the first month fills the preview, its scan can skip the later ones.
+        if tally.figures()["first_month_rows"] >= PREVIEW_ROWS:
+            earliest[feed] = written.where(in_first_month)
         return written
 
     enriched = dict(zip(FEEDS, run_together(output.spark, *(partial(enrich, feed) for feed in FEEDS))))
@@ -55,7 +70,7 @@ def enrich_load(
         {
             "rate_coverage": lambda: _warn_of_gaps(checkpoint(with_verdict(counts))),
             "missing_months": lambda: load.missing.orderBy("feed", "file_month"),
-            **{f"{feed}_preview": partial(rate_preview, enriched[feed], feed) for feed in FEEDS},
+            **{f"{feed}_preview": partial(rate_preview, earliest.get(feed, enriched[feed]), feed) for feed in FEEDS},
         }
     )
     return enriched
@@ -66,6 +81,11 @@ def dataset_name(load: MonthlyLoad, feed: str) -> str:
     return f"{feed}_with_rates_{load.span}"
 
 
+def first_month(load: MonthlyLoad, feed: str) -> str:
+    """The earliest ``file_month`` that a feed's enriched dataset can hold."""
+    return min((file.file_month for file in load.files if file.feed == feed), default=load.start_month)
+
+
 def _warn_of_gaps(coverage: DataFrame) -> DataFrame:
     for gap in coverage.where("null_rate_rows > 0").collect():
         log.warning("%d of %d %s rows have no mortgage rate", gap.null_rate_rows, gap.row_count, gap.feed)

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rooftally.operators import features as metrics
 from rooftally.operators import segments as segmenting
@@ -20,14 +21,17 @@ from rooftally.sources.datasets import Dataset, Output, open_dataset
 FEATURES = "sold_features"
 
 
-def build_features(sold: Dataset, boundaries_path: str, output: Output, strict: bool = False) -> DataFrame:
+def build_features(
+    sold: Dataset, boundaries_path: str, output: Output, strict: bool = False, first_month: str | None = None
+) -> DataFrame:
     """Write the feature dataset, its segment summaries, a sample and coverage reports.
 
     By default every sale is written and seven summaries cover the eligible ones. With ``strict``, only
     metric-ready sales are written and five shorter summaries cover all of those. The counts for the reports
-    are taken during the write.
+    are taken during the write. Given the earliest ``file_month`` as ``first_month``, the sample skips the later
+    months if that one fills it.
     """
-    packed = PackedRows(open_dataset(output.spark, sold), TYPED_COLUMNS)
+    packed = PackedRows(open_dataset(output.spark, sold), [*TYPED_COLUMNS, "file_month"])
     sales = coerce(packed.frame)
     districts = Districts.of(read_boundaries(output.spark, boundaries_path))
     if strict:
@@ -38,13 +42,22 @@ def build_features(sold: Dataset, boundaries_path: str, output: Output, strict:
         funnel = Tally(metrics.add_metrics(sales), funnel_counts(metrics.is_summary_eligible()))
         measured = funnel.watched
         segments, sample_columns = segmenting.SEGMENTS, metrics.SAMPLE_COLUMNS
-    written = Tally(assign_district(measured, districts), {**coverage_counts(), **null_counts(metrics.DERIVED_METRICS)})
+    in_first_month = F.col("file_month") == first_month if first_month else F.lit(False)
+    counts = {
+        **coverage_counts(),
+        **null_counts(metrics.DERIVED_METRICS),
+        "first_month_rows": F.count_if(in_first_month if strict else in_first_month & metrics.is_summary_eligible()),
+    }
+    written = Tally(assign_district(measured, districts), counts)
     features = output.write_dataset(FEATURES, packed.unpack(written.watched))
+    output.tallies[FEATURES] = written
 
     summarised = features if strict else metrics.filter_summary_eligible(features)
+    fills_sample = written.figures()["first_month_rows"] >= metrics.SAMPLE_ROWS
+    earliest = summarised.where(in_first_month) if fills_sample else summarised
     reports = {
         "filter_funnel": lambda: with_removed(funnel.row()),
-        "metric_sample": lambda: metrics.metric_sample(summarised, sample_columns),
+        "metric_sample": lambda: metrics.metric_sample(earliest, sample_columns),
         "district_coverage": lambda: with_district_count(written.row(), districts),
         "metric_null_counts": lambda: rank_nulls(written.row(), metrics.DERIVED_METRICS).select(*MISSING_SUMMARY),
     }

@@ -17,14 +17,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rooftally.jobs.clean import CLEANED, clean_dataset
-from rooftally.jobs.enrich import dataset_name, enrich_load
+from rooftally.jobs.enrich import dataset_name, enrich_load, first_month
 from rooftally.jobs.features import FEATURES, build_features
 from rooftally.jobs.outliers import ANALYSIS, FLAGGED, screen_dataset
 from rooftally.jobs.reconciliation import reconcile
-from rooftally.operators.outliers import INVALID, REMOVE
 from rooftally.plans.concurrency import run_together
 from rooftally.schema import SOLD
 from rooftally.sources import filesystem
@@ -39,11 +37,12 @@ RECEIPT = "_stage.json"
 
 @dataclass(frozen=True)
 class Stage:
-    """A finished stage: where it wrote, which attempt that was, and the rows of each dataset."""
+    """A finished stage: where it wrote, which attempt that was, and the rows and tallies of each dataset."""
 
     output: Output
     attempt: str
     rows: Mapping[str, int]
+    tallies: Mapping[str, Mapping[str, int]]
 
 
 def run_month(
@@ -57,7 +56,7 @@ def run_month(
     """Run every stage that has not yet finished on these inputs, and return the analysis dataset."""
     spark = output.spark
     load = plan_load(source, as_of, start_month, cap_rule="both")
-    enriched = dataset_name(load, SOLD)
+    enriched, earliest = dataset_name(load, SOLD), first_month(load, SOLD)
 
     def enrich(folder: Output) -> dict[str, DataFrame]:
         return {dataset_name(load, feed): rows for feed, rows in enrich_load(load, rates_path, folder).items()}
@@ -70,7 +69,7 @@ def run_month(
         featuring = run_stage(
             output.within("features"),
             [enriching.attempt, filesystem.fingerprint(spark, boundaries_path)],
-            lambda folder: {FEATURES: build_features(sold, boundaries_path, folder)},
+            lambda folder: {FEATURES: build_features(sold, boundaries_path, folder, first_month=earliest)},
         )
         return featuring, run_stage(
             output.within("outliers"),
@@ -86,8 +85,7 @@ def run_month(
     (featuring, screening), cleaning = run_together(spark, main_line, side_branch)
 
     rows = {**enriching.rows, **cleaning.rows, **featuring.rows, **screening.rows}
-    flagged = read_stage(spark, screening.output.path(FLAGGED))
-    invalid, removed = flagged.agg(*(F.count_if(F.col(flag).cast("boolean")) for flag in (INVALID, REMOVE))).first()
+    invalid, removed = (screening.tallies[FLAGGED][count] for count in ("invalid_rows", "rows_removed"))
     reconcile(
         output,
         {
@@ -113,11 +111,12 @@ def run_stage(output: Output, inputs: Sequence[object], work: Callable[[Output],
     except json.JSONDecodeError:
         receipt = {}
     intact = all(filesystem.exists(spark, output.path(f"{name}/_SUCCESS")) for name in receipt.get("rows", ()))
-    if receipt.get("inputs") == signature and intact:
+    if receipt.get("inputs") == signature and "tallies" in receipt and intact:
         log.info("%s is up to date", output.folder)
     else:
         filesystem.write_text(spark, path, "{}")
-        rows = {name: dataset.count() for name, dataset in work(output).items()}
-        receipt = {"inputs": signature, "attempt": uuid.uuid4().hex, "rows": rows}
+        rows = {name: output.row_count(name, dataset) for name, dataset in work(output).items()}
+        tallies = {name: tally.figures() for name, tally in output.tallies.items()}
+        receipt = {"inputs": signature, "attempt": uuid.uuid4().hex, "rows": rows, "tallies": tallies}
         filesystem.write_text(spark, path, json.dumps(receipt, indent=2))
-    return Stage(output, receipt["attempt"], receipt["rows"])
+    return Stage(output, receipt["attempt"], receipt["rows"], receipt["tallies"])

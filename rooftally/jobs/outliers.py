@@ -1,8 +1,10 @@
 """Flag invalid values and outliers in a sold dataset, and write the analysis dataset without them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rooftally.operators import outliers
+from rooftally.operators.cleaning import RULE_FIELDS
 from rooftally.operators.records import coerce, typed
 from rooftally.operators.sketches import approx_fences
 from rooftally.plans.checkpoints import checkpoint, store
@@ -18,21 +20,26 @@ ANALYSIS = "sold_analysis"
 def screen_dataset(sold: Dataset, output: Output, k: float = outliers.FENCE_WIDTH) -> dict[str, DataFrame]:
     """Write the flagged and the analysis dataset, and three reports. Returns the datasets by name."""
     sales = open_dataset(output.spark, sold)
-    fences = outliers.fences_and_percentiles(store(typed(sales, *KEY_FIELDS)), k)
+    # These few columns decide which sales stay, so they give the medians both before and after the screen.
+    values = store(typed(sales, *KEY_FIELDS, *RULE_FIELDS))
+    fences = outliers.fences_and_percentiles(values.derive(values.frame.select(*KEY_FIELDS)), k)
     bounds = outliers.bounds_of(fences)
     flags = outliers.flag_for_removal(coerce(sales, DERIVED_NUMBER_COLUMNS), bounds)
-    tally = Tally(flags, {**outliers.outlier_counts(bounds), **outliers.removal_counts()})
+    all_rows = {"row_count": F.count("*")}
+    tally = Tally(flags, {**all_rows, **outliers.outlier_counts(bounds), **outliers.removal_counts()})
     flagged = output.write_dataset(FLAGGED, tally.watched)
 
-    remaining = outliers.analysis_dataset(flagged)
+    remaining = Tally(outliers.analysis_dataset(flagged), all_rows)
+    remaining_values = values.derive(outliers.analysis_dataset(outliers.flag_for_removal(values.frame, bounds)))
     reports = {
         "iqr_report": lambda: outliers.with_outlier_counts(fences, tally.row()),
-        "median_shift": lambda: outliers.median_shift(fences, remaining),
+        "median_shift": lambda: outliers.median_shift(fences, remaining_values),
         "row_comparison": lambda: tally.row().select(*outliers.removal_counts()),
     }
     analysis, _ = run_together(
-        output.spark, lambda: output.write_dataset(ANALYSIS, remaining), lambda: output.write_reports(reports)
+        output.spark, lambda: output.write_dataset(ANALYSIS, remaining.watched), lambda: output.write_reports(reports)
     )
+    output.tallies.update({FLAGGED: tally, ANALYSIS: remaining})
     return {FLAGGED: flagged, ANALYSIS: analysis}
 
 

@@ -5,7 +5,7 @@ Flags are never null: a missing value raises none but the flag for missing coord
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rooftally.functions.geo import MARKET_REGION, Region, great_circle_m
@@ -14,6 +14,7 @@ from rooftally.operators.records import coerce, typed
 from rooftally.plans.joins import lookup
 from rooftally.plans.quantiles import median, summarise
 from rooftally.plans.shapes import rows_of
+from rooftally.plans.tallies import counts_row
 from rooftally.schema import COORDINATES, METADATA_COLUMNS, data_columns
 
 TIMELINE = ("listing_contract_date", "purchase_contract_date", "close_date")
@@ -83,19 +84,26 @@ def fill_unknown(sales: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) ->
     return sales.withColumns({name: F.expr(f"coalesce(string({name}), 'Unknown')") for name in present})
 
 
-def clean_sold(sales: DataFrame, region: Region = MARKET_REGION) -> DataFrame:
-    """Type, trim, fill and flag sales. Only invalid numbers remove a row; the other flags inform."""
+def clean_sold(sales: DataFrame, region: Region = MARKET_REGION, seen: Observation | None = None) -> DataFrame:
+    """Type, trim, fill and flag sales. Only invalid numbers remove a row; the other flags inform.
+
+    With ``seen``, the flags are counted for :func:`cleaning_report` while the result is written.
+    """
     tidy = sales.transform(drop_metadata).transform(coerce).transform(fill_unknown)
-    return flag_quality(tidy, region).where(~F.col(INVALID_FLAG))
+    flagged = flag_quality(tidy, region)
+    if seen:
+        flagged = flagged.observe(seen, *_flag_counts())
+    return flagged.where(~F.col(INVALID_FLAG))
 
 
-def cleaning_report(sales: DataFrame, region: Region = MARKET_REGION) -> DataFrame:
-    """What :func:`clean_sold` does to these sales, as numbered lines. Flags count before removal."""
+def cleaning_report(sales: DataFrame, region: Region = MARKET_REGION, seen: Observation | None = None) -> DataFrame:
+    """What :func:`clean_sold` does to these sales, as numbered lines. Flags count before removal.
+
+    Given what was ``seen`` while the cleaned sales were written, it does not read them again.
+    """
     columns = data_columns(sales)
     dropped = [name for name in METADATA_COLUMNS if name in columns]
-    counts = flag_quality(sales, region).agg(
-        F.count("*").alias("row_count"), *(F.count_if(flag).alias(flag) for flag in QUALITY_FLAGS)
-    )
+    counts = counts_row(sales.sparkSession, seen.get) if seen else flag_quality(sales, region).agg(*_flag_counts())
     items = {
         "rows_before_cleaning": F.col("row_count"),
         "rows_after_cleaning": F.col("row_count") - F.col(INVALID_FLAG),
@@ -169,5 +177,9 @@ def _with_postal_centre(sales: DataFrame, region: Region) -> DataFrame:
     return lookup(coerce(sales, COORDINATES), centres, ["postal_code"])
 
 
+def _flag_counts() -> list[Column]:
+    return [F.count("*").alias("row_count"), *(F.count_if(flag).alias(flag) for flag in QUALITY_FLAGS)]
+
+
 def _with_flags(sales: DataFrame, **rules: Column) -> DataFrame:
     return sales.withColumns({name: holds(rule) for name, rule in rules.items()})

@@ -117,9 +117,9 @@ def iqr_report(sales: DataFrame, fields: Sequence[str] = KEY_FIELDS, k: float =
     return with_outlier_counts(fences, count_rows(values.frame, outlier_counts(bounds_of(fences))), fields)
 
 
-def median_shift(fences: DataFrame, analysis: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> DataFrame:
+def median_shift(fences: DataFrame, analysis: DataFrame | Stored, fields: Sequence[str] = KEY_FIELDS) -> DataFrame:
     """Each field's median in the analysis dataset, against the one that :func:`fences_and_percentiles` found before."""
-    after = describe(analysis.select(*fields), fields, {"median": 0.5})
+    after = describe(analysis if isinstance(analysis, Stored) else analysis.select(*fields), fields, {"median": 0.5})
     shift = "p50 AS median_before_filtering", "median AS median_after_filtering", "median - p50 AS median_change"
     return F.broadcast(fences).join(after, "field").selectExpr("field", *shift)
 

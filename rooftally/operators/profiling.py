@@ -13,7 +13,7 @@ from rooftally.operators.records import has_property_type, typed
 from rooftally.plans.checkpoints import Stored, store
 from rooftally.plans.quantiles import describe, median, summarise
 from rooftally.plans.shapes import literal_map, union_by_name
-from rooftally.plans.tallies import Counts, count_rows, counts_row
+from rooftally.plans.tallies import Counts, Tally, count_rows, counts_row
 from rooftally.schema import COUNTY, PROFILED_FIELDS, data_columns
 
 # Fields that the analysis needs, however much of them is missing.
@@ -151,8 +151,8 @@ def null_counts(columns: Sequence[str]) -> Counts:
     return {"row_count": F.count("*"), **nulls}
 
 
-def null_profile(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Nulls in each data column, ranked from the most missing, from a single scan."""
+def null_profile(records: DataFrame | Tally, columns: Sequence[str] | None = None) -> DataFrame:
+    """Nulls in each data column, ranked from the most missing, from one scan or a tally of :func:`null_counts`."""
     columns = columns or data_columns(records)
     return rank_nulls(count_rows(records, null_counts(columns)), columns)
 
@@ -171,7 +171,7 @@ def rank_nulls(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_summary(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def missing_summary(records: DataFrame | Tally, columns: Sequence[str] | None = None) -> DataFrame:
     """Count and share of nulls in each data column."""
     return null_profile(records, columns).select(*MISSING_SUMMARY)
 

@@ -18,6 +18,7 @@ FEED_DATES = {SOLD: "close_date", LISTING: "listing_contract_date"}
 FEED_PRICES = {SOLD: "close_price", LISTING: "list_price"}
 
 LOAN_MONTHS = 360
+PREVIEW_ROWS = 5
 
 
 def monthly_rate(series: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def with_verdict(counts: Mapping[str, DataFrame]) -> DataFrame:
     return together.selectExpr("inline(sort_array(feeds, false))", "IF(gaps = 0, 'passed', 'warning') AS verdict")
 
 
-def rate_preview(records: DataFrame, feed: str, count: int = 5) -> DataFrame:
+def rate_preview(records: DataFrame, feed: str, count: int = PREVIEW_ROWS) -> DataFrame:
     """Date, month, price and rate of a feed's first records, for checking the match by eye."""
     return typed(first_records(records, count), FEED_DATES[feed], "year_month", FEED_PRICES[feed], RATE)
 

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 Counts = Mapping[str, Column]
 
 
-def count_rows(df: DataFrame, counts: Counts) -> DataFrame:
-    """One row with the named counts."""
-    return df.agg(*(count.alias(name) for name, count in counts.items()))
+def count_rows(source: "DataFrame | Tally", counts: Counts) -> DataFrame:
+    """One row with the named counts. A frame is scanned for them; a tally must have taken them already."""
+    if isinstance(source, Tally):
+        return source.row().select(*counts)
+    return source.agg(*(count.alias(name) for name, count in counts.items()))
 
 
 def counts_row(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
@@ -21,9 +23,14 @@ class Tally:
     """Counts taken of ``watched`` as it passes into a write, with no shuffle in between."""
 
     def __init__(self, df: DataFrame, counts: Counts) -> None:
+        self.columns = df.columns
         self._observation = Observation()
         self.watched = df.observe(self._observation, *(count.alias(name) for name, count in counts.items()))
 
+    def figures(self) -> dict[str, int]:
+        """The counts by name, once the write has finished."""
+        return self._observation.get
+
     def row(self) -> DataFrame:
-        """The counts as one row, once the write has finished."""
-        return counts_row(self.watched.sparkSession, self._observation.get)
+        """The :meth:`figures` as one row."""
+        return counts_row(self.watched.sparkSession, self.figures())

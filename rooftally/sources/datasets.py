@@ -1,7 +1,7 @@
 """Datasets and reports that jobs write and hand to each other, as Parquet or CSV."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftally.errors import StorageError
 from rooftally.plans.concurrency import run_together
 from rooftally.plans.shapes import quoted
+from rooftally.plans.tallies import Tally
 from rooftally.schema import LANDING_TYPES
 from rooftally.sources.csv_files import (
     CSV_DIALECT,
@@ -70,12 +71,14 @@ class Output:
     """A job's output folder. Each dataset and report is a named folder inside it.
 
     With ``source_headers``, datasets are written under the headers that the listing service delivered.
+    Jobs leave in ``tallies``, by dataset, what they counted while writing it.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
     source_headers: bool = False
+    tallies: dict[str, Tally] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         """Where the output with this name lies."""
@@ -95,6 +98,10 @@ class Output:
             stored = stored.select(*map(quoted, written.columns)).toDF(*df.columns)
         return blank_missing_marks(stored) if self.file_format == "csv" else stored
 
+    def row_count(self, name: str, dataset: DataFrame) -> int:
+        """The rows of a dataset that was just written. It is read for that only if no tally has counted them."""
+        return self.tallies[name].figures()["row_count"] if name in self.tallies else dataset.count()
+
     def write_report(self, name: str, report: DataFrame) -> None:
         """Write a report as CSV with a header, keeping its row order."""
         write_dataset(report, self.path(name), "csv")

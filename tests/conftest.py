@@ -7,6 +7,7 @@ import pytest
 from rooftally.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
 from rooftally.sources.datasets import Output
 from tests.builders import write_odd_market
+from tests.compare import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +75,23 @@ def uncoalesced(spark):
 def either_plan(request):
     if request.param == "large":
         request.getfixturevalue("large_data_plans")
+
+
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """The plan line of every file scan in the frames that are written, checkpointed, counted or collected."""
+    frames, found = type(spark.range(0)), []
+
+    def noting(action):
+        def run(df):
+            found.extend(line for line in physical_plan(df).splitlines() if "FileScan" in line)
+            return action(df)
+
+        return run
+
+    for name in ("checkpoint", "count", "collect"):
+        monkeypatch.setattr(frames, name, noting(getattr(frames, name)))
+    monkeypatch.setattr(frames, "write", property(noting(frames.write.fget)))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    yield found
+    spark.conf.unset("spark.sql.maxMetadataStringLength")

@@ -10,12 +10,16 @@ import pytest
 from rooftally.cli import main
 from rooftally.errors import MissingColumnError, ReconciliationError
 from rooftally.jobs import monthly
+from rooftally.jobs.clean import clean_dataset
 from rooftally.jobs.enrich import enrich_extracts
 from rooftally.jobs.features import build_features
 from rooftally.jobs.history import listing_history, merge_listing_delivery
+from rooftally.jobs.outliers import screen_dataset
 from rooftally.jobs.profile import profile_records
 from rooftally.jobs.reconciliation import reconcile
 from rooftally.jobs.revisions import SOLD_BY_MONTH, apply_month_revisions, latest_sales, merge_delivery
+from rooftally.operators.cleaning import cleaning_report
+from rooftally.operators.profiling import missing_summary
 from rooftally.operators.segments import STRICT_SEGMENTS
 from rooftally.schema import DISTRICT, RATE
 from rooftally.sources.csv_files import header_of
@@ -38,6 +42,15 @@ RECORDS = {
     "listing_extracts": [{"source_file": "Listing202403.csv", "listing_contract_date": "2024-01-02"}],
 }
 
+# Made up for the tests: a repeated record, null keys, texts that stand for nothing and damaged numbers.
+ODD_SALES = [
+    *[{"row_id": 1, "listing_key": "twice", "close_price": 400_000}] * 2,
+    {"listing_key": None, "county_or_parish": None, "latitude": None, "close_price": 450_000},
+    {"city": "NA", "postal_code": "", "close_price": "12d", "close_date": "soon"},
+    *[{"bathrooms_total_integer": -1}] * 2,
+    {"close_price": 9_000_000},
+]
+
 
 @pytest.fixture
 def landing(tmp_path):
@@ -255,3 +268,52 @@ def test_cells_that_are_only_passed_on_are_not_rebuilt_at_every_step(spark, land
     features = build_features(sales, f"{landing}/school_districts.parquet", output)
     assert features.columns[: len(sales.columns)] == sales.columns
     assert steps and not any("listing_key" in step for step in steps)
+
+
+def test_the_chain_reads_no_dataset_just_to_count_it(spark, landing, output, scans):
+    def run_month():
+        scans.clear()
+        inputs = (f"{landing}/{name}.parquet" for name in ("mortgage_rates", "school_districts"))
+        monthly.run_month(LandedTables(spark, landing), *inputs, output, AS_OF)
+        assert column(output, "reconciliation", "found") == ["7", "7", "5", "6"]
+        names = ("sold_with_rates", "listing_with_rates", "sold_cleaned", "sold_flagged", "sold_analysis")
+        return [sum(f"/{name}" in scan for scan in scans) for name in names]
+
+    assert run_month() == [3, 1, 0, 1, 0]
+    assert run_month() == [0, 0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("file_format, records", [("parquet", ODD_SALES), ("csv", ODD_SALES), ("parquet", [])])
+def test_cleaning_reports_what_scans_of_its_input_and_output_find(spark, tmp_path, file_format, records):
+    output, sales = Output(spark, str(tmp_path), file_format), sold(spark, *records)
+    cleaned = clean_dataset(sales, output)
+    reports = {"cleaning_report": cleaning_report(sales), "missing_summary": missing_summary(cleaned)}
+    for name, scanned in reports.items():
+        output.write_report("scanned", scanned)
+        assert read_report(output.path(name)) == read_report(output.path("scanned"))
+
+
+def test_medians_after_the_screen_count_repeats_and_leave_out_every_removed_sale(spark, output):
+    screen_dataset(sold(spark, *ODD_SALES), output)
+    shift = {row.pop("field"): list(row.values()) for row in read_report(output.path("median_shift"))}
+    assert shift["close_price"] == ["475000.0", "400000.0", "-75000.0"]
+
+
+@pytest.mark.parametrize("january_sales", [0, 4, 5])
+def test_a_preview_reads_only_the_first_month_if_that_fills_it(spark, tmp_path, output, scans, january_sales):
+    march = [{"source_file": "Sold202403.csv", "close_price": 3}] * 5
+    sales = [*march, {"property_type": None}, *[{"close_price": 1}] * january_sales]
+    folder = write_landing(tmp_path / "in", RATES, sold_extracts=sales, listing_extracts=RECORDS["listing_extracts"])
+    enrich_extracts(LandedTables(spark, folder), f"{folder}/mortgage_rates.parquet", output, AS_OF)
+    assert column(output, "sold_preview", "close_price") == ["1.0"] * january_sales + ["3.0"] * (5 - january_sales)
+    assert any("EqualTo(file_month,202401)" in scan for scan in scans) == (january_sales == 5)
+
+
+@pytest.mark.parametrize("january_sales", [9, 10])
+def test_the_sample_reads_only_the_first_month_if_that_fills_it(spark, landing, output, scans, january_sales):
+    march = {"source_file": "Sold202403.csv", "close_price": 3}
+    sales = sold(spark, march, {"close_price": None}, *[{"close_price": 1}] * january_sales)
+    dated = sales.selectExpr("*", "substring(source_file, 5, 6) AS file_month")
+    build_features(dated, f"{landing}/school_districts.parquet", output, first_month="202401")
+    assert column(output, "metric_sample", "close_price") == ["1.0"] * january_sales + ["3.0"] * (10 - january_sales)
+    assert any("EqualTo(file_month,202401)" in scan for scan in scans) == (january_sales == 10)
