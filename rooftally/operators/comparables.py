Rank comparable_sales' pairs in the task that makes them

Symptom: Finding comparables shuffled 260 MB for 47 MB of input.
Evidence: Each sale was shuffled once per probed block (60 MB), its best pairs again for ranking (75 MB), and the answers twice more to gather them and join them back (28 and 38 MB).
Fix: Away from crowded blocks, a task gets small tiles of the map with the candidates on their borders and ranks in place. Sales carry their own ids, and crowded blocks send only candidates within reach.
Effect: at 1 GB of input CPU 964 -> 809 s, shuffle 3.68 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 3433 -> 3282 s, shuffle 25.82 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 906 -> 336 MB; with hot keys, at 1 GB of input CPU 780 -> 738 s, shuffle 3.68 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -4,19 +4,23 @@ Comparing each sale with all others in reach is quadratic wherever sales are den
 search exact and close to linear:
 
 * Sales at one point on one day, a *site*, share their answer, and only the first few of them can be
-  anyone's comparable. Each site is searched once and offers only those few.
+  anyone's comparable. A site offers only those few, and if it has that many, one searches for all its sales.
 * Sites next to a crowded block first search a smaller radius. One that finds enough comparables there
   is settled, as nothing further away can displace them. The rest of the map is searched only once.
 * In a crowded block the day is part of the join key, so a sale never meets those of its own or a later
   day, however many there are.
 
-A task sorts the pairs that it makes to keep the nearest, so the number of tasks follows the number of pairs.
+Away from crowded blocks, a task is sent whole *tiles* of blocks with the candidates on their borders. It finds and
+ranks all comparables of its sales, so no pair is shuffled. A task sorts the pairs that it makes to keep the
+nearest, so the number of tasks follows the number of pairs.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftally.functions.dates import day_number
@@ -24,13 +28,16 @@ from rooftally.functions.geo import EARTH_RADIUS_M, MARKET_REGION, Region, great
 from rooftally.functions.numbers import ratio
 from rooftally.operators.records import typed
 from rooftally.plans.checkpoints import Stored, checkpoint, store
-from rooftally.plans.joins import block_join, lookup, spread_join
-from rooftally.plans.shapes import top_per_group, with_columns_once
+from rooftally.plans.joins import TASK, block_join, lookup, send_to_tasks, spread_join
+from rooftally.plans.shapes import top_per_group, union_by_name, with_columns_once
 from rooftally.schema import COORDINATES
 
 _SITE = [*COORDINATES, "day"]
 _BLOCK = [f"block_{axis}" for axis in _SITE]
 
+# A sale that searches for comparables. Its place within its site tells repeated rows apart.
+_SEEKER = [*_SITE, "place", "row_id"]
+
 # A block with more candidates than this is crowded.
 _MAX_BLOCK_ROWS = 300
 _NARROWING = 4
@@ -38,6 +45,12 @@ _NARROWING = 4
 # Pairs of a site and a candidate in a probed block. Only the small share of them that is in reach gets sorted.
 _PAIRS_PER_TASK = 20_000_000
 
+# Blocks along each side of a tile. None of them is crowded, so even a full tile makes under a third of a task's pairs.
+_TILE_BLOCKS = 2
+
+# Tiles load tasks less evenly than single blocks do, so they are dealt out to this many times as many.
+_TILE_HEADROOM = 2
+
 # Lengths in days of the aligned spans that a lookback is made up of. A span is numbered first day * 128 + length.
 _SPANS = (64, 16, 4, 1)
 _SPAN_NUMBERING = 128
@@ -67,6 +80,11 @@ class _Grid:
         """Each candidate in its block."""
         return candidates.withColumns(dict(zip(_BLOCK, map(self.block, _SITE))))
 
+    def corners(self, sites: DataFrame) -> DataFrame:
+        """Each site in the lowest block that it probes. The others lie one step up from that along any axes."""
+        lowest = (self.block(axis, below) for axis, (below, _) in self.reach().items())
+        return sites.withColumns(dict(zip(_BLOCK, lowest)))
+
     def probes(self, sites: DataFrame) -> DataFrame:
         """Each site once for every block that can hold one of its candidates."""
         for axis, (below, above) in self.reach().items():
@@ -97,11 +115,15 @@ def comparable_sales(
             ratio("close_price", "living_area").alias("ppsf"),
         )
     )
-    candidates = checkpoint(top_per_group(kept, _SITE, ["row_id"], count, "place"))
-    sites = candidates.where("place = 1").select(*_SITE)
-    answers = _search(sites, candidates, _Grid(radius_m, lookback_days, region), count)
-
-    answered = lookup(kept, answers, _SITE, "inner").select("row_id", F.posexplode("nearest"))
+    leading = top_per_group(kept, _SITE, ["row_id"], count, "place")
+    candidates = store(leading.withColumn("full", F.max("place").over(Window.partitionBy(*_SITE)) == count))
+    seeks_for_all = F.col("place") == count
+    seekers = candidates.frame.where(seeks_for_all | ~F.col("full")).select(*_SEEKER)
+    grid = _Grid(radius_m, lookback_days, region)
+    answers = candidates.fitted(checkpoint(_search(seekers, candidates, grid, count)))
+
+    shared = lookup(kept, answers.where(seeks_for_all).select(*_SITE, "nearest"), _SITE, "inner")
+    answered = union_by_name([answers.where(~seeks_for_all), shared]).select("row_id", F.posexplode("nearest"))
     return answered.selectExpr(
         "row_id",
         "pos + 1 AS comparable_rank",
@@ -111,29 +133,72 @@ def comparable_sales(
     )
 
 
-def _search(sites: DataFrame, candidates: DataFrame, grid: _Grid, count: int) -> DataFrame:
-    """For each site with any candidate within the grid's radius, the sorted array of the ``nearest``."""
-    offers = grid.offers(candidates)
-    crowded = store(offers.groupBy(*_BLOCK).count().where(F.col("count") > _MAX_BLOCK_ROWS))
-    if not (crowded.rows and grid.radius_m):
-        return _nearest(_pairs(sites, offers, crowded, grid), grid, count)
+def _search(seekers: DataFrame, candidates: Stored, grid: _Grid, count: int) -> DataFrame:
+    """Each seeker with the sorted array, perhaps empty, of the ``nearest`` candidates within the grid's radius.
 
-    hemmed_in = checkpoint(lookup(grid.probes(sites), crowded, _BLOCK, "left_semi").select(*_SITE).distinct())
-    around = lookup(offers, grid.probes(hemmed_in).select(*_BLOCK).distinct(), _BLOCK, "left_semi")
-    narrower = replace(grid, radius_m=grid.radius_m // _NARROWING)
-    closer = _search(hemmed_in, checkpoint(around.drop(*_BLOCK)), narrower, count)
-    settled = checkpoint(closer.where(F.size("nearest") == count))
-    unsettled = checkpoint(sites.join(settled.hint("merge"), _SITE, "left_anti"))
-    return settled.unionByName(_nearest(_pairs(unsettled, offers, crowded, grid), grid, count))
+    The seekers must be among the candidates.
+    """
+    offers = grid.offers(candidates.frame.select("row_id", *_SITE, "ppsf"))
+    blocks = offers.groupBy(*_BLOCK).count()
+    crowded = store(blocks.where(F.col("count") > _MAX_BLOCK_ROWS), offers=F.sum("count"))
+    if not crowded.rows:
+        return _nearest(_pairs_by_tile(seekers, offers, candidates.rows, grid), grid, count)
+
+    placed = lookup(grid.corners(seekers), _corners_beside(crowded.frame), _BLOCK)
+    in_the_open = placed.where("hemmed_in IS NULL").select(*_SEEKER)
+    sparse, sparse_rows = lookup(offers, crowded, _BLOCK, "left_anti"), candidates.rows - crowded.figures["offers"]
+    answers = [_nearest(_pairs_by_tile(in_the_open, sparse, sparse_rows, grid), grid, count)]
+
+    unsettled = store(placed.where("hemmed_in").select(*_SEEKER))
+    if unsettled.rows and grid.radius_m:
+        narrower = replace(grid, radius_m=grid.radius_m // _NARROWING)
+        around = store(_around(grid.probes(unsettled.frame), offers, narrower).drop(*_BLOCK))
+        closer = unsettled.fitted(checkpoint(_search(unsettled.frame, around, narrower, count)))
+        answers.append(closer.where(F.size("nearest") == count))
+        unsettled = store(closer.where(F.size("nearest") < count).select(*_SEEKER))
+    if unsettled.rows:
+        pairs = _pairs(unsettled.frame, _around(grid.probes(unsettled.frame), offers, grid), crowded, grid)
+        own_sites = unsettled.frame.withColumns({f"their_{axis}": F.col(axis) for axis in _SITE})
+        answers.append(_nearest(union_by_name([pairs, own_sites]), grid, count))
+    return union_by_name(answers)
+
+
+def _corners_beside(crowded: DataFrame) -> DataFrame:
+    """The :meth:`_Grid.corners` from which a crowded block is probed, marked as ``hemmed_in``."""
+    for block in _BLOCK:
+        crowded = crowded.withColumn(block, F.explode(F.array(F.col(block) - 1, block)))
+    return crowded.select(*_BLOCK).distinct().withColumn("hemmed_in", F.lit(True))
+
+
+def _around(probes: DataFrame, offers: DataFrame, grid: _Grid) -> DataFrame:
+    """The offers inside the box that the probes of their block can reach within the grid's radius."""
+    limits = []
+    for axis, (below, above) in grid.reach().items():
+        limits += [(F.min(axis) + below).alias(f"least_{axis}"), (F.max(axis) + above).alias(f"most_{axis}")]
+    boxed = lookup(offers, probes.groupBy(*_BLOCK).agg(*limits), _BLOCK, "inner")
+    inside = " AND ".join(f"{axis} BETWEEN least_{axis} AND most_{axis}" for axis in _SITE)
+    return boxed.where(inside).select(*offers.columns)
+
+
+def _pairs_by_tile(seekers: DataFrame, offers: DataFrame, offer_rows: int, grid: _Grid) -> DataFrame:
+    """Like :func:`_pairs`, where no block of the offers is crowded. All pairs of a seeker are made in one task."""
+
+    def tile(steps_down: Sequence[int]) -> list[Column]:
+        return [F.expr(f"floor(({block} - {step}) / {_TILE_BLOCKS})") for block, step in zip(_BLOCK, steps_down)]
+
+    # A seeker goes to the tile of its corner, and an offer to those of all corners from which its block is probed.
+    steps = list(product((0, 1), repeat=len(_BLOCK)))
+    tasks = _TILE_HEADROOM * _tasks_for_pairs(seekers.sparkSession, offer_rows * len(steps) * _MAX_BLOCK_ROWS)
+    seekers = send_to_tasks(grid.corners(seekers), [tile(steps[0])], tasks).drop(*_BLOCK)
+    candidates = send_to_tasks(offers, map(tile, steps), tasks).drop(*_BLOCK)
+    return spread_join(grid.probes(seekers), _theirs(grid.offers(candidates)), _BLOCK)
 
 
 def _pairs(sites: DataFrame, offers: DataFrame, crowded: Stored, grid: _Grid) -> DataFrame:
     """Each site beside the candidates that it must be compared with, whose columns start with ``their_``."""
     probes = grid.probes(sites)
     tasks = _tasks_for(probes, crowded)
-    offers = offers.withColumnsRenamed({name: f"their_{name}" for name in offers.columns if name not in _BLOCK})
-    if not crowded.rows:
-        return spread_join(probes, offers, _BLOCK, tasks)
+    offers = _theirs(offers)
 
     def by_span(rows: DataFrame, spans: str) -> DataFrame:
         span = F.expr(f"explode(IF(count IS NULL, array(0), {spans}))")
@@ -147,11 +212,19 @@ def _pairs(sites: DataFrame, offers: DataFrame, crowded: Stored, grid: _Grid) ->
     return block_join(by_span(probes, covering), by_span(offers, f"array({holding})"), [*_BLOCK, "span"], tasks=tasks)
 
 
+def _theirs(offers: DataFrame) -> DataFrame:
+    return offers.withColumnsRenamed({name: f"their_{name}" for name in offers.drop(*_BLOCK, TASK).columns})
+
+
 def _tasks_for(probes: DataFrame, crowded: Stored) -> int:
     """Enough tasks for the most pairs that the probes can make, and at least one for every core."""
     block_rows = F.coalesce("count", F.lit(_MAX_BLOCK_ROWS))
     (pairs,) = lookup(probes, crowded, _BLOCK).agg(F.sum(block_rows)).first()
-    return max(math.ceil((pairs or 0) / _PAIRS_PER_TASK), probes.sparkSession.sparkContext.defaultParallelism)
+    return _tasks_for_pairs(probes.sparkSession, pairs or 0)
+
+
+def _tasks_for_pairs(spark: SparkSession, pairs: int) -> int:
+    return max(math.ceil(pairs / _PAIRS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
 def _spans(first: int, stop: int) -> list[int]:
@@ -165,15 +238,20 @@ def _spans(first: int, stop: int) -> list[int]:
 
 
 def _nearest(pairs: DataFrame, grid: _Grid, count: int) -> DataFrame:
+    """Rank the pairs of each seeker. Those with its own site have no distance and only ensure that it gets a row."""
     in_reach = (
         f"their_{axis} >= {axis} + {below}D AND their_{axis} <= {axis} + {above}D"
         for axis, (below, above) in grid.reach().items()
     )
-    pairs = pairs.where(" AND ".join(["their_day < day", *in_reach]))
+    same_point = " AND ".join(f"their_{axis} = {axis}" for axis in COORDINATES)
+    pairs = pairs.where(" AND ".join([f"(their_day < day OR {same_point})", *in_reach]))
     metres = great_circle_m(*map(F.col, ["latitude", "longitude", "their_latitude", "their_longitude"]))
-    measured = with_columns_once(pairs, {"distance_m": F.floor(metres + 0.5).cast("int")})
-    within = measured.where(F.col("distance_m") <= grid.radius_m)
-    best = top_per_group(within, _SITE, ["distance_m", "their_row_id"], count, "rank")
-    return best.groupBy(*_SITE).agg(
-        F.expr("sort_array(collect_list(struct(distance_m, their_row_id, their_ppsf))) AS nearest")
-    )
+    distance = F.when(F.col("their_day") < F.col("day"), F.floor(metres + 0.5).cast("int"))
+    measured = with_columns_once(pairs, {"distance_m": distance})
+    within = measured.where(F.isnull("distance_m") | (F.col("distance_m") <= grid.radius_m))
+    seeker = [*_SEEKER, TASK] if TASK in pairs.columns else _SEEKER
+    best = top_per_group(within, seeker, [F.asc_nulls_last("distance_m"), "their_row_id"], count, "rank")
+    comparable = F.when(F.isnotnull("distance_m"), F.struct("distance_m", "their_row_id", "their_ppsf"))
+    # A window gathers the ranked rows as they come. An aggregate would sort them again, in buffers of its own.
+    gathered = best.withColumn("nearest", F.collect_list(comparable).over(Window.partitionBy(*seeker)))
+    return gathered.where("rank = 1").select(*_SEEKER, F.sort_array("nearest").alias("nearest"))

@@ -3,10 +3,10 @@
 Null keys match each other here, because null is a group of its own in every summary.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.plans.checkpoints import Stored, checkpoint, store
@@ -19,6 +19,9 @@ _MAX_HEAVY_KEYS = 200_000
 # A stream cannot be counted in advance, so each of its keys is split this many ways.
 _STREAM_SALTS = 16
 
+# The column in which :func:`send_to_tasks` numbers each row's task.
+TASK = "_task"
+
 
 def broadcast_if_small(table: Stored) -> DataFrame:
     """One side of a join on keys that are not skewed: broadcast if it was measured to fit, else shuffled."""
@@ -88,17 +91,32 @@ def block_join(
     return _join(left, right, [*on, *blocks], "inner").drop(*blocks)
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int) -> DataFrame:
+def send_to_tasks(df: DataFrame, groups: Iterable[Sequence[Column]], tasks: int) -> DataFrame:
+    """Deal groups out to tasks, and send each row once to every task that has one of its ``groups``.
+
+    Joins, windows and aggregates with :data:`TASK` among their keys then need no further shuffle.
+    """
+    numbers = (F.pmod(F.xxhash64(*group), F.lit(tasks)).cast("int") for group in groups)
+    return df.withColumn(TASK, F.explode(F.array_distinct(F.array(*numbers)))).repartitionById(tasks, TASK)
+
+
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Inner join in a given number of tasks, on keys that have the same types on both sides.
 
     Spark sizes a join's tasks by what they read. Use this where a join puts out far more than that.
+    Without ``tasks``, both sides must come from :func:`send_to_tasks` and are joined where they are. A task then
+    holds its rows of ``right`` in memory, so their number must be bounded.
     """
     # A struct lets null keys match. Unless both sides agree on which fields may be null, Spark shuffles them again.
     key = F.struct(*on).cast(left.select(*on).schema.toNullable())
     # The hash in front keeps the sort cheap.
     keys = {"_key_hash": F.xxhash64(*on), "_key": key}
-    ours, theirs = (side.withColumns(keys).drop(*on).repartition(tasks, *keys) for side in (left, right))
-    return ours.join(theirs.hint("merge"), list(keys)).select("_key.*", "*").drop(*keys)
+    ours, theirs = (side.withColumns(keys).drop(*on) for side in (left, right))
+    if tasks:
+        joined = ours.repartition(tasks, *keys).join(theirs.repartition(tasks, *keys).hint("merge"), list(keys))
+    else:
+        joined = ours.join(theirs.hint("shuffle_hash"), [*keys, TASK])
+    return joined.select("_key.*", "*").drop(*keys)
 
 
 def _fits(table: Stored) -> bool:

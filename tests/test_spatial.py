@@ -148,3 +148,38 @@ def test_comparables_are_exact_where_sales_crowd_together(spark, monkeypatch):
 
     rows = ({"latitude": y, "longitude": x, "close_date": date(2024, 1, 1) + timedelta(day)} for y, x, day in homes)
     assert_rows(comparable_sales(sold(spark, *rows, {"close_date": None}, {"latitude": "north"})), expected)
+
+
+def test_pairs_are_ranked_without_being_shuffled(spark, monkeypatch):
+    plans, nearest = [], comparables._nearest
+
+    def explained(*arguments):
+        ranked = nearest(*arguments)
+        plans.append(physical_plan(ranked))
+        return ranked
+
+    monkeypatch.setattr(comparables, "_nearest", explained)
+    assert_rows(comparable_sales(sold(spark, {}, {"close_date": "2024-02-01"})), [(2, 1, 1, 0, 250.0)])
+    (plan,) = plans
+    ranking, inputs = plan.split("Join", 1)
+    assert "Exchange" not in ranking and inputs.count("Exchange") == 2
+
+
+@pytest.mark.parametrize("block_rows", [3, 300], ids=["crowded", "sparse"])
+def test_repeated_and_unnumbered_sales_each_get_their_comparables(spark, monkeypatch, either_plan, block_rows):
+    monkeypatch.setattr(comparables, "_MAX_BLOCK_ROWS", block_rows)
+    by_day = {"2024-01-01": [2], "2024-01-02": [1, 1], "2024-01-03": [None], "2024-01-04": [3, 4, 4, 4, 5]}
+    sales = sold(spark, *({"row_id": row, "close_date": day} for day, rows in by_day.items() for row in rows))
+    nearest = {"2024-01-02": [2], "2024-01-03": [1, 1, 2], "2024-01-04": [None, 1, 1]}
+    expected = [
+        (row, rank, other, 0, 250.0)
+        for day, others in nearest.items()
+        for row in by_day[day]
+        for rank, other in enumerate(others, start=1)
+    ]
+    assert_rows(comparable_sales(sales, count=3, radius_m=3), expected)
+
+
+def test_without_usable_sales_there_are_no_comparables(spark):
+    assert comparable_sales(sold(spark)).isEmpty()
+    assert comparable_sales(sold(spark, {"close_date": None}, {"longitude": None})).isEmpty()
