@@ -3,14 +3,15 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftally.jobs.reconciliation import reconcile
-from rooftally.operators.profiling import load_audit
+from rooftally.operators.profiling import load_audit, load_tally
 from rooftally.operators.records import filter_property_type
 from rooftally.plans.checkpoints import checkpoint
 from rooftally.plans.concurrency import run_together
+from rooftally.plans.tallies import Tally
 from rooftally.schema import FEEDS
 from rooftally.sources.datasets import Output
 from rooftally.sources.extracts import ExtractSource
@@ -25,29 +26,26 @@ def combine_extracts(
     """Write each feed's Residential records, as delivered, through the last month completed by ``as_of``.
 
     Also reports missing months and rows per file, and fails unless the per-file counts add up to what
-    was combined and written. Returns the written datasets by feed.
+    was combined and written. All counts are taken during the writes. Returns the written datasets by feed.
     """
     load = plan_load(source, as_of, start_month)
-    feeds = {feed: load.read(feed) for feed in FEEDS}
-    seen = {(feed, count): Observation() for feed in FEEDS for count in _COUNTS}
+    names = {feed: [file.source_file for file in load.files if file.feed == feed] for feed in FEEDS}
+    loaded = {feed: load_tally(load.read(feed), names[feed]) for feed in FEEDS}
+    kept = {feed: Tally(filter_property_type(loaded[feed].watched), {"row_count": F.count("*")}) for feed in FEEDS}
 
     def write(feed: str) -> DataFrame:
-        rows = F.count("*").alias("rows")
-        kept = filter_property_type(feeds[feed].observe(seen[feed, "rows_loaded"], rows))
-        name = f"combined_{feed}_residential_{load.span}"
-        return output.write_dataset(name, kept.observe(seen[feed, "rows_kept"], rows))
-
-    def report() -> dict[tuple[str, str], int]:
-        audit = checkpoint(load_audit(feeds))
-        output.write_reports(
-            {
-                "load_audit": lambda: audit.orderBy("feed", F.asc_nulls_last("source_file")),
-                "missing_months": lambda: load.missing.orderBy("feed", "file_month"),
-            }
-        )
-        totals = audit.where("source_file IS NULL").collect()
-        return {(total.feed, count): total[count] for total in totals for count in _COUNTS}
-
-    audited, *datasets = run_together(output.spark, report, *(partial(write, feed) for feed in FEEDS))
-    reconcile(output, {" ".join(key): (audited.get(key, 0), seen[key].get["rows"]) for key in seen})
+        return output.write_dataset(f"combined_{feed}_residential_{load.span}", kept[feed].watched)
+
+    datasets = run_together(output.spark, *(partial(write, feed) for feed in FEEDS))
+    audit = checkpoint(load_audit(loaded))
+    output.write_reports(
+        {
+            "load_audit": lambda: audit.orderBy("feed", F.asc_nulls_last("source_file")),
+            "missing_months": lambda: load.missing.orderBy("feed", "file_month"),
+        }
+    )
+    totals = audit.where("source_file IS NULL").collect()
+    audited = {(total.feed, count): total[count] for total in totals for count in _COUNTS}
+    seen = {(feed, count): tallies[feed] for feed in FEEDS for count, tallies in zip(_COUNTS, (loaded, kept))}
+    reconcile(output, {" ".join(key): (audited.get(key, 0), seen[key].figures()["row_count"]) for key in seen})
     return dict(zip(FEEDS, datasets))

@@ -13,7 +13,7 @@ from rooftally.operators.records import has_property_type, typed
 from rooftally.plans.checkpoints import Stored, store
 from rooftally.plans.quantiles import describe, median, summarise
 from rooftally.plans.shapes import literal_map, union_by_name
-from rooftally.plans.tallies import Counts, Tally, count_rows, counts_row
+from rooftally.plans.tallies import Counts, GroupTally, Tally, count_groups, count_rows, counts_row
 from rooftally.schema import COUNTY, PROFILED_FIELDS, data_columns
 
 # Fields that the analysis needs, however much of them is missing.
@@ -39,12 +39,17 @@ def funnel_counts(keep: Column) -> Counts:
     return {"rows_loaded": F.count("*"), "rows_kept": F.count_if(holds(keep))}
 
 
-def filter_funnel(records: DataFrame, keep: Column, by: Sequence[str] = ()) -> DataFrame:
+def filter_funnel(records: DataFrame | GroupTally, keep: Column, by: Sequence[str] = ()) -> DataFrame:
     """How many rows a filter is given, keeps and removes."""
-    return with_removed(records.groupBy(*by).agg(*(count.alias(name) for name, count in funnel_counts(keep).items())))
+    return with_removed(count_groups(records, funnel_counts(keep), by))
 
 
-def load_audit(feeds: Mapping[str, DataFrame]) -> DataFrame:
+def load_tally(records: DataFrame, files: Sequence[str]) -> GroupTally:
+    """Take what :func:`load_audit` needs to know of a feed's files while their records are written."""
+    return GroupTally(records, {"rows_loaded": F.lit(True), "rows_kept": has_property_type()}, "source_file", files)
+
+
+def load_audit(feeds: Mapping[str, DataFrame | GroupTally]) -> DataFrame:
     """Rows before and after the Residential filter for each file, and a total row for each feed."""
     files = union_by_name(
         filter_funnel(records, has_property_type(), ["source_file"]).withColumn("feed", F.lit(feed))

@@ -1,8 +1,11 @@
 """Counts for a report, taken by a scan of their own or while the rows are being written anyway."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from rooftally.plans.shapes import literal_rows
 
 Counts = Mapping[str, Column]
 
@@ -14,6 +17,15 @@ def count_rows(source: "DataFrame | Tally", counts: Counts) -> DataFrame:
     return source.agg(*(count.alias(name) for name, count in counts.items()))
 
 
+def count_groups(source: "DataFrame | GroupTally", counts: Counts, by: Sequence[str]) -> DataFrame:
+    """Like :func:`count_rows`, with one row per group. The rows of a tally are scanned if it has missed any."""
+    if isinstance(source, GroupTally):
+        if groups := source.groups():
+            return literal_rows(source.frame.sparkSession, groups).select(*by, *counts)
+        source = source.frame
+    return source.groupBy(*by).agg(*(count.alias(name) for name, count in counts.items()))
+
+
 def counts_row(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     """Counts that are already known, as the row that :func:`count_rows` would give."""
     return spark.range(1, numPartitions=1).selectExpr(*(f"{count}L AS {name}" for name, count in counts.items()))
@@ -34,3 +46,27 @@ class Tally:
     def row(self) -> DataFrame:
         """The :meth:`figures` as one row."""
         return counts_row(self.watched.sparkSession, self.figures())
+
+
+class GroupTally(Tally):
+    """A tally of the ``row_count`` and, for each expected value of a column, of the rows that meet each condition."""
+
+    def __init__(self, df: DataFrame, conditions: Mapping[str, Column], by: str, expected: Sequence[str]) -> None:
+        self.frame, self._names, self._by = df, list(conditions), by
+        # approx_top_k estimates only once it runs out of slots. With one for every value and for null, it is exact.
+        slots = F.lit(len(expected) + 1)
+        frequencies = {
+            name: F.call_function("approx_top_k", F.when(condition, F.col(by)), slots, slots)
+            for name, condition in conditions.items()
+        }
+        totals = {"row_count": F.count("*"), "expected_rows": F.count_if(F.col(by).isin(list(expected)))}
+        super().__init__(df, totals | frequencies)
+
+    def groups(self) -> list[dict[str, object]] | None:
+        """The value and counts of each group in which something was counted, or None if any value was unexpected."""
+        figures = self.figures()
+        if figures["expected_rows"] != figures["row_count"]:
+            return None
+        counts = {name: dict(figures[name]) for name in self._names}
+        values = sorted({value for found in counts.values() for value in found} - {None})
+        return [{self._by: value, **{name: counts[name].get(value, 0) for name in counts}} for value in values]

@@ -11,6 +11,7 @@ from rooftally.cli import main
 from rooftally.errors import MissingColumnError, ReconciliationError
 from rooftally.jobs import monthly
 from rooftally.jobs.clean import clean_dataset
+from rooftally.jobs.combine import combine_extracts
 from rooftally.jobs.enrich import enrich_extracts
 from rooftally.jobs.features import build_features
 from rooftally.jobs.history import listing_history, merge_listing_delivery
@@ -317,3 +318,20 @@ def test_the_sample_reads_only_the_first_month_if_that_fills_it(spark, landing,
     build_features(dated, f"{landing}/school_districts.parquet", output, first_month="202401")
     assert column(output, "metric_sample", "close_price") == ["1.0"] * january_sales + ["3.0"] * (10 - january_sales)
     assert any("EqualTo(file_month,202401)" in scan for scan in scans) == (january_sales == 10)
+
+
+def test_combining_reads_each_table_only_to_list_its_files_and_to_write_them(spark, landing, output, scans):
+    combine_extracts(LandedTables(spark, landing), output, AS_OF)
+    assert [sum(f"/{table}.parquet" in scan for scan in scans) for table in RECORDS] == [2, 2, 2]
+
+
+def test_the_load_audit_counts_repeats_and_nulls_and_skips_an_empty_feed(spark, tmp_path, output):
+    untyped = [{"source_file": "Sold202402.csv", "property_type": None}] * 2
+    sales = [*ODD_SALES, {"property_type": " Residential\t"}, *untyped, {"source_file": None}]
+    combine_extracts(LandedTables(spark, write_landing(tmp_path / "in", sold_extracts=sales)), output, AS_OF)
+    assert [list(row.values()) for row in read_report(output.path("load_audit"))] == [
+        ["sold", "Sold202401.csv", "1", "8", "8", "0", "100.0"],
+        ["sold", "Sold202402.csv", "1", "2", "0", "2", "0.0"],
+        ["sold", "", "2", "10", "8", "2", "80.0"],
+    ]
+    assert column(output, "reconciliation", "found") == ["10", "8", "0", "0"]

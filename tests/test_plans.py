@@ -20,6 +20,7 @@ from rooftally.plans.joins import RepeatedLookup, block_join, lookup
 from rooftally.plans.quantiles import Quantile, describe, median, summarise
 from rooftally.plans.running import OrderedGroups
 from rooftally.plans.shapes import PackedRows, top_per_group, with_columns_once
+from rooftally.plans.tallies import GroupTally, count_groups
 from tests.builders import frame
 from tests.compare import assert_rows, physical_plan
 
@@ -188,3 +189,17 @@ def test_a_scope_releases_the_scratch_tables_made_in_it_and_no_others(spark):
         assert Path(inner.folder.removeprefix("file:")).exists()
     assert not Path(inner.folder.removeprefix("file:")).exists()
     assert kept.frame.count() == 1
+
+
+@pytest.mark.parametrize("strays", [[], ["other", "another"], [None]])
+@pytest.mark.parametrize("groups", [1, 382])
+def test_a_group_tally_is_exact_and_neither_loses_nor_invents_a_group(spark, strays, groups):
+    sizes = {f"group {number}": 1 + number % 7 for number in range(groups)}
+    keys = [*(key for key, size in sizes.items() for _ in range(size)), *strays]
+    conditions = {"rows": F.lit(True), "later": ~F.col("key").eqNullSafe("group 0")}
+    tally = GroupTally(frame(spark, key=keys).repartition(4), conditions, "key", [*sizes, "empty"])
+    tally.watched.write.save(format="noop", mode="overwrite")
+    counts = {name: F.count_if(condition) for name, condition in conditions.items()}
+    expected = [(key, size, 0 if key == "group 0" else size) for key, size in sizes.items()]
+    assert_rows(count_groups(tally, counts, ["key"]), [*expected, *((key, 1, 1) for key in strays)])
+    assert (tally.groups() is None) == bool(strays)
